@@ -51,6 +51,7 @@ class JobConfig:
                 infer_schema=source.required("explicit-infer-schema", bool),
                 options=_flatten(source.required("options", Mapping)),
                 schema=source.optional("schema", str),
+                columns=_flatten(source.optional("columns", Mapping)),
             ),
             "encoding": Encoding(
                 id_column=job.required("id-column", str),

@@ -23,7 +23,7 @@ from onceward.runtime.scratch import temporary_folder, work_folder
 from onceward.runtime.session import local_table
 from onceward.sources import json_lines
 from onceward.sources.readers import Source
-from onceward.sources.staging import append_files, pack_csv_lines
+from onceward.sources.staging import append_files, for_orc, pack_csv_lines
 from onceward.sources.tables import DATA_COLUMNS, DATA_SCHEMA, ID_COLUMN, Tables
 from onceward.topics.records import payload_text
 from onceward.topics.store import TopicStore
@@ -88,8 +88,9 @@ def ingest_csv_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_nested_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliver an ORC folder that has a text id and columns of every family of types."""
     with sandbox(spark) as box:
-        Tables(spark, sf_dir)["typed_rows"].write.orc(str(box.source_dir))
-        run_job(spark, box.config("orc", "row_key"))
+        stored, restoring = for_orc(Tables(spark, sf_dir)["typed_rows"])
+        stored.write.orc(str(box.source_dir))
+        run_job(spark, box.config("orc", "row_key", columns=restoring))
     return box.delivered(routing_id("row_key", "string"), payload_text())
 
 
@@ -170,13 +171,12 @@ def ingest_configured_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = TopicStore(spark, kept / "topics")
     with temporary_folder(spark, "sources") as scratch:
         configs = []
-        for number, (job, folder) in enumerate(zip(jobs, _land_folders(tables, jobs, scratch), strict=True)):
+        sources = _land_sources(tables, jobs, scratch)
+        for number, job in enumerate(jobs):
             store.create(job.target_topic, job.partition_count)
-            options = {key: value for key, value in job.source_options.items() if value is not None}
-            options["path"] = str(folder)
             configs.append(
                 JobConfig(
-                    Source(job.source_format, options, job.explicit_infer_schema, DATA_SCHEMA),
+                    sources[job.job_name],
                     Encoding(job.id_column),
                     job.target_topic,
                     checkpoint_dir=str(kept / f"checkpoint-{number}"),
@@ -190,17 +190,25 @@ def ingest_configured_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read().join(writers, "topic").select("job_name", *POSITION, payload_text())
 
 
-def _land_folders(tables: Tables, jobs: list[Row], scratch: SharedPath) -> list[SharedPath]:
-    """Write the folder that each job reads, with one pass over the source for each format."""
-    sources = [(job.source_format, job.source_options["path"]) for job in jobs]
-    numbers = {source: number for number, source in enumerate(dict.fromkeys(sources))}
-    for source_format in {source_format for source_format, _ in sources}:
-        wanted = [(path, number) for (kind, path), number in numbers.items() if kind == source_format]
-        folders = local_table(scratch.spark, wanted, "folder string, number int")
-        rows = tables["source_rows"].join(tables["source_files"].join(folders, "folder"), "file_id")
-        writer = rows.select(*DATA_COLUMNS, "number").write.partitionBy("number")
-        writer.format(source_format).save(str(scratch / source_format))
-    return [(scratch / source[0] / f"number={numbers[source]}").make_folder() for source in sources]
+def _land_sources(tables: Tables, jobs: list[Row], scratch: SharedPath) -> dict[str, Source]:
+    """Write the folder that each job reads, with one pass over the source rows for each format."""
+    sources = {}
+    for source_format in {job.source_format for job in jobs}:
+        readers = [job for job in jobs if job.source_format == source_format]
+        paths = sorted({job.source_options["path"] for job in readers})
+        numbered = local_table(scratch.spark, enumerate(paths), "number int, folder string")
+        files = tables["source_files"].join(numbered, "folder")
+        rows = tables["source_rows"].join(files, "file_id").select(*DATA_COLUMNS, "number")
+        rows, restoring = for_orc(rows) if source_format == "orc" else (rows, {})
+        rows.write.partitionBy("number").save(str(scratch / source_format), source_format)
+
+        schema = rows.drop("number").schema
+        for job in readers:
+            folder = scratch / source_format / f"number={paths.index(job.source_options['path'])}"
+            options = {key: value for key, value in job.source_options.items() if value is not None}
+            options["path"] = str(folder.make_folder())
+            sources[job.job_name] = Source(source_format, options, job.explicit_infer_schema, schema, restoring)
+    return sources
 
 
 def resume_stopped_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -41,6 +41,7 @@ class Sandbox:
         id_column: str,
         options: dict[str, Any] | None = None,
         schema: str | None = None,
+        columns: dict[str, str] | None = None,
         settings: dict[str, Any] | None = None,
     ) -> dict[str, Any]:
         """The configuration of a job into this topic. Without a ``schema``, the job infers one."""
@@ -48,6 +49,7 @@ class Sandbox:
             "format": source_format,
             "explicit-infer-schema": schema is None,
             "schema": schema,
+            "columns": columns,
             "options": {"path": str(self.source_dir), **(options or {})},
         }
         job = {

@@ -25,30 +25,18 @@ INTEGER_ID_COLUMN = "_id"
 
 def infer_schema(lines: DataFrame) -> T.StructType:
     """One type per member over all whole objects among the text column ``value``."""
-    no_members = T.StructType().add(CORRUPT_COLUMN, "string")
-    checked = with_object(lines.select("value"), F.col("value"), no_members, "object")
+    checked = with_object(lines.select("value"), F.col("value"), T.StructType(), "object")
     return infer_json_schema(checked.where(F.col("object").isNotNull()).select("value"))
 
 
 def parse(lines: DataFrame, schema: T.StructType, integer_id: str | None = None) -> DataFrame:
     """Turn the text column ``value`` into the columns of ``schema``. Folder columns are kept."""
+    text, found = F.col("value"), F.col("_object")
+    parsed = with_object(lines.where(text.rlike(r"\S")), text, schema, "_object")
     folder_columns = [column for column in lines.columns if column != "value"]
-    members = T.StructType([field for field in schema if field.name != CORRUPT_COLUMN])
-    names = list(members.names)
-    members.add(CORRUPT_COLUMN, "string")
-
-    parsed = with_object(lines.where(F.col("value").rlike(r"\S")), F.col("value"), members, "_object")
-    found = F.col("_object")
-    columns = [
-        F.when(found.isNull(), F.col("value")).otherwise(found[CORRUPT_COLUMN]).alias(CORRUPT_COLUMN),
-        *(found[name].alias(name) for name in names),
-        *folder_columns,
-    ]
+    columns = [F.when(found.isNull(), text).alias(CORRUPT_COLUMN), "_object.*", *folder_columns]
     if integer_id is None:
         return parsed.select(*columns)
-    if integer_id in names and schema[integer_id].dataType == T.LongType():
-        return parsed.select(*columns, found[integer_id].alias(INTEGER_ID_COLUMN))
     as_written = T.StructType().add(integer_id, T.VariantType())
     pinned = F.when(found.isNotNull(), integer(F.col("_as_written")[integer_id]))
-    reparsed = with_object(parsed, F.col("value"), as_written, "_as_written")
-    return reparsed.select(*columns, pinned.alias(INTEGER_ID_COLUMN))
+    return with_object(parsed, text, as_written, "_as_written").select(*columns, pinned.alias(INTEGER_ID_COLUMN))

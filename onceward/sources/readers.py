@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -19,20 +20,22 @@ class Source:
     """Any Spark data source, or ``json-lines``, with options that go to the reader unchanged.
 
     File streams need a schema. With ``infer_schema`` it comes from a batch read of the source at every
-    start, and ``schema`` serves only while there is nothing to infer from.
+    start, and ``schema`` serves only while there is nothing to infer from. ``columns`` are SQL
+    expressions that add or replace columns; they must give the same values when a batch is replayed.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
     infer_schema: bool = False
     schema: StructType | str | None = None
+    columns: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that the source holds now."""
-        return self._load(spark.read, self.resolve_schema(spark))
+        return self._derive(self._load(spark.read, self.resolve_schema(spark)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.readStream, self.resolve_schema(spark))
+        return self._derive(self._load(spark.readStream, self.resolve_schema(spark)))
 
     def resolve_schema(self, spark: SparkSession) -> StructType | None:
         """The schema to give the reader, or None to leave it to the source."""
@@ -56,3 +59,6 @@ class Source:
             lines = reader.format("text").load()
             return json_lines.parse(lines, schema, self.options.get(json_lines.INTEGER_ID_OPTION))
         return reader.load(format=self.format, schema=schema)
+
+    def _derive(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(sql) for name, sql in self.columns.items()})

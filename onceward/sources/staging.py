@@ -7,11 +7,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, TimestampType
 
 from onceward.operators.joins import lookup
 from onceward.runtime.paths import Location, SharedPath
 from onceward.sources.readers import Source
 
+_ORC_CONVERSIONS = {
+    MapType: ("map_entries", "map_from_entries"),
+    TimestampType: ("unix_micros", "timestamp_micros"),
+}
+
 
 def append_files(rows: DataFrame, folder: Location, min_files: int = 2, count: int | None = None) -> None:
     """Append ``rows`` to a Parquet folder in at least ``min_files`` files, if there are as many rows.
@@ -32,6 +38,19 @@ def write_once(rows: DataFrame, parent: SharedPath, name: str) -> bool:
         return draft.publish_as(parent / name)
 
 
+def for_orc(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``rows`` in a form that ORC keeps exactly, and the ``Source.columns`` that give them back.
+
+    Spark's ORC writer sorts the keys of a map, and the format moves times in the last second of 1969.
+    Either would change a payload, so maps are stored as lists of entries and times as microseconds.
+    """
+    stored, restored = {}, {}
+    for field in rows.schema:
+        if conversion := _ORC_CONVERSIONS.get(type(field.dataType)):
+            stored[field.name], restored[field.name] = (f"{way}(`{field.name}`)" for way in conversion)
+    return rows.withColumns({name: F.expr(sql) for name, sql in stored.items()}), restored
+
+
 def pack_csv_lines(lines: DataFrame, header: Sequence[str], separator: str, folder: Location) -> None:
     """Write the lines of CSV files (``file_name, line_no, raw_text``) as evenly sized CSV files.
 

@@ -58,8 +58,9 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 
     order = [(name, "ascending") for name in actual.schema.names if name not in doubles]
     for name in doubles:
-        got, wanted = (table.sort_by(order)[name].to_pylist() for table in (actual, expected))
-        assert got == pytest.approx(wanted, rel=1e-9, abs=1e-6)
+        got, wanted = (table.sort_by(order)[name] for table in (actual, expected))
+        assert got.is_null() == wanted.is_null()
+        assert got.drop_null().to_pylist() == pytest.approx(wanted.drop_null().to_pylist(), rel=1e-9, abs=1e-6)
 
 
 def _zoneless(table: pa.Table | DataFrame) -> pa.Table:

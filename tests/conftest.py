@@ -8,6 +8,7 @@ import pytest
 from onceward import TopicStore
 from onceward.runtime.session import local_session, session_settings
 from onceward.runtime.sizing import BLOCK_ROWS, TASK_BYTES
+from tests.odd_tables import FIXED, odd_tables, write_tables
 
 # With these settings even a few rows take the plans that are meant for inputs too large for a task.
 AS_IF_LARGE = {TASK_BYTES: "0", BLOCK_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -31,6 +32,27 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    tables = {name: table if name in FIXED else table.slice(0, 0) for name, table in odd_tables().items()}
+    return write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(params=["given", "odd", "odd-as-if-large", "empty"])
+def folder(request, spark) -> Path:
+    """Each folder of tables that queries are tested on."""
+    if request.param == "odd-as-if-large":
+        request.getfixturevalue("large")
+    if request.param == "given":
+        return request.getfixturevalue("data_dir") / "sf0.01"
+    return request.getfixturevalue("empty_dir" if request.param == "empty" else "odd_dir")
+
+
 @pytest.fixture
 def large(spark):
     with session_settings(spark, AS_IF_LARGE):

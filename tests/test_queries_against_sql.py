@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state, with the plans for small inputs and for large ones."""
+"""Every query whose result SQL can state, against DuckDB."""
 
 import pytest
 
@@ -8,7 +8,6 @@ WITH_SQL = {name: pair for name, pair in library_queries().items() if pair[1] is
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql(spark, data_dir, name):
+def test_matches_sql(spark, folder, name):
     query, sql = WITH_SQL[name]
-    folder = data_dir / "sf0.01"
     assert_same_table(query(spark, str(folder)), run_sql(folder, sql))
