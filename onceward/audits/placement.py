@@ -78,7 +78,7 @@ def _owned_ids(journal: DataFrame, records: DataFrame, id_field: StructField) ->
     """The position, owning batch, id and batch width of every decodable record that has an owner."""
     decoded = decode_records(records, StructType([id_field])).where(F.col("status") == "ok")
     return (
-        with_owner(decoded.select(*POSITION, id_field.name), readable_entries(journal))
+        with_owner(reusable(decoded.select(*POSITION, id_field.name)), readable_entries(journal))
         .where(F.col("owner").isNotNull())
         .select(*POSITION, "owner.batch_id", id_field.name, "owner.width")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from onceward.drills.faults import CrashingJournal, CrashingTopic, DyingClient, crashes
 from onceward.errors import ensure
 from onceward.functions.routing import by_partition, route
-from onceward.jobs.sandbox import PARTITIONS, TOPIC, Sandbox, from_zero, sandbox
+from onceward.jobs.sandbox import PARTITIONS, TOPIC, Sandbox, from_zero, routing_id, sandbox
 from onceward.runtime.scratch import work_folder
 from onceward.runtime.session import local_table
 from onceward.sources.staging import Feed
@@ -120,13 +120,12 @@ def events_recovery_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     with sandbox(spark, EVENT_PARTITIONS) as box:
         crashes(box.sink("event_id", CrashingTopic(_as_run(box, 1), 0, _first_rows())), events)
         box.sink("event_id", _as_run(box, 2)).drain(events)
-    event_id = F.from_json(payload_text(), "event_id long")["event_id"]
     summary = (
         box.topic.read()
         .groupBy("partition_no")
         .agg(
             F.count("*").alias("records"),
-            F.count_distinct(event_id).alias("distinct_ids"),
+            F.count_distinct(routing_id("event_id")).alias("distinct_ids"),
             F.count_if(_run_no() == 2).alias("resumed"),
             F.min("log_offset").alias("first_offset"),
             F.max("log_offset").alias("last_offset"),

@@ -10,31 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onceward.functions.strict_json import ANY_MEMBERS, evaluated_once, integer, with_object
+from onceward.functions.strict_json import ANY_MEMBERS, evaluated_once, with_object
+
+# How Spark describes an object whose names are all numerals and whose values are all integers.
+_NUMERALS_TO_INTEGERS = r"^OBJECT<(?:`(?:0|[1-9]\d{0,8})`: BIGINT(?:, |>$))++$"
 
 
 def with_bases(journal: DataFrame) -> DataFrame:
     """Add ``bases``, an array indexed by partition, and ``width``; both null if unreadable."""
-    own = F.try_element_at("_topics", "topic").try_cast(ANY_MEMBERS)
-    # Decimal numerals sort by length first.
-    in_partition_order = F.sort_array(
-        F.transform(
-            F.map_entries(own),
-            lambda entry: F.struct(
-                F.length(entry["key"]).alias("digits"),
-                entry["key"].alias("numeral"),
-                integer(entry["value"]).alias("base"),
-            ),
-        )
-    )
-    faults = F.filter(
-        "_listed", lambda entry, index: (entry["numeral"] != index.cast("string")) | entry["base"].isNull()
-    )
-    readable = (F.size("_listed") > 0) & (F.size(faults) == 0)
+    own = F.try_element_at("_topics", "topic")
+    offsets = F.when(F.schema_of_variant(own).rlike(_NUMERALS_TO_INTEGERS), own.cast("map<string, long>"))
+    listed = F.sort_array(F.map_entries(offsets).cast("array<struct<number int, base long>>"))
+    # Names are unique, so they are 0 to N-1 exactly if the highest is N-1.
+    complete = F.element_at("_listed", -1)["number"] == F.size("_listed") - 1
     return (
         with_object(journal, F.col("body"), ANY_MEMBERS, "_topics")
-        .withColumn("_listed", evaluated_once(in_partition_order))
-        .withColumn("bases", evaluated_once(F.when(readable, F.col("_listed")["base"])))
+        .withColumn("_listed", evaluated_once(listed))
+        .withColumn("bases", F.when(complete, F.col("_listed")["base"]))
         .withColumn("width", F.array_size("bases"))
         .drop("_topics", "_listed")
     )

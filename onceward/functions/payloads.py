@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from onceward.functions.strict_json import integer, with_object
+from onceward.functions.strict_json import with_object
 
 # Pinned, so that a replay in another session gives the same bytes.
 _JSON_DEFAULTS = {"timeZone": "UTC", "ignoreNullFields": "true"}
@@ -19,9 +19,6 @@ MICROSECOND_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_WRITTEN_AS_TEXT = (T.StringType, T.BinaryType, T.DateType, T.TimestampType, T.TimestampNTZType)
-_NESTED = (T.StructType, T.ArrayType, T.MapType)
-
 
 def to_payload(row: Column | str, options: Mapping[str, str] | None = None) -> Column:
     """A struct as one compact JSON object, with its fields in order and nulls left out."""
@@ -59,20 +56,10 @@ def decode_records(records: DataFrame, schema: T.StructType) -> DataFrame:
         .when(F.col("_object").isNull(), "malformed")
         .otherwise("ok")
     )
-    columns = {field.name: _convert(F.col("_object")[field.name], field.dataType) for field in schema}
+    columns = {field.name: F.col("_object")[field.name].try_cast(field.dataType) for field in schema}
     return parsed.withColumns({"status": status, **columns}).drop("_object")
 
 
 def _carrier(data_type: T.DataType) -> T.DataType:
-    """A type that takes any JSON value, so that only broken syntax can fail the parse."""
-    return T.StringType() if isinstance(data_type, _WRITTEN_AS_TEXT) else T.VariantType()
-
-
-def _convert(member: Column, data_type: T.DataType) -> Column:
-    if isinstance(data_type, T.BinaryType):
-        return F.try_to_binary(member, F.lit("base64"))
-    if isinstance(data_type, T.IntegralType):
-        return integer(member).try_cast(data_type)
-    if isinstance(data_type, _NESTED):
-        return from_payload(F.to_json(member), data_type)
-    return member.try_cast(data_type)
+    """Times are read as text, since Spark would take any stray number for seconds since 1970."""
+    return T.StringType() if isinstance(data_type, T.TimestampType) else data_type

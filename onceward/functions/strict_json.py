@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 ANY_MEMBERS = T.MapType(T.StringType(), T.VariantType())
 
+_SEAL = "_onceward_seal"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,26 +29,30 @@ def evaluated_once(value: Column) -> Column:
 def with_object(rows: DataFrame, text: Column, members: T.DataType, name: str) -> DataFrame:
     """Add ``text`` parsed as ``members`` (a struct or map type); null unless it is one object.
 
-    The text is parsed as the only element of an array that is followed by the text's own hash.
-    The parser reaches that seal only if the text is complete and has nothing trailing it.
+    A member that does not fit its type is null and leaves the others alone. Spark flags that just as
+    it does broken syntax, so a flagged text is parsed once more, without members, to tell which it is.
     """
-    seal = F.xxhash64("_text")
-    wrapped = F.concat(
-        F.lit('{"found":['), "_text", F.lit('],"seal":'), seal.cast("string"), F.lit("}")
-    )
-    layout = (
-        T.StructType().add("found", T.ArrayType(members)).add("seal", "long").add("broken", "string")
-    )
     parsed = F.col("_parsed")
-    whole = parsed["broken"].isNull() & (parsed["seal"] == seal) & (F.size(parsed["found"]) == 1)
+    sealed = (F.size(parsed["found"]) == 2) & (
+        F.get(parsed["found"], 1)[_SEAL].try_cast("long") == F.xxhash64("_text")
+    )
+    sound = parsed["broken"].isNull() | _parse_sealed("_text", T.StructType())["broken"].isNull()
     return (
         rows.withColumn("_text", text)
-        .withColumn("_parsed", evaluated_once(F.from_json(wrapped, layout, _STRICT)))
-        .withColumn(name, F.when(whole, F.get(parsed["found"], 0)))
+        .withColumn("_parsed", evaluated_once(_parse_sealed("_text", members)))
+        .withColumn(name, F.when(sealed & sound, F.get(parsed["found"], 0)))
         .drop("_text", "_parsed")
     )
 
 
-def integer(member: Column) -> Column:
-    """A variant as a bigint if it was written as one. ``1.0`` and ``"1"`` give null."""
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
+def _parse_sealed(text: str, members: T.DataType) -> Column:
+    """Parse an array of two objects: the text, then a seal that holds the text's own hash.
+
+    The seal comes out as the second element only if the text is complete and nothing trails it.
+    """
+    if isinstance(members, T.StructType):
+        members = T.StructType([*members, T.StructField(_SEAL, T.LongType())])
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"found":['), text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}"))
+    layout = T.StructType().add("found", T.ArrayType(members)).add("broken", "string")
+    return F.from_json(wrapped, layout, _STRICT)

@@ -18,6 +18,7 @@ from onceward.jobs.restart import Restart
 from onceward.jobs.sandbox import routing_id, sandbox
 from onceward.plans.delivery import Encoding
 from onceward.plans.history import POSITION, source_messages
+from onceward.runtime.parquet import write_parquet
 from onceward.runtime.paths import SharedPath
 from onceward.runtime.scratch import temporary_folder, work_folder
 from onceward.runtime.session import local_table
@@ -50,7 +51,7 @@ CSV_OPTIONS = {
 def ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliver the source rows from a Parquet folder through the configured entry point."""
     with sandbox(spark) as box:
-        Tables(spark, sf_dir).data().write.parquet(str(box.source_dir))
+        write_parquet(Tables(spark, sf_dir).data(), box.source_dir)
         run_job(spark, box.config("parquet", ID_COLUMN))
     return box.topic.read().select(*POSITION, F.col("msg_key").cast("string"), payload_text())
 
@@ -98,7 +99,7 @@ def ingest_dated_folders_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliver a tree with a folder per day, so that the folder's date reaches every message."""
     with sandbox(spark) as box:
         dated = Tables(spark, sf_dir)["source_rows"].select(*DATA_COLUMNS, "load_date")
-        dated.write.partitionBy("load_date").parquet(str(box.source_dir))
+        write_parquet(dated, box.source_dir, partition_by=["load_date"])
         run_job(spark, box.config("parquet", ID_COLUMN))
     return box.delivered(payload_text())
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from onceward.functions.journal_bodies import with_bases
 from onceward.functions.routing import Offsets
 from onceward.plans.history import BATCH
+from onceward.runtime.parquet import read_parquet
 from onceward.runtime.paths import Location, SharedPath
 from onceward.runtime.session import local_table
 from onceward.sources.staging import write_once
@@ -102,8 +103,7 @@ class Restart:
 
     def _current_files(self) -> DataFrame:
         """The files, with the batch that a restart gave them as ``new_batch_id``."""
-        reader = self._spark.read.schema("file_id long, new_batch_id long")
-        assigned = reader.parquet(str(self._assignments), recursiveFileLookup=True)
+        assigned = read_parquet(self._assignments, "file_id long, new_batch_id long")
         return self._files.join(assigned, "file_id", "left")
 
     def _last_batches(self) -> list[Row]:

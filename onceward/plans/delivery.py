@@ -8,6 +8,8 @@ offset serves as its idempotency key.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -17,12 +19,17 @@ from pyspark.sql import functions as F
 from onceward.functions.payloads import to_payload
 from onceward.functions.routing import Offsets, base_offset, by_partition, route
 from onceward.operators.numbering import number_by_slices, number_by_window
-from onceward.runtime.sizing import groups_fit, input_bytes
+from onceward.operators.ranges import range_number
+from onceward.runtime.session import local_table
+from onceward.runtime.sizing import groups_fit, input_bytes, slice_count
 
 # Ids may repeat or be null, so the payload breaks ties. Rows that still tie are interchangeable.
 SEND_ORDER = ("id", "msg_value")
 
 _MIN_TASK_BYTES = 256 << 10
+_PIECES = "partition_no int, id_range int, piece_no int, first_rank long"
+# A piece is crowded if it holds this many times a task's even share of the rows.
+_CROWDED_PIECE = 2
 
 
 @dataclass(frozen=True)
@@ -60,10 +67,6 @@ class Plan:
     def where(self, condition: Column) -> Plan:
         return replace(self, records=self.records.where(condition))
 
-    def beyond(self, end_offsets: Offsets) -> Plan:
-        """What is left to send to a topic that has these end offsets."""
-        return self.where(F.col("log_offset") >= by_partition(end_offsets))
-
 
 def route_rows(rows: DataFrame, encoding: Encoding | str, width: int) -> DataFrame:
     """``partition_no``, ``id`` and the struct ``content`` of each row, for ``width`` partitions."""
@@ -82,11 +85,13 @@ def plan_delivery(
     bases: Offsets,
     batch_id: int = 0,
     width: int | None = None,
+    end_offsets: Offsets | None = None,
 ) -> Plan:
     """Plan one batch for ``width`` partitions, by default as many as ``bases`` lists.
 
-    If every partition's share fits a task, this takes one shuffle and one sort, and rows travel in
-    Spark's compact form and are encoded afterwards. Otherwise it is numbered in slices.
+    Given the topic's ``end_offsets``, the plan holds only what is still to be sent. At any size it
+    takes one shuffle and one sort, and rows travel in Spark's compact form and are encoded afterwards.
+    A task gets a whole partition if every partition's share fits one, and else a range of its ids.
     """
     encoding = Encoding.of(encoding)
     width = width or len(bases)
@@ -94,15 +99,52 @@ def plan_delivery(
     whole_partitions = groups_fit(routed, ["partition_no"], most_groups=width)
     if whole_partitions:
         tasks = min(width, input_bytes(rows) // _MIN_TASK_BYTES + 1)
-        routed = routed.repartitionById(tasks, "partition_no")
+        messages = _encode(routed.repartitionById(tasks, "partition_no"), encoding)
+        ranked = number_by_window(messages, ["partition_no"], SEND_ORDER, "send_rank")
+    else:
+        sent = {number: end - bases.get(number, end) for number, end in (end_offsets or {}).items()}
+        ranked = _rank_in_id_ranges(routed, encoding, width, sent)
+
+    known = {"topic": F.lit(topic), "batch_id": F.lit(batch_id), "base_offset": base_offset(bases)}
+    plan = Plan(envelope(ranked.withColumns(known)), batch_id, in_send_order=whole_partitions)
+    return plan if end_offsets is None else plan.where(F.col("log_offset") >= by_partition(end_offsets))
+
 
+def _rank_in_id_ranges(routed: DataFrame, encoding: Encoding, width: int, sent: Offsets) -> DataFrame:
+    """``send_rank`` for partitions of any size, each cut into *pieces* by ranges of ids.
+
+    Counting the pieces reads only the ids and tells each piece its first rank. Pieces that lie within
+    the ``sent`` rows of their partition are dropped before the shuffle. No range can divide a hot id,
+    so a piece that holds one is sorted on its payloads across the cluster instead.
+    """
+    slices = slice_count(routed)
+    ranged = routed.withColumn("id_range", range_number(routed, "id", math.ceil(slices / width)))
+    # There are fewer than slices + width pieces, however large the input.
+    counts = sorted(ranged.groupBy("partition_no", "id_range").count().collect())
+    crowded_from = _CROWDED_PIECE * sum(count for _, _, count in counts) / slices
+
+    even, crowded, ranks_used = [], [], Counter()
+    for partition_no, id_range, count in counts:
+        if ranks_used[partition_no] + count > sent.get(partition_no, 0):
+            pieces = crowded if count > crowded_from else even
+            pieces.append((partition_no, id_range, len(pieces), ranks_used[partition_no]))
+        ranks_used[partition_no] += count
+
+    def rows_of(pieces: list[tuple[int, int, int, int]]) -> DataFrame:
+        listed = local_table(routed.sparkSession, pieces, _PIECES)
+        return ranged.join(F.broadcast(listed), ["partition_no", "id_range"])
+
+    messages = _encode(rows_of(even).repartitionById(max(len(even), 1), "piece_no"), encoding)
+    ranked = number_by_window(messages, ["piece_no"], SEND_ORDER, "place")
+    if crowded:
+        messages = _encode(rows_of(crowded), encoding)
+        ranked = ranked.unionByName(number_by_slices(messages, ["piece_no"], SEND_ORDER, "place"))
+    return ranked.selectExpr("partition_no", *SEND_ORDER, "first_rank + place AS send_rank")
+
+
+def _encode(routed: DataFrame, encoding: Encoding) -> DataFrame:
     value = to_payload("content", encoding.json_options).cast("binary")
-    messages = routed.select("partition_no", "id", value.alias("msg_value"))
-    number = number_by_window if whole_partitions else number_by_slices
-    ranked = number(messages, ["partition_no"], SEND_ORDER, "send_rank").withColumns(
-        {"topic": F.lit(topic), "batch_id": F.lit(batch_id), "base_offset": base_offset(bases)}
-    )
-    return Plan(envelope(ranked), batch_id, in_send_order=whole_partitions)
+    return routed.withColumn("msg_value", value).drop("content")
 
 
 def envelope(ranked: DataFrame) -> DataFrame:

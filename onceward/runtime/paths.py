@@ -41,6 +41,10 @@ class SharedPath:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The full address, with the scheme of the cluster's default file system if none was given."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

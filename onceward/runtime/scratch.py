@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from onceward.errors import ConfigError
+from onceward.runtime.parquet import read_parquet, write_parquet
 from onceward.runtime.paths import SharedPath
 from onceward.runtime.sizing import fits_one_task
 
@@ -63,8 +64,8 @@ def materialize(rows: DataFrame) -> DataFrame:
         folder = work_folder(spark, "table")
     else:
         folder = cleanup.enter_context(temporary_folder(spark, "table"))
-    rows.write.parquet(str(folder / "rows"))
-    return spark.read.schema(rows.schema).parquet(str(folder / "rows"))
+    write_parquet(rows, folder / "rows")
+    return read_parquet(folder / "rows", rows.schema)
 
 
 def reusable(rows: DataFrame) -> DataFrame:

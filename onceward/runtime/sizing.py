@@ -18,6 +18,9 @@ _DEFAULT_TASK_BYTES = 64 << 20
 _DEFAULT_BLOCK_ROWS = 1 << 18
 _SLICE_BYTES = 32 << 20
 _MAX_SLICES = 100_000
+_UNCOUNTED_SHARE = 0.25
+_MIN_ROW_BYTES = 32
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Where Spark has no statistics it reports the largest long, and after a join it multiplies sizes.
 _UNKNOWN_BYTES = 1 << 62
@@ -57,19 +60,20 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 
 def groups_fit(rows: DataFrame, groups: Sequence[str], most_groups: int | None = None) -> bool:
-    """Whether even the largest group is small enough for one task.
+    """Whether even the largest group is small enough for one task, in bytes and in rows.
 
     The input's size settles the clear cases. Otherwise the groups are counted, which reads only
-    their key columns and combines on the map side.
+    their key columns and combines on the map side. Counting starts well below the limit, because
+    copies of a row take next to no room in a file.
     """
     size, limit = input_bytes(rows), task_bytes(rows.sparkSession)
     if size is None or (most_groups and size >= limit * most_groups):
         return False
-    if size < limit:
+    if size < limit * _UNCOUNTED_SHARE:
         return True
     counts = rows.groupBy(*groups).agg(F.count("*").alias("_rows"))
     largest, total = counts.agg(F.max("_rows"), F.sum("_rows")).first()
-    return total is None or size * largest < limit * total
+    return total is None or largest * max(size / total, _MIN_ROW_BYTES) < limit
 
 
 def slice_count(rows: DataFrame) -> int:
@@ -78,6 +82,23 @@ def slice_count(rows: DataFrame) -> int:
     return max(configured, min((input_bytes(rows) or 0) // _SLICE_BYTES, _MAX_SLICES))
 
 
+def state_settings(rows: DataFrame) -> dict[str, str]:
+    """Settings for starting a stream whose state may grow as large as ``rows``.
+
+    A checkpoint keeps its first number of state partitions for good, and adaptive execution never
+    changes it. State beyond a task's worth per core moves from the heap to RocksDB.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    cores = spark.sparkContext.defaultParallelism
+    if size is not None and size < cores * task_bytes(spark):
+        return {"spark.sql.shuffle.partitions": str(cores)}
+    return {
+        "spark.sql.shuffle.partitions": str(max(cores, slice_count(rows))),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold ``rows`` on the executors during a block, which also tells Spark their true size."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from onceward.functions.strict_json import integer, with_object
+from onceward.functions.strict_json import with_object
 from onceward.runtime.session import infer_json_schema
 
 FORMAT = "json-lines"
@@ -37,6 +37,5 @@ def parse(lines: DataFrame, schema: T.StructType, integer_id: str | None = None)
     columns = [F.when(found.isNull(), text).alias(CORRUPT_COLUMN), "_object.*", *folder_columns]
     if integer_id is None:
         return parsed.select(*columns)
-    as_written = T.StructType().add(integer_id, T.VariantType())
-    pinned = F.when(found.isNotNull(), integer(F.col("_as_written")[integer_id]))
-    return with_object(parsed, text, as_written, "_as_written").select(*columns, pinned.alias(INTEGER_ID_COLUMN))
+    identified = with_object(parsed, text, T.StructType().add(integer_id, "long"), "_identity")
+    return identified.select(*columns, F.col("_identity")[integer_id].alias(INTEGER_ID_COLUMN))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, TimestampType
 
 from onceward.operators.joins import lookup
+from onceward.runtime.parquet import write_parquet
 from onceward.runtime.paths import Location, SharedPath
 from onceward.sources.readers import Source
 
@@ -34,7 +35,7 @@ def write_once(rows: DataFrame, parent: SharedPath, name: str) -> bool:
     if (parent / name).exists():
         return False
     with parent.draft() as draft:
-        rows.write.parquet(str(draft))
+        write_parquet(rows, draft)
         return draft.publish_as(parent / name)
 
 
@@ -83,7 +84,7 @@ class Feed:
         self._held = folder / "held"
         self._landing = (folder / "landing").make_folder()
         split = rows.select(*columns, instalment.alias("instalment"))
-        split.write.partitionBy("instalment").parquet(str(self._held))
+        write_parquet(split, self._held, partition_by=["instalment"])
 
         self.instalments = sorted(int(name.removeprefix("instalment=")) for name in self._held.names())
         self._files = [(self._held / f"instalment={value}").names() for value in self.instalments]

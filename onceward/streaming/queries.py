@@ -13,6 +13,7 @@ from onceward.plans.history import POSITION, source_messages
 from onceward.runtime.paths import SharedPath
 from onceward.runtime.scratch import temporary_folder, work_folder
 from onceward.runtime.session import local_table, session_settings
+from onceward.runtime.sizing import state_settings
 from onceward.sources.staging import Feed
 from onceward.sources.tables import DATA_COLUMNS, DATA_SCHEMA, ID_COLUMN, Tables
 from onceward.streaming.consumers import Archive, LatestState, OverdueWatch, Throughput
@@ -65,8 +66,9 @@ def skip_empty_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_dedup_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Send each id once, on the day it first appears, across a stop and a restart."""
-    with sandbox(spark) as box:
-        feed = box.daily_feed(Tables(spark, sf_dir)["source_rows"])
+    source = Tables(spark, sf_dir)["source_rows"]
+    with sandbox(spark) as box, session_settings(spark, state_settings(source)):
+        feed = box.daily_feed(source)
         no_id = Quarantine(box.quarantine_dir, F.col(ID_COLUMN).isNull())
         for days in (BATCHES_BEFORE_STOP, None):
             feed.land(days)
@@ -76,10 +78,11 @@ def stream_dedup_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_dedup_within_watermark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Send no payload twice, while remembering payloads for only a day of event time."""
+    source = Tables(spark, sf_dir)["source_rows"]
     # Batches without input would only clear state sooner, and would use up batch ids.
     only_with_input = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with sandbox(spark) as box, session_settings(spark, only_with_input):
-        feed = box.daily_feed(Tables(spark, sf_dir)["source_rows"])
+    with sandbox(spark) as box, session_settings(spark, state_settings(source) | only_with_input):
+        feed = box.daily_feed(source)
         feed.land()
         no_time = Quarantine(box.quarantine_dir, F.col("event_time").isNull())
         box.sink(ID_COLUMN, quarantine=no_time).drain(without_repeats(feed.stream(), "event_time", LATENESS))
@@ -99,8 +102,9 @@ def stream_enriched_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_aggregate_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Send every change of each account's running total, across a stop and a restart."""
-    with sandbox(spark) as box:
-        feed = box.daily_feed(Tables(spark, sf_dir)["source_rows"], ["account_id", "amount"])
+    source = Tables(spark, sf_dir)["source_rows"]
+    with sandbox(spark) as box, session_settings(spark, state_settings(source)):
+        feed = box.daily_feed(source, ["account_id", "amount"])
         totals = (
             feed.stream()
             .groupBy("account_id")
@@ -150,8 +154,10 @@ def topic_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_topic_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow each topic's hourly records and bytes, and the load on its busiest partition."""
-    with temporary_folder(spark, "source") as scratch:
-        feed = _record_feed(Tables(spark, sf_dir), scratch)
+    tables = Tables(spark, sf_dir)
+    # The state follows the number of partitions and hours, not of records.
+    with temporary_folder(spark, "source") as scratch, session_settings(spark, state_settings(tables["topics"])):
+        feed = _record_feed(tables, scratch)
         feed.land()
         throughput = Throughput(feed.stream(), work_folder(spark, "throughput"))
         drain(throughput.writer())

@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from onceward.runtime.parquet import read_parquet
 from onceward.runtime.paths import Location, SharedPath
 from onceward.topics.broker import BrokerTopic
 from onceward.topics.client import Message
@@ -82,7 +83,7 @@ class CaptureClient:
         folder = f"{self._folder}/{partition_no}"
         draft = f"{folder}/_draft-{uuid4().hex}"
         self._files.create_dir(folder)
-        pq.write_table(pa.table(records), draft, filesystem=self._files)
+        pq.write_table(pa.table(records), draft, filesystem=self._files, use_dictionary=["topic", "writer"])
         self._files.move(draft, f"{folder}/until-{first + count}.parquet")
         self._saved_ends[topic, partition_no] = first + count
 
@@ -99,10 +100,9 @@ class CapturedTopic(BrokerTopic):
         client=CaptureClient,
         **sending,
     ):
-        self._folder = str(SharedPath(spark, folder).make_folder())
-        super().__init__(spark, name, partial(client, self._folder, partition_count), **sending)
+        self._folder = SharedPath(spark, folder).make_folder()
+        super().__init__(spark, name, partial(client, self._folder.uri(), partition_count), **sending)
 
     def read(self) -> DataFrame:
         """The captured records, with the id of the client that sent each as ``writer``."""
-        reader = self.spark.read.schema(f"{RECORD_SCHEMA}, writer string")
-        return reader.parquet(self._folder, recursiveFileLookup=True)
+        return read_parquet(self._folder, f"{RECORD_SCHEMA}, writer string")

@@ -39,9 +39,9 @@ def value_bytes() -> Column:
 def stored_ranges(records: DataFrame) -> DataFrame:
     """``start_offset``, the next free ``end_offset`` and ``records`` of each partition in use."""
     return records.groupBy("topic", "partition_no").agg(
-        F.min("log_offset").alias("start_offset"),
-        (F.max("log_offset") + 1).alias("end_offset"),
-        F.count("*").alias("records"),
+        F.expr("min(log_offset) AS start_offset"),
+        F.expr("max(log_offset) + 1 AS end_offset"),
+        F.expr("count(*) AS records"),
     )
 
 

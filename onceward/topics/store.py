@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from onceward.errors import Mismatch, OffsetMismatch, OncewardError, UnknownTopic
 from onceward.functions.routing import Offsets
 from onceward.plans.delivery import Plan
+from onceward.runtime.parquet import read_parquet, write_parquet
 from onceward.runtime.paths import Location, SharedPath
 from onceward.topics.base import Topic
 from onceward.topics.records import RECORD_SCHEMA, stored_ranges
@@ -108,8 +109,7 @@ class TopicStore:
 
     def appended(self, name: str | None = None) -> DataFrame:
         """The records written to this store, for one topic or for all."""
-        folder = self.root.make_folder() if name is None else self.folder(name)
-        return self.spark.read.schema(STORED_SCHEMA).parquet(str(folder), recursiveFileLookup=True)
+        return read_parquet(self.root.make_folder() if name is None else self.folder(name), STORED_SCHEMA)
 
     def read(self, name: str | None = None) -> DataFrame:
         """All records, the earlier ones included, for one topic or for all."""
@@ -118,51 +118,36 @@ class TopicStore:
         earlier = self._earlier if name is None else self._earlier.where(F.col("topic") == name)
         return self.appended(name).unionByName(earlier, allowMissingColumns=True)
 
-    def append(self, records: DataFrame, writer: str | None = None) -> dict[str, dict[int, int]]:
-        """Write planned records of any number of topics, and return the end offsets that moved.
+    def append(
+        self, records: DataFrame, only: str | None = None, writer: str | None = None
+    ) -> dict[str, dict[int, int]]:
+        """Write planned records of many topics, or of ``only`` one; return the end offsets that moved.
 
         The files stay hidden until their offsets, as read back, are found to continue each partition
         without a gap. Spark discards the output of failed tasks, so any number may share a partition.
         """
+        stored = _as_stored(records, writer or self.spark.sparkContext.applicationId)
+        # Topic names may be anything, so their folders in the draft are named by hash.
+        slot = F.xxhash64("topic").alias("slot")
         with self.root.draft() as draft:
-            written = self._write(records, draft / "records", writer)
-            states = {name: self.state(name) for name in written}
-            for name, ranges in written.items():
-                _check_continues(name, ranges, states[name])
+            files = draft / "records"
+            if only is None:
+                write_parquet(stored.select("*", slot), files, partition_by=["slot"])
+            else:
+                write_parquet(stored, files)
+            written: dict[str, list[Row]] = defaultdict(list)
+            for row in stored_ranges(read_parquet(files, STORED_SCHEMA)).select("*", slot).collect():
+                written[row.topic].append(row)
 
-            moved = {}
-            for name, ranges in written.items():
-                moved[name] = {row.partition_no: row.end_offset for row in ranges}
-                old = states[name]
+            states = {name: self.state(name) for name in written}
+            moved = {name: _continued_ends(name, ranges, states[name]) for name, ranges in written.items()}
+            for name, old in states.items():
                 new = replace(old, version=old.version + 1, ends={**old.ends, **moved[name]})
-                if not self._publish(name, new, draft / "records" / f"slot={ranges[0].slot}"):
-                    _check_continues(name, ranges, self.state(name))
+                if not self._publish(name, new, files / f"slot={written[name][0].slot}" if only is None else files):
+                    _continued_ends(name, written[name], self.state(name))
                     raise OncewardError(f"another writer changed {name!r} during the append")
             return moved
 
-    def _write(self, records: DataFrame, folder: SharedPath, writer: str | None) -> dict[str, list[Row]]:
-        """Write each topic to a subfolder, and report the range of offsets in every partition."""
-        slot = F.xxhash64("topic").alias("slot")
-        stored = records.select(
-            "topic",
-            "partition_no",
-            "log_offset",
-            "msg_key",
-            "msg_value",
-            F.date_trunc("millisecond", F.current_timestamp()).alias("sent_at"),
-            "batch_id",
-            F.col("id").cast("string").alias("routing_id"),
-            F.lit(writer or self.spark.sparkContext.applicationId).alias("writer"),
-            *(name for name in ("source_partition", "source_offset") if name in records.columns),
-            slot,
-        )
-        stored.write.partitionBy("slot").parquet(str(folder))
-        landed = self.spark.read.schema(STORED_SCHEMA).parquet(str(folder), recursiveFileLookup=True)
-        written = defaultdict(list)
-        for row in stored_ranges(landed).select("*", slot).collect():
-            written[row.topic].append(row)
-        return written
-
     def _change(self, name: str, state: TopicState) -> None:
         with self.root.draft() as draft:
             if not self._publish(name, state, draft):
@@ -190,7 +175,7 @@ class StoredTopic(Topic):
         return self.store.state(self.name).end_offsets
 
     def append(self, plan: Plan) -> dict[int, int]:
-        return self.store.append(plan.records, self._writer).get(self.name, {})
+        return self.store.append(plan.records, self.name, self._writer).get(self.name, {})
 
     def read(self) -> DataFrame:
         return self.store.read(self.name)
@@ -201,7 +186,23 @@ class StoredTopic(Topic):
         return reader.parquet(str(self.store.folder(self.name)), recursiveFileLookup=True)
 
 
-def _check_continues(name: str, ranges: list[Row], state: TopicState) -> None:
+def _as_stored(records: DataFrame, writer: str) -> DataFrame:
+    return records.select(
+        "topic",
+        "partition_no",
+        "log_offset",
+        "msg_key",
+        "msg_value",
+        F.expr("date_trunc('millisecond', current_timestamp()) AS sent_at"),
+        "batch_id",
+        F.expr("CAST(id AS string) AS routing_id"),
+        F.lit(writer).alias("writer"),
+        *(name for name in ("source_partition", "source_offset") if name in records.columns),
+    )
+
+
+def _continued_ends(name: str, ranges: list[Row], state: TopicState) -> dict[int, int]:
+    """The ends of the written ``ranges``, or ``OffsetMismatch`` unless they continue their partitions."""
     mismatches = []
     for row in ranges:
         end = state.ends.get(row.partition_no, 0)
@@ -211,3 +212,4 @@ def _check_continues(name: str, ranges: list[Row], state: TopicState) -> None:
             mismatches.append(Mismatch(name, row.partition_no, row.end_offset - 1, end + row.records - 1))
     if mismatches:
         raise OffsetMismatch(mismatches)
+    return {row.partition_no: row.end_offset for row in ranges}

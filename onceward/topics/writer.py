@@ -78,8 +78,7 @@ def write_batch(
             unfinished = planned.keys() - {part.partition_no for part in progress if not part.to_send}
             if unfinished:
                 rows = rows.where(partition_no.isin(unfinished))
-                plan = plan_delivery(rows, topic.name, encoding, bases, batch_id, width)
-                moved = topic.append(plan.beyond(ends))
+                moved = topic.append(plan_delivery(rows, topic.name, encoding, bases, batch_id, width, ends))
 
     report = [
         Delivered(number, base, ends[number] - base, moved.get(number, ends[number]) - ends[number])
