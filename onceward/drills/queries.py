@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from contextlib import suppress
+from dataclasses import replace
 from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onceward.drills.faults import CrashingJournal, CrashingTopic, DyingClient, crashes
+from onceward.drills.faults import CrashingJournal, CrashingTopic, DyingClient, PlannedCrash, crashes
 from onceward.errors import ensure
 from onceward.functions.routing import by_partition, route
+from onceward.jobs.checkpoints import read_history
+from onceward.jobs.config import JobConfig
+from onceward.jobs.ingest import run_job
 from onceward.jobs.sandbox import PARTITIONS, TOPIC, Sandbox, from_zero, routing_id, sandbox
-from onceward.runtime.scratch import work_folder
+from onceward.plans.progress import open_batch_progress
+from onceward.runtime.scratch import materialize, work_folder
 from onceward.runtime.session import local_table
 from onceward.sources.staging import Feed
 from onceward.sources.tables import DATA_COLUMNS, ID_COLUMN, Tables
@@ -67,6 +73,20 @@ def recover_after_partition_growth(spark: SparkSession, sf_dir: str) -> DataFram
     return box.delivered("batch_id", payload_text())
 
 
+def recover_after_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Die in the first JSON file, let files with other types arrive; its batch must keep its schema."""
+    lines = Tables(spark, sf_dir)["json_lines"]
+    in_first_file = F.col("file_name") == lines.agg(F.min("file_name")).first()[0]
+    with sandbox(spark) as box:
+        config = box.json_lines_config(ID_COLUMN)
+        lines.where(in_first_file).select("raw_text").write.text(str(box.source_dir))
+        with suppress(PlannedCrash):
+            run_job(spark, config, CrashingTopic(box.topic, 0, F.col("send_rank") == 0))
+        lines.where(~in_first_file).select("raw_text").write.mode("append").text(str(box.source_dir))
+        run_job(spark, config)
+    return box.delivered("batch_id", payload_text())
+
+
 def batch_offset_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Die while saving a journal entry and again while sending; return the journal's files."""
     with sandbox(spark) as box:
@@ -81,6 +101,14 @@ def batch_offset_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     return box.journal.entries().select("batch_id", "file_path", "body")
 
 
+def checkpoint_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Die in the middle of a batch; tell from the job's folders alone how far each partition got."""
+    with sandbox(spark) as box:
+        feed = _die_in_second_batch(box, Tables(spark, sf_dir)["source_rows"])
+        config = replace(JobConfig.from_mapping(box.config("parquet", ID_COLUMN)), source=feed.source)
+        return materialize(open_batch_progress(*read_history(spark, config)).drop("topic"))
+
+
 def recover_task_retry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Kill each partition's sender halfway; the next learns from the topic alone where to go on."""
     rows = Tables(spark, sf_dir).data()
@@ -170,7 +198,7 @@ def _die_in_second_batch(box: Sandbox, source: DataFrame) -> Feed:
 def _check_interrupted(box: Sandbox, arrived: Counter[int]) -> None:
     """The failing batch must have an entry, no commit, and exactly so many records in each partition."""
     ensure(box.journal.next_batch_id() == FAILING_BATCH + 1, "the failed batch has no journal entry")
-    ensure(not (box.checkpoint_dir / "commits" / FAILING_BATCH).exists(), "the failed batch is committed")
+    ensure(box.journal.has_open_batch(), "the failed batch is committed")
     bases = box.journal.bases_for(FAILING_BATCH, box.topic.end_offsets)
     due = {number: base + arrived[number] for number, base in bases.items()}
     ensure(box.topic.end_offsets() == due, "the failed run left other records than it should have")

@@ -1,7 +1,7 @@
 """What the drills return, in DuckDB's SQL: apart from who wrote what, a run without any failure."""
 
 from onceward.functions.expressions_sql import hash_bigint, modulo
-from onceward.plans.history_sql import MESSAGES, delivered, delivered_daily
+from onceward.plans.history_sql import MESSAGES, PARTITIONS, delivered, delivered_daily
 from onceward.topics.queries_sql import PARTITION_END_OFFSET
 
 RECOVER_PARTIAL_BATCH = f"""
@@ -40,6 +40,19 @@ SELECT day_no AS batch_id, 'kafka-target-topic-delivered-offsets/' || day_no AS
 FROM starts GROUP BY day_no
 """
 
+CHECKPOINT_PROGRESS = f"""
+WITH {MESSAGES}, sizes AS (
+    SELECT partition_no, count(*) FILTER (day_no = 0) AS base_offset, count(*) FILTER (day_no = 1) AS planned,
+           least(planned, 3 + partition_no) AS to_skip
+    FROM {PARTITIONS} LEFT JOIN {delivered_daily()} USING (partition_no)
+    WHERE EXISTS (FROM messages WHERE day_no = 1)
+    GROUP BY partition_no
+)
+SELECT partition_no, 1::BIGINT AS batch_id, base_offset, base_offset + to_skip AS current_offset,
+       planned, to_skip, planned - to_skip AS to_send, if(to_send = 0, 'done', 'partial') AS state
+FROM sizes
+"""
+
 RECOVER_TASK_RETRY = f"""
 WITH {MESSAGES}
 SELECT partition_no, log_offset,

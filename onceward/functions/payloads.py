@@ -19,6 +19,9 @@ MICROSECOND_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# A strict parse refuses even the quoted "NaN" of a payload, so these types get a parse of their own.
+_MAY_HOLD_FLOATS = (T.FloatType, T.DoubleType, T.StructType, T.ArrayType, T.MapType)
+
 
 def to_payload(row: Column | str, options: Mapping[str, str] | None = None) -> Column:
     """A struct as one compact JSON object, with its fields in order and nulls left out."""
@@ -49,17 +52,14 @@ def decode_records(records: DataFrame, schema: T.StructType) -> DataFrame:
     ``no_value`` for null, ``ok`` for exactly one JSON object in valid UTF-8, and else ``malformed``.
     A member that is absent or does not fit its type is null and leaves the others alone.
     """
-    members = T.StructType([T.StructField(field.name, _carrier(field.dataType)) for field in schema])
-    parsed = with_object(records, utf8_text("msg_value"), members, "_object")
-    status = (
-        F.when(F.col("msg_value").isNull(), "no_value")
-        .when(F.col("_object").isNull(), "malformed")
-        .otherwise("ok")
-    )
-    columns = {field.name: F.col("_object")[field.name].try_cast(field.dataType) for field in schema}
-    return parsed.withColumns({"status": status, **columns}).drop("_object")
-
-
-def _carrier(data_type: T.DataType) -> T.DataType:
-    """Times are read as text, since Spark would take any stray number for seconds since 1970."""
-    return T.StringType() if isinstance(data_type, T.TimestampType) else data_type
+    text, found = utf8_text("msg_value"), F.col("_object")
+    members, columns = T.StructType(), {}
+    for field in schema:
+        if isinstance(field.dataType, _MAY_HOLD_FLOATS):
+            columns[field.name] = from_payload(F.when(found.isNotNull(), text), T.StructType([field]))[field.name]
+        else:
+            # Times are read as text, since Spark would take any stray number for seconds since 1970.
+            members.add(field.name, T.StringType() if field.dataType == T.TimestampType() else field.dataType)
+            columns[field.name] = found[field.name].try_cast(field.dataType)
+    status = F.when(F.col("msg_value").isNull(), "no_value").when(found.isNull(), "malformed").otherwise("ok")
+    return with_object(records, text, members, "_object").withColumns({"status": status, **columns}).drop("_object")

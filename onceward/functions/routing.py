@@ -27,6 +27,12 @@ def by_partition(offsets: Offsets) -> Column:
     return F.get(F.expr(f"array({', '.join(cells)})"), F.col("partition_no"))
 
 
+def lies_between(starts: Offsets, ends: Offsets) -> Column:
+    """Whether ``log_offset`` is at or above its partition's start, and below its end."""
+    offset = F.col("log_offset")
+    return (offset >= by_partition(starts)) & (offset < by_partition(ends))
+
+
 def base_offset(bases: Offsets) -> Column:
     """The base offset of each row's partition. A row whose partition has none fails the job."""
     complaint = F.concat(F.lit("no base offset for partition "), F.col("partition_no").cast("string"))

@@ -29,9 +29,11 @@ class JobConfig:
     checkpoint_dir: str
     bootstrap_servers: str | None = None
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    reader_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     topic_store: str | None = None
     quarantine_dir: str | None = None
     max_message_bytes: int | None = None
+    verify_replays: bool = False
 
     def __post_init__(self) -> None:
         if (self.bootstrap_servers is None) == (self.topic_store is None):
@@ -62,9 +64,11 @@ class JobConfig:
             "checkpoint_dir": job.required("checkpoint-dir", str),
             "bootstrap_servers": job.optional("bootstrap-servers", str),
             "client_options": _flatten(job.optional("client-options", Mapping)),
+            "reader_options": _flatten(job.optional("reader-options", Mapping)),
             "topic_store": job.optional("topic-store", str),
             "quarantine_dir": job.optional("quarantine-dir", str),
             "max_message_bytes": job.optional("max-message-bytes", int),
+            "verify_replays": job.optional("verify-replays", bool, default=False),
         }
         if problems:
             raise ConfigError("; ".join(problems))

@@ -6,11 +6,14 @@ import logging
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onceward.errors import EmptySource
+from onceward.errors import ConfigError, EmptySource
+from onceward.functions.routing import route
 from onceward.jobs.config import JobConfig
+from onceward.jobs.schemas import SchemaHistory
 from onceward.sources.json_lines import CORRUPT_COLUMN
 from onceward.streaming.journal import OffsetJournal
 from onceward.streaming.sink import ExactlyOnceSink
@@ -18,47 +21,78 @@ from onceward.topics.base import Topic
 from onceward.topics.kafka import KafkaTopic
 from onceward.topics.quarantine import Quarantine, larger_than
 from onceward.topics.store import TopicStore
-from onceward.topics.writer import Delivered
 
 log = logging.getLogger(__name__)
 
 
-def run_job(spark: SparkSession, config: JobConfig | Mapping[str, Any]) -> dict[int, int]:
-    """Deliver what the source has gained since the last run; return the rows sent by each batch."""
+def run_job(
+    spark: SparkSession, config: JobConfig | Mapping[str, Any], topic: Topic | None = None
+) -> dict[int, int]:
+    """Deliver what the source has gained since the last run; return the rows sent by each batch.
+
+    A given ``topic`` replaces the configured one, as in a dry run. If the source's schema has changed
+    since a batch was interrupted, that batch is first finished under the old one: other types would
+    route and order its rows differently, and the wrong ones would be skipped.
+    """
     if not isinstance(config, JobConfig):
         config = JobConfig.from_mapping(config)
-    topic = open_topic(spark, config)
+    topic = topic or open_topic(spark, config)
     log.info("delivering to %s, which has %d partitions", topic.name, len(topic.end_offsets()))
     try:
-        stream = config.source.stream(spark)
+        schema = config.source.resolve_schema(spark)
     except EmptySource as nothing:
         log.warning("%s: %s", topic.name, nothing)
         return {}
+    stream = config.source.with_schema(schema).stream(spark)
+    _check_id(stream, config.encoding.id_column)
 
-    sent = {}
+    journal, sent = OffsetJournal(spark, config.checkpoint_dir, topic.name), {}
 
-    def note(batch_id: int, report: list[Delivered]) -> None:
-        sent[batch_id] = sum(part.sent for part in report)
+    def sink_for(rows: DataFrame) -> ExactlyOnceSink:
+        return ExactlyOnceSink(
+            topic,
+            journal,
+            config.encoding,
+            quarantine=open_quarantine(config, rows),
+            verify_replays=config.verify_replays,
+            on_batch=lambda batch_id, report: sent.update({batch_id: sum(part.sent for part in report)}),
+        )
 
-    journal = OffsetJournal(spark, config.checkpoint_dir, topic.name)
-    ExactlyOnceSink(topic, journal, config.encoding, _quarantine(config, stream), note).drain(stream)
+    schemas = SchemaHistory(journal.checkpoint_dir)
+    previous = schemas.latest()
+    if schema is not None and schema != previous:
+        if previous is not None and journal.has_open_batch():
+            log.info("%s: finishing the interrupted batch under its old schema", topic.name)
+            interrupted = config.source.with_schema(previous).stream(spark)
+            sink_for(interrupted).drain(interrupted, one_batch=True)
+        schemas.add(schema)
+    sink_for(stream).drain(stream)
     log.info("%s is up to date: %d rows in %d batches", topic.name, sum(sent.values()), len(sent))
     return sent
 
 
+def _check_id(stream: DataFrame, id_column: str) -> None:
+    try:
+        stream.select(route(id_column, 1))
+    except AnalysisException as error:
+        raise ConfigError(f"cannot route {stream.schema.simpleString()} by {id_column}") from error
+
+
 def open_topic(spark: SparkSession, config: JobConfig) -> Topic:
     if config.topic_store is not None:
         return TopicStore(spark, config.topic_store).topic(config.target_topic)
-    return KafkaTopic(spark, config.target_topic, config.bootstrap_servers, config.client_options)
+    return KafkaTopic(
+        spark, config.target_topic, config.bootstrap_servers, config.client_options, config.reader_options
+    )
 
 
-def _quarantine(config: JobConfig, stream: DataFrame) -> Quarantine | None:
+def open_quarantine(config: JobConfig, source: DataFrame) -> Quarantine | None:
     """Hold back the lines that the reader marks as corrupt and the rows that are too large."""
     if config.quarantine_dir is None:
         return None
     unfit = F.lit(False)
     corrupt = config.source.options.get("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-    if corrupt in stream.columns:
+    if corrupt in source.columns:
         unfit |= F.col(corrupt).isNotNull()
     if config.max_message_bytes is not None:
         unfit |= larger_than(config.max_message_bytes, config.encoding)

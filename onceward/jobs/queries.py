@@ -60,13 +60,7 @@ def ingest_json_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliver drifting JSON lines under one inferred schema. A broken line is sent as its text."""
     with sandbox(spark) as box:
         Tables(spark, sf_dir)["json_lines"].select("raw_text").write.text(str(box.source_dir))
-        config = box.config(
-            json_lines.FORMAT,
-            json_lines.INTEGER_ID_COLUMN,
-            options={json_lines.INTEGER_ID_OPTION: ID_COLUMN},
-            settings={"send-id": False},
-        )
-        run_job(spark, config)
+        run_job(spark, box.json_lines_config(ID_COLUMN))
     corrupt = payload_text().startswith(f'{{"{json_lines.CORRUPT_COLUMN}":').alias("corrupt")
     return box.delivered(routing_id(ID_COLUMN), corrupt, payload_text())
 

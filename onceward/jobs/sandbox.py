@@ -13,6 +13,7 @@ from onceward.jobs.config import SECTION
 from onceward.plans.delivery import Encoding
 from onceward.runtime.paths import SharedPath
 from onceward.runtime.scratch import temporary_folder, work_folder
+from onceward.sources import json_lines
 from onceward.sources.staging import Feed
 from onceward.sources.tables import DATA_COLUMNS
 from onceward.streaming.journal import OffsetJournal
@@ -61,6 +62,11 @@ class Sandbox:
         }
         return {SECTION: {**job, **(settings or {})}}
 
+    def json_lines_config(self, id_member: str) -> dict[str, Any]:
+        """A job that routes JSON lines by an integer member, whatever type inference gives it."""
+        options = {json_lines.INTEGER_ID_OPTION: id_member}
+        return self.config(json_lines.FORMAT, json_lines.INTEGER_ID_COLUMN, options, settings={"send-id": False})
+
     def daily_feed(self, source_rows: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> Feed:
         """The source rows in one instalment per ``load_date``, none of which has landed yet."""
         return Feed(source_rows, F.unix_date("load_date"), columns, self.source_dir)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onceward.runtime.scratch import materialize
-from onceward.runtime.sizing import groups_fit, slice_count
+from onceward.runtime.sizing import broadcast_if_short, groups_fit, slice_count
 
 Order = Sequence[Column | str]
 
@@ -40,7 +40,7 @@ def number_by_slices(rows: DataFrame, groups: Sequence[str], order: Order, name:
         F.count("*").alias("_total"), F.min("_position").alias("_first")
     )
     shifts = pieces.select(*_PIECE, (_in_earlier_slices("_total") - F.col("_first")).alias("_shift"))
-    numbered = sliced.join(materialize(shifts), _PIECE)
+    numbered = sliced.join(broadcast_if_short(materialize(shifts)), _PIECE)
     return numbered.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
 
 
@@ -58,7 +58,7 @@ def running_total(
     carries = pieces.select(*_PIECE, _in_earlier_slices("_total").alias("_carry")).where("_carry != 0")
     return (
         sliced.withColumn("_within", F.sum(weight).over(so_far.partitionBy(*_PIECE)))
-        .join(materialize(carries), _PIECE, "left")
+        .join(F.broadcast(materialize(carries)), _PIECE, "left")
         .select(*rows.columns, (F.col("_within") + F.coalesce("_carry", F.lit(0))).alias(name))
     )
 

@@ -1,19 +1,9 @@
-"""What past batches held and where they went, rebuilt from a job's stored state.
-
-The functions here and in ``onceward.audits`` share five tables:
-
-* ``rows``: ``file_id, id, msg_value``, one per source row, from ``source_messages``;
-* ``files``: ``file_id, topic, batch_id, modified_at``, with a null batch for an unread file;
-* ``journal``: ``topic, batch_id, body, written_at``;
-* ``commits``: ``topic, batch_id, committed_at``;
-* ``records``: ``topic, partition_no, log_offset, msg_key, msg_value, sent_at``.
-
-All five grow with the data, so none is ever given a broadcast hint.
-"""
+"""What past batches held and where they went, rebuilt from a job's stored state."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +21,23 @@ PARTITION = ["topic", "partition_no"]
 POSITION = [*PARTITION, "log_offset"]
 
 
+class History(NamedTuple):
+    """The tables that audits read. All five grow with the data, so none gets a broadcast hint.
+
+    * ``rows``: ``file_id, id, msg_value``, one per source row, from ``source_messages``;
+    * ``files``: ``file_id, topic, batch_id, modified_at``, with a null batch for an unread file;
+    * ``journal``: ``topic, batch_id, body, written_at``;
+    * ``commits``: ``topic, batch_id, committed_at``;
+    * ``records``: ``topic, partition_no, log_offset, msg_key, msg_value, sent_at``.
+    """
+
+    rows: DataFrame
+    files: DataFrame
+    journal: DataFrame
+    commits: DataFrame
+    records: DataFrame
+
+
 def source_messages(source: DataFrame, encoding: Encoding | str, columns: Sequence[str]) -> DataFrame:
     """Replace the sent ``columns`` of a source by the ``id`` and ``msg_value`` of its messages.
 

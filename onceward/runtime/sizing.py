@@ -18,6 +18,7 @@ _DEFAULT_TASK_BYTES = 64 << 20
 _DEFAULT_BLOCK_ROWS = 1 << 18
 _SLICE_BYTES = 32 << 20
 _MAX_SLICES = 100_000
+_MAX_BROADCAST_ROWS = 2 * _MAX_SLICES
 _UNCOUNTED_SHARE = 0.25
 _MIN_ROW_BYTES = 32
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -82,6 +83,11 @@ def slice_count(rows: DataFrame) -> int:
     return max(configured, min((input_bytes(rows) or 0) // _SLICE_BYTES, _MAX_SLICES))
 
 
+def broadcast_if_short(stored: DataFrame) -> DataFrame:
+    """A narrow, stored table with a broadcast hint, unless a count shows it to be too long for one."""
+    return F.broadcast(stored) if stored.count() <= _MAX_BROADCAST_ROWS else stored
+
+
 def state_settings(rows: DataFrame) -> dict[str, str]:
     """Settings for starting a stream whose state may grow as large as ``rows``.
 

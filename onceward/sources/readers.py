@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -25,7 +25,7 @@ class Source:
     """
 
     format: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     infer_schema: bool = False
     schema: StructType | str | None = None
     columns: Mapping[str, str] = field(default_factory=dict)
@@ -40,18 +40,29 @@ class Source:
     def resolve_schema(self, spark: SparkSession) -> StructType | None:
         """The schema to give the reader, or None to leave it to the source."""
         declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        if self.format == json_lines.FORMAT and (self.infer_schema or declared is None):
-            return json_lines.infer_schema(spark.read.format("text").options(**self.options).load())
-        if not self.infer_schema:
+        if not (self.infer_schema or (declared is None and self.format == json_lines.FORMAT)):
             return declared
+        inferred = self._infer(spark)
+        if inferred is None and declared is None:
+            raise EmptySource(f"the {self.format} source has no files yet")
+        return declared if inferred is None else inferred
+
+    def with_schema(self, schema: StructType | None) -> Source:
+        """This source, read with ``schema`` whatever its files say."""
+        return replace(self, schema=schema, infer_schema=False)
+
+    def _infer(self, spark: SparkSession) -> StructType | None:
+        if self.format == json_lines.FORMAT:
+            lines = spark.read.format("text").options(**self.options).load()
+            members = json_lines.infer_schema(lines)
+            # Lines that are all corrupt have no members, and still have to be delivered.
+            return None if not members.fields and lines.isEmpty() else members
         try:
             return self._load(spark.read, None).schema
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            if declared is None:
-                raise EmptySource(f"the {self.format} source has no files yet") from error
-            return declared
+            return None
 
     def _load(self, reader: DataFrameReader | DataStreamReader, schema: StructType | None) -> DataFrame:
         reader = reader.options(**self.options)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from onceward.plans.history import source_messages
+from onceward.plans.history import History, source_messages
 from onceward.topics.records import RECORD_SCHEMA
 
 ID_COLUMN = "record_id"
@@ -43,11 +43,6 @@ _SCHEMAS = {
 }
 
 
-def data_fields(*names: str) -> T.StructType:
-    """Part of the data schema, for readers that need not decode whole messages."""
-    return T.StructType([DATA_SCHEMA[name] for name in names])
-
-
 class Tables:
     """The tables ``<data_dir>/<name>.parquet``, each a file or a folder."""
 
@@ -74,7 +69,6 @@ class Tables:
         """The source rows as ``file_id, load_date, id, msg_value``."""
         return source_messages(self["source_rows"], ID_COLUMN, DATA_COLUMNS)
 
-    def history(self) -> list[DataFrame]:
-        """The ``rows, files, journal, commits, records`` that ``plans.history`` describes."""
+    def history(self) -> History:
         names = ("source_files", "offset_journal", "batch_commits", "topic_records")
-        return [self.messages(), *(self[name] for name in names)]
+        return History(self.messages(), *(self[name] for name in names))

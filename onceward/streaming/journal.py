@@ -58,7 +58,7 @@ class OffsetJournal:
             bases = {number: saved[str(number)] for number in range(len(saved))}
         except (ValueError, KeyError, TypeError):
             bases = {}
-        if not bases or any(type(base) is not int for base in bases.values()):
+        if not bases or not all(map(_is_bigint, bases.values())):
             raise JournalError(f"{self._folder / batch_id} is damaged; rebuild it before restarting")
         return bases
 
@@ -67,6 +67,11 @@ class OffsetJournal:
         saved = self._folder.names() if self._folder.exists() else []
         return max(map(int, saved), default=-1) + 1
 
+    def has_open_batch(self) -> bool:
+        """Whether Spark has yet to commit the batch of the last entry."""
+        last = self.next_batch_id() - 1
+        return last >= 0 and not (self.checkpoint_dir / "commits" / last).exists()
+
     def entries(self) -> DataFrame:
         """The journal as a table: ``topic, batch_id, body, written_at, file_path``."""
         files = self._folder.spark.read.text(str(self._folder.make_folder()), wholetext=True)
@@ -90,3 +95,7 @@ class OffsetJournal:
 
     def _write_draft(self, draft: SharedPath, name: str, text: str) -> None:
         draft.write_text(text)
+
+
+def _is_bigint(value: object) -> bool:
+    return type(value) is int and -(2**63) <= value < 2**63

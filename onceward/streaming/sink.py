@@ -31,7 +31,8 @@ _callback_setup = Lock()
 class ExactlyOnceSink:
     """A ``foreachBatch`` function that delivers every row of a stream to ``topic`` once.
 
-    ``on_batch`` is told what each batch did to each partition, before Spark commits the batch.
+    ``quarantine`` and ``verify_replays`` are as for ``write_batch``. ``on_batch`` is told what each batch
+    did to each partition, before Spark commits the batch.
     """
 
     def __init__(
@@ -39,13 +40,16 @@ class ExactlyOnceSink:
         topic: Topic,
         journal: OffsetJournal,
         encoding: Encoding | str,
+        *,
         quarantine: Quarantine | None = None,
+        verify_replays: bool = False,
         on_batch: Callable[[int, list[Delivered]], None] | None = None,
     ):
         self._topic = topic
         self._journal = journal
         self._encoding = encoding
         self._quarantine = quarantine
+        self._verify_replays = verify_replays
         self._on_batch = on_batch
         self._claimed_by: str | None = None
         self._failure: OncewardError | None = None
@@ -63,11 +67,11 @@ class ExactlyOnceSink:
         with _callback_setup:
             return writer.foreachBatch(self)
 
-    def drain(self, stream: DataFrame, output_mode: str = "append") -> None:
-        """Deliver all input that is there now and stop. This library's errors keep their types."""
+    def drain(self, stream: DataFrame, output_mode: str = "append", one_batch: bool = False) -> None:
+        """Run ``stream`` into this sink as ``drain`` does. This library's errors keep their types."""
         self._failure = None
         try:
-            drain(self.writer(stream).outputMode(output_mode))
+            drain(self.writer(stream).outputMode(output_mode), one_batch)
         except StreamingQueryException:
             if self._failure is None:
                 raise
@@ -82,27 +86,36 @@ class ExactlyOnceSink:
         bases = self._journal.bases_for(batch_id, self._topic.end_offsets)
         # A replay keeps the width of its first attempt, even if the topic has grown since.
         report = write_batch(
-            batch, self._topic, self._encoding, bases, batch_id, len(bases), self._quarantine
+            batch,
+            self._topic,
+            self._encoding,
+            bases,
+            batch_id,
+            width=len(bases),
+            quarantine=self._quarantine,
+            verify_replays=self._verify_replays,
         )
         if self._on_batch is not None:
             self._on_batch(batch_id, report)
 
 
 def exactly_once(
-    stream: DataFrame,
-    topic: Topic,
-    checkpoint_dir: Location,
-    encoding: Encoding | str,
-    quarantine: Quarantine | None = None,
+    stream: DataFrame, topic: Topic, checkpoint_dir: Location, encoding: Encoding | str, **options
 ) -> DataStreamWriter:
-    """Attach the sink to any stream. The caller picks a trigger and an output mode and starts it."""
+    """Attach an ``ExactlyOnceSink`` with these ``options`` to any stream.
+
+    The caller picks a trigger and an output mode and starts it.
+    """
     journal = OffsetJournal(stream.sparkSession, checkpoint_dir, topic.name)
-    return ExactlyOnceSink(topic, journal, encoding, quarantine).writer(stream)
+    return ExactlyOnceSink(topic, journal, encoding, **options).writer(stream)
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process the input that is there now, in as many batches as the source asks for, and stop."""
-    query = writer.trigger(availableNow=True).start()
+def drain(writer: DataStreamWriter, one_batch: bool = False) -> None:
+    """Process the input that is there now, in as many batches as the source asks for, and stop.
+
+    With ``one_batch``, stop after the first, which is the interrupted one if the checkpoint has any.
+    """
+    query = (writer.trigger(once=True) if one_batch else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
     finally:

@@ -6,7 +6,9 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
+from onceward.functions.routing import Offsets, lies_between
 from onceward.plans.delivery import Plan
+from onceward.topics.records import RECORD_COLUMNS
 
 
 class Topic(ABC):
@@ -32,3 +34,11 @@ class Topic(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """All records from the earliest offsets, with at least the columns of ``RECORD_SCHEMA``."""
+
+    def records(self) -> DataFrame:
+        """``read`` with only the columns that every kind of topic has."""
+        return self.read().select(*RECORD_COLUMNS)
+
+    def read_between(self, starts: Offsets, ends: Offsets) -> DataFrame:
+        """The records of the partitions in ``starts``, from there up to but not including ``ends``."""
+        return self.read().where(lies_between(starts, ends))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from onceward.errors import ConfigError, Mismatch, OffsetMismatch
 from onceward.plans.delivery import Plan
+from onceward.runtime.parquet import read_parquet, write_parquet
 from onceward.runtime.paths import Location, SharedPath
 from onceward.runtime.scratch import materialize, temporary_folder, temporary_tables
 from onceward.runtime.sizing import block_rows
@@ -59,17 +60,23 @@ class BrokerTopic(Topic):
         if self.spark.conf.get("spark.speculation", "false").lower() == "true":
             raise ConfigError("turn spark.speculation off: two copies of a task would both send")
         ends: dict[int, int] = {}
+        stopped: dict[int, Mismatch] = {}
         with closing(self._waves(plan)) as waves:
             for wave in waves:
-                ends.update(self._send(wave))
+                for number, last, planned, actual in self._send(wave.where(~F.col("partition_no").isin(*stopped))):
+                    if actual is None:
+                        ends[number] = last + 1
+                    else:
+                        stopped[number] = Mismatch(self.name, number, planned, actual)
+        if stopped:
+            raise OffsetMismatch(stopped.values())
         return ends
 
     def receipts(self) -> DataFrame:
         """The kept receipts, one per group of messages."""
         if self._receipts_dir is None:
             raise ConfigError("this topic was opened without a receipts_dir")
-        folder = SharedPath(self.spark, self._receipts_dir).make_folder()
-        return self.spark.read.schema(_RECEIPT_SCHEMA).parquet(str(folder))
+        return read_parquet(SharedPath(self.spark, self._receipts_dir).make_folder(), _RECEIPT_SCHEMA)
 
     def _waves(self, plan: Plan) -> Iterator[DataFrame]:
         """The plan in stretches that are sent one after another, with a sorted task per partition.
@@ -84,29 +91,18 @@ class BrokerTopic(Topic):
         width = len(self.end_offsets())
         with temporary_folder(self.spark, "waves") as folder:
             waves = folder / "records"
-            plan.records.withColumn("wave", wave).write.partitionBy("wave").parquet(str(waves))
+            write_parquet(plan.records.withColumn("wave", wave), waves, partition_by=["wave"])
             for name in sorted(waves.names(), key=lambda name: int(name.removeprefix("wave="))):
-                records = self.spark.read.schema(plan.records.schema).parquet(str(waves / name))
+                records = read_parquet(waves / name, plan.records.schema)
                 by_partition = records.repartitionById(width, "partition_no")
                 yield by_partition.sortWithinPartitions("partition_no", "log_offset")
 
-    def _send(self, records: DataFrame) -> dict[int, int]:
+    def _send(self, records: DataFrame) -> list[Row]:
+        """Per partition: its last acknowledged offset, then the planned and actual one of a mismatch."""
         grouped = records.withColumn("group_no", F.expr(f"send_rank div {self._group_size:d}"))
         receipts = grouped.select(*Planned._fields).mapInArrow(self._sender, _RECEIPT_SCHEMA)
         with temporary_tables():
             if self._receipts_dir is not None:
                 receipts = materialize(receipts)
                 receipts.write.mode("append").parquet(str(self._receipts_dir))
-            outcomes = receipts.groupBy("partition_no").agg(
-                F.max("last_offset").alias("last_offset"),
-                F.max("planned_offset").alias("planned_offset"),
-                F.max("actual_offset").alias("actual_offset"),
-            ).collect()
-        mismatches = [
-            Mismatch(self.name, row.partition_no, row.planned_offset, row.actual_offset)
-            for row in outcomes
-            if row.actual_offset is not None
-        ]
-        if mismatches:
-            raise OffsetMismatch(mismatches)
-        return {row.partition_no: row.last_offset + 1 for row in outcomes}
+            return receipts.groupBy("partition_no").max("last_offset", "planned_offset", "actual_offset").collect()

@@ -7,19 +7,24 @@ task sends its rows again.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from onceward.errors import ConfigError, UnknownTopic
+from onceward.functions.routing import Offsets
 from onceward.topics.broker import BrokerTopic
 from onceward.topics.client import ORDERED_DELIVERY, Connect, Message
 
 _TIMEOUT_SECONDS = 600
-_PRODUCER_ONLY = {*ORDERED_DELIVERY, "retries"}
+# After a message fails for good, the ones queued behind it must not take its offset.
+_NO_GAPS = {"enable.gapless.guarantee": "true"}
+_PRODUCER_ONLY = {*ORDERED_DELIVERY, *_NO_GAPS, "retries"}
 
 
 class KafkaClient:
@@ -110,23 +115,29 @@ class KafkaTopic(BrokerTopic):
         connect: Connect = KafkaClient,
         **sending,
     ):
-        # After a message fails for good, the ones queued behind it must not take its offset.
-        defaults = {"bootstrap.servers": bootstrap_servers, "enable.gapless.guarantee": "true"}
-        super().__init__(spark, name, connect, {**defaults, **(options or {})}, **sending)
-        self.reader_options = {
-            "kafka.bootstrap.servers": bootstrap_servers,
-            "subscribe": name,
-            "startingOffsets": "earliest",
-            **(reader_options or {}),
-        }
+        settings = {"bootstrap.servers": bootstrap_servers, **_NO_GAPS, **(options or {})}
+        super().__init__(spark, name, connect, settings, **sending)
+        self._reader_options = {"kafka.bootstrap.servers": bootstrap_servers, **(reader_options or {})}
 
     def read(self) -> DataFrame:
-        return from_connector(self.spark.read.format("kafka").options(**self.reader_options).load())
+        return self._load(self.spark.read, subscribe=self.name, startingOffsets="earliest")
+
+    def read_between(self, starts: Offsets, ends: Offsets) -> DataFrame:
+        """The connector pushes no filters down, so it is told the offsets."""
+        return self._load(
+            self.spark.read,
+            assign=json.dumps({self.name: list(starts)}),
+            startingOffsets=json.dumps({self.name: dict(starts)}),
+            endingOffsets=json.dumps({self.name: {number: ends[number] for number in starts}}),
+        )
 
     def read_stream(self, **options: str) -> DataFrame:
         """The topic's records as a stream, from the earliest on."""
-        reader = self.spark.readStream.format("kafka").options(**{**self.reader_options, **options})
-        return from_connector(reader.load())
+        options = {"subscribe": self.name, "startingOffsets": "earliest", **options}
+        return self._load(self.spark.readStream, **options)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, **options: str) -> DataFrame:
+        return from_connector(reader.load(format="kafka", **{**self._reader_options, **options}))
 
 
 def from_connector(rows: DataFrame) -> DataFrame:

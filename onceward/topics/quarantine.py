@@ -22,16 +22,23 @@ class Quarantine:
 
     def screen(self, rows: DataFrame, batch_id: int = 0) -> DataFrame:
         """Set this batch's offending rows aside, unless an earlier attempt did, and return the rest."""
-        marked = rows.withColumn("_held_back", F.coalesce(self.condition, F.lit(False)))
-        folder = SharedPath(rows.sparkSession, self.folder)
-        write_once(marked.where("_held_back").drop("_held_back"), folder, f"batch-{batch_id}")
-        return marked.where("NOT _held_back").drop("_held_back")
+        held_back = self._marked(rows).where("_held_back").drop("_held_back")
+        write_once(held_back, SharedPath(rows.sparkSession, self.folder), f"batch-{batch_id}")
+        return self.passing(rows)
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not held back."""
+        return self._marked(rows).where("NOT _held_back").drop("_held_back")
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """Everything that was held back so far."""
         reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
         return reader.parquet(str(self.folder), recursiveFileLookup=True)
 
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        """Only a projection, not a filter, can expand the ``*`` that a condition may contain."""
+        return rows.withColumn("_held_back", F.coalesce(self.condition, F.lit(False)))
+
 
 def larger_than(limit: int, encoding: Encoding | str) -> Column:
     """True for rows whose message has more than ``limit`` bytes.

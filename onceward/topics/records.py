@@ -11,6 +11,7 @@ RECORD_SCHEMA = (
     "topic string, partition_no int, log_offset bigint, "
     "msg_key binary, msg_value binary, sent_at timestamp"
 )
+RECORD_COLUMNS = [field.split()[0] for field in RECORD_SCHEMA.split(",")]
 
 
 def payload_text() -> Column:

@@ -16,7 +16,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from onceward.errors import Mismatch, OffsetMismatch, OncewardError, UnknownTopic
+from onceward.errors import ConfigError, Mismatch, OffsetMismatch, OncewardError, UnknownTopic
 from onceward.functions.routing import Offsets
 from onceward.plans.delivery import Plan
 from onceward.runtime.parquet import read_parquet, write_parquet
@@ -72,7 +72,7 @@ class TopicStore:
     def create(self, name: str, partition_count: int, starts: Offsets | None = None) -> StoredTopic:
         """Create a topic whose partitions begin at ``starts``, by default at 0."""
         if partition_count < 1:
-            raise ValueError("a topic needs at least one partition")
+            raise ConfigError("a topic needs at least one partition")
         self._change(name, TopicState(0, partition_count, starts or {}))
         return self.topic(name)
 
@@ -80,7 +80,7 @@ class TopicStore:
         """Add empty partitions. No record moves, so later batches route some ids elsewhere."""
         state = self.state(name)
         if partition_count < state.partition_count:
-            raise ValueError("a topic cannot lose partitions")
+            raise ConfigError("a topic cannot lose partitions")
         self._change(name, TopicState(state.version + 1, partition_count, state.ends))
 
     def topic(self, name: str, writer: str | None = None) -> StoredTopic:

@@ -6,16 +6,17 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping
 from contextlib import ExitStack
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onceward.errors import UnsafeResume
-from onceward.functions.routing import Offsets, route
+from onceward.functions.routing import Offsets, lies_between, route
 from onceward.operators.numbering import Order
 from onceward.plans.backlog import plan_topics
-from onceward.plans.delivery import SEND_ORDER, Encoding, plan_delivery
+from onceward.plans.delivery import SEND_ORDER, Encoding, Plan, plan_delivery
 from onceward.plans.history import PARTITION
 from onceward.plans.progress import check_resumable
 from onceward.runtime.scratch import temporary_tables
@@ -47,20 +48,27 @@ def write_batch(
     encoding: Encoding | str,
     bases: Offsets,
     batch_id: int = 0,
+    *,
     width: int | None = None,
     quarantine: Quarantine | None = None,
+    verify_replays: bool = False,
 ) -> list[Delivered]:
     """Write ``rows`` to ``topic`` from the offsets ``bases``, leaving out what is already there.
 
     Rows are routed over ``width`` partitions, by default all that the topic has. They must be the
     same on every call, in any order. If the topic has moved past the bases, the rows are counted
     first; partitions that are complete are then neither encoded, shuffled nor sorted again.
+
+    Offsets alone cannot show that another writer added a few records between two calls, and as many
+    rows would be skipped for good. ``verify_replays`` reads back what is about to be skipped and
+    raises ``UnsafeResume`` unless it is what the batch planned there.
     """
     encoding = Encoding.of(encoding)
     ends = topic.end_offsets()
     width = width or len(ends)
     if width > len(ends) or not bases.keys() <= set(range(width)):
         raise UnsafeResume(f"{topic.name} lacks partitions that batch {batch_id} was planned for")
+    plan = partial(plan_delivery, topic=topic.name, encoding=encoding, bases=bases, batch_id=batch_id, width=width)
 
     with temporary_tables(), ExitStack() as held:
         if quarantine is not None or input_bytes(rows) is None:
@@ -70,15 +78,16 @@ def write_batch(
 
         moved: Offsets = {}
         if all(ends[number] == base for number, base in bases.items()):
-            moved = topic.append(plan_delivery(rows, topic.name, encoding, bases, batch_id, width))
+            moved = topic.append(plan(rows))
         else:
             partition_no = route(encoding.id_column, width)
             planned = dict(rows.groupBy(partition_no).count().collect())
             progress = check_resumable(topic.name, bases, planned, ends)
+            if verify_replays:
+                _check_same_records(plan(rows).where(lies_between(bases, ends)), topic.read_between(bases, ends))
             unfinished = planned.keys() - {part.partition_no for part in progress if not part.to_send}
             if unfinished:
-                rows = rows.where(partition_no.isin(unfinished))
-                moved = topic.append(plan_delivery(rows, topic.name, encoding, bases, batch_id, width, ends))
+                moved = topic.append(plan(rows.where(partition_no.isin(unfinished)), end_offsets=ends))
 
     report = [
         Delivered(number, base, ends[number] - base, moved.get(number, ends[number]) - ends[number])
@@ -90,6 +99,16 @@ def write_batch(
     return report
 
 
+def _check_same_records(plan: Plan, found: DataFrame) -> None:
+    """Equal records cancel out in an exclusive or of their hashes, so nothing has to be joined."""
+    compared = [*PARTITION, F.xxhash64("log_offset", "msg_key", "msg_value").alias("hash")]
+    both = plan.records.select(*compared).union(found.select(*compared))
+    differing = both.groupBy(*PARTITION).agg(F.bit_xor("hash").alias("rest")).where("rest != 0").collect()
+    if differing:
+        names = ", ".join(f"{row.topic}[{row.partition_no}]" for row in sorted(differing))
+        raise UnsafeResume(f"{names}: holds records that batch {plan.batch_id} did not plan there")
+
+
 def write_topics(
     messages: DataFrame, store: TopicStore, bases: Mapping[str, Offsets], order: Order = SEND_ORDER
 ) -> tuple[int, dict[str, str]]:

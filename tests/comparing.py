@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import importlib
-import inspect
-import pkgutil
 from collections import Counter
 from collections.abc import Callable
+from contextlib import redirect_stdout
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -15,19 +15,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-import onceward
+from onceward.catalog import QUERIES
 
 
 def library_queries() -> dict[str, tuple[Callable, str | None]]:
-    """Every function of ``(spark, sf_dir)`` in the library, with its SQL if it has any."""
-    found = {}
-    for module in pkgutil.walk_packages(onceward.__path__, "onceward."):
-        if module.name.endswith(".queries"):
-            statements = importlib.import_module(f"{module.name}_sql")
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]:
-                    found[name] = function, getattr(statements, name.upper(), None)
-    return found
+    """Every query of the library, with the SQL from the module beside it if it has any."""
+    return {
+        name: (query, getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+        for name, query in QUERIES.items()
+    }
 
 
 @cache
@@ -45,6 +41,12 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ in their last digits."""
     actual, expected = _zoneless(actual), _zoneless(expected)

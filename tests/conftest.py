@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from onceward import TopicStore
+from onceward import CapturedTopic, Topic, TopicStore
 from onceward.runtime.session import local_session, session_settings
 from onceward.runtime.sizing import BLOCK_ROWS, TASK_BYTES
 from tests.odd_tables import FIXED, odd_tables, write_tables
@@ -15,10 +17,15 @@ AS_IF_LARGE = {TASK_BYTES: "0", BLOCK_ROWS: "16", "spark.sql.autoBroadcastJoinTh
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def shared_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir, tmp_path_factory):
     """A session that retries tasks, in a time zone on which no result may depend."""
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(shared_dir),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -69,3 +76,11 @@ def any_size(request, spark):
 @pytest.fixture
 def store(spark, tmp_path) -> TopicStore:
     return TopicStore(spark, tmp_path / "topics")
+
+
+@pytest.fixture(params=["stored", "through-a-client"])
+def new_topic(request, spark, store, tmp_path) -> Callable[[int], Topic]:
+    """Makes the empty topic ``orders`` with so many partitions, once of each kind."""
+    if request.param == "stored":
+        return partial(store.create, "orders")
+    return partial(CapturedTopic, spark, "orders", tmp_path / "captured")

@@ -6,10 +6,12 @@ import csv
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
-from itertools import groupby
+from itertools import chain, groupby
 
+from onceward.drills import queries as drills
 from onceward.jobs import queries as jobs
 from onceward.profiles import queries as profiles
 from onceward.sources.tables import DATA_COLUMNS
@@ -26,16 +28,31 @@ def test_every_query_without_sql_is_tested_here():
 
 
 def test_ingest_json_job(spark, folder):
-    lines = [row["raw_text"] for row in load(folder, "json_lines") if row["raw_text"].strip()]
-    objects = [found for found in map(whole_object, lines) if found is not None]
-    typed = zip(objects, _with_common_types(objects), strict=True)
-    messages = [(integer(found.get("record_id")), compact(converted)) for found, converted in typed]
-    corrupt = [(None, compact({"_corrupt_record": line})) for line in lines if whole_object(line) is None]
-
+    messages, corrupt = _json_messages(load(folder, "json_lines"))
     expected = [(*record[:3], record[2:] in corrupt, record[3]) for record in topic_of(messages + corrupt)]
     assert sorted(tuples(jobs.ingest_json_job(spark, str(folder)))) == expected
 
 
+def test_recover_after_schema_drift(spark, folder):
+    lines = load(folder, "json_lines")
+    first_name = min((line["file_name"] for line in lines), default=None)
+    first = [line for line in lines if line["file_name"] == first_name]
+    later = [line for line in lines if line["file_name"] != first_name]
+
+    expected = topic_of(chain(*_json_messages(first)), chain(*_json_messages(later, beside=first)))
+    records = tuples(drills.recover_after_schema_drift(spark, str(folder)).drop("batch_id"))
+    assert sorted(records) == [(number, offset, text) for number, offset, _, text in expected]
+
+
+def _json_messages(rows: list[dict], beside: Sequence[dict] = ()) -> tuple[list[tuple], list[tuple]]:
+    """``(id, payload)`` of the whole and of the corrupt lines. Those ``beside`` only sway the types."""
+    lines = [row["raw_text"] for row in rows if row["raw_text"].strip()]
+    objects = [found for found in map(whole_object, lines) if found is not None]
+    typed = _with_common_types(objects + [whole_object(row["raw_text"]) for row in beside])
+    messages = [(integer(found.get("record_id")), compact(typed[at])) for at, found in enumerate(objects)]
+    return messages, [(None, compact({"_corrupt_record": line})) for line in lines if whole_object(line) is None]
+
+
 def _with_common_types(values: list) -> list:
     """The values as they are after being given one type, with members in name order at every level."""
     sorts = {type(value) for value in values if value is not None}
