@@ -17,7 +17,8 @@ from onceward.operators.sequences import consecutive_runs
 from onceward.plans.history import BATCH, PARTITION, POSITION, with_owner
 from onceward.runtime.scratch import reusable
 
-_MESSAGE = ["topic", "digest"]
+# Spark sorts fastest on the first key, so the one that tells most rows apart leads.
+MESSAGE = ["digest", "topic"]
 
 
 def with_digest(messages: DataFrame) -> DataFrame:
@@ -37,13 +38,13 @@ def surplus_copies(rows: DataFrame, files: DataFrame, records: DataFrame) -> Dat
     """The records of a source message beyond the ``allowed`` number, which the source itself holds."""
     held = reusable(with_digest(records.select(*POSITION, "msg_value")))
     repeated = (
-        _tally(with_digest(rows).join(files, "file_id"), held, _MESSAGE)
+        _tally(with_digest(rows).join(files, "file_id"), held, MESSAGE)
         .where((F.col("source_count") > 0) & (F.col("topic_count") > F.col("source_count")))
-        .select(*_MESSAGE, F.col("source_count").alias("allowed"))
+        .select(*MESSAGE, F.col("source_count").alias("allowed"))
     )
-    copies = reusable(lookup(held, repeated, _MESSAGE))
+    copies = reusable(lookup(held, repeated, MESSAGE))
     return (
-        number_rows(copies, _MESSAGE, ["partition_no", "log_offset"], "earlier")
+        number_rows(copies, MESSAGE, ["partition_no", "log_offset"], "earlier")
         .where(F.col("earlier") >= F.col("allowed"))
         .select(*POSITION, (F.col("earlier") + 1).alias("copy_no"), "allowed")
     )
@@ -51,10 +52,10 @@ def surplus_copies(rows: DataFrame, files: DataFrame, records: DataFrame) -> Dat
 
 def foreign_runs(rows: DataFrame, files: DataFrame, records: DataFrame) -> DataFrame:
     """Stretches of records that have a key or match no row of their topic's source."""
-    own = with_digest(rows).join(files, "file_id").select(*_MESSAGE).distinct()
+    own = with_digest(rows).join(files, "file_id").select(*MESSAGE).distinct()
     keyed = F.col("msg_key").isNotNull().cast("long").alias("keyed_records")
     held = with_digest(records.select(*POSITION, "msg_value", keyed))
-    foreign = lookup(held, own.withColumn("own", F.lit(True)), _MESSAGE, "left").where(
+    foreign = lookup(held, own.withColumn("own", F.lit(True)), MESSAGE, "left").where(
         F.col("own").isNull() | (F.col("keyed_records") == 1)
     )
     return consecutive_runs(foreign, PARTITION, "log_offset", ["keyed_records"]).select(
@@ -80,7 +81,7 @@ def lineage(rows: DataFrame, files: DataFrame, journal: DataFrame, records: Data
         .groupBy(*BATCH, "digest")
         .agg(F.min("file_id").alias("file_id"))
     )
-    traced = lookup(owned, origins, [*BATCH, "digest"], "left")
+    traced = lookup(owned, origins, [*MESSAGE, "batch_id"], "left")
     return traced.select(*POSITION, "batch_id", "batch_position", "file_id")
 
 

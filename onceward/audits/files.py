@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onceward.audits.content import with_digest
+from onceward.audits.content import MESSAGE, with_digest
 from onceward.operators.joins import lookup
 from onceward.operators.numbering import running_total
 from onceward.plans.history import BATCH
@@ -25,7 +25,7 @@ def changed_after_reading(
     )
     held = with_digest(records.select("topic", "msg_value")).distinct().withColumn("held", F.lit(True))
     counts = (
-        lookup(messages, held, ["topic", "digest"], "left")
+        lookup(messages, held, MESSAGE, "left")
         .groupBy("file_id")
         .agg(
             F.sum("copies").alias("row_count"),

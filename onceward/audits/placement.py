@@ -36,7 +36,7 @@ def offset_faults(
         .when(~F.col("digest").eqNullSafe(F.col("planned")), "different")
     )
     return (
-        planned.join(held, POSITION, "full")
+        planned.join(held, ["log_offset", *PARTITION], "full")
         .select(*POSITION, F.coalesce("planned_by", "owned_by").alias("batch_id"), status.alias("status"))
         .where(F.col("status").isNotNull())
     )

@@ -20,7 +20,7 @@ def version_history(records: DataFrame, id_field: StructField, time_field: Struc
 
     ``is_split`` marks ids whose records lie in several partitions: consumers may see those in any order.
     """
-    identity = ["topic", id_field.name]
+    identity = [id_field.name, "topic"]
     decoded = decode_records(records, StructType([id_field, time_field]))
     identified = with_digest(decoded.where(F.col(id_field.name).isNotNull()))
     versions = reusable(identified.select(*POSITION, id_field.name, time_field.name, "digest"))

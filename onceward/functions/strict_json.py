@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from onceward.runtime.sizing import on_all_cores
+
 ANY_MEMBERS = T.MapType(T.StringType(), T.VariantType())
 
 _SEAL = "_onceward_seal"
@@ -32,17 +34,16 @@ def with_object(rows: DataFrame, text: Column, members: T.DataType, name: str) -
     A member that does not fit its type is null and leaves the others alone. Spark flags that just as
     it does broken syntax, so a flagged text is parsed once more, without members, to tell which it is.
     """
-    parsed = F.col("_parsed")
-    sealed = (F.size(parsed["found"]) == 2) & (
-        F.get(parsed["found"], 1)[_SEAL].try_cast("long") == F.xxhash64("_text")
-    )
-    sound = parsed["broken"].isNull() | _parse_sealed("_text", T.StructType())["broken"].isNull()
-    return (
-        rows.withColumn("_text", text)
-        .withColumn("_parsed", evaluated_once(_parse_sealed("_text", members)))
-        .withColumn(name, F.when(sealed & sound, F.get(parsed["found"], 0)))
-        .drop("_text", "_parsed")
-    )
+
+    def if_whole(parsed: Column) -> Column:
+        found = parsed["found"]
+        sealed = (F.size(found) == 2) & (F.get(found, 1)[_SEAL].try_cast("long") == F.xxhash64("_text"))
+        sound = parsed["broken"].isNull() | _parse_sealed("_text", T.StructType())["broken"].isNull()
+        return F.when(sealed & sound, F.get(found, 0))
+
+    # As in ``evaluated_once``; the lambda lets ``if_whole`` refer to one parse many times.
+    checked = F.explode(F.transform(F.array(_parse_sealed("_text", members)), if_whole))
+    return on_all_cores(rows).withColumn("_text", text).withColumn(name, checked).drop("_text")
 
 
 def _parse_sealed(text: str, members: T.DataType) -> Column:

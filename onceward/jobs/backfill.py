@@ -41,9 +41,9 @@ def new_ids(messages: DataFrame, records: DataFrame, id_field: StructField, time
         .select("topic", F.col(id_field.name).alias("id"))
         .distinct()
     )
-    newest = newest_per_key(candidates, ["topic", "id"], time, F.col("msg_value"))
+    newest = newest_per_key(candidates, ["id", "topic"], time, F.col("msg_value"))
     # An anti join would be moved below the aggregate, where a hot id is still whole.
-    matched = newest.join(held.withColumn("held", F.lit(True)), ["topic", "id"], "left")
+    matched = newest.join(held.withColumn("held", F.lit(True)), ["id", "topic"], "left")
     return matched.where(F.col("held").isNull()).select("topic", "id", "msg_value")
 
 

@@ -6,15 +6,17 @@ file is read by Spark, however many the job has seen.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onceward.errors import ConfigError
 from onceward.jobs.config import JobConfig
 from onceward.jobs.ingest import open_quarantine, open_topic
-from onceward.operators.sequences import as_of
 from onceward.plans.history import BATCH, History, source_messages
 from onceward.runtime.paths import SharedPath
+from onceward.runtime.session import local_table
 from onceward.streaming.journal import OffsetJournal
 
 
@@ -58,16 +60,23 @@ def _read_files(checkpoint: SharedPath) -> DataFrame:
     """Each file that Spark's file source has listed, with the ``batch_id`` that took it.
 
     The source numbers its listings, and a batch records the last one that it took. That is one per
-    batch unless a crash came between the two, which is assumed for batches that Spark has since purged.
+    batch unless a crash came between the two; batches that Spark has purged are taken to have had one.
     """
+    # Spark retains a fixed number of batches, by default 100.
+    ends = sorted(_json_lines(checkpoint / "offsets", "logOffset long").select("batch_id", "logOffset").collect())
+    taken = [
+        (listing, batch_id)
+        for (_, before), (batch_id, last) in pairwise(ends)
+        for listing in range(before + 1, last + 1)
+    ]
+    earliest = F.lit(ends[0].batch_id if ends else 0)
     listed = _json_lines(checkpoint / "sources" / 0, "path string, timestamp long, batchId long")
-    ends = _json_lines(checkpoint / "offsets", "logOffset long").selectExpr("logOffset", "batch_id")
-    starts = ends.selectExpr("logOffset + 1 AS listing", "batch_id + 1 AS batch_id")
-    earliest = ends.agg(F.min("batch_id")).scalar()
-    # Compacted logs repeat the entries of earlier ones.
     files = listed.select(_file_id("path").alias("file_id"), "timestamp", F.col("batchId").alias("listing"))
-    return as_of(files.distinct(), starts, [], "listing", "start").select(
-        "file_id", "timestamp", F.coalesce("start.batch_id", F.least("listing", earliest)).alias("batch_id")
+    # Compacted logs repeat the entries of earlier ones.
+    return (
+        files.distinct()
+        .join(local_table(checkpoint.spark, taken, "listing long, batch_id long"), "listing", "left")
+        .select("file_id", "timestamp", F.coalesce("batch_id", F.least("listing", earliest)).alias("batch_id"))
     )
 
 

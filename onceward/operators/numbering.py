@@ -19,6 +19,8 @@ from onceward.runtime.sizing import broadcast_if_short, groups_fit, slice_count
 Order = Sequence[Column | str]
 
 _PIECE = ["_group", "_slice"]
+# ``monotonically_increasing_id`` counts the rows of a task in its lower 33 bits.
+_IDS_PER_TASK = 1 << 33
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -33,6 +35,12 @@ def number_by_window(rows: DataFrame, groups: Sequence[str], order: Order, name:
     return rows.withColumn(name, F.row_number().over(window).cast("long") - 1)
 
 
+def number_in_tasks(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add each row's position within its task. Unlike a window, this holds no second copy of the rows."""
+    position = F.monotonically_increasing_id() % _IDS_PER_TASK
+    return rows.sortWithinPartitions(*order).withColumn(name, position)
+
+
 def number_by_slices(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
     """``number_rows`` for groups of any size, also beyond 2^31 rows."""
     sliced = _sorted_slices(rows, groups, order)
@@ -70,13 +78,12 @@ def _sorted_slices(rows: DataFrame, groups: Sequence[str], order: Order) -> Data
     depends on them. Identical rows are told apart by the input split they came from: that spreads
     a flood of copies over many slices and, unlike a random salt, is the same when a task is retried.
     """
-    return materialize(
-        rows.withColumn("_split", F.spark_partition_id())
-        .repartitionByRange(slice_count(rows), *groups, *order, "_split")
-        .sortWithinPartitions(*groups, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
-        .drop("_split")
-    ).withColumn("_group", F.struct(*groups))
+    ranged = rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(
+        slice_count(rows), *groups, *order, "_split"
+    )
+    numbered = number_in_tasks(ranged.drop("_split"), [*groups, *order], "_position")
+    sliced = materialize(numbered.withColumn("_slice", F.spark_partition_id()))
+    return sliced.withColumn("_group", F.struct(*groups))
 
 
 def _in_earlier_slices(total: str) -> Column:

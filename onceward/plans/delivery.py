@@ -18,18 +18,16 @@ from pyspark.sql import functions as F
 
 from onceward.functions.payloads import to_payload
 from onceward.functions.routing import Offsets, base_offset, by_partition, route
-from onceward.operators.numbering import number_by_slices, number_by_window
+from onceward.operators.numbering import number_by_slices, number_by_window, number_in_tasks
 from onceward.operators.ranges import range_number
 from onceward.runtime.session import local_table
-from onceward.runtime.sizing import groups_fit, input_bytes, slice_count
+from onceward.runtime.sizing import CROWDED, groups_fit, input_bytes, slice_count
 
 # Ids may repeat or be null, so the payload breaks ties. Rows that still tie are interchangeable.
 SEND_ORDER = ("id", "msg_value")
 
-_MIN_TASK_BYTES = 256 << 10
+_MIN_TASK_BYTES = 128 << 10
 _PIECES = "partition_no int, id_range int, piece_no int, first_rank long"
-# A piece is crowded if it holds this many times a task's even share of the rows.
-_CROWDED_PIECE = 2
 
 
 @dataclass(frozen=True)
@@ -84,23 +82,24 @@ def plan_delivery(
     encoding: Encoding | str,
     bases: Offsets,
     batch_id: int = 0,
+    *,
     width: int | None = None,
     end_offsets: Offsets | None = None,
+    one_writer_per_partition: bool = False,
 ) -> Plan:
     """Plan one batch for ``width`` partitions, by default as many as ``bases`` lists.
 
     Given the topic's ``end_offsets``, the plan holds only what is still to be sent. At any size it
     takes one shuffle and one sort, and rows travel in Spark's compact form and are encoded afterwards.
-    A task gets a whole partition if every partition's share fits one, and else a range of its ids.
+    A task gets a whole partition if every partition's share fits one, and else a range of its ids. Ranges
+    pay off later for a target with ``one_writer_per_partition``, which has to bring them together again.
     """
     encoding = Encoding.of(encoding)
     width = width or len(bases)
     routed = route_rows(rows, encoding, width)
-    whole_partitions = groups_fit(routed, ["partition_no"], most_groups=width)
+    whole_partitions = groups_fit(routed, ["partition_no"], width, split_stragglers=not one_writer_per_partition)
     if whole_partitions:
-        tasks = min(width, input_bytes(rows) // _MIN_TASK_BYTES + 1)
-        messages = _encode(routed.repartitionById(tasks, "partition_no"), encoding)
-        ranked = number_by_window(messages, ["partition_no"], SEND_ORDER, "send_rank")
+        ranked = _rank_whole_partitions(routed, encoding, width)
     else:
         sent = {number: end - bases.get(number, end) for number, end in (end_offsets or {}).items()}
         ranked = _rank_in_id_ranges(routed, encoding, width, sent)
@@ -110,6 +109,15 @@ def plan_delivery(
     return plan if end_offsets is None else plan.where(F.col("log_offset") >= by_partition(end_offsets))
 
 
+def _rank_whole_partitions(routed: DataFrame, encoding: Encoding, width: int) -> DataFrame:
+    """``send_rank`` from one task per partition, or from fewer if the batch is very small."""
+    tasks = min(width, input_bytes(routed) // _MIN_TASK_BYTES + 1)
+    messages = _encode(routed.repartitionById(tasks, "partition_no"), encoding)
+    if tasks == width:
+        return number_in_tasks(messages, SEND_ORDER, "send_rank")
+    return number_by_window(messages, ["partition_no"], SEND_ORDER, "send_rank")
+
+
 def _rank_in_id_ranges(routed: DataFrame, encoding: Encoding, width: int, sent: Offsets) -> DataFrame:
     """``send_rank`` for partitions of any size, each cut into *pieces* by ranges of ids.
 
@@ -121,7 +129,7 @@ def _rank_in_id_ranges(routed: DataFrame, encoding: Encoding, width: int, sent:
     ranged = routed.withColumn("id_range", range_number(routed, "id", math.ceil(slices / width)))
     # There are fewer than slices + width pieces, however large the input.
     counts = sorted(ranged.groupBy("partition_no", "id_range").count().collect())
-    crowded_from = _CROWDED_PIECE * sum(count for _, _, count in counts) / slices
+    crowded_from = CROWDED * sum(count for _, _, count in counts) / slices
 
     even, crowded, ranks_used = [], [], Counter()
     for partition_no, id_range, count in counts:
@@ -135,7 +143,7 @@ def _rank_in_id_ranges(routed: DataFrame, encoding: Encoding, width: int, sent:
         return ranged.join(F.broadcast(listed), ["partition_no", "id_range"])
 
     messages = _encode(rows_of(even).repartitionById(max(len(even), 1), "piece_no"), encoding)
-    ranked = number_by_window(messages, ["piece_no"], SEND_ORDER, "place")
+    ranked = number_in_tasks(messages, SEND_ORDER, "place")
     if crowded:
         messages = _encode(rows_of(crowded), encoding)
         ranked = ranked.unionByName(number_by_slices(messages, ["piece_no"], SEND_ORDER, "place"))

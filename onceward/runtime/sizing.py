@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 TASK_BYTES = "spark.onceward.taskBytes"
 BLOCK_ROWS = "spark.onceward.blockRows"
 
+# A task is crowded if it has this many times an even share of the rows.
+CROWDED = 2
+
 _DEFAULT_TASK_BYTES = 64 << 20
 _DEFAULT_BLOCK_ROWS = 1 << 18
 _SLICE_BYTES = 32 << 20
 _MAX_SLICES = 100_000
 _MAX_BROADCAST_ROWS = 2 * _MAX_SLICES
-_UNCOUNTED_SHARE = 0.25
+_MIN_SHARED_BYTES, _MAX_SHARED_BYTES = 512 << 10, 16 << 20
+_STRAGGLER_SHARE = 0.25
+# Copies of a row take next to no room in a file, but as much as any other row in a task.
 _MIN_ROW_BYTES = 32
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -60,27 +65,40 @@ def fits_one_task(rows: DataFrame) -> bool:
     return size is not None and size < task_bytes(rows.sparkSession)
 
 
-def groups_fit(rows: DataFrame, groups: Sequence[str], most_groups: int | None = None) -> bool:
-    """Whether even the largest group is small enough for one task, in bytes and in rows.
+def groups_fit(
+    rows: DataFrame, groups: Sequence[str], most_groups: int | None = None, split_stragglers: bool = True
+) -> bool:
+    """Whether even the largest group is small enough for one task.
 
-    The input's size settles the clear cases. Otherwise the groups are counted, which reads only
-    their key columns and combines on the map side. Counting starts well below the limit, because
-    copies of a row take next to no room in a file.
+    With ``split_stragglers``, a group that would keep the other cores waiting is held to a share of the
+    usual limit. The input's size settles the clear cases. Otherwise the groups are counted, which reads
+    only their key columns and combines on the map side.
     """
     size, limit = input_bytes(rows), task_bytes(rows.sparkSession)
     if size is None or (most_groups and size >= limit * most_groups):
         return False
-    if size < limit * _UNCOUNTED_SHARE:
+    if size < limit * _STRAGGLER_SHARE:
         return True
     counts = rows.groupBy(*groups).agg(F.count("*").alias("_rows"))
     largest, total = counts.agg(F.max("_rows"), F.sum("_rows")).first()
-    return total is None or largest * max(size / total, _MIN_ROW_BYTES) < limit
+    if total is None:
+        return True
+    if split_stragglers and largest > CROWDED * total / _cores(rows):
+        limit *= _STRAGGLER_SHARE
+    return largest * max(size / total, _MIN_ROW_BYTES) < limit
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work on each row, share out an input that is too small to be split by itself."""
+    if rows.isStreaming or not _MIN_SHARED_BYTES < (input_bytes(rows) or 0) < _MAX_SHARED_BYTES:
+        return rows
+    return rows.repartition(min(_cores(rows), _MAX_SHARED_BYTES // _MIN_SHARED_BYTES))
 
 
 def slice_count(rows: DataFrame) -> int:
     """How many tasks should share a sort of ``rows``: the session's setting, or more if need be."""
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, min((input_bytes(rows) or 0) // _SLICE_BYTES, _MAX_SLICES))
+    return min(max(configured, _cores(rows), (input_bytes(rows) or 0) // _SLICE_BYTES), _MAX_SLICES)
 
 
 def broadcast_if_short(stored: DataFrame) -> DataFrame:
@@ -94,12 +112,11 @@ def state_settings(rows: DataFrame) -> dict[str, str]:
     A checkpoint keeps its first number of state partitions for good, and adaptive execution never
     changes it. State beyond a task's worth per core moves from the heap to RocksDB.
     """
-    spark, size = rows.sparkSession, input_bytes(rows)
-    cores = spark.sparkContext.defaultParallelism
-    if size is not None and size < cores * task_bytes(spark):
+    size, cores = input_bytes(rows), _cores(rows)
+    if size is not None and size < cores * task_bytes(rows.sparkSession):
         return {"spark.sql.shuffle.partitions": str(cores)}
     return {
-        "spark.sql.shuffle.partitions": str(max(cores, slice_count(rows))),
+        "spark.sql.shuffle.partitions": str(slice_count(rows)),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
@@ -117,3 +134,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.select("*")
     finally:
         rows.unpersist()
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

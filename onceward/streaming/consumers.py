@@ -60,7 +60,7 @@ class LatestState:
 
     def _merge(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self._values), F.struct(*self._precedence)).alias("newest")
-        merged = versions.groupBy(*self._keys).agg(newest, F.sum("versions").alias("versions"))
+        merged = versions.groupBy(*reversed(self._keys)).agg(newest, F.sum("versions").alias("versions"))
         return merged.select(*self._keys, "newest.*", "versions")
 
 
@@ -145,7 +145,7 @@ class OverdueWatch:
     so those two sends decide it.
     """
 
-    _PAYLOAD_PERIOD = ("topic", "digest", "period")
+    _PAYLOAD_PERIOD = ("digest", "topic", "period")
 
     def __init__(
         self, rows: DataFrame, records: DataFrame, folder: Location, early: timedelta, late: timedelta

@@ -15,6 +15,7 @@ class Topic(ABC):
     """Append-only partitions, numbered from 0, whose records have consecutive offsets."""
 
     name: str
+    one_writer_per_partition = False
 
     @abstractmethod
     def end_offsets(self) -> dict[int, int]:

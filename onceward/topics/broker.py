@@ -17,7 +17,7 @@ from onceward.runtime.scratch import materialize, temporary_folder, temporary_ta
 from onceward.runtime.sizing import block_rows
 from onceward.topics.base import Topic
 from onceward.topics.client import Connect, client_settings
-from onceward.topics.sender import RECEIPTS, Planned, Sender
+from onceward.topics.sender import RECEIPTS, SENT_COLUMNS, Sender
 
 _RECEIPT_SCHEMA = from_arrow_schema(RECEIPTS)
 _BLOCKS_PER_WAVE = 4
@@ -31,6 +31,8 @@ class BrokerTopic(Topic):
     per acknowledged group is kept there. Subclasses say how the topic is read back.
     """
 
+    one_writer_per_partition = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -100,7 +102,7 @@ class BrokerTopic(Topic):
     def _send(self, records: DataFrame) -> list[Row]:
         """Per partition: its last acknowledged offset, then the planned and actual one of a mismatch."""
         grouped = records.withColumn("group_no", F.expr(f"send_rank div {self._group_size:d}"))
-        receipts = grouped.select(*Planned._fields).mapInArrow(self._sender, _RECEIPT_SCHEMA)
+        receipts = grouped.select(*SENT_COLUMNS).mapInArrow(self._sender, _RECEIPT_SCHEMA)
         with temporary_tables():
             if self._receipts_dir is not None:
                 receipts = materialize(receipts)

@@ -23,7 +23,7 @@ from onceward.topics.broker import BrokerTopic
 from onceward.topics.client import Message
 from onceward.topics.records import RECORD_SCHEMA
 
-_FILE_BYTES = 64 << 20
+_FILE_BYTES = 16 << 20
 
 
 class CaptureClient:
@@ -70,13 +70,12 @@ class CaptureClient:
 
     def _save(self, topic: str, partition_no: int, messages: list[Message]) -> None:
         first, count = self._saved_ends[topic, partition_no], len(messages)
-        keys, values = zip(*messages, strict=True)
         records = {
             "topic": pa.repeat(topic, count),
             "partition_no": pa.repeat(pa.scalar(partition_no, pa.int32()), count),
             "log_offset": pa.array(range(first, first + count), pa.int64()),
-            "msg_key": pa.array(keys, pa.binary()),
-            "msg_value": pa.array(values, pa.binary()),
+            "msg_key": pa.array([key for key, _ in messages], pa.binary()),
+            "msg_value": pa.array([value for _, value in messages], pa.binary()),
             "sent_at": pa.repeat(pa.scalar(datetime.now(UTC), pa.timestamp("us", "UTC")), count),
             "writer": pa.repeat(self.client_id, count),
         }

@@ -10,13 +10,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, suppress
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 
-from onceward.topics.client import Client, Connect
+from onceward.topics.client import Client, Connect, Message
+
+SENT_COLUMNS = ("partition_no", "group_no", "log_offset", "msg_key", "msg_value")
 
 RECEIPTS = pa.schema(
     [
@@ -35,14 +38,13 @@ RECEIPTS = pa.schema(
 _RECEIPTS_PER_BATCH = 1000
 
 
-class Planned(NamedTuple):
-    """The columns that a sender reads."""
+class _Group(NamedTuple):
+    """Consecutive messages of one partition, whose acknowledgements are awaited together."""
 
     partition_no: int
     group_no: int
-    log_offset: int
-    msg_key: bytes | None
-    msg_value: bytes | None
+    first_offset: int
+    messages: list[Message]
 
 
 @dataclass(frozen=True)
@@ -60,15 +62,14 @@ class Sender:
     attempts: int
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        receipts = self._send_partitions(_planned(batches))
+        receipts = self._send_partitions(_groups(batches))
         while some := list(islice(receipts, _RECEIPTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, RECEIPTS)
 
-    def _send_partitions(self, planned: Iterator[Planned]) -> Iterator[dict]:
-        for partition_no, records in groupby(planned, attrgetter("partition_no")):
+    def _send_partitions(self, all_groups: Iterator[_Group]) -> Iterator[dict]:
+        for partition_no, groups in groupby(all_groups, attrgetter("partition_no")):
             with closing(_PartitionLink(self, partition_no)) as link:
-                for _, group in groupby(records, attrgetter("group_no")):
-                    receipt = link.deliver(list(group))
+                for receipt in map(link.deliver, groups):
                     yield receipt
                     if "actual_offset" in receipt:
                         break
@@ -84,7 +85,7 @@ class _PartitionLink:
         self._attempt_no = 0
         self._end = 0
 
-    def deliver(self, group: list[Planned]) -> dict:
+    def deliver(self, group: _Group) -> dict:
         for _ in range(self._sender.attempts - 1):
             try:
                 return self._send_rest(group)
@@ -106,33 +107,43 @@ class _PartitionLink:
         self._client = self._sender.connect(settings)
         self._end = self._client.end_offset(self._sender.topic, self._partition_no)
 
-    def _send_rest(self, group: list[Planned]) -> dict:
+    def _send_rest(self, group: _Group) -> dict:
         if self._client is None:
             self._open()
-        first, last = group[0].log_offset, group[-1].log_offset
-        receipt = {"partition_no": self._partition_no, "group_no": group[0].group_no}
+        first, end = group.first_offset, group.first_offset + len(group.messages)
+        receipt = {"partition_no": self._partition_no, "group_no": group.group_no}
         if self._end < first:
             return {**receipt, "planned_offset": first, "actual_offset": self._end}
 
-        rest = group[self._end - first :]
+        rest = group.messages[self._end - first :]
         if rest:
-            messages = [(record.msg_key, record.msg_value) for record in rest]
-            acknowledged = self._client.send(self._sender.topic, self._partition_no, messages)
-            for record, offset in zip(rest, acknowledged, strict=True):
-                if offset != record.log_offset:
-                    return {**receipt, "planned_offset": record.log_offset, "actual_offset": offset}
-            self._end = last + 1
+            acknowledged = self._client.send(self._sender.topic, self._partition_no, rest)
+            for planned, actual in zip(range(self._end, end), acknowledged, strict=True):
+                if actual != planned:
+                    return {**receipt, "planned_offset": planned, "actual_offset": actual}
+            self._end = end
         return {
             **receipt,
             "first_offset": first,
-            "last_offset": last,
-            "records": len(group),
-            "payload_bytes": sum(len(record.msg_value or b"") for record in group),
-            "skipped": len(group) - len(rest),
+            "last_offset": end - 1,
+            "records": len(group.messages),
+            "payload_bytes": sum(len(value) for _, value in group.messages if value),
+            "skipped": len(group.messages) - len(rest),
         }
 
 
-def _planned(batches: Iterable[pa.RecordBatch]) -> Iterator[Planned]:
-    for batch in batches:
-        columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in Planned._fields)
-        yield from map(Planned, *columns)
+def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[_Group]:
+    """Whole groups, also where one runs on from one Arrow batch into the next."""
+    parts = (part for batch in batches for part in _parts(batch))
+    for _, (first, *others) in groupby(parts, attrgetter("partition_no", "group_no")):
+        for part in others:
+            first.messages.extend(part.messages)
+        yield first
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[_Group]:
+    partitions, groups, offsets, keys, values = (batch[name].to_numpy(zero_copy_only=False) for name in SENT_COLUMNS)
+    starts = np.flatnonzero(np.diff(partitions, prepend=-1) | np.diff(groups, prepend=-1))
+    for start, end in pairwise([*starts, batch.num_rows]):
+        messages = list(zip(keys[start:end], values[start:end], strict=True))
+        yield _Group(int(partitions[start]), int(groups[start]), int(offsets[start]), messages)

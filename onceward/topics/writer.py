@@ -68,7 +68,15 @@ def write_batch(
     width = width or len(ends)
     if width > len(ends) or not bases.keys() <= set(range(width)):
         raise UnsafeResume(f"{topic.name} lacks partitions that batch {batch_id} was planned for")
-    plan = partial(plan_delivery, topic=topic.name, encoding=encoding, bases=bases, batch_id=batch_id, width=width)
+    plan = partial(
+        plan_delivery,
+        topic=topic.name,
+        encoding=encoding,
+        bases=bases,
+        batch_id=batch_id,
+        width=width,
+        one_writer_per_partition=topic.one_writer_per_partition,
+    )
 
     with temporary_tables(), ExitStack() as held:
         if quarantine is not None or input_bytes(rows) is None:

@@ -122,6 +122,29 @@ def test_history_outlasts_compacted_and_purged_checkpoint_logs(spark, topic, tmp
     assert {name for name in AUDITS if tuples(run_audit(name, history, "id"))} == DESCRIPTIVE
 
 
+def test_history_of_a_batch_that_took_two_listings(spark, topic, tmp_path):
+    config, source, checkpoint = config_of(job_settings(tmp_path)), tmp_path / "source", tmp_path / "checkpoint"
+    land(source, labelled([0]))
+    run_job(spark, config)
+    # Made up: the listing of a run that died before it recorded its batch.
+    listed = {"path": land(source, labelled([1])).as_uri(), "timestamp": int(time.time() * 1000), "batchId": 1}
+    (checkpoint / "sources" / "0" / "1").write_text(f"v1\n{json.dumps(listed)}")
+    for number in (2, 3):
+        land(source, labelled([number]))
+        run_job(spark, config)
+
+    history = read_history(spark, config)
+    assert [batch_id for _, batch_id in file_names(history)] == [0, 1, 1, 2]
+    assert tuples(run_audit("offset_check", history, "id")) == []
+
+
+def test_history_of_json_lines_that_are_shared_out_for_parsing(spark, topic, tmp_path):
+    spark.range(8000).selectExpr("id", "repeat('x', 100) AS label").write.json(str(tmp_path / "source"))
+    config = config_of(job_settings(tmp_path, "json-lines", {"maxFilesPerTrigger": 4}))
+    assert run_job(spark, config) == {0: 4000, 1: 4000}
+    assert tuples(run_audit("offset_check", read_history(spark, config), "id")) == []
+
+
 def test_audits_find_a_second_writer_and_a_rewritten_file(spark, topic, tmp_path):
     config = config_of(job_settings(tmp_path))
     first = land(tmp_path / "source", labelled(range(6)))

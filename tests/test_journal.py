@@ -83,7 +83,8 @@ def test_damaged_entry_stops_the_replay(journal, entry_dir, body):
 
 
 def test_table_of_entries_agrees_on_what_is_damaged(spark):
-    bodies = local_table(spark, [("orders", 0, body) for body in UNREADABLE], "topic string, batch_id long, body string")
+    entries = [("orders", 0, body) for body in UNREADABLE]
+    bodies = local_table(spark, entries, "topic string, batch_id long, body string")
     assert tuples(readable_entries(bodies)) == []
 
 

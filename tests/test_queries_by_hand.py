@@ -16,7 +16,7 @@ from onceward.jobs import queries as jobs
 from onceward.profiles import queries as profiles
 from onceward.sources.tables import DATA_COLUMNS
 from onceward.streaming import queries as streaming
-from tests.by_hand import EPOCH, compact, integer, load, nulls_first, payload, route, topic_of, whole_object
+from tests.by_hand import EPOCH, compact, integer, load, payload, route, topic_of, whole_object
 from tests.comparing import library_queries, tuples
 
 MILLISECOND = timedelta(milliseconds=1)
