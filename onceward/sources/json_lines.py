@@ -17,10 +17,10 @@ from onceward.runtime.session import infer_json_schema
 FORMAT = "json-lines"
 CORRUPT_COLUMN = "_corrupt_record"
 
-# This option names a member to be read a second time, as the bigint column ``_id``. One stray string
-# makes the inferred type of a member text, and routing by that would move every id.
+# This option names a member to be read a second time, as the bigint column ``_integer_id``. One stray
+# string makes the inferred type of a member text, and routing by that would move every id.
 INTEGER_ID_OPTION = "integerId"
-INTEGER_ID_COLUMN = "_id"
+INTEGER_ID_COLUMN = "_integer_id"
 
 
 def infer_schema(lines: DataFrame) -> T.StructType:

@@ -38,21 +38,22 @@ class LatestState:
         self, records: DataFrame, folder: Location, schema: StructType, id_column: str, time_column: str
     ):
         self._folder = SharedPath(records.sparkSession, folder)
-        self._decoded = decode_records(records, schema)
+        self._records, self._schema = records, schema
         self._keys = ["topic", id_column]
         self._precedence = [time_column, "log_offset", "partition_no"]
         self._values = [*(name for name in schema.names if name != id_column), "partition_no", "log_offset"]
-        self._table = MergedTable(self._folder / "table", self._versions(self._decoded).schema, self._merge)
+        kept = self._versions(decode_records(records, schema)).schema
+        self._table = MergedTable(self._folder / "table", kept, self._merge)
         self.quarantine = Quarantine(self._folder / "quarantine", F.col(id_column).isNull())
 
     def writer(self) -> DataStreamWriter:
-        return _checkpointed(self._decoded, self._folder).foreachBatch(self._upsert)
+        return _checkpointed(self._records, self._folder).foreachBatch(self._upsert)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as decoded:
+        with cached(decode_records(batch, self._schema)) as decoded:
             self._table.add(self._versions(self.quarantine.screen(decoded, batch_id)), batch_id)
 
     def _versions(self, decoded: DataFrame) -> DataFrame:

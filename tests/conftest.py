@@ -15,6 +15,14 @@ from tests.odd_tables import FIXED, odd_tables, write_tables
 # With these settings even a few rows take the plans that are meant for inputs too large for a task.
 AS_IF_LARGE = {TASK_BYTES: "0", BLOCK_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# What every query is tested on: the fixture that gives a folder of tables, and settings for the session.
+CASES = {
+    "given": ("given_dir", {}),
+    "odd": ("odd_dir", {}),
+    "odd-as-if-large": ("odd_dir", AS_IF_LARGE),
+    "empty": ("empty_dir", {}),
+}
+
 
 @pytest.fixture(scope="session")
 def shared_dir(tmp_path_factory) -> Path:
@@ -22,7 +30,16 @@ def shared_dir(tmp_path_factory) -> Path:
 
 
 @pytest.fixture(scope="session")
-def spark(shared_dir, tmp_path_factory):
+def local_dir(tmp_path_factory):
+    """Where the session keeps its shuffle files. The variable overrides every other setting for that."""
+    folder = tmp_path_factory.mktemp("local")
+    with pytest.MonkeyPatch.context() as environment:
+        environment.setenv("SPARK_LOCAL_DIRS", str(folder))
+        yield folder
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir, local_dir, tmp_path_factory):
     """A session that retries tasks, in a time zone on which no result may depend."""
     settings = {
         "spark.checkpoint.dir": str(shared_dir),
@@ -39,6 +56,11 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def given_dir(data_dir) -> Path:
+    return data_dir / "sf0.01"
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
@@ -50,14 +72,11 @@ def empty_dir(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"), tables)
 
 
-@pytest.fixture(params=["given", "odd", "odd-as-if-large", "empty"])
-def folder(request, spark) -> Path:
-    """Each folder of tables that queries are tested on."""
-    if request.param == "odd-as-if-large":
-        request.getfixturevalue("large")
-    if request.param == "given":
-        return request.getfixturevalue("data_dir") / "sf0.01"
-    return request.getfixturevalue("empty_dir" if request.param == "empty" else "odd_dir")
+@pytest.fixture(params=CASES)
+def folder(request, spark):
+    fixture, settings = CASES[request.param]
+    with session_settings(spark, settings):
+        yield request.getfixturevalue(fixture)
 
 
 @pytest.fixture

@@ -1,13 +1,41 @@
-"""Every query whose result SQL can state, against DuckDB."""
+"""Every query whose result SQL can state, against DuckDB.
+
+Small queries leave most cores idle, so those selected for a folder run side by side, each in a
+session of its own.
+"""
+
+from __future__ import annotations
+
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_same_table, library_queries, run_sql
+from tests.conftest import CASES
 
 WITH_SQL = {name: pair for name, pair in library_queries().items() if pair[1] is not None}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    def compare(name: str, folder: Path, settings: dict[str, str]) -> None:
+        session, (query, sql) = spark.newSession(), WITH_SQL[name]
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        assert_same_table(query(session, str(folder)), run_sql(folder, sql))
+
+    pool, started = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            case, name = item.callspec.params["case"], item.callspec.params["name"]
+            fixture, settings = CASES[case]
+            started[case, name] = pool.submit(compare, name, request.getfixturevalue(fixture), settings)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql(spark, folder, name):
-    query, sql = WITH_SQL[name]
-    assert_same_table(query(spark, str(folder)), run_sql(folder, sql))
+@pytest.mark.parametrize("case", CASES)
+def test_matches_sql(comparisons: dict[tuple[str, str], Future], case, name):
+    comparisons[case, name].result()
