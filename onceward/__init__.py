@@ -12,8 +12,10 @@ from onceward.errors import (
     UnknownTopic,
     UnsafeResume,
 )
+from onceward.jobs.checkpoints import read_history
 from onceward.jobs.config import JobConfig
 from onceward.jobs.ingest import run_job
+from onceward.jobs.recovery import recover_job
 from onceward.plans.delivery import Encoding, plan_delivery
 from onceward.sources.readers import Source
 from onceward.streaming.journal import OffsetJournal
@@ -45,6 +47,8 @@ __all__ = [
     "drain",
     "exactly_once",
     "plan_delivery",
+    "read_history",
+    "recover_job",
     "run_job",
     "write_batch",
 ]

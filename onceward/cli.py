@@ -1,4 +1,4 @@
-"""The command line: run jobs, audit them, manage stored topics and run queries."""
+"""The command line: run, recover and audit jobs, manage stored topics and run queries."""
 
 from __future__ import annotations
 
@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from onceward.catalog import AUDITS, QUERIES, run_audit
-from onceward.errors import OncewardError
+from onceward.errors import OncewardError, ensure
 from onceward.jobs.checkpoints import read_history
 from onceward.jobs.config import JobConfig
 from onceward.jobs.fleet import run_jobs
+from onceward.jobs.recovery import recover_job
+from onceward.runtime.scratch import materialize
 from onceward.runtime.session import job_session
 from onceward.topics.store import TopicStore
 
@@ -38,10 +40,19 @@ def _run(args: argparse.Namespace) -> None:
         print(f"{config.target_topic}: sent {sum(batches.values())} rows in {len(batches)} batches")
 
 
+def _recover(args: argparse.Namespace) -> None:
+    config = JobConfig.from_file(args.config)
+    print(f"{config.target_topic}: sent {recover_job(job_session('onceward recover'), config)} missing rows")
+
+
 def _audit(args: argparse.Namespace) -> None:
     config = JobConfig.from_file(args.config)
     history = read_history(job_session(f"onceward {args.name}"), config)
-    _emit(run_audit(args.name, history, config.encoding.id_column), args.output)
+    result = run_audit(args.name, history, config.encoding.id_column)
+    if args.expect_none:
+        result = materialize(result)
+    _emit(result, args.output)
+    ensure(not args.expect_none or result.isEmpty(), f"{args.name} found faults in {config.target_topic}")
 
 
 def _topic(args: argparse.Namespace) -> None:
@@ -79,9 +90,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("configs", nargs="+", metavar="CONFIG", help="a TOML or JSON file")
     run.set_defaults(command=_run)
 
+    recover = commands.add_parser("recover", help="start a new checkpoint, sending only what the topic lacks")
+    recover.add_argument("config", metavar="CONFIG")
+    recover.set_defaults(command=_recover)
+
     audit = commands.add_parser("audit", parents=[output], help="check a job against its source and topic")
     audit.add_argument("name", choices=AUDITS, metavar="NAME")
     audit.add_argument("config", metavar="CONFIG")
+    audit.add_argument("--expect-none", action="store_true", help="exit with 1 if the result has any rows")
     audit.set_defaults(command=_audit)
 
     topic = commands.add_parser("topic", help="show the end offsets of a stored topic")

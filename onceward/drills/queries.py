@@ -18,6 +18,7 @@ from onceward.functions.routing import by_partition, route
 from onceward.jobs.checkpoints import read_history
 from onceward.jobs.config import JobConfig
 from onceward.jobs.ingest import run_job
+from onceward.jobs.recovery import recover_job
 from onceward.jobs.sandbox import PARTITIONS, TOPIC, Sandbox, from_zero, routing_id, sandbox
 from onceward.plans.progress import open_batch_progress
 from onceward.runtime.scratch import materialize, work_folder
@@ -105,8 +106,19 @@ def checkpoint_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Die in the middle of a batch; tell from the job's folders alone how far each partition got."""
     with sandbox(spark) as box:
         feed = _die_in_second_batch(box, Tables(spark, sf_dir)["source_rows"])
-        config = replace(JobConfig.from_mapping(box.config("parquet", ID_COLUMN)), source=feed.source)
-        return materialize(open_batch_progress(*read_history(spark, config)).drop("topic"))
+        return materialize(open_batch_progress(*read_history(spark, _job(box, feed))).drop("topic"))
+
+
+def resume_on_new_checkpoint(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Die in the middle of a batch and lose the checkpoint; catch up by content, then run on as usual."""
+    with sandbox(spark) as box:
+        feed = _die_in_second_batch(box, Tables(spark, sf_dir)["source_rows"])
+        config = replace(_job(box, feed), checkpoint_dir=f"{box.checkpoint_dir}-new")
+        feed.land(1)
+        recover_job(spark, config, _as_run(box, 2))
+        feed.land()
+        run_job(spark, config, _as_run(box, 3))
+    return box.delivered(_run_no(), payload_text())
 
 
 def recover_task_retry(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -163,6 +175,10 @@ def events_recovery_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return partitions.join(summary, "partition_no", "left").fillna(0, ["records", "distinct_ids", "resumed"])
 
 
+def _job(box: Sandbox, feed: Feed) -> JobConfig:
+    return replace(JobConfig.from_mapping(box.config("parquet", ID_COLUMN)), source=feed.source)
+
+
 def _as_run(box: Sandbox, run_no: int) -> StoredTopic:
     return box.store.topic(TOPIC, writer=str(run_no))
 

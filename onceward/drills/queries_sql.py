@@ -53,6 +53,18 @@ SELECT partition_no, 1::BIGINT AS batch_id, base_offset, base_offset + to_skip A
 FROM sizes
 """
 
+RESUME_ON_NEW_CHECKPOINT = f"""
+WITH {MESSAGES}, ranked AS (
+    SELECT *, log_offset - min(log_offset) OVER (PARTITION BY partition_no, day_no) AS send_rank
+    FROM {delivered_daily()}
+), delayed AS (
+    SELECT record_id, id_hash, payload, if(day_no = 1 AND send_rank >= 3 + partition_no, 2, day_no) AS day_no
+    FROM ranked
+)
+SELECT partition_no, log_offset, least(greatest(day_no, 1), 3)::INTEGER AS run_no, payload
+FROM {delivered_daily("delayed")}
+"""
+
 RECOVER_TASK_RETRY = f"""
 WITH {MESSAGES}
 SELECT partition_no, log_offset,

@@ -50,8 +50,21 @@ class Encoding:
         row = F.struct("*")
         return row if self.send_id else row.dropFields(self.id_column)
 
+    def encode(self, content: Column) -> Column:
+        return to_payload(content, self.json_options)
+
     def payload(self) -> Column:
-        return to_payload(self.content(), self.json_options)
+        return self.encode(self.content())
+
+
+class AlreadyEncoded(Encoding):
+    """For rows that hold their message in ``msg_value``."""
+
+    def content(self) -> Column:
+        return F.col("msg_value")
+
+    def encode(self, content: Column) -> Column:
+        return content
 
 
 @dataclass(frozen=True)
@@ -151,8 +164,7 @@ def _rank_in_id_ranges(routed: DataFrame, encoding: Encoding, width: int, sent:
 
 
 def _encode(routed: DataFrame, encoding: Encoding) -> DataFrame:
-    value = to_payload("content", encoding.json_options).cast("binary")
-    return routed.withColumn("msg_value", value).drop("content")
+    return routed.withColumn("msg_value", encoding.encode(F.col("content")).cast("binary")).drop("content")
 
 
 def envelope(ranked: DataFrame) -> DataFrame:
@@ -173,11 +185,9 @@ def first_in_send_order(rows: DataFrame, encoding: Encoding | str, limits: Offse
     The constant bound lets Spark cut every input split down to a few rows before the shuffle.
     """
     encoding = Encoding.of(encoding)
-    value = to_payload("content", encoding.json_options)
     place = F.row_number().over(Window.partitionBy("partition_no").orderBy(*SEND_ORDER))
     return (
-        route_rows(rows, encoding, len(limits))
-        .select("partition_no", "id", value.alias("msg_value"))
+        _encode(route_rows(rows, encoding, len(limits)), encoding)
         .withColumn("place", place)
         .where((F.col("place") <= max(limits.values())) & (F.col("place") <= by_partition(limits)))
         .withColumn("send_rank", F.col("place").cast("long") - 1)

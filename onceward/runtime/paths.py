@@ -41,6 +41,9 @@ class SharedPath:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
+    def parent(self) -> SharedPath:
+        return SharedPath(self.spark, self._file_system.makeQualified(self._path).getParent().toString())
+
     def uri(self) -> str:
         """The full address, with the scheme of the cluster's default file system if none was given."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()

@@ -18,15 +18,12 @@ from onceward.functions.times import floor_div, utc_date, utc_hour
 from onceward.operators.joins import lookup
 from onceward.runtime.paths import Location, SharedPath
 from onceward.runtime.sizing import cached
+from onceward.streaming.sink import batch_writer
 from onceward.streaming.upsert import MergedTable
 from onceward.topics.quarantine import Quarantine
 from onceward.topics.records import value_bytes
 
 
-def _checkpointed(stream: DataFrame, folder: SharedPath) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", str(folder / "checkpoint"))
-
-
 class LatestState:
     """The newest version of each id in each topic, with the number of ``versions`` seen.
 
@@ -47,7 +44,7 @@ class LatestState:
         self.quarantine = Quarantine(self._folder / "quarantine", F.col(id_column).isNull())
 
     def writer(self) -> DataStreamWriter:
-        return _checkpointed(self._records, self._folder).foreachBatch(self._upsert)
+        return batch_writer(self._records, self._folder / "checkpoint", self._upsert)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -75,8 +72,8 @@ class Archive:
 
     def writer(self) -> DataStreamWriter:
         """Spark's file sink lists the files of finished batches, and readers open only those."""
-        writer = _checkpointed(self._dated, self._folder).partitionBy("topic", "sent_date")
-        return writer.format("parquet").option("path", str(self.records_dir))
+        writer = self._dated.writeStream.format("parquet").partitionBy("topic", "sent_date")
+        return writer.options(path=str(self.records_dir), checkpointLocation=str(self._folder / "checkpoint"))
 
     def read(self) -> DataFrame:
         archived = self._folder.spark.read.schema(self._dated.schema).parquet(str(self.records_dir))
@@ -115,7 +112,7 @@ class Throughput:
         self._table = MergedTable(self._folder / "table", self._totals.schema, self._latest)
 
     def writer(self) -> DataStreamWriter:
-        return _checkpointed(self._totals, self._folder).outputMode("update").foreachBatch(self._table.add)
+        return batch_writer(self._totals, self._folder / "checkpoint", self._table.add).outputMode("update")
 
     def read(self) -> DataFrame:
         return (
@@ -169,7 +166,7 @@ class OverdueWatch:
         self._table = MergedTable(self._folder / "table", self._sightings.schema, self._merge)
 
     def writer(self) -> DataStreamWriter:
-        return _checkpointed(self._sightings, self._folder).foreachBatch(self._table.add)
+        return batch_writer(self._sightings, self._folder / "checkpoint", self._table.add)
 
     def read(self) -> DataFrame:
         """The number of ``overdue_rows`` in each file that has any."""

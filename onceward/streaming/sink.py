@@ -63,9 +63,7 @@ class ExactlyOnceSink:
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """An unstarted writer whose checkpoint is the folder that holds the journal."""
-        writer = stream.writeStream.option("checkpointLocation", str(self._journal.checkpoint_dir))
-        with _callback_setup:
-            return writer.foreachBatch(self)
+        return batch_writer(stream, self._journal.checkpoint_dir, self)
 
     def drain(self, stream: DataFrame, output_mode: str = "append", one_batch: bool = False) -> None:
         """Run ``stream`` into this sink as ``drain`` does. This library's errors keep their types."""
@@ -110,6 +108,14 @@ def exactly_once(
     return ExactlyOnceSink(topic, journal, encoding, **options).writer(stream)
 
 
+def batch_writer(
+    stream: DataFrame, checkpoint_dir: Location, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """An unstarted writer that gives every micro-batch, with its id, to ``handle``."""
+    with _callback_setup:
+        return stream.writeStream.option("checkpointLocation", str(checkpoint_dir)).foreachBatch(handle)
+
+
 def drain(writer: DataStreamWriter, one_batch: bool = False) -> None:
     """Process the input that is there now, in as many batches as the source asks for, and stop.
 

@@ -7,13 +7,13 @@ import os
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from onceward import ConfigError, JobConfig, UnknownTopic, run_job, write_batch
+from onceward import ConfigError, JobConfig, UnknownTopic, read_history, recover_job, run_job, write_batch
 from onceward.catalog import AUDITS, QUERIES, run_audit
 from onceward.cli import main
 from onceward.drills.faults import CrashingTopic, PlannedCrash
-from onceward.jobs.checkpoints import read_history
 from onceward.jobs.fleet import run_jobs
 from onceward.runtime.session import session_settings
 from tests.comparing import tuples
@@ -96,6 +96,23 @@ def test_interrupted_batch_keeps_its_schema_when_the_id_becomes_text(spark, topi
     assert [text for _, _, text in held(topic.read().where("batch_id = 1"))] == ['{"id":"A-1"}']
 
 
+def test_interrupted_recovery_can_be_repeated_and_the_job_runs_on(spark, any_size, new_topic, tmp_path):
+    topic, config = new_topic(2), config_of(job_settings(tmp_path, options={"maxFilesPerTrigger": 1}))
+    write_batch(frame(spark, ODD_ROWS[::2]), topic, "id", topic.end_offsets())
+    land(tmp_path / "source", ODD_ROWS[:70])
+    land(tmp_path / "source", ODD_ROWS[70:])
+
+    with pytest.raises(StreamingQueryException):
+        recover_job(spark, config, CrashingTopic(topic, 0, F.col("send_rank") < 3))
+    assert recover_job(spark, config, topic) == len(ODD_ROWS[1::2]) - 6
+    with pytest.raises(ConfigError, match="exists"):
+        recover_job(spark, config, topic)
+    land(tmp_path / "source", ODD_ROWS[:1])
+
+    assert run_job(spark, config, topic) == {1: 1}
+    assert held(topic) == expected(ODD_ROWS[::2], ODD_ROWS[1::2], ODD_ROWS[:1], width=2)
+
+
 @pytest.mark.parametrize("change", [{"target-topic": "other"}, {"checkpoint-dir": "other"}])
 def test_jobs_may_share_neither_a_topic_nor_a_checkpoint(spark, tmp_path, change):
     with pytest.raises(ConfigError, match="several jobs"):
@@ -181,6 +198,8 @@ def test_command_line_from_an_empty_topic_to_an_audit(spark, tmp_path, capsys):
 
     assert main(["audit", "journal_health", str(config), "--output", str(tmp_path / "health")]) == 0
     assert tuples(spark.read.parquet(str(tmp_path / "health"))) == [("orders", 0, "ok", 2, True)]
+    assert main(["audit", "reconcile", str(config), "--expect-none"]) == 0
+    assert main(["audit", "record_lineage", str(config), "--expect-none"]) == 1
 
 
 def test_command_line_lists_and_runs_queries(spark, data_dir, capsys):
