@@ -11,16 +11,22 @@ from onceward.functions.payloads import MICROSECOND_TIMES, from_payload, to_payl
 _SAMPLES_PER_RANGE = 32
 
 
-def range_number(rows: DataFrame, column: str, ranges: int) -> Column:
+def range_number(rows: DataFrame, column: str, ranges: int, min_rows: int = 1) -> Column:
     """The range that holds each row's value, from 0 to at most ``ranges - 1``.
 
-    Equal values share a range, higher values never get a lower one, and nulls are in the first.
+    Fewer ranges are used if they would hold less than ``min_rows`` each. Equal values share a range,
+    higher values never get a lower one, and nulls are in the first.
+
     ``repartitionByRange`` draws new boundaries for every job. These are drawn once and become part of
     the expression, so one job can count the ranges from this column alone and another can rely on it.
     """
-    if ranges == 1:
+    count = rows.count() if ranges > 1 else 0
+    ranges = min(ranges, count // min_rows)
+    if ranges <= 1:
         return F.lit(0)
-    boundaries = _boundaries(rows, column, ranges)
+    # The sample's size depends only on the number of ranges.
+    sample = rows.select(column).sample(min(ranges * _SAMPLES_PER_RANGE / count, 1.0), seed=0)
+    boundaries = _evenly_spaced(sample, column, ranges)
 
     def bisect(number: Column, step: Column) -> Column:
         reaches = F.get(boundaries, number + step - 1) <= F.col(column)
@@ -31,15 +37,13 @@ def range_number(rows: DataFrame, column: str, ranges: int) -> Column:
     return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), bisect), F.lit(0))
 
 
-def _boundaries(rows: DataFrame, column: str, ranges: int) -> Column:
-    """A constant array of evenly spaced values from a sample whose size depends only on ``ranges``."""
-    wanted = ranges * _SAMPLES_PER_RANGE
-    sample = rows.select(column).sample(wanted / max(rows.count(), wanted), seed=0)
-    evenly_spaced = F.transform(
+def _evenly_spaced(sample: DataFrame, column: str, ranges: int) -> Column:
+    """The values that cut ``sample`` into equal parts, as a constant array."""
+    picked = F.transform(
         F.sequence(F.lit(1), F.lit(ranges - 1)),
         lambda number: F.get("values", (number / ranges * F.size("values")).cast("int")),
     )
     in_order = sample.agg(F.sort_array(F.collect_list(column)).alias("values"))
     # JSON carries values of any type into the plan, where Catalyst folds them to a literal.
-    text = in_order.select(to_payload(evenly_spaced, MICROSECOND_TIMES)).first()[0]
-    return from_payload(F.lit(text), ArrayType(rows.schema[column].dataType), MICROSECOND_TIMES)
+    text = in_order.select(to_payload(picked, MICROSECOND_TIMES)).first()[0]
+    return from_payload(F.lit(text), ArrayType(sample.schema[column].dataType), MICROSECOND_TIMES)

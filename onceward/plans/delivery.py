@@ -21,12 +21,13 @@ from onceward.functions.routing import Offsets, base_offset, by_partition, route
 from onceward.operators.numbering import number_by_slices, number_by_window, number_in_tasks
 from onceward.operators.ranges import range_number
 from onceward.runtime.session import local_table
-from onceward.runtime.sizing import CROWDED, groups_fit, input_bytes, slice_count
+from onceward.runtime.sizing import CROWDED, block_rows, groups_fit, input_bytes, slice_count
 
 # Ids may repeat or be null, so the payload breaks ties. Rows that still tie are interchangeable.
 SEND_ORDER = ("id", "msg_value")
 
 _MIN_TASK_BYTES = 128 << 10
+_MOST_PIECES_PER_BLOCK = 16
 _PIECES = "partition_no int, id_range int, piece_no int, first_rank long"
 
 
@@ -102,20 +103,26 @@ def plan_delivery(
 ) -> Plan:
     """Plan one batch for ``width`` partitions, by default as many as ``bases`` lists.
 
-    Given the topic's ``end_offsets``, the plan holds only what is still to be sent. At any size it
-    takes one shuffle and one sort, and rows travel in Spark's compact form and are encoded afterwards.
-    A task gets a whole partition if every partition's share fits one, and else a range of its ids. Ranges
-    pay off later for a target with ``one_writer_per_partition``, which has to bring them together again.
+    At any size this takes one shuffle and one sort, and rows travel in Spark's compact form and are
+    encoded afterwards. A task gets a whole partition if every partition's share fits one, and else a
+    range of its ids. Ranges pay off later for a target with ``one_writer_per_partition``, which has to
+    bring them together again.
+
+    With ``end_offsets``, only the partitions listed there are planned, and only from those offsets on.
     """
     encoding = Encoding.of(encoding)
     width = width or len(bases)
     routed = route_rows(rows, encoding, width)
+    already_sent = dict.fromkeys(range(width), 0)
+    if end_offsets is not None:
+        routed = routed.where(F.col("partition_no").isin(*end_offsets))
+        already_sent = {number: end - bases.get(number, end) for number, end in end_offsets.items()}
+
     whole_partitions = groups_fit(routed, ["partition_no"], width, split_stragglers=not one_writer_per_partition)
     if whole_partitions:
         ranked = _rank_whole_partitions(routed, encoding, width)
     else:
-        sent = {number: end - bases.get(number, end) for number, end in (end_offsets or {}).items()}
-        ranked = _rank_in_id_ranges(routed, encoding, width, sent)
+        ranked = _rank_in_id_ranges(routed, encoding, already_sent)
 
     known = {"topic": F.lit(topic), "batch_id": F.lit(batch_id), "base_offset": base_offset(bases)}
     plan = Plan(envelope(ranked.withColumns(known)), batch_id, in_send_order=whole_partitions)
@@ -131,22 +138,25 @@ def _rank_whole_partitions(routed: DataFrame, encoding: Encoding, width: int) ->
     return number_by_window(messages, ["partition_no"], SEND_ORDER, "send_rank")
 
 
-def _rank_in_id_ranges(routed: DataFrame, encoding: Encoding, width: int, sent: Offsets) -> DataFrame:
+def _rank_in_id_ranges(routed: DataFrame, encoding: Encoding, already_sent: Offsets) -> DataFrame:
     """``send_rank`` for partitions of any size, each cut into *pieces* by ranges of ids.
 
-    Counting the pieces reads only the ids and tells each piece its first rank. Pieces that lie within
-    the ``sent`` rows of their partition are dropped before the shuffle. No range can divide a hot id,
-    so a piece that holds one is sorted on its payloads across the cluster instead.
+    Counting the pieces reads only the ids and tells each piece its first rank. ``already_sent`` has a
+    number of rows for every partition, and pieces within those are dropped before the shuffle. No range
+    can divide a hot id, so a piece that holds one is sorted on its payloads across the cluster instead.
     """
-    slices = slice_count(routed)
-    ranged = routed.withColumn("id_range", range_number(routed, "id", math.ceil(slices / width)))
-    # There are fewer than slices + width pieces, however large the input.
+    slices, partitions = slice_count(routed), len(already_sent)
+    # Sizes are only estimates, and a few rows must not become many tiny tasks and files.
+    min_rows = math.ceil(block_rows(routed.sparkSession) / _MOST_PIECES_PER_BLOCK)
+    id_range = range_number(routed, "id", math.ceil(slices / partitions), min_rows * partitions)
+    ranged = routed.withColumn("id_range", id_range)
+    # There are fewer pieces than slices and partitions together, however large the input.
     counts = sorted(ranged.groupBy("partition_no", "id_range").count().collect())
-    crowded_from = CROWDED * sum(count for _, _, count in counts) / slices
+    crowded_from = CROWDED * max(sum(count for _, _, count in counts) / slices, min_rows)
 
     even, crowded, ranks_used = [], [], Counter()
     for partition_no, id_range, count in counts:
-        if ranks_used[partition_no] + count > sent.get(partition_no, 0):
+        if ranks_used[partition_no] + count > already_sent[partition_no]:
             pieces = crowded if count > crowded_from else even
             pieces.append((partition_no, id_range, len(pieces), ranks_used[partition_no]))
         ranks_used[partition_no] += count

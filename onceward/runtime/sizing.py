@@ -30,7 +30,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 # Where Spark has no statistics it reports the largest long, and after a join it multiplies sizes.
 _UNKNOWN_BYTES = 1 << 62
-_PLAUSIBLE_SPLIT_BYTES = 1 << 30
+_PLAUSIBLE_SPLIT_BYTES = 256 << 20
 
 
 def task_bytes(spark: SparkSession) -> int:

@@ -17,7 +17,6 @@ from onceward.functions.payloads import decode_records, digest
 from onceward.functions.times import floor_div, utc_date, utc_hour
 from onceward.operators.joins import lookup
 from onceward.runtime.paths import Location, SharedPath
-from onceward.runtime.sizing import cached
 from onceward.streaming.sink import batch_writer
 from onceward.streaming.upsert import MergedTable
 from onceward.topics.quarantine import Quarantine
@@ -50,8 +49,8 @@ class LatestState:
         return self._table.read()
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_records(batch, self._schema)) as decoded:
-            self._table.add(self._versions(self.quarantine.screen(decoded, batch_id)), batch_id)
+        with self.quarantine.screening(decode_records(batch, self._schema), batch_id) as usable:
+            self._table.add(self._versions(usable), batch_id)
 
     def _versions(self, decoded: DataFrame) -> DataFrame:
         return decoded.select(*self._keys, *self._values, F.lit(1).cast("long").alias("versions"))

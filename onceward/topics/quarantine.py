@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from onceward.plans.delivery import Encoding
 from onceward.runtime.paths import Location, SharedPath
+from onceward.runtime.sizing import cached
 from onceward.sources.staging import write_once
 
 
@@ -22,13 +25,17 @@ class Quarantine:
 
     def screen(self, rows: DataFrame, batch_id: int = 0) -> DataFrame:
         """Set this batch's offending rows aside, unless an earlier attempt did, and return the rest."""
-        held_back = self._marked(rows).where("_held_back").drop("_held_back")
-        write_once(held_back, SharedPath(rows.sparkSession, self.folder), f"batch-{batch_id}")
-        return self.passing(rows)
+        return self._set_aside(self._marked(rows), batch_id)
+
+    @contextmanager
+    def screening(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """``screen`` for the length of a block, in which the rows and the condition are computed once."""
+        with cached(self._marked(rows)) as marked:
+            yield self._set_aside(marked, batch_id)
 
     def passing(self, rows: DataFrame) -> DataFrame:
-        """The rows that are not held back."""
-        return self._marked(rows).where("NOT _held_back").drop("_held_back")
+        """The rows that would not be held back."""
+        return _side(self._marked(rows), held_back=False)
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """Everything that was held back so far."""
@@ -39,6 +46,14 @@ class Quarantine:
         """Only a projection, not a filter, can expand the ``*`` that a condition may contain."""
         return rows.withColumn("_held_back", F.coalesce(self.condition, F.lit(False)))
 
+    def _set_aside(self, marked: DataFrame, batch_id: int) -> DataFrame:
+        write_once(_side(marked, held_back=True), SharedPath(marked.sparkSession, self.folder), f"batch-{batch_id}")
+        return _side(marked, held_back=False)
+
+
+def _side(marked: DataFrame, held_back: bool) -> DataFrame:
+    return marked.where(F.col("_held_back") == held_back).drop("_held_back")
+
 
 def larger_than(limit: int, encoding: Encoding | str) -> Column:
     """True for rows whose message has more than ``limit`` bytes.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Mapping
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 from typing import NamedTuple
 
@@ -78,24 +78,17 @@ def write_batch(
         one_writer_per_partition=topic.one_writer_per_partition,
     )
 
-    with temporary_tables(), ExitStack() as held:
-        if quarantine is not None or input_bytes(rows) is None:
-            rows = held.enter_context(cached(rows))
-        if quarantine is not None:
-            rows = quarantine.screen(rows, batch_id)
-
-        moved: Offsets = {}
+    moved: Offsets = {}
+    with temporary_tables(), _sendable(rows, quarantine, batch_id) as sendable:
         if all(ends[number] == base for number, base in bases.items()):
-            moved = topic.append(plan(rows))
+            moved = topic.append(plan(sendable))
         else:
-            partition_no = route(encoding.id_column, width)
-            planned = dict(rows.groupBy(partition_no).count().collect())
+            planned = dict(sendable.groupBy(route(encoding.id_column, width)).count().collect())
             progress = check_resumable(topic.name, bases, planned, ends)
             if verify_replays:
-                _check_same_records(plan(rows).where(lies_between(bases, ends)), topic.read_between(bases, ends))
-            unfinished = planned.keys() - {part.partition_no for part in progress if not part.to_send}
-            if unfinished:
-                moved = topic.append(plan(rows.where(partition_no.isin(unfinished)), end_offsets=ends))
+                _check_same_records(plan(sendable).where(lies_between(bases, ends)), topic.read_between(bases, ends))
+            if unfinished := planned.keys() - {part.partition_no for part in progress if not part.to_send}:
+                moved = topic.append(plan(sendable, end_offsets={number: ends[number] for number in unfinished}))
 
     report = [
         Delivered(number, base, ends[number] - base, moved.get(number, ends[number]) - ends[number])
@@ -107,6 +100,13 @@ def write_batch(
     return report
 
 
+def _sendable(rows: DataFrame, quarantine: Quarantine | None, batch_id: int) -> AbstractContextManager[DataFrame]:
+    """The rows to send, fit for being read more than once. A plain scan of known size already is."""
+    if quarantine is not None:
+        return quarantine.screening(rows, batch_id)
+    return cached(rows) if input_bytes(rows) is None else nullcontext(rows)
+
+
 def _check_same_records(plan: Plan, found: DataFrame) -> None:
     """Equal records cancel out in an exclusive or of their hashes, so nothing has to be joined."""
     compared = [*PARTITION, F.xxhash64("log_offset", "msg_key", "msg_value").alias("hash")]

@@ -24,6 +24,11 @@ CASES = {
 }
 
 
+def pytest_collection_modifyitems(items):
+    """Spark writes off an executor that loses its output, and the session has only one: lose it last."""
+    items.sort(key=lambda item: item.get_closest_marker("loses_executor") is not None)
+
+
 @pytest.fixture(scope="session")
 def shared_dir(tmp_path_factory) -> Path:
     return tmp_path_factory.mktemp("shared")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from onceward import Encoding, plan_delivery
 from onceward.runtime.session import session_settings
+from onceward.runtime.sizing import TASK_BYTES
 from tests.comparing import physical_plan, tuples
 from tests.conftest import AS_IF_LARGE
 from tests.small_rows import ODD_ROWS, expected, frame, held, labelled
@@ -84,6 +85,20 @@ def test_one_shuffle_and_one_sort_with_encoding_after_the_shuffle(spark, setting
     assert re.findall(r"\b(Sort|StructsToJson|Exchange)", steps) == ["Sort", "StructsToJson", "Exchange"]
 
 
+def test_replay_of_one_partition_shuffles_only_its_unsent_ranges(spark):
+    rows = spark.range(30_000)
+    with session_settings(spark, MANY_RANGES):
+        rest = plan_delivery(rows, "orders", "id", FROM_ZERO, end_offsets={1: 9_000}).records
+        assert rest.inputFiles() == []
+        assert rest.rdd.getNumPartitions() < 8
+    assert held(rest) == held(plan_delivery(rows, "orders", "id", FROM_ZERO, end_offsets={1: 9_000}).records) != []
+
+
+def test_few_rows_that_were_taken_for_many_get_one_task_per_partition(spark):
+    with session_settings(spark, {TASK_BYTES: "0", "spark.sql.shuffle.partitions": "200"}):
+        assert plan_delivery(spark.range(3000), "orders", "id", FROM_ZERO).records.rdd.getNumPartitions() == 3
+
+
 def test_source_columns_may_have_any_name(spark, any_size):
     names = ["order.key", "id", "partition_no", "msg_value", "content", "a b"]
     rows = spark.range(1).select(*(F.lit(number).alias(name) for number, name in enumerate(names)))

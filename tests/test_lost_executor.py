@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pytest
+
 from onceward import plan_delivery
 from tests.small_rows import ODD_ROWS, expected, frame, held, labelled
 
 
+@pytest.mark.loses_executor
 def test_recomputed_stage_completes_the_topic(spark, any_size, new_topic, local_dir, tmp_path):
     rows, topic, lost = ODD_ROWS + labelled(range(100, 400)), new_topic(2), tmp_path / "lost"
 
