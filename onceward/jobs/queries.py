@@ -148,8 +148,8 @@ def incremental_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refused_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the configured jobs that must not run, each with the first reason that applies."""
     tables = Tables(spark, sf_dir)
-    judged = with_refusals(tables["job_configs"], tables["topics"], DATA_COLUMNS)
-    return judged.where(F.col("refusal").isNotNull()).select("job_name", "refusal")
+    checked = with_refusals(tables["job_configs"], tables["topics"], DATA_COLUMNS)
+    return checked.where(F.col("refusal").isNotNull()).select("job_name", "refusal")
 
 
 def ingest_configured_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How far an interrupted batch got, judged from end offsets alone."""
+"""How far an interrupted batch got, told from end offsets alone."""
 
 from __future__ import annotations
 

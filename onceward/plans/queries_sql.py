@@ -51,7 +51,7 @@ WHERE log_offset >= coalesce(end_offset, 0)
 """
 
 DELIVERY_REPORT = f"""
-WITH {PLANS}, {OPEN}, {ENDS}, judged AS (
+WITH {PLANS}, {OPEN}, {ENDS}, labelled AS (
     SELECT *, coalesce(end_offset, 0) AS current_offset,
            CASE WHEN current_offset < base_offset THEN 'truncated'
                 WHEN current_offset > base_offset + planned THEN 'overrun'
@@ -63,7 +63,7 @@ WITH {PLANS}, {OPEN}, {ENDS}, judged AS (
 SELECT topic, partition_no, batch_id, base_offset, current_offset, planned,
        if(state IN ('truncated', 'overrun'), NULL, current_offset - base_offset) AS to_skip,
        planned - to_skip AS to_send, state
-FROM judged
+FROM labelled
 """
 
 DELIVERY_PLAN = f"""

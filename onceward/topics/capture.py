@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 from functools import partial
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem
@@ -24,6 +25,7 @@ from onceward.topics.client import Message
 from onceward.topics.records import RECORD_SCHEMA
 
 _FILE_BYTES = 16 << 20
+_FILE_OPTIONS = {"use_dictionary": ["topic", "writer"], "write_statistics": ["partition_no", "log_offset"]}
 
 
 class CaptureClient:
@@ -73,7 +75,7 @@ class CaptureClient:
         records = {
             "topic": pa.repeat(topic, count),
             "partition_no": pa.repeat(pa.scalar(partition_no, pa.int32()), count),
-            "log_offset": pa.array(range(first, first + count), pa.int64()),
+            "log_offset": np.arange(first, first + count, dtype=np.int64),
             "msg_key": pa.array([key for key, _ in messages], pa.binary()),
             "msg_value": pa.array([value for _, value in messages], pa.binary()),
             "sent_at": pa.repeat(pa.scalar(datetime.now(UTC), pa.timestamp("us", "UTC")), count),
@@ -82,7 +84,7 @@ class CaptureClient:
         folder = f"{self._folder}/{partition_no}"
         draft = f"{folder}/_draft-{uuid4().hex}"
         self._files.create_dir(folder)
-        pq.write_table(pa.table(records), draft, filesystem=self._files, use_dictionary=["topic", "writer"])
+        pq.write_table(pa.table(records), draft, filesystem=self._files, **_FILE_OPTIONS)
         self._files.move(draft, f"{folder}/until-{first + count}.parquet")
         self._saved_ends[topic, partition_no] = first + count
 
