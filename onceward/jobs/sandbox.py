@@ -13,6 +13,7 @@ from onceward.jobs.config import SECTION
 from onceward.plans.delivery import Encoding
 from onceward.runtime.paths import SharedPath
 from onceward.runtime.scratch import temporary_folder, work_folder
+from onceward.runtime.session import SHARED_GENERATED_CODE, session_settings
 from onceward.sources import json_lines
 from onceward.sources.staging import Feed
 from onceward.sources.tables import DATA_COLUMNS
@@ -82,7 +83,7 @@ class Sandbox:
 
 @contextmanager
 def sandbox(spark: SparkSession, partitions: int = PARTITIONS) -> Iterator[Sandbox]:
-    with temporary_folder(spark, "source") as scratch:
+    with temporary_folder(spark, "source") as scratch, session_settings(spark, SHARED_GENERATED_CODE):
         yield Sandbox(work_folder(spark, "delivery"), scratch / "files", partitions)
 
 

@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# By default every start of a stream gets a class loader of its own, and compiles all its code again.
+# That only serves sessions with artifacts of their own, and this library adds none.
+SHARED_GENERATED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 # Results never depend on these settings; they only make jobs faster or quieter.
 CLUSTER_SETTINGS = {
+    **SHARED_GENERATED_CODE,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
