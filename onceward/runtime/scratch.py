@@ -7,17 +7,22 @@ machine. Only uniquely named subfolders that this module created are ever remove
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from onceward.errors import ConfigError
 from onceward.runtime.parquet import read_parquet, write_parquet
 from onceward.runtime.paths import SharedPath
+from onceward.runtime.session import session_settings
 from onceward.runtime.sizing import fits_one_task
 
+# Otherwise the shuffles behind a finished table stay on disk until the JVM next collects its garbage.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("temporary_tables", default=None)
 
 
@@ -46,28 +51,34 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[SharedPath]:
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove, at the end of the block, every table that ``materialize`` writes inside it.
 
-    Sinks wrap each batch in this, so that a stream that runs for months leaves nothing behind.
+    Sinks wrap each batch in this, so that a stream that runs for months leaves nothing behind. The
+    block is given a second ``materialize`` for the results that must outlast it.
     """
+    keep = partial(_write_table, _scope.get())
     with ExitStack() as cleanup:
         cleanup.callback(_scope.reset, _scope.set(cleanup))
-        yield
+        yield keep
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and read them from there."""
+    return _write_table(_scope.get(), rows)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """``rows`` for several readers: materialized, unless computing them again costs less."""
+    return rows if fits_one_task(rows) else materialize(rows)
+
+
+def _write_table(cleanup: ExitStack | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    cleanup = _scope.get()
     if cleanup is None:
         folder = work_folder(spark, "table")
     else:
         folder = cleanup.enter_context(temporary_folder(spark, "table"))
-    write_parquet(rows, folder / "rows")
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        write_parquet(rows, folder / "rows")
     return read_parquet(folder / "rows", rows.schema)
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` for several readers: materialized, unless computing them again costs less."""
-    return rows if fits_one_task(rows) else materialize(rows)
