@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from onceward.errors import ConfigError
 from onceward.llm.decontamination import Benchmark
 from onceward.llm.embedding_dedup import embedding_groups
+from onceward.llm.language import fit_languages, identify_language
 from onceward.llm.packing import pack_pieces
+from onceward.llm.quality import cut_at_quantile, fit_quality, score_quality
 from onceward.llm.rows import whole_text
 from onceward.llm.secret_scan import RULES, scan_secrets
 from onceward.llm.sharding import SlotMaps, assign_shards, with_positions
 from onceward.llm.simhash import simhash_groups
 from onceward.llm.substring_dedup import remove_repeats
 from onceward.llm.tokens import token_pieces
+from onceward.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from onceward.runtime.scratch import work_folder
 from onceward.sources.tables import Tables
 
@@ -53,6 +56,15 @@ def embedding_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return embedding_groups(Tables(spark, sf_dir)["embeddings"].select("vec_id", "embedding"), 0.95).drop("embedding")
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity, and predict it toxic from a score of 0.5."""
+    scored = score_toxicity(_texts(spark, sf_dir), toxicity_model(spark, sf_dir))
+    score = F.col("toxicity")
+    return scored.select(
+        "doc_id", _in_fold(0, 5).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns found."""
 
@@ -102,12 +114,42 @@ def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict every document's language, and say whether the prediction is sure enough to accept."""
+    docs, held_out = Tables(spark, sf_dir)["documents"], _in_fold(2, 4)
+    return identify_language(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        F.col("lang_score").alias("score"),
+        F.col("lang_accepted").alias("accepted"),
+    )
+
+
 def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents whose fingerprints of 3-word shingles differ in at most 3 bits."""
     groups = simhash_groups(_texts(spark, sf_dir), shingle_words=3, radius=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for quality. The quantile that parts good from bad is put at a score of 0.3."""
+    docs, held_out = _texts(spark, sf_dir), _in_fold(0, 5)
+    model = fit_quality(docs.where(~held_out), Tables(spark, sf_dir)["labels"])
+    return cut_at_quantile(score_quality(docs, model).drop("text"), model, pass_mark=0.3).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("quality").alias("score"),
+        F.col("kept").cast("int").alias("predicted"),
+        "strength",
+    )
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The model that a folder's documents and labels give, without those of the held-out fold."""
+    return fit_toxicity(_texts(spark, sf_dir).where(~_in_fold(0, 5)), Tables(spark, sf_dir)["labels"])
+
+
 def default_tokenizer() -> Path:
     """The byte-level vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
@@ -119,5 +161,10 @@ def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Tables(spark, sf_dir)["documents"].select("doc_id", "text")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document's id puts it in this one of so many folds. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def _covered(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, one: total + one["end"] - one["start"])

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onceward.llm.rows import named, whole_text
+from onceward.llm.rows import carry, release, whole_text
 from onceward.llm.spans import cut_out, indexes, let, merged, running_sums, span
 
 _FINDINGS = "array<struct<start: int, rank: int, end: int, kind: string, first_byte: int, stop_byte: int>>"
@@ -102,9 +102,17 @@ def scan_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner(), *, t
 
 
 def redact_secrets(
-    docs: DataFrame, scanner: SecretScanner = SecretScanner(), *, text_column: str = "text", mark: str = "[REDACTED]"
+    docs: DataFrame,
+    scanner: SecretScanner = SecretScanner(),
+    *,
+    mark: str = "[REDACTED]",
+    text_column: str = "text",
+    length_column: str | None = None,
 ) -> DataFrame:
-    """Put ``mark`` in place of each run of text that ``scan_secrets`` finds. Other texts, null too, stay as they are."""
+    """Put ``mark`` in place of each run of text that ``scan_secrets`` finds, and the new length in ``length_column``.
+
+    Rows without a secret, those with a null text too, stay as they are.
+    """
 
     def redact(text: Column) -> Column:
         def without(found: Column) -> Column:
@@ -113,8 +121,9 @@ def redact_secrets(
 
         return let(scanner.findings(text), without)
 
-    redacted = let(F.make_valid_utf8(whole_text(text_column)), redact)
-    return docs.withColumn(text_column, F.coalesce(redacted, named(text_column)))
+    rows = carry(docs, redacted=let(F.make_valid_utf8(whole_text(text_column)), redact))
+    changes = {text_column: F.col("redacted")} | ({length_column: F.length("redacted")} if length_column else {})
+    return release(rows, **{name: F.coalesce(new, F.col("doc").getField(name)) for name, new in changes.items()})
 
 
 def peak_entropy(candidate: Column, chars: CharacterClass) -> Column:
