@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 _MOST_PARTS = 3
+_RETREATS = 8
 
 
 class Pattern(NamedTuple):
@@ -71,7 +72,25 @@ class SumIndex:
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that use every piece once: exact fills from the longest piece down, then best fit for the rest."""
+    """Patterns that use every piece once: exact fills, then best fit for the rest.
+
+    Late exact fills can use up pieces that the rest needed in its gaps. They are given back if that saves sequences.
+    """
+    exact = exact_fills(counts, capacity)
+
+    def keeping(fills: list[Pattern]) -> list[Pattern]:
+        rest = Counter(counts)
+        for lengths, sequences in fills:
+            for length in lengths:
+                rest[length] -= sequences
+        return fills + best_fit(rest, capacity)
+
+    plans = (keeping(exact[: len(exact) * part // _RETREATS]) for part in range(_RETREATS, -1, -1))
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
+
+
+def exact_fills(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """Open a sequence with each piece, longest first, whose gap available pieces can fill without a rest."""
     available, patterns = SumIndex(counts, capacity), []
     for length in sorted(counts, reverse=True):
         while available.counts[length]:
@@ -85,7 +104,7 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
             for part, uses in needed.items():
                 available.change(part, -uses * sequences)
             patterns.append(Pattern((length, *rest), sequences))
-    return patterns + best_fit({length: int(available.counts[length]) for length in counts}, capacity)
+    return patterns
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import struct
 from collections.abc import Iterator
 from pathlib import Path
@@ -21,9 +22,11 @@ ID_BYTES = 4
 
 _CACHED_WORDS = 1 << 19
 _LONGEST_CACHED_WORD = 48
-# The byte-level pre-tokenizer always splits before a blank that follows a visible character, and between a
-# letter and punctuation. Cutting a text at such places does not change its ids.
-_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \n.,;:!?])|.*?\S(?=[ \n])|.+", re.DOTALL)
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x180))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]++")
+# The byte-level pre-tokenizer always splits where letters end, around a lone line break, and before a blank that
+# follows a visible character. Cutting a text at such places does not change its ids.
+_WORD = re.compile(rf"{_PLAIN_WORD.pattern}(?=[\0-\x7F])|\n(?=\w)|.*?\S(?=[ \n])|.+", re.DOTALL)
 _STRETCH = re.compile(rf".{{{STRETCH_BYTES}}}.*?\S(?=[ \n])|.+", re.DOTALL)
 
 
@@ -36,6 +39,10 @@ class Encoder(dict):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_words(json.loads(definition))
+        if self._by_word:
+            spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
+            self._spelling = {ord(letter): spell(letter)[0][0] for letter in f" {_LETTERS}"}
+            self._merge = self._tokenizer.model.tokenize
 
     def encode(self, text: str) -> bytes:
         if not self._by_word:
@@ -43,7 +50,11 @@ class Encoder(dict):
         return b"".join(b"".join(map(self.__getitem__, _WORD.findall(part[0]))) for part in _STRETCH.finditer(text))
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        if self._by_word and _PLAIN_WORD.fullmatch(word):
+            # Nothing is left to split, and going straight to the merges takes a fraction of the time.
+            ids = [token.id for token in self._merge(word.translate(self._spelling))]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= _LONGEST_CACHED_WORD:
             if len(self) >= _CACHED_WORDS:
