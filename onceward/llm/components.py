@@ -53,7 +53,7 @@ def with_smallest_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id`` to ``nodes``: the least ``first_id`` among the nodes that ``links`` connect each to."""
     components = connected_components(links)
     smallest = nodes.join(components, "node").groupBy("component").agg(F.min("first_id").alias("smallest"))
-    linked = components.join(smallest, "component")
+    linked = components.join(materialize(smallest), "component")
     return nodes.join(linked, "node", "left").select(
         *nodes.columns, F.coalesce("smallest", "first_id").alias("component_id")
     )

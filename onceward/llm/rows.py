@@ -35,7 +35,6 @@ def carried_text(text_column: str) -> Column:
 
 def release(rows: DataFrame, /, **outputs: Column) -> DataFrame:
     """Unfold ``doc`` and add ``outputs``. An output takes the place of a caller's column of its name."""
-    names = rows.schema["doc"].dataType.names
-    columns = {name.lower(): F.col("doc").getField(name).alias(name) for name in names}
-    columns.update({name.lower(): column.alias(name) for name, column in outputs.items()})
-    return rows.select(*columns.values())
+    added = {name.lower(): column.alias(name) for name, column in outputs.items()}
+    own = [added.pop(name.lower(), F.col("doc")[name].alias(name)) for name in rows.schema["doc"].dataType.names]
+    return rows.select(*own, *added.values())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onceward.llm.rows import named, whole_text
+from onceward.operators.joins import lookup
 from onceward.runtime.scratch import materialize
 
 MAX_LABELS = 1000
@@ -27,7 +28,7 @@ def label_hashes(
 ) -> DataFrame:
     """``text_hash, label`` for each non-null label whose id is a document's. No text is shuffled."""
     known = labels.select(named(id_column).alias("id"), named(label_column).alias("label")).dropna().distinct()
-    return hashed_texts(docs, text_column, id=id_column).join(known, "id").select("text_hash", "label")
+    return lookup(hashed_texts(docs, text_column, id=id_column), known, ["id"]).select("text_hash", "label")
 
 
 def balanced_sample(docs: DataFrame, text_column: str, labelled: DataFrame, size: int) -> DataFrame:

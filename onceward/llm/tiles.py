@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onceward.runtime.scratch import materialize
 from onceward.runtime.sizing import slice_count
 
 _TILE = ["bucket", "low_block", "high_block"]
@@ -32,7 +33,8 @@ def compare_in_buckets(
 ) -> DataFrame:
     """Run ``compare`` over the tiles of ``members``, which has the long columns ``bucket`` and ``node``."""
     sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-    blocks = sizes.select("bucket", F.ceil(F.col("count") / block_rows).alias("blocks"))
+    # Written down, since adaptive execution does not split a skewed join that sits directly on an aggregate.
+    blocks = materialize(sizes.select("bucket", F.ceil(F.col("count") / block_rows).alias("blocks")))
     dealt = members.join(blocks, "bucket").select(
         *members.columns,
         F.pmod(F.xxhash64("node", "bucket"), "blocks").alias("block"),
