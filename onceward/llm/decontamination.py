@@ -17,9 +17,9 @@ from onceward.llm.rows import KEY, carried_text, carry, named, release, row_key,
 from onceward.llm.spans import between, indexes, let, merged, or_none, span
 from onceward.runtime.scratch import materialize, temporary_tables
 
-# Words are runs of ASCII letters, digits and anything beyond ASCII. These are all other characters.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+# Words are runs of ASCII letters, digits and anything beyond ASCII. Java matches named classes faster than ranges.
+_WORD = r"[\p{Alnum}\P{ASCII}]++"
+_SEPARATORS = r"[^\p{Alnum}\P{ASCII}]*+"
 _BROADCAST_BYTES = 64 << 20
 # Room that a row takes in a broadcast hash table, and a value in an array, beside their text.
 _ROW_BYTES, _VALUE_BYTES = 96, 32
@@ -84,8 +84,8 @@ class Benchmark:
             return F.array_join(F.flatten(kept), "")
 
         rows, text = carry(docs, **row_key(id_column, text_column)), F.col("doc").getField(text_column)
-        units = F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
-        cleaned = F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), let(units, rest))
+        units = F.regexp_extract_all(text, F.lit(_WORD + _SEPARATORS), 0)
+        cleaned = F.concat(F.regexp_extract(text, f"^{_SEPARATORS}", 0), let(units, rest))
         marked = rows.join(self._hits(rows, text_column), KEY, "left")
         return release(marked, **{text_column: F.when(F.col("hits").isNull(), text).otherwise(cleaned)})
 
@@ -103,10 +103,11 @@ class Benchmark:
         return F.broadcast(hits) if (size or 0) <= self._broadcast_bytes else hits
 
     def _probe(self, probes: DataFrame, part: int) -> DataFrame:
-        table = self._windows.where(F.pmod("hash", F.lit(self._parts)) == part)
+        table = self._windows.where(F.pmod(F.hash("window"), F.lit(self._parts)) == part)
         table = table.select("hash", F.col("window").alias("wanted"), "items")
-        # As an equality this would become part of the join key, and be built for every probe instead of every hit.
-        same_words = F.col("window").between(F.col("wanted"), F.col("wanted"))
+        # A window's text should be built only for a hit. An equality would make it part of the join key, and without
+        # the coalesce Spark would infer a null check on it ahead of the join.
+        same_words = F.coalesce(F.col("window").between(F.col("wanted"), F.col("wanted")), F.lit(False))
         found = probes.join(F.broadcast(table), "hash").where(same_words).groupBy(*KEY)
         found = found.agg(
             F.collect_set(span(F.col("start"), F.col("start") + F.col("width"))).alias("hits"),
