@@ -28,10 +28,10 @@ def per_text(function: Callable[[bytes], object], text: Column, returns: str) ->
     return over_batch(text.cast("binary"))
 
 
-def stretches(data: bytes) -> Iterator[bytes]:
-    """A text in consecutive parts of about ``STRETCH_BYTES``, cut only before ASCII white space."""
+def stretches(data: bytes, size: int = STRETCH_BYTES) -> Iterator[bytes]:
+    """A text in consecutive parts of about ``size`` bytes, cut only before ASCII white space."""
     start = 0
-    while blank := _BLANK.search(data, start + STRETCH_BYTES):
+    while blank := _BLANK.search(data, start + size):
         yield data[start : blank.start()]
         start = blank.start()
     yield data[start:]

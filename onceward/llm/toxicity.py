@@ -5,7 +5,8 @@ therefore the loss on all text minus the prior times the loss on toxic text. A m
 that estimate below zero, so it is held non-negative (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
 The model is linear in words and word stems, with sparse weights that are never negative, so it can be read as a
-lexicon. A long text has more chance matches and needs somewhat more evidence.
+lexicon. A long text has more chance matches and needs more evidence. So that harmless text cannot hide a toxic
+passage, passages are also scored alone, and the highest score counts.
 """
 
 from __future__ import annotations
@@ -26,11 +27,12 @@ from pyspark.sql import functions as F
 
 from onceward.llm.rows import whole_text
 from onceward.llm.sampling import balanced_sample, hashed_texts, label_hashes
-from onceward.llm.texts import decoded_stretches, per_text
+from onceward.llm.texts import decoded_stretches, per_text, stretches
 from onceward.runtime.scratch import materialize, temporary_tables
 
 _WORD = re.compile(r"[^\W\d_]+")
 _SHORTEST_STEM, _LONGEST_STEM = 3, 7
+_PASSAGE_BYTES = 1 << 13
 _TERMS_PER_FLUSH = 1 << 19
 # A term is a candidate if it is this surprising in the toxic texts, as a log-likelihood ratio.
 _MIN_SURPRISE = 2.5
@@ -55,9 +57,19 @@ class ToxicityModel:
         return _heads(self.weights)
 
     def score(self, data: bytes) -> float:
-        terms, words = _terms(data, self.heads)
+        worst, all_terms, all_words = -math.inf, Counter(), 0
+        for passage in stretches(data, _PASSAGE_BYTES):
+            terms, words = _terms(passage, self.heads)
+            # A short last passage is judged as if it had the length of the others.
+            padding = max(min(len(data), _PASSAGE_BYTES) / max(len(passage), 1), 1)
+            worst = max(worst, self._margin(terms, words * padding))
+            all_terms.update(terms)
+            all_words += words
+        return float(_sigmoid(max(worst, self._margin(all_terms, all_words))))
+
+    def _margin(self, terms: Counter, words: float) -> float:
         evidence = (self.weights[term] * _match(terms[term], words) for term in self.weights.keys() & terms.keys())
-        return float(_sigmoid(self.bias - self.discount * _bulk(words) + math.fsum(evidence)))
+        return self.bias - self.discount * _bulk(words) + math.fsum(evidence)
 
 
 class _Examples(NamedTuple):
@@ -97,7 +109,8 @@ def fit_toxicity(
         if not share:
             return ToxicityModel({}, 0.0, -math.inf)
         unlabelled = hashed_texts(docs, text_column).select("text_hash", F.lit(False).alias("label"))
-        sample = materialize(balanced_sample(docs, text_column, labelled.where("label").union(unlabelled), max_examples))
+        both = labelled.where("label").union(unlabelled)
+        sample = materialize(balanced_sample(docs, text_column, both, max_examples))
         terms = _telling_terms(sample, prior or share, max_terms)
         examples = _examples(sample, terms)
     *weights, discount, bias = _minimize_risk(examples, len(terms), prior or share).tolist()
@@ -113,7 +126,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str =
     return docs.withColumn("toxicity", per_text(model.score, whole_text(text_column), "double"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, *, text_column: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, *, text_column: str = "text"
+) -> DataFrame:
     """The rows that ``score_toxicity`` puts below ``threshold``, unchanged."""
     return docs.where(per_text(model.score, whole_text(text_column), "double") < threshold)
 
@@ -150,7 +165,8 @@ def _sigmoid(margin: ArrayLike) -> ArrayLike:
 def _telling_terms(sample: DataFrame, prior: float, max_terms: int) -> list[str]:
     """The terms that are most clearly more common in the confirmed texts than in the unlabelled ones."""
     sizes = Counter(dict(sample.groupBy("label").count().collect()))
-    counts = sample.select("label", F.col("text").cast("binary")).mapInArrow(_count_terms, "term string, label boolean, n long")
+    texts = sample.select("label", F.col("text").cast("binary"))
+    counts = texts.mapInArrow(_count_terms, "term string, label boolean, n long")
     toxic, other = F.col("toxic"), F.col("other")
     by_term = counts.groupBy("term").agg(
         F.sum(F.when(F.col("label"), F.col("n")).otherwise(0)).alias("toxic"),
@@ -158,7 +174,7 @@ def _telling_terms(sample: DataFrame, prior: float, max_terms: int) -> list[str]
     )
     expected = F.greatest(other, F.lit(0.5)) * sizes[True] / max(sizes[False], 1)
     surprise = toxic * F.log(toxic / expected) - toxic + expected
-    telling = by_term.where((prior * toxic / expected >= _MIN_PRECISION) & (toxic > expected) & (surprise >= _MIN_SURPRISE))
+    telling = by_term.where((toxic / expected >= max(_MIN_PRECISION / prior, 1)) & (surprise >= _MIN_SURPRISE))
     return [row.term for row in telling.orderBy(surprise.desc(), "term").limit(max_terms).collect()]
 
 
