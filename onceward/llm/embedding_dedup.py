@@ -141,8 +141,9 @@ def _split_cells(members: DataFrame, index: CellIndex, min_cosine: float) -> Dat
         cells = pa.array([], pa.list_(pa.int64()))
         if len(part):
             units = _units(part["vector"])
-            centroids = np.frombuffer(model["centroids"][0].as_py()).reshape(-1, units.shape[1]) if len(model) else units[:1]
-            cells = _nearest_cells(units, centroids, index.probes, min_cosine)
+            # A cell whose sample happened to be empty stays whole.
+            centroids = np.frombuffer(model["centroids"][0].as_py()) if len(model) else units[0]
+            cells = _nearest_cells(units, centroids.reshape(-1, units.shape[1]), index.probes, min_cosine)
         return part.drop_columns("part").append_column("cells", cells)
 
     size, draw = F.col("count"), F.xxhash64("bucket", "vector")
@@ -156,8 +157,8 @@ def _split_cells(members: DataFrame, index: CellIndex, min_cosine: float) -> Dat
     schema = dealt.drop("part").withColumn("cells", F.lit(None).cast("array<long>")).schema
     assigned = dealt.groupBy("bucket", "part").cogroup(per_part.groupBy("bucket", "part")).applyInArrow(assign, schema)
 
-    children = assigned.withColumn("cells", F.transform("cells", lambda cell: F.xxhash64("bucket", cell))).drop("bucket")
-    moved = children.select("*", F.posexplode("cells").alias("rank", "bucket"))
+    children = assigned.withColumn("cells", F.transform("cells", lambda cell: F.xxhash64("bucket", cell)))
+    moved = children.drop("bucket").select("*", F.posexplode("cells").alias("rank", "bucket"))
     earlier = F.concat("earlier", F.slice("cells", 1, F.col("rank")))
     return moved.select("node", "vector", "copies", "bucket", earlier.alias("earlier"))
 

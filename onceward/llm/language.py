@@ -75,7 +75,8 @@ def fit_languages(
     without a letter, are ignored. Repeated rows count once. With nothing to learn from, every text is undetermined.
     """
     with temporary_tables():
-        labelled = hashed_texts(docs, text_column, label=language_column).withColumn("label", F.col("label").cast("string"))
+        labelled = hashed_texts(docs, text_column, label=language_column)
+        labelled = labelled.withColumn("label", F.col("label").cast("string"))
         sample = balanced_sample(docs, text_column, labelled, max_examples)
         drawn = per_text(partial(_even_draw, size=grams_per_example), F.col("text"), "binary")
         table = sample.select("label", "text_hash", drawn.alias("grams")).toArrow()
@@ -94,17 +95,15 @@ def fit_languages(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
-    """Add ``lang_pred``, its calibrated ``lang_score`` and ``lang_accepted``, from the whole text and without a shuffle.
+    """Add ``lang_pred``, its calibrated ``lang_score`` and ``lang_accepted``, from the whole text, without a shuffle.
 
     A rejected text keeps its likeliest language, and a tie goes to the first in alphabetical order. A text that is
     null, empty or without a letter is ``und`` with score 0, and rejected. Every row, repeated or not, gives one row, so
     an empty table gives none. Other columns pass through, null or not, unless an output column has their name.
     """
     guess = per_text(model.predict, whole_text(text_column), "struct<language: string, score: double>")
-    score = F.col("guess.score")
-    return release(
-        carry(docs, guess=guess), lang_pred=F.col("guess.language"), lang_score=score, lang_accepted=score >= model.min_score
-    )
+    rows, score = carry(docs, guess=guess), F.col("guess.score")
+    return release(rows, lang_pred=F.col("guess.language"), lang_score=score, lang_accepted=score >= model.min_score)
 
 
 def _grams(data: bytes) -> Iterator[np.ndarray]:
@@ -144,8 +143,9 @@ def _descend(grams: np.ndarray, labels: np.ndarray, languages: int, chance: np.r
         error[np.arange(len(texts)), labels[texts]] -= 1
 
         buckets, places = np.unique(drawn, return_inverse=True)
-        uses = np.bincount((places * len(texts) + np.arange(len(texts))[:, None]).ravel(), None, len(buckets) * len(texts))
-        slope = uses.reshape(len(buckets), -1).astype(np.float32) @ (error @ softmax.T) / drawn.size
+        uses = np.zeros((len(buckets), len(texts)), np.float32)
+        np.add.at(uses, (places.reshape(drawn.shape), np.arange(len(texts))[:, None]), 1)
+        slope = uses @ (error @ softmax.T) / drawn.size
         seen[buckets] += (slope**2).mean(axis=1)
         embeddings[buckets] -= _LEARNING_RATE * slope / np.sqrt(seen[buckets])[:, None]
         slope = hidden.T @ error / len(texts)
@@ -164,7 +164,7 @@ def _calibrate(
 ) -> tuple[float, float, float]:
     """The ``sharpness`` and ``caution`` that make draws of unseen texts likeliest, and the ``min_score``."""
     draws = [grams[:, chance.integers(grams.shape[1], size=size)] for size in (8, 16, *_DRAW_SIZES)]
-    totals = np.concatenate([np.stack([row[drawn].sum(axis=1, dtype=np.float64) for row in logits], 1) for drawn in draws])
+    totals = np.concatenate([np.stack([row[drawn].sum(axis=1, dtype=float) for row in logits], 1) for drawn in draws])
     counts, truth = np.repeat([drawn.shape[1] for drawn in draws], len(labels))[:, None], np.tile(labels, len(draws))
     # As in Platt scaling, the targets allow for one more error than was seen, which keeps the scores from saturating.
     doubt = 1 / (len(truth) + 2)

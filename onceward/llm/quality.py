@@ -75,8 +75,9 @@ def fit_quality(
     """
     with temporary_tables():
         labelled = label_hashes(docs, labels, label_column, id_column, text_column)
-        sample = balanced_sample(docs, text_column, labelled.withColumn("label", F.col("label").cast("double")), max_examples)
-        table = sample.select("label", "text_hash", per_text(_features, F.col("text"), "array<double>").alias("x")).toArrow()
+        labelled = labelled.withColumn("label", F.col("label").cast("double"))
+        sample = balanced_sample(docs, text_column, labelled, max_examples)
+        table = sample.withColumn("x", per_text(_features, F.col("text"), "array<double>")).drop("text").toArrow()
     table = table.sort_by([("label", "ascending"), ("text_hash", "ascending")])
     grades = table["label"].to_numpy()
     features = table["x"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)

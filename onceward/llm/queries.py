@@ -1,8 +1,8 @@
 """The corpus operators, with their usual settings, on a folder of Parquet tables.
 
 The tables are ``documents`` (``doc_id, text, lang``), ``labels`` (``doc_id, quality, toxic``), ``benchmark``
-(``item_id, text``) and ``embeddings`` (``vec_id, embedding``). Each query reports on every row, with digests in place of
-long outputs. The classifiers learn without one fold of the documents, so that their accuracy can be read from it.
+(``item_id, text``) and ``embeddings`` (``vec_id, embedding``). Each query reports on every row, with digests in place
+of long outputs. The classifiers learn without one fold of the documents, so that their accuracy can be read from it.
 """
 
 from __future__ import annotations
@@ -72,7 +72,8 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spans, ",")
 
     kinds = [rule.kind for rule in RULES]
     return scan_secrets(_texts(spark, sf_dir)).select(

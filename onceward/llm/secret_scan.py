@@ -56,7 +56,7 @@ CLASSES = (
 # Strings that look random and are harmless: words and names made of words, numbers, UUIDs, subresource
 # digests, placeholders and spelled-out alphabets.
 ALLOWED = (
-    r"^(?:[A-Z]?[a-z]{3,}+|(?<![A-Za-z])(?:[A-Z]++|[A-Z]?[a-z]++)(?![A-Za-z])|[/_-])++$",
+    r"^(?:[A-Za-z][a-z]{2,}+|(?<![A-Za-z])(?:[A-Z]++|[A-Z]?[a-z]++)(?![A-Za-z])|[/_-])++$",
     r"^[0-9]+$",
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^sha(?:256|384|512)-",
@@ -165,7 +165,10 @@ def _window(counts: Column, mass: Column, least: Column) -> Column:
 
 
 def _long_enough(rule: Rule) -> Callable[[Column], Column]:
-    return lambda match: F.length(F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match) >= rule.min_length
+    def test(match: Column) -> Column:
+        return F.length(F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match) >= rule.min_length
+
+    return test
 
 
 def _matches(text: Column, rank: int, kind: str, pattern: str, is_secret: Callable[[Column], Column]) -> Column:

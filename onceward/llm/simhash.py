@@ -58,7 +58,8 @@ def simhash_groups(
     with temporary_tables() as keep:
         nodes = materialize(prints.groupBy("node").agg(F.min("id").alias("first_id")))
         groups = keep(with_smallest_id(nodes, near_links(nodes, radius, block_rows)))
-    return prints.join(groups, "node").select("id", "node", "component_id").toDF(id_column, "fingerprint", "component_id")
+    grouped = prints.join(groups, "node").select("id", "node", "component_id")
+    return grouped.toDF(id_column, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -28,6 +28,10 @@ def runs(flags: Iterable[int]) -> list[tuple[int, int]]:
     return [match.span() for match in re.finditer(b"\1+", bytes(flags))]
 
 
+def covered(spans: Iterable[tuple[int, int]]) -> int:
+    return sum(end - start for start, end in spans)
+
+
 def repeats(texts: Sequence[str | None], length: int) -> list[tuple[list[tuple[int, int]], bytes]]:
     """The removed runs and the remaining bytes of each text."""
     encoded = [(text or "").encode() for text in texts]
@@ -62,7 +66,8 @@ def smallest_reachable(ids: Sequence, pairs: Iterable[tuple[int, int]]) -> list:
 
 def near_fingerprints(prints: Sequence[int], radius: int) -> list[tuple[int, int]]:
     words = np.array(prints, np.uint64)
-    return [tuple(pair) for pair in np.argwhere(np.triu(np.bitwise_count(words[:, None] ^ words) <= radius, 1)).tolist()]
+    near = np.bitwise_count(words[:, None] ^ words) <= radius
+    return [tuple(pair) for pair in np.argwhere(np.triu(near, 1)).tolist()]
 
 
 def near_vectors(vectors: np.ndarray, min_cosine: float) -> np.ndarray:

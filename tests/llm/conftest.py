@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
+from onceward.runtime.session import local_table
 from tests.llm.corpora import odd_corpus, write_corpus
 
 
@@ -27,3 +29,9 @@ def corpus(request) -> Path:
 @pytest.fixture
 def odd_docs(spark, odd_corpus_dir) -> DataFrame:
     return spark.read.parquet(str(odd_corpus_dir / "documents.parquet"))
+
+
+@pytest.fixture
+def docs_of(spark) -> Callable[[Iterable[str | None]], DataFrame]:
+    """Makes documents of texts, with ids from 0."""
+    return lambda texts: local_table(spark, enumerate(texts), "doc_id long, text string")
