@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder, and read from there by the next."""
+    """Apply the stages to ``documents``. Each reads the result of the one before it from the shared folder."""
     docs = Tables(spark, sf_dir)["documents"]
     *cleaning, (_, last) = STAGES
     with temporary_tables() as keep:
