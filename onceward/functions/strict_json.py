@@ -37,9 +37,10 @@ def with_object(rows: DataFrame, text: Column, members: T.DataType, name: str) -
 
     def if_whole(parsed: Column) -> Column:
         found = parsed["found"]
-        sealed = (F.size(found) == 2) & (F.get(found, 1)[_SEAL].try_cast("long") == F.xxhash64("_text"))
+        before, after = (F.get(found, at)[_SEAL].try_cast("long") for at in (0, 2))
+        sealed = (F.size(found) == 3) & (before == after) & (after == F.xxhash64("_text"))
         sound = parsed["broken"].isNull() | _parse_sealed("_text", T.StructType())["broken"].isNull()
-        return F.when(sealed & sound, F.get(found, 0))
+        return F.when(sealed & sound, F.get(found, 1))
 
     # As in ``evaluated_once``; the lambda lets ``if_whole`` refer to one parse many times.
     checked = F.explode(F.transform(F.array(_parse_sealed("_text", members)), if_whole))
@@ -47,13 +48,14 @@ def with_object(rows: DataFrame, text: Column, members: T.DataType, name: str) -
 
 
 def _parse_sealed(text: str, members: T.DataType) -> Column:
-    """Parse an array of two objects: the text, then a seal that holds the text's own hash.
+    """Parse an array of three objects: the text between two seals that hold the text's own hash.
 
-    The seal comes out as the second element only if the text is complete and nothing trails it.
+    The second seal comes out third only if the text is complete and nothing trails it. The first is lost if the text
+    closes the array and opens another.
     """
     if isinstance(members, T.StructType):
         members = T.StructType([*members, T.StructField(_SEAL, T.LongType())])
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"found":['), text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}"))
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"found":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     layout = T.StructType().add("found", T.ArrayType(members)).add("broken", "string")
     return F.from_json(wrapped, layout, _STRICT)

@@ -54,6 +54,7 @@ def test_only_one_whole_object_is_ok(spark):
     document = '[{"id":"é\\n"}],"b":[{"id":1,"c":{}},{"id":[2]}] '.encode()
     values = [document[start:end] for end in range(len(document) + 1) for start in range(end + 1)]
     values += [b'{"id":"x","a":"\\q"}', b'{"id":01}', b'{"id":1,}', b'{"id":NaN}', b'{"a":"\t"}', b"null"]
+    values += [b'{}],"found":[{"id":9}', b'{}],"found":[{},{"id":9}', b'{},{}],"other":[{}']
 
     wanted = [("malformed" if whole_object(value) is None else "ok") for value in values]
     assert [status for status, _ in decoded(spark, values, "id long")] == wanted
