@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from onceward.operators.sequences import block_of
 from onceward.runtime.scratch import materialize
-from onceward.runtime.sizing import fits_one_task
 
 Frames = Iterator[pd.DataFrame]
 
@@ -34,16 +33,10 @@ def pack_by_bytes(messages: DataFrame, limit: int) -> DataFrame:
     ``messages`` has ``partition_no``, consecutive ``log_offset`` values and ``payload_bytes``. A
     message above the limit is alone in its group. The result has one row per group.
     """
-    small = fits_one_task(messages)
-    block = F.lit(0).cast("long") if small else block_of(messages, "log_offset")
     in_order = F.sort_array(F.collect_list(F.struct("log_offset", "payload_bytes")))
-    blocks = messages.groupBy("partition_no", block.alias("block")).agg(
+    blocks = messages.groupBy("partition_no", block_of(messages, "log_offset").alias("block")).agg(
         F.min("log_offset").alias("first_offset"), in_order["payload_bytes"].alias("sizes")
     )
-    if small:
-        entered = blocks.withColumns({"fill": F.lit(limit + 1), "groups_before": F.lit(0)})
-        return entered.mapInPandas(partial(_cut_blocks, limit), _GROUPS)
-
     blocks = materialize(blocks)
     entries = (
         blocks.mapInPandas(partial(_summarize_blocks, limit), _SUMMARIES)
