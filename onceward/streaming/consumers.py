@@ -17,6 +17,8 @@ from onceward.functions.payloads import decode_records, digest
 from onceward.functions.times import floor_div, utc_date, utc_hour
 from onceward.operators.joins import lookup
 from onceward.runtime.paths import Location, SharedPath
+from onceward.runtime.scratch import materialize, temporary_tables
+from onceward.sources.staging import write_once
 from onceward.streaming.sink import batch_writer
 from onceward.streaming.upsert import MergedTable
 from onceward.topics.quarantine import Quarantine
@@ -140,6 +142,9 @@ class OverdueWatch:
     Instead time is cut into periods as long as the allowed span, and only the first and last send of
     a payload in each period is kept. A span covers the end of one period and the start of the next,
     so those two sends decide it.
+
+    Each batch settles what it can and hands on only the rows that are still unmatched. The sends are kept, since
+    a row may be read long after its message.
     """
 
     _PAYLOAD_PERIOD = ("digest", "topic", "period")
@@ -162,33 +167,48 @@ class OverdueWatch:
             F.col("at").alias("last_at"),
             F.lit(1).cast("long").alias("copies"),
         )
-        self._table = MergedTable(self._folder / "table", self._sightings.schema, self._merge)
+        self._sends = MergedTable(self._folder / "sends", self._sightings.schema, self._merge)
+        self._unmatched_dir = (self._folder / "unmatched").make_folder()
 
     def writer(self) -> DataStreamWriter:
-        return batch_writer(self._sightings, self._folder / "checkpoint", self._table.add)
+        return batch_writer(self._sightings, self._folder / "checkpoint", self._settle)
 
     def read(self) -> DataFrame:
         """The number of ``overdue_rows`` in each file that has any."""
-        sightings = self._table.read()
+        last = max((int(name.removeprefix("after-")) for name in self._unmatched_dir.names()), default=-1)
+        return self._unmatched_after(last).groupBy("file_id", "topic").agg(F.sum("copies").alias("overdue_rows"))
+
+    def _settle(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables():
+            sightings = materialize(self._merge(batch))
+            sent, landed = sightings.where(F.col("file_id").isNull()), sightings.where(F.col("file_id").isNotNull())
+            self._sends.add(sent, batch_id)
+            first, last = landed.agg(F.min("period"), F.max("period") + 1).first()
+            in_reach = self._sends.read().where(F.col("period").between(F.lit(first), F.lit(last)))
+            # Rows that are carried on have met all earlier sends already.
+            sends = in_reach.unionByName(sent) if batch_id else in_reach
+            rows = landed.unionByName(self._unmatched_after(batch_id - 1))
+            write_once(self._unmatched(rows, sends), self._unmatched_dir, f"after-{batch_id}")
+
+    def _unmatched_after(self, batch_id: int) -> DataFrame:
+        folders = [str(self._unmatched_dir / f"after-{batch_id}")] if batch_id >= 0 else []
+        return self._folder.spark.read.schema(self._sightings.schema).parquet(*folders)
+
+    def _unmatched(self, rows: DataFrame, sent: DataFrame) -> DataFrame:
         never = F.lit(None).cast("long")
         spans_served = F.array(
             F.struct("period", F.col("last_at").alias("closing"), never.alias("opening")),
             F.struct((F.col("period") - 1).alias("period"), never.alias("closing"), F.col("first_at").alias("opening")),
         )
         sends = (
-            sightings.where(F.col("file_id").isNull())
-            .select("topic", "digest", F.inline(spans_served))
+            sent.select("topic", "digest", F.inline(spans_served))
             .groupBy(*self._PAYLOAD_PERIOD)
             .agg(F.max("closing").alias("closing"), F.min("opening").alias("opening"))
         )
         due_from = F.col("first_at")
         on_time = (F.col("closing") >= due_from) | (F.col("opening") <= due_from + self._span)
-        return (
-            lookup(sightings.where(F.col("file_id").isNotNull()), sends, self._PAYLOAD_PERIOD, "left")
-            .where(~F.coalesce(on_time, F.lit(False)))
-            .groupBy("file_id", "topic")
-            .agg(F.sum("copies").alias("overdue_rows"))
-        )
+        matched = lookup(rows, sends, self._PAYLOAD_PERIOD, "left")
+        return matched.where(~F.coalesce(on_time, F.lit(False))).select(*rows.columns)
 
     def _merge(self, sightings: DataFrame) -> DataFrame:
         return sightings.groupBy(*self._PAYLOAD_PERIOD, "file_id").agg(
