@@ -2,7 +2,7 @@
 
 from onceward.functions.expressions_sql import hash_bigint, modulo
 from onceward.plans.history_sql import MESSAGES, PARTITIONS, delivered, delivered_daily
-from onceward.topics.queries_sql import PARTITION_END_OFFSET
+from onceward.topics.queries_sql import ENDS_BY_ACCOUNT
 
 RECOVER_PARTIAL_BATCH = f"""
 WITH {MESSAGES}, ranked AS (
@@ -76,7 +76,7 @@ RECOVER_REPEATED_FAILURES = f"""
 WITH sizes AS (
     SELECT partition_no, end_offset AS planned, max(end_offset) OVER () AS fullest,
            greatest((fullest + 3) // 4, 1) AS step
-    FROM ({PARTITION_END_OFFSET})
+    FROM ({ENDS_BY_ACCOUNT})
 ), runs AS (
     SELECT *, unnest(generate_series(1, greatest((fullest + step - 1) // step, 1)))::INTEGER AS run_no FROM sizes
 )

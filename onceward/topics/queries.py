@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from onceward.errors import ensure
 from onceward.jobs.sandbox import PARTITIONS, TOPIC, from_zero, routing_id, sandbox
+from onceward.operators.joins import lookup
 from onceward.plans.delivery import Encoding
 from onceward.plans.history import PARTITION, POSITION
 from onceward.plans.progress import committed_records
 from onceward.runtime.scratch import work_folder
-from onceward.runtime.session import local_table
 from onceward.sources.tables import ID_COLUMN, Tables
 from onceward.topics.capture import CapturedTopic
 from onceward.topics.quarantine import Quarantine, larger_than
-from onceward.topics.records import as_text, partition_ranges, payload_text
+from onceward.topics.records import as_text, partition_ranges, payload_text, stored_ranges
 from onceward.topics.writer import write_batch
 
 MAX_MESSAGE_BYTES = 16384
@@ -63,11 +63,11 @@ def ordered_produce(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def partition_end_offset(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Send the source by account, then ask for each partition's end as a resuming sender would."""
-    topic = CapturedTopic(spark, TOPIC, work_folder(spark, "captured"), PARTITIONS)
-    write_batch(Tables(spark, sf_dir).data(), topic, "account_id", from_zero())
-    ends = [(number, topic.end_offset(number)) for number in range(PARTITIONS)]
-    return local_table(spark, ends, "partition_no int, end_offset long")
+    """For each send that did not succeed, show the end offset that it saw and the one that a retry would read now."""
+    tables = Tables(spark, sf_dir)
+    unfinished = tables["send_attempts"].where(~F.col("outcome").eqNullSafe("ok"))
+    ends = lookup(unfinished, stored_ranges(tables["topic_records"]), PARTITION, "left").fillna(0, ["end_offset"])
+    return ends.select("attempt_id", *PARTITION, "seen_offset", "end_offset")
 
 
 def oversize_quarantine_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:

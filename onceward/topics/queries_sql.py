@@ -39,7 +39,15 @@ SELECT partition_no, log_offset // 100 AS group_no, min(log_offset) AS first_off
 FROM {delivered()} GROUP BY ALL
 """
 
-PARTITION_END_OFFSET = f"""
+PARTITION_END_OFFSET = """
+SELECT attempt_id, topic, partition_no, seen_offset, coalesce(end_offset, 0) AS end_offset
+FROM send_attempts
+LEFT JOIN (SELECT topic, partition_no, max(log_offset) + 1 AS end_offset FROM topic_records GROUP BY ALL)
+USING (topic, partition_no)
+WHERE outcome IS DISTINCT FROM 'ok'
+"""
+
+ENDS_BY_ACCOUNT = f"""
 SELECT partition_no, count(file_id) AS end_offset
 FROM {PARTITIONS}
 LEFT JOIN (SELECT file_id, {modulo(hash_bigint("account_id"), 16)} AS partition_no FROM source_rows)
