@@ -81,8 +81,10 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def infer_json_schema(texts: DataFrame) -> StructType:
-    """Spark's inferred schema for a one-column table of JSON texts, computed inside the JVM."""
+    """Spark's inferred schema for a one-column table of JSON texts, with names told apart by case."""
     spark = texts.sparkSession
     encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     strings = getattr(texts._jdf, "as")(encoder)
-    return DataFrame(spark._jsparkSession.read().json(strings), spark).schema
+    reader = spark._jsparkSession.read().option("columnNameOfCorruptRecord", "_onceward_corrupt")
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        return DataFrame(reader.json(strings), spark).schema
