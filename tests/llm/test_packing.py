@@ -20,7 +20,8 @@ from onceward.runtime.session import local_table
 from tests.comparing import tuples
 
 # Everything at which the pre-tokenizer's rules change.
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　.,!'<|×éŉ́字😀²_7\0", "  ", "the", "Word", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000.,!'<|×éŉ\u0301字😀²_7\0"]
+FRAGMENTS += ["  ", "the", "Word", "'s", "'ll", "<|endoftext|>"]
 LENGTHS = st.lists(st.integers(1, 24), max_size=40)
 repeatable = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
