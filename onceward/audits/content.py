@@ -31,7 +31,7 @@ def differences(rows: DataFrame, files: DataFrame, records: DataFrame) -> DataFr
     read = rows.join(files.where(F.col("batch_id").isNotNull()), "file_id")
     counts = _tally(read, records.where(F.col("msg_value").isNotNull()), ["topic", "msg_value"])
     status = F.when(F.col("source_count") > F.col("topic_count"), "lost").otherwise("surplus")
-    return counts.where(F.col("source_count") != F.col("topic_count")).withColumn("status", status)
+    return reusable(counts.where(F.col("source_count") != F.col("topic_count")).withColumn("status", status))
 
 
 def surplus_copies(rows: DataFrame, files: DataFrame, records: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def offset_faults(
         .when(F.col("present").isNull(), "missing")
         .when(~F.col("digest").eqNullSafe(F.col("planned")), "different")
     )
-    return (
+    return reusable(
         planned.join(held, ["log_offset", *PARTITION], "full")
         .select(*POSITION, F.coalesce("planned_by", "owned_by").alias("batch_id"), status.alias("status"))
         .where(F.col("status").isNotNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
@@ -12,7 +12,7 @@ from onceward.plans.delivery import Plan
 from onceward.runtime.paths import SharedPath
 from onceward.streaming.journal import OffsetJournal
 from onceward.streaming.sink import ExactlyOnceSink
-from onceward.topics.base import Topic
+from onceward.topics.base import Appended, Topic
 from onceward.topics.capture import CaptureClient
 from onceward.topics.client import Message
 
@@ -33,7 +33,7 @@ class CrashingTopic(Topic):
     def end_offsets(self) -> dict[int, int]:
         return self._topic.end_offsets()
 
-    def append(self, plan: Plan) -> dict[int, int]:
+    def append(self, plan: Plan) -> dict[int, Appended]:
         if plan.batch_id != self._batch_id:
             return self._topic.append(plan)
         self._topic.append(plan.where(self._gets_through))
@@ -77,10 +77,12 @@ class DyingClient(CaptureClient):
         return offsets
 
 
-def crashes(sink: ExactlyOnceSink, stream: DataFrame, output_mode: str = "append") -> bool:
+def crashes(
+    sink: ExactlyOnceSink, stream: DataFrame, output_mode: str = "append", arrivals: Iterable | None = None
+) -> bool:
     """Run the job to its end, and tell whether that was the planned crash."""
     try:
-        sink.drain(stream, output_mode)
+        sink.drain(stream, output_mode, arrivals=arrivals)
     except PlannedCrash:
         return True
     return False

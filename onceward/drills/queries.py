@@ -46,7 +46,7 @@ def recover_partial_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     with sandbox(spark) as box:
         feed = _die_in_second_batch(box, source)
         feed.land()
-        box.sink(ID_COLUMN, _as_run(box, 2)).drain(feed.stream())
+        box.sink(ID_COLUMN, _as_run(box, 2)).drain(feed.stream(), arrivals=feed.arrivals())
     return box.delivered("batch_id", _run_no(), payload_text())
 
 
@@ -55,11 +55,10 @@ def recover_uncommitted_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     source = Tables(spark, sf_dir)["source_rows"]
     with sandbox(spark) as box:
         feed = box.daily_feed(source)
-        feed.land()
         dying = CrashingTopic(_as_run(box, 1), FAILING_BATCH, gets_through=F.lit(True))
-        if crashes(box.sink(ID_COLUMN, dying), feed.stream()):
+        if crashes(box.sink(ID_COLUMN, dying), feed.stream(), arrivals=feed.arrivals()):
             _check_interrupted(box, _failing_batch_counts(source, feed))
-        box.sink(ID_COLUMN, _as_run(box, 2)).drain(feed.stream())
+        box.sink(ID_COLUMN, _as_run(box, 2)).drain(feed.stream(), arrivals=feed.arrivals())
     return box.delivered("batch_id", _run_no(), payload_text())
 
 
@@ -70,7 +69,7 @@ def recover_after_partition_growth(spark: SparkSession, sf_dir: str) -> DataFram
         feed = _die_in_second_batch(box, source)
         box.store.grow(TOPIC, GROWN_PARTITIONS)
         feed.land()
-        box.sink(ID_COLUMN).drain(feed.stream())
+        box.sink(ID_COLUMN).drain(feed.stream(), arrivals=feed.arrivals())
     return box.delivered("batch_id", payload_text())
 
 
@@ -92,13 +91,12 @@ def batch_offset_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Die while saving a journal entry and again while sending; return the journal's files."""
     with sandbox(spark) as box:
         feed = box.daily_feed(Tables(spark, sf_dir)["source_rows"])
-        feed.land()
         torn = CrashingJournal(box.journal, FAILING_BATCH)
-        if crashes(ExactlyOnceSink(box.topic, torn, ID_COLUMN), feed.stream()):
+        if crashes(ExactlyOnceSink(box.topic, torn, ID_COLUMN), feed.stream(), arrivals=feed.arrivals()):
             ensure(box.journal.next_batch_id() == FAILING_BATCH, "a half-written entry is visible")
             dying = CrashingTopic(box.topic, FAILING_BATCH, _first_rows())
             ensure(crashes(box.sink(ID_COLUMN, dying), feed.stream()), "the batch was not replayed")
-            box.sink(ID_COLUMN).drain(feed.stream())
+            box.sink(ID_COLUMN).drain(feed.stream(), arrivals=feed.arrivals())
     return box.journal.entries().select("batch_id", "file_path", "body")
 
 
@@ -114,10 +112,9 @@ def resume_on_new_checkpoint(spark: SparkSession, sf_dir: str) -> DataFrame:
     with sandbox(spark) as box:
         feed = _die_in_second_batch(box, Tables(spark, sf_dir)["source_rows"])
         config = replace(_job(box, feed), checkpoint_dir=f"{box.checkpoint_dir}-new")
-        feed.land(1)
-        recover_job(spark, config, _as_run(box, 2))
         feed.land()
-        run_job(spark, config, _as_run(box, 3))
+        recover_job(spark, config, _as_run(box, 2))
+        run_job(spark, config, _as_run(box, 3), feed.arrivals())
     return box.delivered(_run_no(), payload_text())
 
 
@@ -203,9 +200,8 @@ def _failing_batch_counts(source: DataFrame, feed: Feed) -> Counter[int]:
 def _die_in_second_batch(box: Sandbox, source: DataFrame) -> Feed:
     """Deliver the first day whole and only the first rows of the second. Later days have not landed."""
     feed = box.daily_feed(source)
-    feed.land(FAILING_BATCH + 1)
     dying = CrashingTopic(_as_run(box, 1), FAILING_BATCH, _first_rows())
-    if crashes(box.sink(ID_COLUMN, dying), feed.stream()):
+    if crashes(box.sink(ID_COLUMN, dying), feed.stream(), arrivals=feed.arrivals(FAILING_BATCH + 1)):
         allowed = Counter({number: number + SENT_BEFORE_CRASH for number in range(PARTITIONS)})
         _check_interrupted(box, _failing_batch_counts(source, feed) & allowed)
     return feed

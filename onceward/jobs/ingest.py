@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -14,7 +14,7 @@ from onceward.errors import ConfigError, EmptySource
 from onceward.functions.routing import route
 from onceward.jobs.config import JobConfig
 from onceward.jobs.schemas import SchemaHistory
-from onceward.sources.json_lines import CORRUPT_COLUMN
+from onceward.sources.json_lines import corrupt_column
 from onceward.streaming.journal import OffsetJournal
 from onceward.streaming.sink import ExactlyOnceSink
 from onceward.topics.base import Topic
@@ -26,13 +26,17 @@ log = logging.getLogger(__name__)
 
 
 def run_job(
-    spark: SparkSession, config: JobConfig | Mapping[str, Any], topic: Topic | None = None
+    spark: SparkSession,
+    config: JobConfig | Mapping[str, Any],
+    topic: Topic | None = None,
+    arrivals: Iterable | None = None,
 ) -> dict[int, int]:
     """Deliver what the source has gained since the last run; return the rows sent by each batch.
 
     A given ``topic`` replaces the configured one, as in a dry run. If the source's schema has changed
     since a batch was interrupted, that batch is first finished under the old one: other types would
-    route and order its rows differently, and the wrong ones would be skipped.
+    route and order its rows differently, and the wrong ones would be skipped. For a backfill, each step
+    of ``arrivals`` lands more input, which the same run delivers as a batch of its own.
     """
     if not isinstance(config, JobConfig):
         config = JobConfig.from_mapping(config)
@@ -66,7 +70,7 @@ def run_job(
             interrupted = config.source.with_schema(previous).stream(spark)
             sink_for(interrupted).drain(interrupted, one_batch=True)
         schemas.add(schema)
-    sink_for(stream).drain(stream)
+    sink_for(stream).drain(stream, arrivals=arrivals)
     log.info("%s is up to date: %d rows in %d batches", topic.name, sum(sent.values()), len(sent))
     return sent
 
@@ -91,7 +95,9 @@ def open_quarantine(config: JobConfig, source: DataFrame) -> Quarantine | None:
     if config.quarantine_dir is None:
         return None
     unfit = F.lit(False)
-    corrupt = config.source.options.get("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+    corrupt = corrupt_column(config.source.options)
+    if source.columns.count(corrupt) > 1:
+        raise ConfigError(f"the source has a member {corrupt} of its own; set the option columnNameOfCorruptRecord")
     if corrupt in source.columns:
         unfit |= F.col(corrupt).isNotNull()
     if config.max_message_bytes is not None:

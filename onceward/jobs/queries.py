@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from onceward.errors import ensure
+from onceward.functions.payloads import to_payload
 from onceward.jobs.backfill import missing_messages, new_ids, send_new_batch
 from onceward.jobs.config import JobConfig
 from onceward.jobs.fleet import run_jobs, with_refusals
@@ -16,15 +17,16 @@ from onceward.jobs.ingest import run_job
 from onceward.jobs.migration import migrate
 from onceward.jobs.restart import Restart
 from onceward.jobs.sandbox import routing_id, sandbox
+from onceward.operators.joins import lookup
 from onceward.plans.delivery import Encoding
 from onceward.plans.history import POSITION, source_messages
 from onceward.runtime.parquet import write_parquet
 from onceward.runtime.paths import SharedPath
 from onceward.runtime.scratch import temporary_folder, work_folder
 from onceward.runtime.session import local_table
-from onceward.sources import json_lines
+from onceward.sources import csv_lines, json_lines
 from onceward.sources.readers import Source
-from onceward.sources.staging import append_files, for_orc, pack_csv_lines
+from onceward.sources.staging import append_files, for_orc, write_text_files
 from onceward.sources.tables import DATA_COLUMNS, DATA_SCHEMA, ID_COLUMN, Tables
 from onceward.topics.records import payload_text
 from onceward.topics.store import TopicStore
@@ -39,12 +41,9 @@ CSV_OPTIONS = {
     "header": True,
     "sep": ";",
     "quote": '"',
-    "escape": '"',
     "timestampFormat": "dd.MM.yyyy HH:mm:ss",
     "timeZone": "UTC",
-    "enableDateTimeParsingFallback": False,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "bad_line",
+    "recursiveFileLookup": True,
 }
 
 
@@ -58,22 +57,29 @@ def ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_json_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliver drifting JSON lines under one inferred schema. A broken line is sent as its text."""
+    lines = Tables(spark, sf_dir)["json_lines"].select(F.col("raw_text").alias("value"))
     with sandbox(spark) as box:
-        Tables(spark, sf_dir)["json_lines"].select("raw_text").write.text(str(box.source_dir))
+        lines.write.text(str(box.source_dir))
         run_job(spark, box.json_lines_config(ID_COLUMN))
-    corrupt = payload_text().startswith(f'{{"{json_lines.CORRUPT_COLUMN}":').alias("corrupt")
-    return box.delivered(routing_id(ID_COLUMN), corrupt, payload_text())
+
+    # A whole object may have the member that marks a broken line, so the lines decide about such messages.
+    records = box.delivered(routing_id(ID_COLUMN), F.lit(False).alias("corrupt"), payload_text())
+    marked = F.col("payload").startswith(f'{{"{json_lines.CORRUPT_COLUMN}":')
+    as_sent = to_payload(F.struct(F.col("value").alias(json_lines.CORRUPT_COLUMN))).alias("payload")
+    broken = json_lines.with_whole_flag(lines).where(~F.col("whole")).select(as_sent, "whole").distinct()
+    judged = lookup(records.where(marked), broken, ["payload"], "left")
+    return records.where(~marked).unionByName(judged.withColumn("corrupt", F.col("whole").isNotNull()).drop("whole"))
 
 
 def ingest_csv_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliver CSV files under a declared schema, and quarantine the lines that do not fit it."""
     with sandbox(spark) as box:
-        pack_csv_lines(Tables(spark, sf_dir)["csv_lines"], DATA_COLUMNS, ";", box.source_dir)
+        write_text_files(Tables(spark, sf_dir)["csv_lines"], box.source_dir)
         config = box.config(
-            "csv",
+            csv_lines.FORMAT,
             ID_COLUMN,
             options=CSV_OPTIONS,
-            schema=f"{DATA_SCHEMA.toDDL()}, bad_line string",
+            schema=DATA_SCHEMA.toDDL(),
             settings={"quarantine-dir": str(box.quarantine_dir)},
         )
         run_job(spark, config)
@@ -121,8 +127,8 @@ def drain_and_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Let one run work off a backlog of days and stop by itself; show what each batch left."""
     with sandbox(spark) as box:
         feed = box.daily_feed(Tables(spark, sf_dir)["source_rows"])
-        feed.land()
-        run_job(spark, box.config("parquet", ID_COLUMN, feed.source.options))
+        config = box.config("parquet", ID_COLUMN, feed.source.options, DATA_SCHEMA.toDDL())
+        run_job(spark, config, arrivals=feed.arrivals())
     return (
         box.topic.read()
         .groupBy("batch_id", "partition_no")
@@ -136,7 +142,7 @@ def incremental_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     with sandbox(spark) as box:
         feed = box.daily_feed(Tables(spark, sf_dir)["source_rows"])
         for run_no in range(1, len(feed.instalments) + 2):
-            feed.land(1)
+            feed.land()
             before = box.topic.end_offsets()
             run_job(spark, box.config("parquet", ID_COLUMN, feed.source.options))
             for number, end in box.topic.end_offsets().items():
@@ -194,7 +200,7 @@ def _land_sources(tables: Tables, jobs: list[Row], scratch: SharedPath) -> dict[
         numbered = local_table(scratch.spark, enumerate(paths), "number int, folder string")
         files = tables["source_files"].join(numbered, "folder")
         rows = tables["source_rows"].join(files, "file_id").select(*DATA_COLUMNS, "number")
-        rows, restoring = for_orc(rows) if source_format == "orc" else (rows, {})
+        rows, restoring = for_orc(rows, exact_times=True) if source_format == "orc" else (rows, {})
         rows.write.partitionBy("number").save(str(scratch / source_format), source_format)
 
         schema = rows.drop("number").schema

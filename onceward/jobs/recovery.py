@@ -25,7 +25,7 @@ def recover_job(spark: SparkSession, config: JobConfig, topic: Topic | None = No
     record has expired, or if today's schema encodes it differently.
     """
     checkpoint = SharedPath(spark, config.checkpoint_dir)
-    # Batches count from 0 again, so an old quarantine would seem to hold their rows already.
+    # The whole source is screened again, so an old quarantine would get its rows a second time.
     for folder in (config.checkpoint_dir, config.quarantine_dir):
         if folder is not None and SharedPath(spark, folder).exists():
             raise ConfigError(f"{folder} exists; a recovery needs a new checkpoint-dir and quarantine-dir")

@@ -20,8 +20,9 @@ from onceward.functions.payloads import to_payload
 from onceward.functions.routing import Offsets, base_offset, by_partition, route
 from onceward.operators.numbering import number_by_slices, number_by_window, number_in_tasks
 from onceward.operators.ranges import range_number
+from onceward.runtime.scratch import materialize
 from onceward.runtime.session import local_table
-from onceward.runtime.sizing import CROWDED, block_rows, groups_fit, input_bytes, slice_count
+from onceward.runtime.sizing import CROWDED, block_rows, groups_fit, input_bytes, is_tiny, prunes_columns, slice_count
 
 # Ids may repeat or be null, so the payload breaks ties. Rows that still tie are interchangeable.
 SEND_ORDER = ("id", "msg_value")
@@ -70,9 +71,13 @@ class AlreadyEncoded(Encoding):
 
 @dataclass(frozen=True)
 class Plan:
-    """A batch's addressed records, and whether those of each partition lie sorted in one task."""
+    """A batch's records, addressed to ``width`` partitions. Every task has its own by partition and offset.
+
+    With ``in_send_order``, all records of a partition are in the same task.
+    """
 
     records: DataFrame
+    width: int
     batch_id: int = 0
     in_send_order: bool = False
 
@@ -90,6 +95,15 @@ def route_rows(rows: DataFrame, encoding: Encoding | str, width: int) -> DataFra
     )
 
 
+def routed_ids(rows: DataFrame, encoding: Encoding | str, width: int) -> DataFrame:
+    """``partition_no, id`` of each row, cheap enough to be counted and sampled several times.
+
+    A table gives its id column alone. A micro-batch gives whole rows or nothing, so its ids are written down.
+    """
+    ids = route_rows(rows, encoding, width).drop("content")
+    return ids if is_tiny(rows) or prunes_columns(rows) else materialize(ids)
+
+
 def plan_delivery(
     rows: DataFrame,
     topic: str,
@@ -100,32 +114,35 @@ def plan_delivery(
     width: int | None = None,
     end_offsets: Offsets | None = None,
     one_writer_per_partition: bool = False,
+    ids: DataFrame | None = None,
 ) -> Plan:
     """Plan one batch for ``width`` partitions, by default as many as ``bases`` lists.
 
     At any size this takes one shuffle and one sort, and rows travel in Spark's compact form and are
     encoded afterwards. A task gets a whole partition if every partition's share fits one, and else a
     range of its ids. Ranges pay off later for a target with ``one_writer_per_partition``, which has to
-    bring them together again.
+    read them back one after another. Before that pass, only ``routed_ids`` are read; pass them as
+    ``ids`` if they are at hand.
 
     With ``end_offsets``, only the partitions listed there are planned, and only from those offsets on.
     """
     encoding = Encoding.of(encoding)
     width = width or len(bases)
     routed = route_rows(rows, encoding, width)
+    ids = routed_ids(rows, encoding, width) if ids is None else ids
     already_sent = dict.fromkeys(range(width), 0)
     if end_offsets is not None:
-        routed = routed.where(F.col("partition_no").isin(*end_offsets))
+        routed, ids = (table.where(F.col("partition_no").isin(*end_offsets)) for table in (routed, ids))
         already_sent = {number: end - bases.get(number, end) for number, end in end_offsets.items()}
 
-    whole_partitions = groups_fit(routed, ["partition_no"], width, split_stragglers=not one_writer_per_partition)
+    whole_partitions = groups_fit(routed, ["partition_no"], width, not one_writer_per_partition, keys=ids)
     if whole_partitions:
         ranked = _rank_whole_partitions(routed, encoding, width)
     else:
-        ranked = _rank_in_id_ranges(routed, encoding, already_sent)
+        ranked = _rank_in_id_ranges(routed, ids, encoding, already_sent)
 
     known = {"topic": F.lit(topic), "batch_id": F.lit(batch_id), "base_offset": base_offset(bases)}
-    plan = Plan(envelope(ranked.withColumns(known)), batch_id, in_send_order=whole_partitions)
+    plan = Plan(envelope(ranked.withColumns(known)), width, batch_id, in_send_order=whole_partitions)
     return plan if end_offsets is None else plan.where(F.col("log_offset") >= by_partition(end_offsets))
 
 
@@ -138,7 +155,7 @@ def _rank_whole_partitions(routed: DataFrame, encoding: Encoding, width: int) ->
     return number_by_window(messages, ["partition_no"], SEND_ORDER, "send_rank")
 
 
-def _rank_in_id_ranges(routed: DataFrame, encoding: Encoding, already_sent: Offsets) -> DataFrame:
+def _rank_in_id_ranges(routed: DataFrame, ids: DataFrame, encoding: Encoding, already_sent: Offsets) -> DataFrame:
     """``send_rank`` for partitions of any size, each cut into *pieces* by ranges of ids.
 
     Counting the pieces reads only the ids and tells each piece its first rank. ``already_sent`` has a
@@ -148,10 +165,10 @@ def _rank_in_id_ranges(routed: DataFrame, encoding: Encoding, already_sent: Offs
     slices, partitions = slice_count(routed), len(already_sent)
     # Sizes are only estimates, and a few rows must not become many tiny tasks and files.
     min_rows = math.ceil(block_rows(routed.sparkSession) / _MOST_PIECES_PER_BLOCK)
-    id_range = range_number(routed, "id", math.ceil(slices / partitions), min_rows * partitions)
+    id_range = range_number(ids, "id", math.ceil(slices / partitions), min_rows * partitions)
     ranged = routed.withColumn("id_range", id_range)
     # There are fewer pieces than slices and partitions together, however large the input.
-    counts = sorted(ranged.groupBy("partition_no", "id_range").count().collect())
+    counts = sorted(ids.groupBy("partition_no", id_range.alias("id_range")).count().collect())
     crowded_from = CROWDED * max(sum(count for _, _, count in counts) / slices, min_rows)
 
     even, crowded, ranks_used = [], [], Counter()
@@ -161,6 +178,11 @@ def _rank_in_id_ranges(routed: DataFrame, encoding: Encoding, already_sent: Offs
             pieces.append((partition_no, id_range, len(pieces), ranks_used[partition_no]))
         ranks_used[partition_no] += count
 
+    if crowded and not prunes_columns(routed):
+        # Even and crowded pieces are read separately, and must not each take a pass over the source.
+        ranged, encoding = materialize(_encode(ranged, encoding)), AlreadyEncoded("id")
+        ranged = ranged.withColumnRenamed("msg_value", "content")
+
     def rows_of(pieces: list[tuple[int, int, int, int]]) -> DataFrame:
         listed = local_table(routed.sparkSession, pieces, _PIECES)
         return ranged.join(F.broadcast(listed), ["partition_no", "id_range"])
@@ -168,8 +190,8 @@ def _rank_in_id_ranges(routed: DataFrame, encoding: Encoding, already_sent: Offs
     messages = _encode(rows_of(even).repartitionById(max(len(even), 1), "piece_no"), encoding)
     ranked = number_in_tasks(messages, SEND_ORDER, "place")
     if crowded:
-        messages = _encode(rows_of(crowded), encoding)
-        ranked = ranked.unionByName(number_by_slices(messages, ["piece_no"], SEND_ORDER, "place"))
+        numbered = number_by_slices(_encode(rows_of(crowded), encoding), ["piece_no"], SEND_ORDER, "place")
+        ranked = ranked.unionByName(numbered.sortWithinPartitions("piece_no", "place"))
     return ranked.selectExpr("partition_no", *SEND_ORDER, "first_rank + place AS send_rank")
 
 

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from onceward.runtime.paths import SharedPath
+from onceward.runtime.sizing import input_bytes
+
+# Small row groups let many tasks share the few files of a small table. A large one has tasks enough.
+_ROW_GROUPS, _MIN_GROUP_BYTES, _MAX_GROUP_BYTES = 1024, 4 << 20, 128 << 20
 
 # Columns whose values hardly ever repeat. Parquet would build a dictionary for each and then drop it.
 _UNIQUE_COLUMNS = ("msg_value", "digest", "log_offset", "id", "routing_id", "_position")
@@ -16,8 +20,6 @@ _OPTIONS = {
     # On JSON payloads this is as fast as the default codec and writes half as much.
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
-    # Small row groups let many tasks share the one file that a partition's writer leaves.
-    "parquet.block.size": str(4 << 20),
     "parquet.column.statistics.enabled#msg_value": "false",
     **{f"parquet.enable.dictionary#{name}": "false" for name in _UNIQUE_COLUMNS},
 }
@@ -25,7 +27,10 @@ _OPTIONS = {
 
 def write_parquet(rows: DataFrame, folder: SharedPath, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` to a folder that does not exist yet."""
-    rows.write.options(**_OPTIONS).parquet(str(folder), partitionBy=list(partition_by) or None)
+    size = input_bytes(rows)
+    group_bytes = _MAX_GROUP_BYTES if size is None else max(size // _ROW_GROUPS, _MIN_GROUP_BYTES)
+    writer = rows.write.options(**_OPTIONS).option("parquet.block.size", min(group_bytes, _MAX_GROUP_BYTES))
+    writer.parquet(str(folder), partitionBy=list(partition_by) or None)
 
 
 def read_parquet(folder: SharedPath, schema: StructType | str) -> DataFrame:

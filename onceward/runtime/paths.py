@@ -69,8 +69,11 @@ class SharedPath:
         with closing(self._file_system.create(self._path, False)) as stream:
             stream.write(text.encode())
 
-    def set_modified(self, epoch_ms: int) -> None:
-        self._file_system.setTimes(self._path, epoch_ms, -1)
+    def parquet_rows(self) -> int:
+        """The number of rows in this Parquet file, from its footer."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(self._file_system.getConf(), self._path)) as file:
+            return file.getRecordCount()
 
     def publish_as(self, target: SharedPath) -> bool:
         """Rename this finished file or folder to ``target``; false if that name is taken."""

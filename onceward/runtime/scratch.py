@@ -18,7 +18,7 @@ from onceward.errors import ConfigError
 from onceward.runtime.parquet import read_parquet, write_parquet
 from onceward.runtime.paths import SharedPath
 from onceward.runtime.session import session_settings
-from onceward.runtime.sizing import fits_one_task
+from onceward.runtime.sizing import fits_one_task, slice_count
 
 # Otherwise the shuffles behind a finished table stay on disk until the JVM next collects its garbage.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -64,7 +64,10 @@ def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a Parquet table in the shared folder, and read them from there."""
+    """Compute ``rows`` once, into a Parquet table in the shared folder, and read them from there.
+
+    Their shuffles get as many partitions as the input's size calls for, also if the session's setting is lower.
+    """
     return _write_table(_scope.get(), rows)
 
 
@@ -79,6 +82,6 @@ def _write_table(cleanup: ExitStack | None, rows: DataFrame) -> DataFrame:
         folder = work_folder(spark, "table")
     else:
         folder = cleanup.enter_context(temporary_folder(spark, "table"))
-    with session_settings(spark, _FREE_SHUFFLE_FILES):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(slice_count(rows)), **_FREE_SHUFFLE_FILES}):
         write_parquet(rows, folder / "rows")
     return read_parquet(folder / "rows", rows.schema)

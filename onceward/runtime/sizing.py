@@ -1,16 +1,21 @@
 """Size checks that choose between a plain plan and one that splits oversized groups.
 
-Both plans always give the same rows, so a wrong estimate costs time but never changes a result.
+They decide only how work is dealt to tasks. Both plans must give the same rows and make the same checks, and the
+tests hold them to that by running on both.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from onceward.runtime.paths import SharedPath
+
 TASK_BYTES = "spark.onceward.taskBytes"
 BLOCK_ROWS = "spark.onceward.blockRows"
 
@@ -26,6 +31,7 @@ _MIN_SHARED_BYTES, _MAX_SHARED_BYTES = 512 << 10, 16 << 20
 _STRAGGLER_SHARE = 0.25
 # Copies of a row take next to no room in a file, but as much as any other row in a task.
 _MIN_ROW_BYTES = 32
+_MAX_FOOTERS = 256
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Where Spark has no statistics it reports the largest long, and after a join it multiplies sizes.
@@ -45,10 +51,8 @@ def block_rows(spark: SparkSession) -> int:
 
 def input_bytes(rows: DataFrame) -> int | None:
     """The stored size of everything that ``rows`` reads, or None if Spark does not know it."""
-    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
     total = 0
-    for index in range(leaves.size()):
-        leaf = leaves.apply(index)
+    for leaf in _leaves(rows):
         size = int(leaf.stats().sizeInBytes())
         plausible = _UNKNOWN_BYTES
         if leaf.nodeName() == "LogicalRDD":
@@ -59,27 +63,45 @@ def input_bytes(rows: DataFrame) -> int | None:
     return total
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the whole input is so small that no group of it can overload a task."""
-    size = input_bytes(rows)
-    return size is not None and size < task_bytes(rows.sparkSession)
+def prunes_columns(rows: DataFrame) -> bool:
+    """Whether reading some columns of ``rows`` spares the others. It does not for an RDD, which a micro-batch is."""
+    return all(leaf.nodeName() != "LogicalRDD" for leaf in _leaves(rows))
+
+
+def fits_one_task(rows: DataFrame, share: float = 1) -> bool:
+    """Whether the whole input is so small, in bytes and in rows, that no group of it can overload a task."""
+    size, limit = input_bytes(rows), task_bytes(rows.sparkSession)
+    if size is None or size >= limit * share:
+        return False
+    files = [file for file in rows.inputFiles() if file.endswith(".parquet")]
+    stored_rows = (_rows_in_file(rows.sparkSession, file) for file in files)
+    return len(files) <= _MAX_FOOTERS and sum(stored_rows) * _MIN_ROW_BYTES < limit
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the whole input could go to one task without even keeping the other cores waiting."""
+    return fits_one_task(rows, _STRAGGLER_SHARE)
 
 
 def groups_fit(
-    rows: DataFrame, groups: Sequence[str], most_groups: int | None = None, split_stragglers: bool = True
+    rows: DataFrame,
+    groups: Sequence[str],
+    most_groups: int | None = None,
+    split_stragglers: bool = True,
+    keys: DataFrame | None = None,
 ) -> bool:
     """Whether even the largest group is small enough for one task.
 
     With ``split_stragglers``, a group that would keep the other cores waiting is held to a share of the
     usual limit. The input's size settles the clear cases. Otherwise the groups are counted, which reads
-    only their key columns and combines on the map side.
+    only their key columns, from ``keys`` if that is given, and combines on the map side.
     """
     size, limit = input_bytes(rows), task_bytes(rows.sparkSession)
     if size is None or (most_groups and size >= limit * most_groups):
         return False
-    if size < limit * _STRAGGLER_SHARE:
+    if is_tiny(rows):
         return True
-    counts = rows.groupBy(*groups).agg(F.count("*").alias("_rows"))
+    counts = (rows if keys is None else keys).groupBy(*groups).agg(F.count("*").alias("_rows"))
     largest, total = counts.agg(F.max("_rows"), F.sum("_rows")).first()
     if total is None:
         return True
@@ -136,5 +158,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _leaves(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
+@lru_cache(maxsize=4 * _MAX_FOOTERS)
+def _rows_in_file(spark: SparkSession, uri: str) -> int:
+    return SharedPath(spark, unquote(uri)).parquet_rows()
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism

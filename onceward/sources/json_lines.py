@@ -2,11 +2,14 @@
 
 Spark's own JSON reader turns an array into several rows, drops text that trails an object and keeps
 the first members of a cut line. Here a line is either one whole object or *corrupt*, and a corrupt
-line has all its text in ``_corrupt_record`` and no say in the schema.
+line has all its text in ``_corrupt_record`` and no say in the schema. No member is lost: names that
+differ by case are different members, and an empty object stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,20 +25,46 @@ CORRUPT_COLUMN = "_corrupt_record"
 INTEGER_ID_OPTION = "integerId"
 INTEGER_ID_COLUMN = "_integer_id"
 
+# Spark's inference drops an object that never has a member, so each empty one is lent this. Being in single quotes,
+# it does no harm where the braces are really part of a string.
+_LENT_NAME = "_onceward_lent"
+_LENT_MEMBER = f"'{_LENT_NAME}':0"
+
+
+def corrupt_column(options: Mapping[str, str]) -> str:
+    """The column in which a reader with these options puts the text of a corrupt line."""
+    return options.get("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+
+
+def with_whole_flag(lines: DataFrame) -> DataFrame:
+    """``value``, and in ``whole`` whether that text is exactly one object."""
+    checked = with_object(lines.select("value"), F.col("value"), T.StructType(), "object")
+    return checked.select("value", F.col("object").isNotNull().alias("whole"))
+
 
 def infer_schema(lines: DataFrame) -> T.StructType:
     """One type per member over all whole objects among the text column ``value``."""
-    checked = with_object(lines.select("value"), F.col("value"), T.StructType(), "object")
-    return infer_json_schema(checked.where(F.col("object").isNotNull()).select("value"))
+    filled = F.regexp_replace("value", r"\{(?=\s*\})", "{" + _LENT_MEMBER)
+    return _without_lent_members(infer_json_schema(with_whole_flag(lines).where("whole").select(filled)))
 
 
-def parse(lines: DataFrame, schema: T.StructType, integer_id: str | None = None) -> DataFrame:
+def parse(lines: DataFrame, schema: T.StructType, options: Mapping[str, str]) -> DataFrame:
     """Turn the text column ``value`` into the columns of ``schema``. Folder columns are kept."""
+    integer_id = options.get(INTEGER_ID_OPTION)
     text, found = F.col("value"), F.col("_object")
     parsed = with_object(lines.where(text.rlike(r"\S")), text, schema, "_object")
     folder_columns = [column for column in lines.columns if column != "value"]
-    columns = [F.when(found.isNull(), text).alias(CORRUPT_COLUMN), "_object.*", *folder_columns]
+    columns = [F.when(found.isNull(), text).alias(corrupt_column(options)), "_object.*", *folder_columns]
     if integer_id is None:
         return parsed.select(*columns)
     identified = with_object(parsed, text, T.StructType().add(integer_id, "long"), "_identity")
     return identified.select(*columns, F.col("_identity")[integer_id].alias(INTEGER_ID_COLUMN))
+
+
+def _without_lent_members(data_type: T.DataType) -> T.DataType:
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_without_lent_members(data_type.elementType))
+    if not isinstance(data_type, T.StructType):
+        return data_type
+    own = {field.name.replace(_LENT_MEMBER, ""): field.dataType for field in data_type if field.name != _LENT_NAME}
+    return T.StructType([T.StructField(name, _without_lent_members(own[name])) for name in sorted(own)])

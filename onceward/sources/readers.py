@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from onceward.errors import EmptySource
-from onceward.sources import json_lines
+from onceward.errors import ConfigError, EmptySource
+from onceward.sources import csv_lines, json_lines
 
 
 @dataclass(frozen=True)
 class Source:
-    """Any Spark data source, or ``json-lines``, with options that go to the reader unchanged.
+    """Any Spark data source, ``json-lines`` or ``csv-lines``, with options that go to the reader unchanged.
 
     File streams need a schema. With ``infer_schema`` it comes from a batch read of the source at every
     start, and ``schema`` serves only while there is nothing to infer from. ``columns`` are SQL
@@ -68,7 +68,11 @@ class Source:
         reader = reader.options(**self.options)
         if self.format == json_lines.FORMAT:
             lines = reader.format("text").load()
-            return json_lines.parse(lines, schema, self.options.get(json_lines.INTEGER_ID_OPTION))
+            return json_lines.parse(lines, schema, self.options)
+        if self.format == csv_lines.FORMAT:
+            if schema is None:
+                raise ConfigError(f"{csv_lines.FORMAT} needs a declared schema and cannot infer one")
+            return csv_lines.load(reader, schema, self.options)
         return reader.load(format=self.format, schema=schema)
 
     def _derive(self, rows: DataFrame) -> DataFrame:

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, TimestampType
 
-from onceward.operators.joins import lookup
 from onceward.runtime.parquet import write_parquet
 from onceward.runtime.paths import Location, SharedPath
+from onceward.runtime.sizing import slice_count
 from onceward.sources.readers import Source
 
-_ORC_CONVERSIONS = {
-    MapType: ("map_entries", "map_from_entries"),
-    TimestampType: ("unix_micros", "timestamp_micros"),
-}
+_ORC_MAPS = {MapType: ("map_entries", "map_from_entries")}
+_ORC_TIMES = {TimestampType: ("unix_micros", "timestamp_micros")}
 
 
 def append_files(rows: DataFrame, folder: Location, min_files: int = 2, count: int | None = None) -> None:
@@ -39,45 +37,31 @@ def write_once(rows: DataFrame, parent: SharedPath, name: str) -> bool:
         return draft.publish_as(parent / name)
 
 
-def for_orc(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-    """``rows`` in a form that ORC keeps exactly, and the ``Source.columns`` that give them back.
+def for_orc(rows: DataFrame, exact_times: bool = False) -> tuple[DataFrame, dict[str, str]]:
+    """``rows`` in a form that ORC keeps, and the ``Source.columns`` that give them back.
 
-    Spark's ORC writer sorts the keys of a map, and the format moves times in the last second of 1969.
-    Either would change a payload, so maps are stored as lists of entries and times as microseconds.
+    Spark's ORC writer sorts the keys of a map, which would change a payload, so maps are stored as lists of entries.
+    The format also moves times in the last second of 1969; ``exact_times`` stores times as microseconds.
     """
-    stored, restored = {}, {}
+    conversions, stored, restored = _ORC_MAPS | (_ORC_TIMES if exact_times else {}), {}, {}
     for field in rows.schema:
-        if conversion := _ORC_CONVERSIONS.get(type(field.dataType)):
+        if conversion := conversions.get(type(field.dataType)):
             stored[field.name], restored[field.name] = (f"{way}(`{field.name}`)" for way in conversion)
     return rows.withColumns({name: F.expr(sql) for name, sql in stored.items()}), restored
 
 
-def pack_csv_lines(lines: DataFrame, header: Sequence[str], separator: str, folder: Location) -> None:
-    """Write the lines of CSV files (``file_name, line_no, raw_text``) as evenly sized CSV files.
-
-    Every old file began with a header and every new one does. All other lines stay as they are.
-    """
-    filled = lines.where(F.col("raw_text") != "")
-    headers = filled.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    body = lookup(filled, headers, ["file_name", "line_no"], "left_anti")
-    # One column that is named like the header line, and a dialect in which nothing needs quoting.
-    body.select(F.col("raw_text").alias(separator.join(header))).write.csv(
-        str(folder),
-        header=True,
-        sep="\r",
-        quote="",
-        escapeQuotes=False,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+def write_text_files(lines: DataFrame, folder: Location) -> None:
+    """Put the lines ``file_name, line_no, raw_text`` back into their files, unchanged, each file in a subfolder."""
+    named = lines.withColumn("file", F.sha2("file_name", 256))
+    in_order = named.repartition(slice_count(lines), "file").sortWithinPartitions("file", "line_no")
+    in_order.select("file", "raw_text").write.partitionBy("file").text(str(folder))
 
 
 class Feed:
     """A table that reaches a stream in instalments, one per micro-batch, as in a backfill by day.
 
-    The table is split by the integer ``instalment`` in one pass and without a shuffle, so an instalment
-    may be any number of files. A file stream can only be told to take the oldest so many, and so
-    landing an instalment dates its files and adds empty ones until all instalments have as many.
+    The table is split by the integer ``instalment`` in one pass and without a shuffle, so an instalment may be any
+    number of files. It lands with one rename of their folder, and the next waits until the stream has taken it.
     """
 
     def __init__(self, rows: DataFrame, instalment: Column, columns: Sequence[str], folder: SharedPath):
@@ -87,28 +71,20 @@ class Feed:
         write_parquet(split, self._held, partition_by=["instalment"])
 
         self.instalments = sorted(int(name.removeprefix("instalment=")) for name in self._held.names())
-        self._files = [(self._held / f"instalment={value}").names() for value in self.instalments]
-        self._files_each = max(map(len, self._files), default=1)
-        self._landed = 0
-        self._first_landing_ms = time.time_ns() // 1_000_000
-        options = {
-            "path": str(self._landing),
-            "recursiveFileLookup": "true",
-            "maxFilesPerTrigger": str(self._files_each),
-        }
+        self._waiting = iter(self.instalments)
+        options = {"path": str(self._landing), "recursiveFileLookup": "true"}
         self.source = Source("parquet", options, schema=rows.select(*columns).schema)
 
-    def land(self, count: int | None = None) -> None:
-        """Move the next ``count`` instalments, by default all that are left, into the source folder."""
-        for value in self.instalments[self._landed :][:count]:
-            folder, names = self._held / f"instalment={value}", self._files[self._landed]
-            fillers = [f"unused-{number}" for number in range(len(names), self._files_each)]
-            for name in fillers:
-                (folder / name).write_text("")
-            for name in names + fillers:
-                (folder / name).set_modified(self._first_landing_ms + 1000 * self._landed)
-            folder.publish_as(self._landing / f"instalment-{value}")
-            self._landed += 1
+    def land(self) -> int | None:
+        """Move the next instalment, if one is left, into the source folder, and return it."""
+        value = next(self._waiting, None)
+        if value is not None:
+            (self._held / f"instalment={value}").publish_as(self._landing / f"instalment-{value}")
+        return value
+
+    def arrivals(self, count: int | None = None) -> Iterator[int]:
+        """For ``drain``: lands one instalment at each step, ``count`` of them or all that are left."""
+        return islice(iter(self.land, None), count)
 
     def stream(self) -> DataFrame:
         return self.source.stream(self._held.spark)

@@ -43,8 +43,7 @@ def hot_key_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _deliver_daily(spark: SparkSession, sf_dir: str, id_column: str) -> DataFrame:
     with sandbox(spark) as box:
         feed = box.daily_feed(Tables(spark, sf_dir)["source_rows"])
-        feed.land()
-        drain(exactly_once(feed.stream(), box.topic, box.checkpoint_dir, id_column))
+        drain(exactly_once(feed.stream(), box.topic, box.checkpoint_dir, id_column), arrivals=feed.arrivals())
     return box.delivered("batch_id", routing_id(id_column), payload_text())
 
 
@@ -58,8 +57,7 @@ def skip_empty_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     with sandbox(spark, SPARSE_PARTITIONS) as box:
         feed = box.daily_feed(Tables(spark, sf_dir)["source_rows"])
-        feed.land()
-        box.sink("kind", on_batch=note).drain(feed.stream())
+        box.sink("kind", on_batch=note).drain(feed.stream(), arrivals=feed.arrivals())
     schema = "batch_id long, partition_no int, sent long, opened boolean, end_offset long"
     return local_table(spark, partitions, schema)
 
@@ -71,8 +69,8 @@ def stream_dedup_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
         feed = box.daily_feed(source)
         no_id = Quarantine(box.quarantine_dir, F.col(ID_COLUMN).isNull())
         for days in (BATCHES_BEFORE_STOP, None):
-            feed.land(days)
-            box.sink(ID_COLUMN, quarantine=no_id).drain(first_per_id(feed.stream(), ID_COLUMN))
+            firsts = first_per_id(feed.stream(), ID_COLUMN)
+            box.sink(ID_COLUMN, quarantine=no_id).drain(firsts, arrivals=feed.arrivals(days))
     return box.delivered("batch_id", routing_id(ID_COLUMN), payload_text())
 
 
@@ -83,9 +81,9 @@ def stream_dedup_within_watermark(spark: SparkSession, sf_dir: str) -> DataFrame
     only_with_input = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     with sandbox(spark) as box, session_settings(spark, state_settings(source) | only_with_input):
         feed = box.daily_feed(source)
-        feed.land()
         no_time = Quarantine(box.quarantine_dir, F.col("event_time").isNull())
-        box.sink(ID_COLUMN, quarantine=no_time).drain(without_repeats(feed.stream(), "event_time", LATENESS))
+        firsts = without_repeats(feed.stream(), "event_time", LATENESS)
+        box.sink(ID_COLUMN, quarantine=no_time).drain(firsts, arrivals=feed.arrivals())
     return box.delivered("batch_id", payload_text())
 
 
@@ -94,9 +92,8 @@ def stream_enriched_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     with sandbox(spark) as box:
         feed = box.daily_feed(tables["source_rows"], [*DATA_COLUMNS, "file_id"])
-        feed.land()
         located = feed.stream().join(tables["source_files"], "file_id", "left")
-        box.sink(ID_COLUMN).drain(located.select(*DATA_COLUMNS, "folder", "file_name"))
+        box.sink(ID_COLUMN).drain(located.select(*DATA_COLUMNS, "folder", "file_name"), arrivals=feed.arrivals())
     return box.delivered("batch_id", payload_text())
 
 
@@ -111,8 +108,7 @@ def stream_aggregate_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
             .agg(F.count("*").alias("row_count"), F.sum("amount").alias("total_amount"))
         )
         for days in (BATCHES_BEFORE_STOP, None):
-            feed.land(days)
-            box.sink("account_id").drain(totals, "update")
+            box.sink("account_id").drain(totals, "update", arrivals=feed.arrivals(days))
     decoded = box.delivered("batch_id", from_payload(payload_text(), totals.schema).alias("total"))
     return decoded.select("partition_no", "log_offset", "batch_id", "total.*")
 
@@ -134,9 +130,8 @@ def latest_state_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     with temporary_folder(spark, "source") as scratch:
         feed = _record_feed(Tables(spark, sf_dir), scratch)
         for instalments in (BATCHES_BEFORE_STOP, None):
-            feed.land(instalments)
             latest = LatestState(feed.stream(), folder, DATA_SCHEMA, ID_COLUMN, "event_time")
-            drain(latest.writer())
+            drain(latest.writer(), arrivals=feed.arrivals(instalments))
     return latest.read()
 
 
@@ -146,9 +141,8 @@ def topic_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     with temporary_folder(spark, "source") as scratch:
         feed = _record_feed(Tables(spark, sf_dir), scratch)
         for instalments in (BATCHES_BEFORE_STOP, None):
-            feed.land(instalments)
             archive = Archive(feed.stream(), folder)
-            drain(archive.writer())
+            drain(archive.writer(), arrivals=feed.arrivals(instalments))
     return archive.summary()
 
 
@@ -158,9 +152,8 @@ def stream_topic_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
     # The state follows the number of partitions and hours, not of records.
     with temporary_folder(spark, "source") as scratch, session_settings(spark, state_settings(tables["topics"])):
         feed = _record_feed(tables, scratch)
-        feed.land()
         throughput = Throughput(feed.stream(), work_folder(spark, "throughput"))
-        drain(throughput.writer())
+        drain(throughput.writer(), arrivals=feed.arrivals())
     return throughput.read()
 
 

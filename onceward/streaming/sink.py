@@ -7,7 +7,7 @@ base offsets, so the replay makes the same plan and sends only what the topic st
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from threading import Lock
 
 from pyspark.errors import StreamingQueryException
@@ -65,11 +65,13 @@ class ExactlyOnceSink:
         """An unstarted writer whose checkpoint is the folder that holds the journal."""
         return batch_writer(stream, self._journal.checkpoint_dir, self)
 
-    def drain(self, stream: DataFrame, output_mode: str = "append", one_batch: bool = False) -> None:
+    def drain(
+        self, stream: DataFrame, output_mode: str = "append", one_batch: bool = False, arrivals: Iterable | None = None
+    ) -> None:
         """Run ``stream`` into this sink as ``drain`` does. This library's errors keep their types."""
         self._failure = None
         try:
-            drain(self.writer(stream).outputMode(output_mode), one_batch)
+            drain(self.writer(stream).outputMode(output_mode), one_batch, arrivals)
         except StreamingQueryException:
             if self._failure is None:
                 raise
@@ -81,7 +83,8 @@ class ExactlyOnceSink:
         if query_id != self._claimed_by:
             self._journal.claim(query_id, batch_id)
             self._claimed_by = query_id
-        bases = self._journal.bases_for(batch_id, self._topic.end_offsets)
+        ends = self._topic.end_offsets()
+        bases = self._journal.bases_for(batch_id, lambda: ends)
         # A replay keeps the width of its first attempt, even if the topic has grown since.
         report = write_batch(
             batch,
@@ -92,6 +95,7 @@ class ExactlyOnceSink:
             width=len(bases),
             quarantine=self._quarantine,
             verify_replays=self._verify_replays,
+            ends=ends,
         )
         if self._on_batch is not None:
             self._on_batch(batch_id, report)
@@ -116,13 +120,21 @@ def batch_writer(
         return stream.writeStream.option("checkpointLocation", str(checkpoint_dir)).foreachBatch(handle)
 
 
-def drain(writer: DataStreamWriter, one_batch: bool = False) -> None:
+def drain(writer: DataStreamWriter, one_batch: bool = False, arrivals: Iterable | None = None) -> None:
     """Process the input that is there now, in as many batches as the source asks for, and stop.
 
     With ``one_batch``, stop after the first, which is the interrupted one if the checkpoint has any.
+    Each step of ``arrivals`` lands more input; it is taken when all before it is committed.
     """
-    query = (writer.trigger(once=True) if one_batch else writer.trigger(availableNow=True)).start()
+    if arrivals is None:
+        writer = writer.trigger(once=True) if one_batch else writer.trigger(availableNow=True)
+    query = writer.start()
     try:
-        query.awaitTermination()
+        if arrivals is None:
+            query.awaitTermination()
+        else:
+            query.processAllAvailable()
+            for _ in arrivals:
+                query.processAllAvailable()
     finally:
         query.stop()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,13 @@ from onceward.plans.delivery import Plan
 from onceward.topics.records import RECORD_COLUMNS
 
 
+class Appended(NamedTuple):
+    """A partition's new end, and how many of the planned records were found there already and not sent again."""
+
+    end_offset: int
+    skipped: int = 0
+
+
 class Topic(ABC):
     """Append-only partitions, numbered from 0, whose records have consecutive offsets."""
 
@@ -21,13 +29,9 @@ class Topic(ABC):
     def end_offsets(self) -> dict[int, int]:
         """The next offset of every partition, empty ones included."""
 
-    def end_offset(self, partition_no: int) -> int:
-        """The next offset of one partition."""
-        return self.end_offsets()[partition_no]
-
     @abstractmethod
-    def append(self, plan: Plan) -> dict[int, int]:
-        """Write the plan's records, and return the new end offset of each partition that had any.
+    def append(self, plan: Plan) -> dict[int, Appended]:
+        """Write the plan's records, and return the outcome for each partition that had any.
 
         Raises ``OffsetMismatch`` if a record does not get its planned offset.
         """

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import logging
+from collections.abc import Mapping
 from contextlib import closing
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,16 +12,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from onceward.errors import ConfigError, Mismatch, OffsetMismatch
 from onceward.plans.delivery import Plan
-from onceward.runtime.parquet import read_parquet, write_parquet
+from onceward.runtime.parquet import read_parquet
 from onceward.runtime.paths import Location, SharedPath
 from onceward.runtime.scratch import materialize, temporary_folder, temporary_tables
-from onceward.runtime.sizing import block_rows
-from onceward.topics.base import Topic
+from onceward.topics.base import Appended, Topic
 from onceward.topics.client import Connect, client_settings
+from onceward.topics.runs import read_runs, write_runs
 from onceward.topics.sender import RECEIPTS, SENT_COLUMNS, Sender
 
+log = logging.getLogger(__name__)
+
 _RECEIPT_SCHEMA = from_arrow_schema(RECEIPTS)
-_BLOCKS_PER_WAVE = 4
 
 
 class BrokerTopic(Topic):
@@ -45,34 +47,30 @@ class BrokerTopic(Topic):
     ):
         self.spark = spark
         self.name = name
-        self._sender = Sender(name, connect, client_settings(options), attempts)
-        self._group_size = group_size
+        self._sender = Sender(name, connect, client_settings(options), attempts, group_size)
         self._receipts_dir = receipts_dir
 
     def end_offsets(self) -> dict[int, int]:
         with closing(self._sender.connect(self._sender.settings)) as client:
-            partitions = range(client.partition_count(self.name))
-            return {number: client.end_offset(self.name, number) for number in partitions}
-
-    def end_offset(self, partition_no: int) -> int:
-        with closing(self._sender.connect(self._sender.settings)) as client:
-            return client.end_offset(self.name, partition_no)
+            return client.end_offsets(self.name)
 
-    def append(self, plan: Plan) -> dict[int, int]:
+    def append(self, plan: Plan) -> dict[int, Appended]:
         if self.spark.conf.get("spark.speculation", "false").lower() == "true":
             raise ConfigError("turn spark.speculation off: two copies of a task would both send")
-        ends: dict[int, int] = {}
-        stopped: dict[int, Mismatch] = {}
-        with closing(self._waves(plan)) as waves:
-            for wave in waves:
-                for number, last, planned, actual in self._send(wave.where(~F.col("partition_no").isin(*stopped))):
-                    if actual is None:
-                        ends[number] = last + 1
-                    else:
-                        stopped[number] = Mismatch(self.name, number, planned, actual)
+        records, sender = plan.records.select(*SENT_COLUMNS), self._sender
+        if plan.in_send_order:
+            outcomes = self._outcomes(records.mapInArrow(sender, _RECEIPT_SCHEMA))
+        else:
+            with temporary_folder(self.spark, "sorted") as folder:
+                runs, uri = write_runs(records, folder / "records", plan.width), (folder / "records").uri()
+                outcomes = self._outcomes(runs.mapInArrow(lambda own: sender(read_runs(uri, own)), _RECEIPT_SCHEMA))
+        stopped = [part for part in outcomes if part.actual is not None]
         if stopped:
-            raise OffsetMismatch(stopped.values())
-        return ends
+            raise OffsetMismatch(Mismatch(self.name, part.partition_no, part.planned, part.actual) for part in stopped)
+        for part in outcomes:
+            if part.skipped:
+                log.info("%s[%d]: a sender found %d records already there", self.name, part.partition_no, part.skipped)
+        return {part.partition_no: Appended(part.last + 1, part.skipped) for part in outcomes}
 
     def receipts(self) -> DataFrame:
         """The kept receipts, one per group of messages."""
@@ -80,31 +78,16 @@ class BrokerTopic(Topic):
             raise ConfigError("this topic was opened without a receipts_dir")
         return read_parquet(SharedPath(self.spark, self._receipts_dir).make_folder(), _RECEIPT_SCHEMA)
 
-    def _waves(self, plan: Plan) -> Iterator[DataFrame]:
-        """The plan in stretches that are sent one after another, with a sorted task per partition.
-
-        However much of a batch one partition gets, no task sorts or can lose more than a stretch.
-        """
-        if plan.in_send_order:
-            yield plan.records
-            return
-        groups_per_wave = max(block_rows(self.spark) * _BLOCKS_PER_WAVE // self._group_size, 1)
-        wave = F.expr(f"send_rank div {groups_per_wave * self._group_size}")
-        width = len(self.end_offsets())
-        with temporary_folder(self.spark, "waves") as folder:
-            waves = folder / "records"
-            write_parquet(plan.records.withColumn("wave", wave), waves, partition_by=["wave"])
-            for name in sorted(waves.names(), key=lambda name: int(name.removeprefix("wave="))):
-                records = read_parquet(waves / name, plan.records.schema)
-                by_partition = records.repartitionById(width, "partition_no")
-                yield by_partition.sortWithinPartitions("partition_no", "log_offset")
-
-    def _send(self, records: DataFrame) -> list[Row]:
-        """Per partition: its last acknowledged offset, then the planned and actual one of a mismatch."""
-        grouped = records.withColumn("group_no", F.expr(f"send_rank div {self._group_size:d}"))
-        receipts = grouped.select(*SENT_COLUMNS).mapInArrow(self._sender, _RECEIPT_SCHEMA)
+    def _outcomes(self, receipts: DataFrame) -> list[Row]:
+        """Run the senders, once, and sum up their receipts by partition."""
         with temporary_tables():
             if self._receipts_dir is not None:
                 receipts = materialize(receipts)
                 receipts.write.mode("append").parquet(str(self._receipts_dir))
-            return receipts.groupBy("partition_no").max("last_offset", "planned_offset", "actual_offset").collect()
+            outcomes = receipts.groupBy("partition_no").agg(
+                F.max("last_offset").alias("last"),
+                F.sum("skipped").alias("skipped"),
+                F.max("planned_offset").alias("planned"),
+                F.max("actual_offset").alias("actual"),
+            )
+            return outcomes.collect()

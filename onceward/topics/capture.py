@@ -39,8 +39,8 @@ class CaptureClient:
         self._unsaved: dict[tuple[str, int], list[Message]] = defaultdict(list)
         self._unsaved_bytes = 0
 
-    def partition_count(self, topic: str) -> int:
-        return self._partition_count
+    def end_offsets(self, topic: str) -> dict[int, int]:
+        return {number: self.end_offset(topic, number) for number in range(self._partition_count)}
 
     def end_offset(self, topic: str, partition_no: int) -> int:
         listing = FileSelector(f"{self._folder}/{partition_no}", allow_not_found=True)
@@ -49,6 +49,11 @@ class CaptureClient:
         saved = self._saved_ends[topic, partition_no] = max(ends, default=0)
         return saved + len(self._unsaved[topic, partition_no])
 
+    def fetch(self, topic: str, partition_no: int, start: int, end: int) -> dict[int, Message]:
+        wanted = [("log_offset", ">=", start), ("log_offset", "<", end)]
+        found = pq.read_table(f"{self._folder}/{partition_no}", filesystem=self._files, filters=wanted)
+        return {row["log_offset"]: (row["msg_key"], row["msg_value"]) for row in found.to_pylist()}
+
     def send(self, topic: str, partition_no: int, messages: Sequence[Message]) -> list[int]:
         if (topic, partition_no) not in self._saved_ends:
             self.end_offset(topic, partition_no)

@@ -22,12 +22,15 @@ DEFAULT_SETTINGS = {"retries": "5", "client.id": "onceward"}
 class Client(Protocol):
     """One connection to a broker. A failure that a new connection may cure is a ``ConnectionError``."""
 
-    def partition_count(self, topic: str) -> int:
-        """How many partitions the topic has now; ``UnknownTopic`` if it does not exist."""
+    def end_offsets(self, topic: str) -> dict[int, int]:
+        """The next offset of every partition, asked for at once; ``UnknownTopic`` if the topic does not exist."""
 
     def end_offset(self, topic: str, partition_no: int) -> int:
         """The partition's next offset, never from a cache."""
 
+    def fetch(self, topic: str, partition_no: int, start: int, end: int) -> dict[int, Message]:
+        """The messages that the partition holds from ``start`` up to ``end``, by offset."""
+
     def send(self, topic: str, partition_no: int, messages: Sequence[Message]) -> list[int]:
         """Send ``(key, value)`` pairs in order, wait, and return the offsets that they were given."""
 

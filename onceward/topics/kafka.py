@@ -28,31 +28,38 @@ _PRODUCER_ONLY = {*ORDERED_DELIVERY, *_NO_GAPS, "retries"}
 
 
 class KafkaClient:
-    """A ``Client`` on top of ``confluent-kafka``. No producer is opened until something is sent."""
+    """A ``Client`` on top of ``confluent-kafka``. Producer and consumer are opened when first needed."""
 
     def __init__(self, settings: Mapping[str, str]):
         try:
-            import confluent_kafka
+            import confluent_kafka.admin
         except ImportError as error:
             raise ConfigError("writing to Kafka needs the confluent-kafka package") from error
         self._kafka = confluent_kafka
         self._settings = dict(settings)
-        shared = {key: value for key, value in settings.items() if key not in _PRODUCER_ONLY}
-        # The consumer only asks for offsets: it never joins its group.
-        self._consumer = confluent_kafka.Consumer(
-            {"group.id": "onceward", **shared, "isolation.level": "read_uncommitted"}
-        )
+        self._read_up_to: tuple[str, int, int] | None = None
+        self._shared = {key: value for key, value in settings.items() if key not in _PRODUCER_ONLY}
+
+    @cached_property
+    def _consumer(self):
+        """It reads only what it is assigned: it never joins its group and commits nothing."""
+        passive = {"isolation.level": "read_uncommitted", "enable.auto.commit": "false", "auto.offset.reset": "error"}
+        return self._kafka.Consumer({"group.id": "onceward", **self._shared, **passive})
 
     @cached_property
     def _producer(self):
         return self._kafka.Producer(self._settings)
 
-    def partition_count(self, topic: str) -> int:
+    def end_offsets(self, topic: str) -> dict[int, int]:
+        admin = self._kafka.admin.AdminClient(self._shared)
         with self._retriable_as_connection_error():
-            found = self._consumer.list_topics(topic, timeout=_TIMEOUT_SECONDS).topics[topic]
-        if found.error is not None:
-            raise UnknownTopic(f"cannot use topic {topic!r}: {found.error}")
-        return len(found.partitions)
+            found = admin.list_topics(topic, timeout=_TIMEOUT_SECONDS).topics[topic]
+            if found.error is not None:
+                raise UnknownTopic(f"cannot use topic {topic!r}: {found.error}")
+            latest = self._kafka.admin.OffsetSpec.latest()
+            wanted = {self._kafka.TopicPartition(topic, number): latest for number in sorted(found.partitions)}
+            answers = admin.list_offsets(wanted, request_timeout=_TIMEOUT_SECONDS)
+            return {asked.partition: answer.result().offset for asked, answer in answers.items()}
 
     def end_offset(self, topic: str, partition_no: int) -> int:
         partition = self._kafka.TopicPartition(topic, partition_no)
@@ -62,6 +69,21 @@ class KafkaClient:
             raise ConnectionError(f"no end offset for {topic}[{partition_no}] in time")
         return marks[1]
 
+    def fetch(self, topic: str, partition_no: int, start: int, end: int) -> dict[int, Message]:
+        found = {}
+        with self._retriable_as_connection_error():
+            if self._read_up_to != (topic, partition_no, start):
+                self._consumer.assign([self._kafka.TopicPartition(topic, partition_no, start)])
+            while start < end:
+                message = self._consumer.poll(_TIMEOUT_SECONDS)
+                if message is None:
+                    raise ConnectionError(f"no record at {topic}[{partition_no}], offset {start}, in time")
+                if message.error() is not None:
+                    raise self._kafka.KafkaException(message.error())
+                found[message.offset()], start = (message.key(), message.value()), message.offset() + 1
+        self._read_up_to = (topic, partition_no, start)
+        return found
+
     def send(self, topic: str, partition_no: int, messages: Sequence[Message]) -> list[int]:
         reports: list = [None] * len(messages)
 
@@ -85,7 +107,8 @@ class KafkaClient:
 
     def close(self) -> None:
         vars(self).pop("_producer", None)
-        self._consumer.close()
+        if "_consumer" in vars(self):
+            vars(self).pop("_consumer").close()
 
     @contextmanager
     def _retriable_as_connection_error(self) -> Iterator[None]:

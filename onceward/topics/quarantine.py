@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from onceward.functions.payloads import MICROSECOND_TIMES, to_payload
 from onceward.plans.delivery import Encoding
 from onceward.runtime.paths import Location, SharedPath
 from onceward.runtime.sizing import cached
@@ -18,20 +20,24 @@ from onceward.sources.staging import write_once
 
 @dataclass(frozen=True)
 class Quarantine:
-    """A Parquet folder for the rows that meet ``condition``. They are kept whole, once per batch."""
+    """A Parquet folder for the rows that meet ``condition``. They are kept whole, once per batch.
+
+    A batch's subfolder is named by its id and a digest of its ``delivery`` (topic and bases) and of the held rows
+    themselves. A replay therefore finds its own, and whoever else uses the folder never passes for one.
+    """
 
     folder: Location
     condition: Column
 
-    def screen(self, rows: DataFrame, batch_id: int = 0) -> DataFrame:
+    def screen(self, rows: DataFrame, batch_id: int = 0, delivery: str = "") -> DataFrame:
         """Set this batch's offending rows aside, unless an earlier attempt did, and return the rest."""
-        return self._set_aside(self._marked(rows), batch_id)
+        return self._set_aside(self._marked(rows), batch_id, delivery)
 
     @contextmanager
-    def screening(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+    def screening(self, rows: DataFrame, batch_id: int, delivery: str = "") -> Iterator[DataFrame]:
         """``screen`` for the length of a block, in which the rows and the condition are computed once."""
         with cached(self._marked(rows)) as marked:
-            yield self._set_aside(marked, batch_id)
+            yield self._set_aside(marked, batch_id, delivery)
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """The rows that would not be held back."""
@@ -46,8 +52,12 @@ class Quarantine:
         """Only a projection, not a filter, can expand the ``*`` that a condition may contain."""
         return rows.withColumn("_held_back", F.coalesce(self.condition, F.lit(False)))
 
-    def _set_aside(self, marked: DataFrame, batch_id: int) -> DataFrame:
-        write_once(_side(marked, held_back=True), SharedPath(marked.sparkSession, self.folder), f"batch-{batch_id}")
+    def _set_aside(self, marked: DataFrame, batch_id: int, delivery: str) -> DataFrame:
+        held = _storable(_side(marked, held_back=True))
+        hashes = held.select(F.xxhash64(to_payload(F.struct("*"), MICROSECOND_TIMES)).cast("decimal(20)").alias("hash"))
+        count, checksum = hashes.agg(F.count("*"), F.sum("hash")).first()
+        identity = sha256(f"{delivery} {count} {checksum}".encode()).hexdigest()[:32]
+        write_once(held, SharedPath(marked.sparkSession, self.folder), f"batch-{batch_id}-{identity}")
         return _side(marked, held_back=False)
 
 
@@ -55,6 +65,21 @@ def _side(marked: DataFrame, held_back: bool) -> DataFrame:
     return marked.where(F.col("_held_back") == held_back).drop("_held_back")
 
 
+def _storable(rows: DataFrame) -> DataFrame:
+    """``rows``, or each as JSON in ``row_json`` if Parquet cannot hold their schema."""
+    if _suits_parquet(rows.schema):
+        return rows
+    return rows.select(to_payload(F.struct("*"), MICROSECOND_TIMES).alias("row_json"))
+
+
+def _suits_parquet(data_type: DataType) -> bool:
+    """JSON sources can have empty objects, and names that differ only by case."""
+    if isinstance(data_type, StructType):
+        distinct = len({name.lower() for name in data_type.names})
+        return 0 < distinct == len(data_type) and all(_suits_parquet(field.dataType) for field in data_type)
+    return not isinstance(data_type, ArrayType) or _suits_parquet(data_type.elementType)
+
+
 def larger_than(limit: int, encoding: Encoding | str) -> Column:
     """True for rows whose message has more than ``limit`` bytes.
 

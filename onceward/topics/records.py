@@ -37,12 +37,13 @@ def value_bytes() -> Column:
     return F.coalesce(F.sum(F.octet_length("msg_value")), F.lit(0)).alias("value_bytes")
 
 
-def stored_ranges(records: DataFrame) -> DataFrame:
-    """``start_offset``, the next free ``end_offset`` and ``records`` of each partition in use."""
+def stored_ranges(records: DataFrame, *more: Column) -> DataFrame:
+    """``start_offset``, the next free ``end_offset``, ``records`` and ``more`` aggregates of each partition in use."""
     return records.groupBy("topic", "partition_no").agg(
         F.expr("min(log_offset) AS start_offset"),
         F.expr("max(log_offset) + 1 AS end_offset"),
         F.expr("count(*) AS records"),
+        *more,
     )
 
 

@@ -2,11 +2,13 @@
 
 A broker numbers messages as they arrive, so each partition has one sender at a time. A sender holds
 one group of messages, and keeps no state that outlives it: whoever comes next, a new connection or
-a retried task, asks the broker where the partition ends and goes on from there.
+a retried task, asks the broker where the partition ends and goes on from there. An end offset does
+not say who wrote the records below it, so every message that is skipped is first read back and compared.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, suppress
 from dataclasses import dataclass
@@ -19,7 +21,9 @@ import pyarrow as pa
 
 from onceward.topics.client import Client, Connect, Message
 
-SENT_COLUMNS = ("partition_no", "group_no", "log_offset", "msg_key", "msg_value")
+log = logging.getLogger(__name__)
+
+SENT_COLUMNS = ("partition_no", "send_rank", "log_offset", "msg_key", "msg_value")
 
 RECEIPTS = pa.schema(
     [
@@ -43,6 +47,7 @@ class _Group(NamedTuple):
 
     partition_no: int
     group_no: int
+    base_offset: int
     first_offset: int
     messages: list[Message]
 
@@ -51,28 +56,26 @@ class _Group(NamedTuple):
 class Sender:
     """Turns planned records, sorted by partition and offset, into one receipt per group.
 
-    A wrong offset ends its partition and is reported in the receipt as ``planned_offset`` and
-    ``actual_offset``. Raising instead would have Spark retry the task, and the retry would take the
-    intruding records for its own and skip as many real ones.
+    A wrong acknowledgement, a foreign record among those to skip and a record beyond the last planned one each end
+    their partition. They are reported in a receipt, as ``planned_offset`` and ``actual_offset``, and not
+    raised, since Spark would only retry the task.
     """
 
     topic: str
     connect: Connect
     settings: Mapping[str, str]
     attempts: int
+    group_size: int
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        receipts = self._send_partitions(_groups(batches))
+        receipts = self._send_partitions(_groups(batches, self.group_size))
         while some := list(islice(receipts, _RECEIPTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, RECEIPTS)
 
     def _send_partitions(self, all_groups: Iterator[_Group]) -> Iterator[dict]:
         for partition_no, groups in groupby(all_groups, attrgetter("partition_no")):
             with closing(_PartitionLink(self, partition_no)) as link:
-                for receipt in map(link.deliver, groups):
-                    yield receipt
-                    if "actual_offset" in receipt:
-                        break
+                yield from link.deliver(groups)
 
 
 class _PartitionLink:
@@ -85,7 +88,16 @@ class _PartitionLink:
         self._attempt_no = 0
         self._end = 0
 
-    def deliver(self, group: _Group) -> dict:
+    def deliver(self, groups: Iterator[_Group]) -> Iterator[dict]:
+        """The receipts of the partition's groups, up to the first that reports a mismatch."""
+        for group in groups:
+            yield (receipt := self._send_with_retries(group))
+            if "actual_offset" in receipt:
+                return
+        if self._end > (planned_end := receipt["last_offset"] + 1):
+            yield _mismatch(group, planned_end, self._end)
+
+    def _send_with_retries(self, group: _Group) -> dict:
         for _ in range(self._sender.attempts - 1):
             try:
                 return self._send_rest(group)
@@ -100,50 +112,63 @@ class _PartitionLink:
             with closing(client):
                 client.flush()
 
-    def _open(self) -> None:
+    def _open(self, base_offset: int) -> None:
         self._attempt_no += 1
         settings = dict(self._sender.settings)
         settings["client.id"] += f"-{self._partition_no}-attempt-{self._attempt_no}"
         self._client = self._sender.connect(settings)
         self._end = self._client.end_offset(self._sender.topic, self._partition_no)
+        place = f"{self._sender.topic}[{self._partition_no}], connection {self._attempt_no}"
+        log.info("%s: base offset %d, current offset %d", place, base_offset, self._end)
 
     def _send_rest(self, group: _Group) -> dict:
         if self._client is None:
-            self._open()
+            self._open(group.base_offset)
         first, end = group.first_offset, group.first_offset + len(group.messages)
-        receipt = {"partition_no": self._partition_no, "group_no": group.group_no}
         if self._end < first:
-            return {**receipt, "planned_offset": first, "actual_offset": self._end}
-
-        rest = group.messages[self._end - first :]
+            return _mismatch(group, first, self._end)
+
+        skipped, rest = group.messages[: self._end - first], group.messages[self._end - first :]
+        if skipped:
+            found = self._client.fetch(self._sender.topic, self._partition_no, first, first + len(skipped))
+            for planned, message in enumerate(skipped, first):
+                if found.get(planned) != message:
+                    return _mismatch(group, planned, self._end)
         if rest:
             acknowledged = self._client.send(self._sender.topic, self._partition_no, rest)
             for planned, actual in zip(range(self._end, end), acknowledged, strict=True):
                 if actual != planned:
-                    return {**receipt, "planned_offset": planned, "actual_offset": actual}
+                    return _mismatch(group, planned, actual)
             self._end = end
         return {
-            **receipt,
+            "partition_no": group.partition_no,
+            "group_no": group.group_no,
             "first_offset": first,
             "last_offset": end - 1,
             "records": len(group.messages),
             "payload_bytes": sum(len(value) for _, value in group.messages if value),
-            "skipped": len(group.messages) - len(rest),
+            "skipped": len(skipped),
         }
 
 
-def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[_Group]:
+def _mismatch(group: _Group, planned: int, actual: int) -> dict:
+    offsets = {"planned_offset": planned, "actual_offset": actual}
+    return {"partition_no": group.partition_no, "group_no": group.group_no, **offsets}
+
+
+def _groups(batches: Iterable[pa.RecordBatch], group_size: int) -> Iterator[_Group]:
     """Whole groups, also where one runs on from one Arrow batch into the next."""
-    parts = (part for batch in batches for part in _parts(batch))
+    parts = (part for batch in batches for part in _parts(batch, group_size))
     for _, (first, *others) in groupby(parts, attrgetter("partition_no", "group_no")):
         for part in others:
             first.messages.extend(part.messages)
         yield first
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[_Group]:
-    partitions, groups, offsets, keys, values = (batch[name].to_numpy(zero_copy_only=False) for name in SENT_COLUMNS)
+def _parts(batch: pa.RecordBatch, group_size: int) -> Iterator[_Group]:
+    partitions, ranks, offsets, keys, values = (batch[name].to_numpy(zero_copy_only=False) for name in SENT_COLUMNS)
+    groups = ranks // group_size
     starts = np.flatnonzero(np.diff(partitions, prepend=-1) | np.diff(groups, prepend=-1))
     for start, end in pairwise([*starts, batch.num_rows]):
-        messages = list(zip(keys[start:end], values[start:end], strict=True))
-        yield _Group(int(partitions[start]), int(groups[start]), int(offsets[start]), messages)
+        first, messages = int(offsets[start]), list(zip(keys[start:end], values[start:end], strict=True))
+        yield _Group(int(partitions[start]), int(groups[start]), first - int(ranks[start]), first, messages)

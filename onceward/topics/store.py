@@ -10,18 +10,19 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from onceward.errors import ConfigError, Mismatch, OffsetMismatch, OncewardError, UnknownTopic
-from onceward.functions.routing import Offsets
+from onceward.functions.routing import Offsets, lies_between
 from onceward.plans.delivery import Plan
 from onceward.runtime.parquet import read_parquet, write_parquet
 from onceward.runtime.paths import Location, SharedPath
-from onceward.topics.base import Topic
+from onceward.topics.base import Appended, Topic
 from onceward.topics.records import RECORD_SCHEMA, stored_ranges
 
 # Beyond what a broker keeps, a stored record names its batch, its id as text, who wrote it and, if it
@@ -32,6 +33,8 @@ STORED_SCHEMA = (
 )
 
 _STATE_FILE = "_state.json"
+# Offsets are summed, and their squares, modulo these, so that no number of records overflows a bigint.
+_SUM_MODULUS, _SQUARE_MODULUS = 1 << 22, 2039
 
 
 @dataclass(frozen=True)
@@ -104,19 +107,30 @@ class TopicStore:
         while self.has(name, beyond):
             beyond *= 2
         version = bisect_left(range(beyond), True, beyond // 2, key=lambda at: not self.has(name, at)) - 1
-        saved = json.loads((self._version_folder(name, version) / _STATE_FILE).read_text())
-        return TopicState(version, saved["partition_count"], dict(saved["ends"]))
+        return self._state_at(name, version)
+
+    def first_version_beyond(self, name: str, offsets: Offsets) -> int:
+        """The first append that holds a record at or above its partition's offset, or else the last one."""
+
+        def reaches_beyond(version: int) -> bool:
+            ends = self._state_at(name, version).ends
+            return any(ends.get(number, 0) > offset for number, offset in offsets.items())
 
-    def appended(self, name: str | None = None) -> DataFrame:
-        """The records written to this store, for one topic or for all."""
-        return read_parquet(self.root.make_folder() if name is None else self.folder(name), STORED_SCHEMA)
+        return bisect_left(range(self.state(name).version), True, key=reaches_beyond)
 
-    def read(self, name: str | None = None) -> DataFrame:
-        """All records, the earlier ones included, for one topic or for all."""
+    def appended(self, name: str | None = None, since: int = 0) -> DataFrame:
+        """The records written to this store, for all topics or for one from its append ``since`` on."""
+        if not since:
+            return read_parquet(self.root.make_folder() if name is None else self.folder(name), STORED_SCHEMA)
+        folders = (self._version_folder(name, version) for version in range(since, self.state(name).version + 1))
+        return self.spark.read.schema(STORED_SCHEMA).parquet(*map(str, folders))
+
+    def read(self, name: str | None = None, since: int = 0) -> DataFrame:
+        """``appended``, and the earlier records."""
         if self._earlier is None:
-            return self.appended(name)
+            return self.appended(name, since)
         earlier = self._earlier if name is None else self._earlier.where(F.col("topic") == name)
-        return self.appended(name).unionByName(earlier, allowMissingColumns=True)
+        return self.appended(name, since).unionByName(earlier, allowMissingColumns=True)
 
     def append(
         self, records: DataFrame, only: str | None = None, writer: str | None = None
@@ -124,7 +138,7 @@ class TopicStore:
         """Write planned records of many topics, or of ``only`` one; return the end offsets that moved.
 
         The files stay hidden until their offsets, as read back, are found to continue each partition
-        without a gap. Spark discards the output of failed tasks, so any number may share a partition.
+        without a gap or a repeat. Spark discards the output of failed tasks, so any number may share a partition.
         """
         stored = _as_stored(records, writer or self.spark.sparkContext.applicationId)
         # Topic names may be anything, so their folders in the draft are named by hash.
@@ -136,7 +150,7 @@ class TopicStore:
             else:
                 write_parquet(stored, files)
             written: dict[str, list[Row]] = defaultdict(list)
-            for row in stored_ranges(read_parquet(files, STORED_SCHEMA)).select("*", slot).collect():
+            for row in stored_ranges(read_parquet(files, STORED_SCHEMA), _offset_sums()).select("*", slot).collect():
                 written[row.topic].append(row)
 
             states = {name: self.state(name) for name in written}
@@ -148,6 +162,10 @@ class TopicStore:
                     raise OncewardError(f"another writer changed {name!r} during the append")
             return moved
 
+    def _state_at(self, name: str, version: int) -> TopicState:
+        saved = json.loads((self._version_folder(name, version) / _STATE_FILE).read_text())
+        return TopicState(version, saved["partition_count"], dict(saved["ends"]))
+
     def _change(self, name: str, state: TopicState) -> None:
         with self.root.draft() as draft:
             if not self._publish(name, state, draft):
@@ -174,12 +192,18 @@ class StoredTopic(Topic):
     def end_offsets(self) -> dict[int, int]:
         return self.store.state(self.name).end_offsets
 
-    def append(self, plan: Plan) -> dict[int, int]:
-        return self.store.append(plan.records, self.name, self._writer).get(self.name, {})
+    def append(self, plan: Plan) -> dict[int, Appended]:
+        moved = self.store.append(plan.records, self.name, self._writer)
+        return {number: Appended(end) for number, end in moved.get(self.name, {}).items()}
 
     def read(self) -> DataFrame:
         return self.store.read(self.name)
 
+    def read_between(self, starts: Offsets, ends: Offsets) -> DataFrame:
+        """Only the appends that reach beyond ``starts`` are opened."""
+        records = self.store.read(self.name, self.store.first_version_beyond(self.name, starts))
+        return records.where((F.col("log_offset") >= min(starts.values(), default=0)) & lies_between(starts, ends))
+
     def read_stream(self, **options: str) -> DataFrame:
         """The records appended to this topic as a stream, from the earliest on."""
         reader = self.store.spark.readStream.schema(STORED_SCHEMA).options(**options)
@@ -201,6 +225,24 @@ def _as_stored(records: DataFrame, writer: str) -> DataFrame:
     )
 
 
+def _offset_sums() -> Column:
+    """With the first offset, the last and their number, these show if one is doubled where another is missing."""
+    plain, squared = (F.pmod("log_offset", F.lit(modulus)) for modulus in (_SUM_MODULUS, _SQUARE_MODULUS))
+    return F.array(F.sum(plain), F.sum(squared * squared)).alias("sums")
+
+
+def _consecutive_sums(start: int, end: int) -> list[int]:
+    """``_offset_sums`` of every offset from ``start`` up to ``end``."""
+
+    def between(modulus: int, below: Callable[[int], int]) -> int:
+        return (end // modulus - start // modulus) * below(modulus) + below(end % modulus) - below(start % modulus)
+
+    return [
+        between(_SUM_MODULUS, lambda n: n * (n - 1) // 2),
+        between(_SQUARE_MODULUS, lambda n: n * (n - 1) * (2 * n - 1) // 6),
+    ]
+
+
 def _continued_ends(name: str, ranges: list[Row], state: TopicState) -> dict[int, int]:
     """The ends of the written ``ranges``, or ``OffsetMismatch`` unless they continue their partitions."""
     mismatches = []
@@ -210,6 +252,8 @@ def _continued_ends(name: str, ranges: list[Row], state: TopicState) -> dict[int
             mismatches.append(Mismatch(name, row.partition_no, row.start_offset, end))
         elif row.end_offset != end + row.records:
             mismatches.append(Mismatch(name, row.partition_no, row.end_offset - 1, end + row.records - 1))
+        elif row.sums != _consecutive_sums(end, row.end_offset):
+            raise OncewardError(f"{name}[{row.partition_no}]: the batch repeats some offsets and leaves others out")
     if mismatches:
         raise OffsetMismatch(mismatches)
     return {row.partition_no: row.end_offset for row in ranges}

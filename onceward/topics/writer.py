@@ -16,13 +16,13 @@ from onceward.errors import UnsafeResume
 from onceward.functions.routing import Offsets, lies_between, route
 from onceward.operators.numbering import Order
 from onceward.plans.backlog import plan_topics
-from onceward.plans.delivery import SEND_ORDER, Encoding, Plan, plan_delivery
+from onceward.plans.delivery import SEND_ORDER, Encoding, Plan, plan_delivery, routed_ids
 from onceward.plans.history import PARTITION
 from onceward.plans.progress import check_resumable
 from onceward.runtime.scratch import temporary_tables
 from onceward.runtime.session import local_table
 from onceward.runtime.sizing import cached, input_bytes
-from onceward.topics.base import Topic
+from onceward.topics.base import Appended, Topic
 from onceward.topics.quarantine import Quarantine
 from onceward.topics.store import TopicStore
 
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 
 class Delivered(NamedTuple):
-    """What one call did to one partition."""
+    """What one call did to one partition. ``skipped`` records were there already when it, or a retried task, looked."""
 
     partition_no: int
     base_offset: int
@@ -52,6 +52,7 @@ def write_batch(
     width: int | None = None,
     quarantine: Quarantine | None = None,
     verify_replays: bool = False,
+    ends: Offsets | None = None,
 ) -> list[Delivered]:
     """Write ``rows`` to ``topic`` from the offsets ``bases``, leaving out what is already there.
 
@@ -61,10 +62,11 @@ def write_batch(
 
     Offsets alone cannot show that another writer added a few records between two calls, and as many
     rows would be skipped for good. ``verify_replays`` reads back what is about to be skipped and
-    raises ``UnsafeResume`` unless it is what the batch planned there.
+    raises ``UnsafeResume`` unless it is what the batch planned there. Pass the topic's ``ends`` if they
+    have just been read.
     """
     encoding = Encoding.of(encoding)
-    ends = topic.end_offsets()
+    ends = ends or topic.end_offsets()
     width = width or len(ends)
     if width > len(ends) or not bases.keys() <= set(range(width)):
         raise UnsafeResume(f"{topic.name} lacks partitions that batch {batch_id} was planned for")
@@ -78,32 +80,36 @@ def write_batch(
         one_writer_per_partition=topic.one_writer_per_partition,
     )
 
-    moved: Offsets = {}
-    with temporary_tables(), _sendable(rows, quarantine, batch_id) as sendable:
+    moved: dict[int, Appended] = {}
+    with temporary_tables(), _sendable(rows, quarantine, batch_id, f"{topic.name} {sorted(bases.items())}") as sendable:
+        ids = routed_ids(sendable, encoding, width)
+        plan = partial(plan, sendable, ids=ids)
         if all(ends[number] == base for number, base in bases.items()):
-            moved = topic.append(plan(sendable))
+            moved = topic.append(plan())
         else:
-            planned = dict(sendable.groupBy(route(encoding.id_column, width)).count().collect())
+            planned = dict(ids.groupBy("partition_no").count().collect())
             progress = check_resumable(topic.name, bases, planned, ends)
             if verify_replays:
-                _check_same_records(plan(sendable).where(lies_between(bases, ends)), topic.read_between(bases, ends))
+                _check_same_records(plan().where(lies_between(bases, ends)), topic.read_between(bases, ends))
             if unfinished := planned.keys() - {part.partition_no for part in progress if not part.to_send}:
-                moved = topic.append(plan(sendable, end_offsets={number: ends[number] for number in unfinished}))
+                moved = topic.append(plan(end_offsets={number: ends[number] for number in unfinished}))
 
-    report = [
-        Delivered(number, base, ends[number] - base, moved.get(number, ends[number]) - ends[number])
-        for number, base in sorted(bases.items())
-    ]
+    report = []
+    for number, base in sorted(bases.items()):
+        end, found = moved.get(number, Appended(ends[number]))
+        report.append(Delivered(number, base, ends[number] + found - base, end - found - ends[number]))
     skipped, sent = sum(part.skipped for part in report), sum(part.sent for part in report)
     log.info("%s, batch %d: sent %d rows, skipped %d", topic.name, batch_id, sent, skipped)
     log.debug("%s, batch %d: %s", topic.name, batch_id, report)
     return report
 
 
-def _sendable(rows: DataFrame, quarantine: Quarantine | None, batch_id: int) -> AbstractContextManager[DataFrame]:
+def _sendable(
+    rows: DataFrame, quarantine: Quarantine | None, batch_id: int, delivery: str
+) -> AbstractContextManager[DataFrame]:
     """The rows to send, fit for being read more than once. A plain scan of known size already is."""
     if quarantine is not None:
-        return quarantine.screening(rows, batch_id)
+        return quarantine.screening(rows, batch_id, delivery)
     return cached(rows) if input_bytes(rows) is None else nullcontext(rows)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from onceward import CapturedTopic, Topic, TopicStore
@@ -58,6 +59,8 @@ def spark(shared_dir, local_dir, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -97,6 +100,20 @@ def any_size(request, spark):
         yield
 
 
+@pytest.fixture
+def left_behind(shared_dir) -> Callable[[str], list[Path]]:
+    """Finds, by a glob, what the test's queries have left in the shared folder."""
+    before = set(shared_dir.iterdir())
+    return lambda pattern: sorted(path for path in shared_dir.glob(pattern) if before.isdisjoint(path.parents))
+
+
+@pytest.fixture
+def quarantined(left_behind) -> Callable[[], list[dict]]:
+    """Reads the rows that the test's queries have set aside."""
+    files = partial(left_behind, "**/batch-*/*.parquet")
+    return lambda: [row for file in files() for row in pq.read_table(file).to_pylist()]
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TopicStore:
     return TopicStore(spark, tmp_path / "topics")

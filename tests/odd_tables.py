@@ -67,6 +67,10 @@ _JSON_LINES = [
     " \t ",
     "{}",
     '{"urgent":1,"event_time":"2025-03-03T00:00:00.000Z"}',
+    '{"record_id":2,"Kind":"b","origin":{},"Origin":{ },"list":[{}],"{ }":"{}"}',
+    '{"record_id":10,"_corrupt_record":"a member of its own"}',
+    '{"_corrupt_record":"its only member"}',
+    '{}],"found":[{"record_id":9}',
 ]
 
 _CSV_LINES = [
@@ -85,6 +89,13 @@ _CSV_LINES = [
     "7;1;;x;12345678901.00;amount too large",
     "8;1;;x;1.00",
     "9;1;;x;1.00;one;more",
+    "10;1;;x;12,50;decimal comma",
+    "10;1;;x;1.005;too many decimals",
+    " 10;1;;x;1.00;id after a blank",
+    '10;1;;x;1.00;"never closed',
+    '10;1;;a"b;1.00;a quote inside',
+    "record_id;account_id;event_time;kind;amount;note",
+    "   ",
 ]
 
 

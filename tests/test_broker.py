@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+import re
 import sys
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext, cloudpickle
 
@@ -13,12 +16,15 @@ from onceward import CapturedTopic, ConfigError, OffsetMismatch, write_batch
 from onceward.runtime.session import session_settings
 from onceward.topics.capture import CaptureClient
 from onceward.topics.client import client_settings
+from onceward.topics.runs import read_runs
 from onceward.topics.sender import Sender
-from tests.comparing import tuples
+from tests.comparing import physical_plan, tuples
 from tests.small_rows import ODD_ROWS, expected, frame, held, labelled
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+FOREIGN = b"from another writer"
+
 
 class ListClient:
     """A partition that is a list. ``before_send`` may add to it or raise, as a broker might."""
@@ -34,6 +40,9 @@ class ListClient:
     def end_offset(self, topic, partition_no):
         return len(self.values)
 
+    def fetch(self, topic, partition_no, start, end):
+        return {offset: (None, self.values[offset]) for offset in range(start, end)}
+
     def send(self, topic, partition_no, messages):
         self.calls.append(len(messages))
         self._before_send(self)
@@ -54,11 +63,11 @@ def values(count: int) -> list[bytes]:
 def send(client: ListClient, count: int, first: int = 0) -> list[dict]:
     """Run a sender over offsets ``first`` to ``count - 1``, in Arrow batches that cut across its groups."""
     records = [
-        {"partition_no": 0, "group_no": offset // 100, "log_offset": offset, "msg_key": None, "msg_value": value}
+        {"partition_no": 0, "send_rank": offset, "log_offset": offset, "msg_key": None, "msg_value": value}
         for offset, value in enumerate(values(count))
     ]
     batches = pa.Table.from_pylist(records[first:]).to_batches(max_chunksize=64) if records else []
-    sender = Sender("orders", client.connect, client_settings(), attempts=3)
+    sender = Sender("orders", client.connect, client_settings(), attempts=3, group_size=100)
     return [receipt for batch in sender(batches) for receipt in batch.to_pylist()]
 
 
@@ -76,10 +85,33 @@ def test_task_without_rows_opens_no_client():
     assert client.calls == []
 
 
-def test_sender_skips_what_the_partition_holds():
+def test_sender_skips_what_the_partition_holds_and_says_so(caplog):
+    caplog.set_level(logging.INFO)
     client = ListClient(values(130))
     assert [receipt["skipped"] for receipt in send(client, 250)] == [100, 30, 0]
     assert client.values == values(250)
+    assert "orders[0], connection 1: base offset 0, current offset 130" in caplog.messages
+
+
+@pytest.mark.parametrize("own, foreign", [(0, 3), (0, 500), (130, 1), (250, 1)])
+def test_foreign_records_are_never_taken_for_the_senders_own(own, foreign):
+    there = values(own) + [FOREIGN] * foreign
+    client = ListClient(there)
+    *_, receipt = send(client, 250)
+    assert (receipt["planned_offset"], receipt["actual_offset"]) == (own, own + foreign)
+    assert client.values == there
+
+
+def test_foreign_record_that_lands_during_a_reconnect_ends_the_partition():
+    def intrude_and_fail(client):
+        if len(client.values) == 100:
+            client.values += [*values(140)[100:], FOREIGN]
+            raise ConnectionError
+
+    client = ListClient(before_send=intrude_and_fail)
+    *_, receipt = send(client, 300)
+    assert (receipt["planned_offset"], receipt["actual_offset"]) == (140, 141)
+    assert len(client.values) == 141
 
 
 def test_nothing_is_sent_to_a_partition_that_ends_too_early():
@@ -92,7 +124,7 @@ def test_nothing_is_sent_to_a_partition_that_ends_too_early():
 def test_wrong_acknowledgement_ends_the_partition():
     def intrude(client):
         if len(client.values) == 100:
-            client.values.append(b"from another writer")
+            client.values.append(FOREIGN)
 
     client = ListClient(before_send=intrude)
     *_, receipt = send(client, 350)
@@ -148,12 +180,76 @@ def test_task_that_spark_retries_sends_nothing_twice(spark, any_size, tmp_path):
     topic = CapturedTopic(
         spark, "orders", tmp_path / "topic", 2, TaskKillingClient, group_size=4, receipts_dir=tmp_path / "receipts"
     )
-    write_batch(frame(spark, ODD_ROWS), topic, "id", {0: 0, 1: 0})
+    report = write_batch(frame(spark, ODD_ROWS), topic, "id", {0: 0, 1: 0})
 
     assert held(topic) == expected(ODD_ROWS, width=2)
     ((records, skipped),) = tuples(topic.receipts().groupBy().sum("records", "skipped"))
     assert records == len(ODD_ROWS)
-    assert skipped >= 8
+    assert [part.skipped for part in report] in ([8, 0], [8, 8])
+    assert (sum(part.skipped for part in report), sum(part.sent for part in report)) == (skipped, records - skipped)
+
+
+class IntrudedClient(CaptureClient):
+    """Lets ``count`` foreign records land when a task has brought the partition to offset ``at``."""
+
+    def __init__(self, at, count, *arguments):
+        super().__init__(*arguments)
+        self._at, self._count = at, count
+        self._intrude()
+
+    def send(self, topic, partition_no, messages):
+        offsets = super().send(topic, partition_no, messages)
+        self._intrude()
+        return offsets
+
+    def _intrude(self):
+        if TaskContext.get() and self.end_offset("orders", 0) == self._at:
+            super().send("orders", 0, [(None, FOREIGN)] * self._count)
+            self.flush()
+
+
+@pytest.mark.parametrize("at, count", [(0, 3), (0, 500), (100, 1)])
+def test_write_fails_if_foreign_records_land_after_it_began(spark, any_size, tmp_path, at, count):
+    topic = CapturedTopic(spark, "orders", tmp_path, 1, partial(IntrudedClient, at, count))
+    with pytest.raises(OffsetMismatch) as stopped:
+        write_batch(frame(spark, labelled(range(300))), topic, "id", {0: 0})
+    assert stopped.value.mismatches == [("orders", 0, at, at + count)]
+
+
+class CountedClient(CaptureClient):
+    """Notes each connection in the file ``connections``."""
+
+    def __init__(self, connections, *arguments):
+        super().__init__(*arguments)
+        with connections.open("a") as noted:
+            noted.write(f"{self.client_id}\n")
+
+
+def test_large_batch_is_shuffled_once_and_sent_on_one_connection_per_partition(spark, large, tmp_path, monkeypatch):
+    plans, frame_type = [], type(spark.range(1))
+    write, send_in_tasks = frame_type.write.fget, frame_type.mapInArrow
+
+    def noting(action):
+        return lambda rows, *arguments: (plans.append(physical_plan(rows)), action(rows, *arguments))[1]
+
+    monkeypatch.setattr(frame_type, "write", property(noting(write)))
+    monkeypatch.setattr(frame_type, "mapInArrow", noting(send_in_tasks))
+    topic = CapturedTopic(spark, "orders", tmp_path / "topic", 2, partial(CountedClient, tmp_path / "connections"))
+    write_batch(frame(spark, labelled(range(3000))), topic, "id", {0: 0, 1: 0})
+
+    sorting, listing = plans
+    assert re.findall(r"\b(Sort|Exchange)", sorting) == ["Sort", "Exchange"]
+    assert "msg_value" not in listing
+    opened = sorted((tmp_path / "connections").read_text().split())
+    assert opened == ["onceward", "onceward-0-attempt-1", "onceward-1-attempt-1"]
+    assert held(topic) == expected(labelled(range(3000)), width=2)
+
+
+def test_run_is_read_across_row_groups(tmp_path):
+    pq.write_table(pa.table({"n": range(20_000)}), tmp_path / "file", row_group_size=6000)
+    runs = [{"file_name": "file", "first_row": first, "rows": rows} for first, rows in ((5000, 13_001), (0, 2))]
+    read = pa.Table.from_batches(read_runs(tmp_path.as_uri(), [pa.RecordBatch.from_pylist(runs)]))
+    assert read["n"].to_pylist() == [*range(5000, 18_001), 0, 1]
 
 
 class ShiftedClient(CaptureClient):

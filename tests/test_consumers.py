@@ -30,9 +30,9 @@ def test_merged_table_holds_every_batch_once_despite_replays(spark, tmp_path):
 def test_each_instalment_is_one_batch_however_many_files_it_has(spark, tmp_path):
     rows = spark.range(0, 40, 1, 8).selectExpr("id", "CASE WHEN id = 0 THEN 10 WHEN id < 30 THEN -1 ELSE 2 END AS day")
     feed, batches = Feed(rows, F.col("day"), ["id"], SharedPath(spark, tmp_path / "feed")), []
-    feed.land()
     writer = feed.stream().writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
-    drain(writer.foreachBatch(lambda batch, _: batches.append(sorted(row.id for row in batch.collect()))))
+    writer = writer.foreachBatch(lambda batch, _: batches.append(sorted(row.id for row in batch.collect())))
+    drain(writer, arrivals=feed.arrivals())
     assert batches == [list(range(1, 30)), list(range(30, 40)), [0]]
 
 

@@ -54,20 +54,31 @@ def test_formats_with_an_inferred_schema(spark, topic, tmp_path, source_format):
     assert tuples(run_audit("offset_check", read_history(spark, config), "id")) == []
 
 
-def test_csv_job_quarantines_bad_and_oversize_lines(spark, topic, tmp_path):
+@pytest.mark.parametrize("source_format, schema", [("csv", f"{SCHEMA}, _corrupt_record string"), ("csv-lines", SCHEMA)])
+def test_csv_job_quarantines_bad_and_oversize_lines(spark, topic, tmp_path, source_format, schema):
     (tmp_path / "source").mkdir()
     (tmp_path / "source" / "a.csv").write_text(f"id;label\n2;row 2\nx;bad id\n3;{'long' * 20}\n1;row 1\n")
-    settings = job_settings(tmp_path, "csv", {"header": True, "sep": ";"})
-    settings["source-config"] |= {"explicit-infer-schema": False, "schema": f"{SCHEMA}, _corrupt_record string"}
+    settings = job_settings(tmp_path, source_format, {"header": True, "sep": ";"})
+    settings["source-config"] |= {"explicit-infer-schema": False, "schema": schema}
     config = config_of(settings | {"quarantine-dir": str(tmp_path / "held"), "max-message-bytes": 50})
     run_job(spark, config)
 
     assert held(topic) == expected(labelled([1, 2]), width=2)
-    quarantined = spark.read.parquet(str(tmp_path / "held" / "batch-0")).select("id", "_corrupt_record")
+    quarantined = spark.read.parquet(str(tmp_path / "held" / "batch-0-*")).select("id", "_corrupt_record")
     assert set(tuples(quarantined)) == {(None, "x;bad id"), (3, None)}
     assert tuples(run_audit("reconcile", read_history(spark, config), "id")) == []
 
 
+def test_job_on_a_new_checkpoint_adds_to_the_old_quarantine(spark, topic, tmp_path):
+    quarantine = {"quarantine-dir": str(tmp_path / "held"), "max-message-bytes": 1}
+    quarantine["topic-store"] = str(tmp_path / "topics")
+    for number in range(2):
+        (folder := tmp_path / f"job-{number}").mkdir()
+        land(folder / "source", labelled([number]))
+        assert run_job(spark, config_of(job_settings(folder) | quarantine)) == {0: 0}
+    assert sorted(tuples(spark.read.parquet(str(tmp_path / "held" / "*")))) == labelled([0, 1])
+
+
 @pytest.mark.parametrize("source_format", ["parquet", "json-lines"])
 def test_job_without_files_sends_nothing(spark, topic, tmp_path, source_format):
     (tmp_path / "source").mkdir()

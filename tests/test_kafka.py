@@ -4,27 +4,32 @@ from __future__ import annotations
 
 import sys
 from datetime import UTC, datetime
+from functools import partial
 from itertools import count
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
-from onceward import ConfigError, JobConfig, KafkaTopic, UnknownTopic
+from onceward import ConfigError, JobConfig, KafkaTopic, UnknownTopic, run_job
 from onceward.jobs.ingest import open_topic
 from onceward.runtime.session import local_table
 from onceward.topics.client import client_settings
 from onceward.topics.kafka import KafkaClient
 from onceward.topics.records import RECORD_COLUMNS
-from tests.small_rows import job_settings
+from tests import kafka_stub
+from tests.small_rows import expected, job_settings, labelled, land
 
 
 @pytest.fixture
 def kafka(monkeypatch):
     """The package, with a topic ``orders`` whose two partitions end at 40."""
     package, offsets = Mock(KafkaException=type("KafkaException", (Exception,), {}), failure=None), count(40)
-    consumer = package.Consumer.return_value
-    consumer.list_topics.return_value.topics = {
+    consumer, admin = package.Consumer.return_value, package.admin.AdminClient.return_value
+    package.TopicPartition = kafka_stub.TopicPartition
+    admin.list_offsets.side_effect = lambda wanted, **_: dict.fromkeys(wanted, Mock(result=lambda: Mock(offset=40)))
+    admin.list_topics.return_value.topics = {
         "orders": Mock(error=None, partitions={0: None, 1: None}),
         "other": Mock(error="unknown topic"),
     }
@@ -33,6 +38,7 @@ def kafka(monkeypatch):
         package.failure, Mock(offset=Mock(return_value=next(offsets)))
     )
     monkeypatch.setitem(sys.modules, "confluent_kafka", package)
+    monkeypatch.setitem(sys.modules, "confluent_kafka.admin", package.admin)
     return package
 
 
@@ -53,19 +59,60 @@ def test_only_passing_failures_invite_a_new_connection(kafka, retriable):
         KafkaClient(client_settings()).send("orders", 0, [(None, b"a")])
 
 
-def test_configured_job_asks_for_offsets_without_opening_a_producer(spark, kafka, tmp_path):
+def test_configured_job_asks_for_all_offsets_at_once_without_opening_a_producer(spark, kafka, tmp_path):
     target = {"topic-store": None, "bootstrap-servers": "broker:9092"}
     settings = job_settings(tmp_path) | target | {"client-options": {"security": {"protocol": "SSL"}}}
     topic = open_topic(spark, JobConfig.from_mapping({"stream-uploading": settings}))
 
     assert topic.end_offsets() == {0: 40, 1: 40}
-    (given,) = kafka.Consumer.call_args.args
+    (given,) = kafka.admin.AdminClient.call_args.args
     assert (given["bootstrap.servers"], given["security.protocol"]) == ("broker:9092", "SSL")
     assert not given.keys() & {"acks", "retries", "enable.idempotence", "enable.gapless.guarantee"}
-    kafka.Consumer.return_value.close.assert_called_once()
+    kafka.admin.AdminClient.return_value.list_offsets.assert_called_once()
+    kafka.Consumer.assert_not_called()
     kafka.Producer.assert_not_called()
 
 
+def test_consumer_is_closed_if_it_was_opened(kafka):
+    client = KafkaClient(client_settings())
+    assert client.end_offset("orders", 0) == 40
+    client.close()
+    kafka.Consumer.return_value.close.assert_called_once()
+
+
+def test_life_of_a_configured_job(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("onceward.jobs.ingest.KafkaTopic", partial(KafkaTopic, connect=kafka_stub.connect))
+    recorded, source = kafka_stub.Recording(tmp_path / "recorded"), tmp_path / "source"
+    settings = job_settings(tmp_path, options={"maxFilesPerTrigger": 2})
+    config = {"stream-uploading": settings | {"topic-store": None, "bootstrap-servers": str(recorded.folder)}}
+    batches = [labelled(range(11)), *(labelled(range(start, start + 10)) for start in (11, 21, 31))]
+
+    for batch_id in (0, 1):
+        land(source, batches[batch_id])
+        assert run_job(spark, config) == {batch_id: len(batches[batch_id])}
+    assert recorded.records() == expected(*batches[:2], width=2)
+
+    land(source, batches[2])
+    with recorded.refusing(0, 14), pytest.raises(StreamingQueryException):
+        run_job(spark, config)
+    assert [len(recorded.values(number)) for number in (0, 1)] == [14, 10]
+    assert run_job(spark, config) == {2: 7}
+
+    land(source, batches[3])
+    assert run_job(spark, config) == {3: 10}
+    for commit in (tmp_path / "checkpoint" / "commits").glob("*3*"):
+        commit.unlink()
+    assert run_job(spark, config) == {3: 0}
+    assert recorded.records() == expected(*batches, width=2)
+
+    for row in labelled(range(41, 51)):
+        land(source, [row])
+    assert run_job(spark, config) == dict.fromkeys(range(4, 9), 2)
+    assert run_job(spark, config) == {}
+    in_any_order = sorted(record[::2] for record in expected(labelled(range(51)), width=2))
+    assert sorted(record[::2] for record in recorded.records()) == in_any_order
+
+
 def test_unknown_topic_is_refused(spark, kafka):
     with pytest.raises(UnknownTopic):
         KafkaTopic(spark, "other", "broker:9092").end_offsets()

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
-from itertools import chain, groupby
+from itertools import chain, filterfalse, groupby
 
 from onceward.drills import queries as drills
 from onceward.jobs import queries as jobs
@@ -69,18 +69,19 @@ def _with_common_types(values: list) -> list:
     return [None if value is None else convert(value) for value in values]
 
 
-def test_ingest_csv_job(spark, folder):
+def test_ingest_csv_job(spark, folder, quarantined):
     lines = sorted((row["file_name"], row["line_no"], row["raw_text"]) for row in load(folder, "csv_lines"))
     files = groupby((line for line in lines if line[2]), key=lambda line: line[0])
-    rows = [row for _, file in files for line in list(file)[1:] if (row := _csv_row(line[2]))]
+    data = [text for _, file in files for _, _, text in list(file)[1:]]
 
-    expected = topic_of((row["record_id"], payload(row)) for row in rows)
+    expected = topic_of((row["record_id"], payload(row)) for row in map(_csv_row, data) if row)
     assert sorted(tuples(jobs.ingest_csv_job(spark, str(folder)))) == [(p, o, text) for p, o, _, text in expected]
+    assert Counter(row["_corrupt_record"] for row in quarantined()) == Counter(filterfalse(_csv_row, data))
 
 
 def _csv_row(line: str) -> dict | None:
     def bigint(field: str) -> int:
-        if integer(int(field)) is None:
+        if field != field.strip() or integer(int(field)) is None:
             raise ValueError(field)
         return int(field)
 
@@ -92,11 +93,11 @@ def _csv_row(line: str) -> dict | None:
             raise ValueError(field)
         return Decimal(field).quantize(Decimal("0.01")) + 0
 
-    fields = next(csv.reader([line], delimiter=";"))
     try:
+        fields = next(csv.reader([line], delimiter=";", strict=True))
         typed = zip(DATA_COLUMNS, (bigint, bigint, time, str, amount, str), fields, strict=True)
         return {name: convert(field) if field else None for name, convert, field in typed}
-    except ValueError:
+    except (ValueError, csv.Error):
         return None
 
 

@@ -10,7 +10,14 @@ from onceward import ConfigError
 from onceward.runtime.paths import SharedPath
 from onceward.runtime.scratch import materialize, shared_root, temporary_tables
 from onceward.runtime.session import session_settings
-from onceward.runtime.sizing import TASK_BYTES, broadcast_if_short, groups_fit, input_bytes, state_settings
+from onceward.runtime.sizing import (
+    TASK_BYTES,
+    broadcast_if_short,
+    fits_one_task,
+    groups_fit,
+    input_bytes,
+    state_settings,
+)
 from tests.comparing import physical_plan
 
 
@@ -53,6 +60,23 @@ def test_one_hot_group_is_enough_to_split(spark):
         assert not groups_fit(rows, ["skewed"])
 
 
+def test_flood_of_equal_rows_is_not_small_just_because_its_files_are(spark, tmp_path):
+    spark.range(100_000).selectExpr("7 AS id").write.parquet(str(tmp_path / "a flood%"))
+    flood = spark.read.parquet(str(tmp_path / "a flood%"))
+    assert fits_one_task(flood)
+    with session_settings(spark, {TASK_BYTES: str(8 * input_bytes(flood))}):
+        assert not fits_one_task(flood) and not groups_fit(flood, ["id"])
+
+
+def test_kept_table_outlasts_its_block_but_not_the_one_around_it(spark, shared_dir):
+    before = set(shared_dir.iterdir())
+    with temporary_tables():
+        with temporary_tables() as keep:
+            kept = keep(materialize(spark.range(5)))
+        assert kept.count() == 5 and len(set(shared_dir.iterdir()) - before) == 1
+    assert set(shared_dir.iterdir()) == before
+
+
 def test_input_of_unknown_size_is_taken_to_be_large(spark):
     rows = spark.createDataFrame([(1,)], "id int")
     assert input_bytes(rows) is None

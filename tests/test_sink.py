@@ -78,6 +78,21 @@ def test_life_of_a_job(new_topic, source, stream, journal):
     assert sorted(record[::2] for record in held(topic)) == in_any_order
 
 
+@pytest.mark.parametrize("hot_rows", [0, 300])
+@pytest.mark.parametrize("replayed", [False, True])
+def test_large_micro_batch_is_read_at_most_twice(spark, large, store, source, stream, journal, hot_rows, replayed):
+    topic, rows = store.create("orders", 2), labelled(range(600)) + [(7, f"update {n}") for n in range(hot_rows)]
+    land(source, rows)
+    if replayed:
+        crash(stream, topic, journal, 0, FIRST_ROWS)
+    query = ExactlyOnceSink(topic, journal, "id").writer(stream).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    # Spark counts a row each time that the source is scanned.
+    assert sum(progress.numInputRows for progress in query.recentProgress) in (len(rows), 2 * len(rows))
+    assert held(topic) == expected(rows, width=2)
+
+
 def test_caller_chooses_the_trigger(store, source, stream, tmp_path):
     topic = store.create("orders", 3)
     land(source, labelled(range(9)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,26 @@ def test_append_with_a_gap_is_not_published(spark, store, kept):
     assert held(topic) == []
 
 
+@pytest.mark.parametrize("offsets", ["0, 1, 1, 3, 4, 5", "0, 1, 1, 4, 4, 5"])
+def test_append_that_doubles_one_offset_for_another_is_not_published(spark, store, offsets):
+    topic = store.create("orders", 1)
+    plan = plan_delivery(frame(spark, labelled(range(6))), "orders", "id", {0: 0})
+    misplaced = plan.records.withColumn("log_offset", F.expr(f"bigint(array({offsets})[int(log_offset)])"))
+    with pytest.raises(OncewardError, match="repeats some offsets"):
+        topic.append(replace(plan, records=misplaced))
+    assert held(topic) == []
+
+
+def test_reading_between_offsets_opens_only_the_appends_that_reach_them(spark, store):
+    topic, ends = store.create("orders", 2, starts={1: 2**62 - 3}), []
+    for start in range(0, 30, 10):
+        ends.append(topic.end_offsets())
+        write_batch(frame(spark, labelled(range(start, start + 10))), topic, "id", ends[-1])
+    second = topic.read_between(ends[1], ends[2])
+    assert sorted(int(row.routing_id) for row in second.collect()) == list(range(10, 20))
+    assert {file.split("/")[-2][-1] for file in second.inputFiles()} == {"2", "3"}
+
+
 def test_the_slower_of_two_writers_fails(spark, store):
     topic = store.create("orders", 1)
     slower = plan_delivery(frame(spark, labelled([8, 9])), "orders", "id", topic.end_offsets())

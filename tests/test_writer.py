@@ -88,6 +88,23 @@ def test_oversize_rows_are_kept_once_and_leave_no_gap(spark, new_topic, tmp_path
     assert not rows.is_cached
 
 
+def test_deliveries_that_share_a_quarantine_each_keep_their_rows(spark, store, tmp_path):
+    odd = Quarantine(tmp_path / "quarantine", F.col("id") % 2 == 1)
+    orders, refunds = store.create("orders", 1), store.create("refunds", 1)
+    # Other rows from the same bases, the same rows from later bases, and the same rows to another topic.
+    for topic, ids in [(orders, [1]), (orders, [2, 3]), (orders, [2, 3]), (refunds, [2, 3])]:
+        bases = topic.end_offsets()
+        for _ in range(2):
+            write_batch(frame(spark, labelled(ids)), topic, "id", bases, quarantine=odd)
+    assert sorted(tuples(odd.read(spark))) == labelled([1, 3, 3, 3])
+
+
+def test_rows_that_parquet_cannot_hold_are_quarantined_as_json(spark, tmp_path):
+    everything = Quarantine(tmp_path, F.lit(True))
+    everything.screen(spark.range(1).selectExpr("1 AS kind", "2 AS Kind", "struct() AS origin"))
+    assert tuples(everything.read(spark)) == [('{"kind":1,"Kind":2,"origin":{}}',)]
+
+
 def test_write_leaves_no_scratch_behind(spark, large, new_topic, shared_dir):
     before = set(shared_dir.iterdir())
     write_batch(frame(spark, ODD_ROWS), new_topic(3), "id", FROM_ZERO)
