@@ -26,7 +26,8 @@ _BUCKET_BITS = 17
 _LONGEST_GRAM = 4
 # 2^32 divided by the golden ratio, the usual multiplier for scattering bits.
 _SCATTER = np.uint32(0x9E3779B1)
-_DIMENSIONS = 16
+# A linear softmax has no use for more dimensions than there are languages.
+_MOST_DIMENSIONS = 16
 _STEPS, _BATCH_GRAMS, _LEARNING_RATE = 1500, 2048, 0.5
 # Training and calibration see texts as random draws of so many n-grams, from two words' worth upward.
 _DRAW_SIZES = (32, 64, 128, 256)
@@ -35,25 +36,26 @@ _CALIBRATION_EVERY = 5
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Averaging is linear, so ``logits`` holds the product of the softmax and the embeddings: languages by buckets.
+    """``embeddings`` has a column per bucket of n-grams, and ``softmax`` a column per language.
 
     A text of ``n`` n-grams has its logits multiplied by ``sharpness * n / (n + caution)``.
     """
 
     languages: list[str]
-    logits: np.ndarray
+    embeddings: np.ndarray
+    softmax: np.ndarray
     sharpness: float = 1.0
     caution: float = 0.0
     min_score: float = 1.0
 
     def predict(self, data: bytes) -> tuple[str, float]:
-        total, count = np.zeros(len(self.languages)), 0
+        total, count = np.zeros(len(self.embeddings)), 0
         for grams in _grams(data):
-            total += [row.take(grams).sum(dtype=np.float64) for row in self.logits]
+            total += [row.take(grams).sum(dtype=np.float64) for row in self.embeddings]
             count += len(grams)
         if not count or not self.languages:
             return UNDETERMINED, 0.0
-        chances = _softmax(total * self.sharpness / (count + self.caution))
+        chances = _softmax(total @ self.softmax * self.sharpness / (count + self.caution))
         return self.languages[chances.argmax()], float(chances.max())
 
 
@@ -82,16 +84,16 @@ def fit_languages(
         table = sample.select("label", "text_hash", drawn.alias("grams")).toArrow()
     table = table.drop_null().sort_by([("label", "ascending"), ("text_hash", "ascending")])
     if not len(table):
-        return LanguageModel([], np.zeros((0, 0), np.float32))
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0)))
     languages, firsts, labels = np.unique(table["label"].to_numpy(), return_index=True, return_inverse=True)
     grams = np.frombuffer(b"".join(table["grams"].to_pylist()), np.int32).reshape(len(table), -1)
 
     chance = np.random.default_rng(0)
     aside = (np.arange(len(labels)) - firsts[labels] + 1) % _CALIBRATION_EVERY == 0
-    logits = _descend(grams[~aside], labels[~aside], len(languages), chance)
+    weights = _descend(grams[~aside], labels[~aside], len(languages), chance)
     aside = aside if aside.any() else ~aside
-    calibration = _calibrate(logits, grams[aside], labels[aside], precision, reject_share, chance)
-    return LanguageModel(languages.tolist(), logits, *calibration)
+    calibration = _calibrate(*weights, grams[aside], labels[aside], precision, reject_share, chance)
+    return LanguageModel(languages.tolist(), *weights, *calibration)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
@@ -129,10 +131,13 @@ def _even_draw(data: bytes, size: int) -> bytes | None:
     return buckets[ends.searchsorted((np.arange(size) + 0.5) * ends[-1] / size)].astype(np.int32).tobytes()
 
 
-def _descend(grams: np.ndarray, labels: np.ndarray, languages: int, chance: np.random.Generator) -> np.ndarray:
-    """Stochastic gradient descent on the cross entropy, with AdaGrad's step for each embedding."""
-    embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
-    softmax = chance.normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, languages)).astype(np.float32)
+def _descend(
+    grams: np.ndarray, labels: np.ndarray, languages: int, chance: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Embeddings and softmax, by stochastic gradient descent on the cross entropy with AdaGrad's steps."""
+    dimensions = min(languages, _MOST_DIMENSIONS)
+    embeddings = np.zeros((1 << _BUCKET_BITS, dimensions), np.float32)
+    softmax = np.linalg.qr(chance.standard_normal((languages, dimensions), np.float32)).Q.T
     seen, seen_by_softmax = np.full(len(embeddings), 1e-9, np.float32), 1e-3
     for step in range(_STEPS * -(-languages // 8)):
         size = _DRAW_SIZES[step % len(_DRAW_SIZES)]
@@ -151,11 +156,12 @@ def _descend(grams: np.ndarray, labels: np.ndarray, languages: int, chance: np.r
         slope = hidden.T @ error / len(texts)
         seen_by_softmax += (slope**2).sum()
         softmax -= _LEARNING_RATE * slope / np.sqrt(seen_by_softmax)
-    return np.ascontiguousarray((embeddings @ softmax).T)
+    return np.ascontiguousarray(embeddings.T), softmax
 
 
 def _calibrate(
-    logits: np.ndarray,
+    embeddings: np.ndarray,
+    softmax: np.ndarray,
     grams: np.ndarray,
     labels: np.ndarray,
     precision: float,
@@ -164,11 +170,11 @@ def _calibrate(
 ) -> tuple[float, float, float]:
     """The ``sharpness`` and ``caution`` that make draws of unseen texts likeliest, and the ``min_score``."""
     draws = [grams[:, chance.integers(grams.shape[1], size=size)] for size in (8, 16, *_DRAW_SIZES)]
-    totals = np.concatenate([np.stack([row[drawn].sum(axis=1, dtype=float) for row in logits], 1) for drawn in draws])
+    totals = np.concatenate([embeddings[:, drawn].sum(axis=2, dtype=float).T @ softmax for drawn in draws])
     counts, truth = np.repeat([drawn.shape[1] for drawn in draws], len(labels))[:, None], np.tile(labels, len(draws))
     # As in Platt scaling, the targets allow for one more error than was seen, which keeps the scores from saturating.
-    doubt = 1 / (len(truth) + 2)
-    targets = np.eye(len(logits))[truth] * (1 - doubt) + doubt / len(logits)
+    doubt, languages = 1 / (len(truth) + 2), softmax.shape[1]
+    targets = np.eye(languages)[truth] * (1 - doubt) + doubt / languages
 
     def chances(sharpness: float, caution: float) -> np.ndarray:
         return _softmax(totals * sharpness / (counts + caution))
