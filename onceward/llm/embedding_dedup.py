@@ -20,9 +20,11 @@ from onceward.llm.components import Forest, with_smallest_id
 from onceward.llm.rows import carry, named, release
 from onceward.llm.tiles import Tiles, compare_in_buckets
 from onceward.runtime.scratch import materialize, temporary_tables
+from onceward.runtime.sizing import slice_count
 
 _PRODUCTS_AT_ONCE = 1 << 21
 _ASSIGNED_AT_ONCE = 1 << 13
+_COPIES_AT_ONCE = 1 << 8
 
 
 @dataclass(frozen=True)
@@ -152,7 +154,7 @@ def _split_cells(members: DataFrame, index: CellIndex, min_cosine: float) -> Dat
     models = materialize(sample.groupBy("bucket").applyInArrow(fit, "bucket long, count long, centroids binary"))
 
     parts = F.ceil(size / _ASSIGNED_AT_ONCE)
-    per_part = models.select("bucket", "centroids", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    per_part = _once_per_part(models.withColumn("parts", parts), slice_count(members))
     dealt = members.withColumn("part", F.pmod(F.xxhash64("node"), parts)).drop("count")
     schema = dealt.drop("part").withColumn("cells", F.lit(None).cast("array<long>")).schema
     assigned = dealt.groupBy("bucket", "part").cogroup(per_part.groupBy("bucket", "part")).applyInArrow(assign, schema)
@@ -163,6 +165,14 @@ def _split_cells(members: DataFrame, index: CellIndex, min_cosine: float) -> Dat
     return moved.select("node", "vector", "copies", "bucket", earlier.alias("earlier"))
 
 
+def _once_per_part(models: DataFrame, tasks: int) -> DataFrame:
+    """Copy the centroids for each part of their cell, in two steps so that no task has to write them all."""
+    last = F.col("parts") - 1
+    firsts = models.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
+    own = F.sequence("first", F.least(F.col("first") + _COPIES_AT_ONCE - 1, last))
+    return firsts.repartition(tasks, "bucket", "first").select("bucket", "centroids", F.explode(own).alias("part"))
+
+
 def _nearest_cells(units: np.ndarray, centroids: np.ndarray, probes: int, min_cosine: float) -> pa.ListArray:
     """Each vector's nearest cells by ascending number, without those too far off to be a partner's nearest."""
     probes, link_length = min(probes, len(centroids)), np.sqrt(2 - 2 * min_cosine)
