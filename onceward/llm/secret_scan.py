@@ -85,7 +85,7 @@ class SecretScanner:
 
     def _random_enough(self, chars: CharacterClass) -> Callable[[Column], Column]:
         harmless = "|".join(f"(?:{pattern})" for pattern in self.allowed) or "(?!)"
-        return lambda candidate: ~candidate.rlike(harmless) & (peak_entropy(candidate, chars) >= chars.min_bits)
+        return lambda run: ~run.rlike(harmless) & (peak_entropy(run, chars, chars.min_bits) >= chars.min_bits)
 
 
 def scan_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner(), *, text_column: str = "text") -> DataFrame:
@@ -126,15 +126,18 @@ def redact_secrets(
     return release(rows, **{name: F.coalesce(new, F.col("doc").getField(name)) for name, new in changes.items()})
 
 
-def peak_entropy(candidate: Column, chars: CharacterClass) -> Column:
+def peak_entropy(candidate: Column, chars: CharacterClass, enough: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits per character, among the windows of a run of the class.
 
     With counts ``c``, a window of ``n`` has the entropy ``log2(n) - sum(c * log2(c)) / n``. That sum, the *mass*,
-    is kept up to date as one character enters the window and one leaves it.
+    is kept up to date as one character enters the window and one leaves it. The window stops once it has ``enough``.
     """
     masses = [count * math.log2(max(count, 1)) for count in range(chars.window + 2)]
     gain = F.lit([after - before for before, after in zip(masses, masses[1:])])
 
+    def entropy(mass: Column) -> Column:
+        return math.log2(chars.window) - mass / chars.window
+
     def recount(state: Column, symbol: Column, by: int) -> Column:
         count = state["counts"][symbol]
         before = F.slice(state["counts"], 1, symbol)
@@ -152,12 +155,13 @@ def peak_entropy(candidate: Column, chars: CharacterClass) -> Column:
                 left = let(symbol(at + 1 - chars.window), lambda oldest: recount(noted, oldest, -1))
                 return F.when(at + 1 >= chars.window, left).otherwise(full)
 
-            return let(let(symbol(at), lambda newest: recount(state, newest, 1)), note_and_leave)
+            moved = let(let(symbol(at), lambda newest: recount(state, newest, 1)), note_and_leave)
+            return F.when(entropy(state["least"]) < enough, moved).otherwise(state)
 
         empty = _window(F.array_repeat(F.lit(0), len(chars.alphabet)), F.lit(0.0), F.lit(masses[chars.window]))
         return F.aggregate(indexes(F.octet_length(data)), empty, step)["least"]
 
-    return F.round(math.log2(chars.window) - let(candidate.cast("binary"), slide_over) / chars.window, 6)
+    return F.round(entropy(let(candidate.cast("binary"), slide_over)), 6)
 
 
 def _window(counts: Column, mass: Column, least: Column) -> Column:

@@ -7,7 +7,6 @@ import os
 import re
 import string
 import struct
-from collections.abc import Iterator
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
