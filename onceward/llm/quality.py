@@ -1,6 +1,6 @@
 """Document quality as a Bradley-Terry ranking, cut at a quantile of the whole corpus.
 
-A text has a *strength*, linear in statistics of its characters and words, and is preferred to another with the
+A text has a *strength*, linear in its statistics and its hashed vocabulary, and is preferred to another with the
 logistic of the difference. So the weights are a logistic regression on the differences of the pairs' features.
 Strengths have no natural zero: what counts as good is decided by their quantile in the corpus.
 """
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,19 +43,27 @@ _SHARES = len(_CHARACTER_SETS) + 8
 _FEATURES = 2 * _SHARES + 1
 _RECENT_WORDS = 50
 _NEWTON_STEPS, _RIDGE = 25, 1e-3
+_WORD_BUCKETS = 1 << 12
+_WORD_STEPS, _WORD_LEARNING_RATE, _WORD_RIDGE = 40, 2.0, 1e-4
 # Strengths are counted in steps of this size, within this distance of the training texts' mean.
 _STRENGTH_STEP, _MAX_STRENGTH = 1 / 128, 128
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights of the centred features, and how the training texts fared: their strengths and which were good."""
+    """Weights of the centred statistics and of word buckets; and the training texts' strengths and which were good."""
 
     centre: np.ndarray
     weights: np.ndarray
+    word_weights: np.ndarray
     example_strengths: np.ndarray
     example_good: np.ndarray
 
+    def strength(self, data: bytes) -> float:
+        buckets = _word_buckets(data)
+        vocabulary = math.fsum(self.word_weights[buckets].tolist()) / math.sqrt(max(len(buckets), 1))
+        return math.fsum((_features(data) - self.centre) * self.weights) + vocabulary
+
 
 def fit_quality(
     docs: DataFrame,
@@ -77,16 +86,19 @@ def fit_quality(
         labelled = label_hashes(docs, labels, label_column, id_column, text_column)
         labelled = labelled.withColumn("label", F.col("label").cast("double"))
         sample = balanced_sample(docs, text_column, labelled, max_examples)
-        table = sample.withColumn("x", per_text(_features, F.col("text"), "array<double>")).drop("text").toArrow()
+        described = per_text(_describe, F.col("text"), "struct<features: array<double>, buckets: array<short>>")
+        table = sample.withColumn("described", described).select("label", "text_hash", "described.*").toArrow()
     table = table.sort_by([("label", "ascending"), ("text_hash", "ascending")])
     grades = table["label"].to_numpy()
-    features = table["x"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
-    centre = weights = np.zeros(_FEATURES)
-    if len(set(grades)) > 1:
-        centre, spread = features.mean(axis=0), features.std(axis=0) + 0.01
-        winners, losers = _preferences(grades, pairs_per_example)
-        weights = bradley_terry((features[winners] - features[losers]) / spread) / spread
-    return QualityModel(centre, weights, (features - centre) @ weights, grades >= good_from)
+    if len(set(grades)) < 2:
+        return QualityModel(*map(np.zeros, (_FEATURES, _FEATURES, _WORD_BUCKETS, len(grades))), grades >= good_from)
+
+    features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
+    centre, spread = features.mean(axis=0), features.std(axis=0) + 0.01
+    winners, losers = _preferences(grades, pairs_per_example)
+    weights = bradley_terry((features[winners] - features[losers]) / spread) / spread
+    with_words = _fit_words(table["buckets"].combine_chunks(), (features - centre) @ weights, winners, losers)
+    return QualityModel(centre, weights, *with_words, grades >= good_from)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, text_column: str = "text") -> DataFrame:
@@ -95,9 +107,7 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text_column: str = "t
     A null text counts as empty, and an empty one has all its statistics zero. Every row, repeated or not, gives one
     row, so an empty table gives none. Other columns pass through, null or not, unless they are named ``strength``.
     """
-    centre, weights = model.centre, model.weights
-    strength = per_text(lambda data: math.fsum((_features(data) - centre) * weights), whole_text(text_column), "double")
-    return docs.withColumn("strength", strength)
+    return docs.withColumn("strength", per_text(model.strength, whole_text(text_column), "double"))
 
 
 def cut_at_quantile(
@@ -130,7 +140,7 @@ def bradley_terry(differences: np.ndarray) -> np.ndarray:
     """The weights with the least logistic loss, plus a ridge, on the winners' features minus the losers'."""
     weights, ridge = np.zeros(differences.shape[1]), _RIDGE * len(differences)
     for _ in range(_NEWTON_STEPS):
-        upset = 0.5 - 0.5 * np.tanh(0.5 * (differences @ weights))
+        upset = _upset(differences @ weights)
         curvature = (differences.T * (upset * (1 - upset))) @ differences + ridge * np.eye(len(weights))
         step = np.linalg.solve(curvature, differences.T @ upset - ridge * weights)
         weights += step
@@ -139,6 +149,31 @@ def bradley_terry(differences: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _fit_words(
+    buckets: pa.ListArray, base: np.ndarray, winners: np.ndarray, losers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Word weights for the preferences that the ``base`` strengths leave unexplained, and the strengths with them.
+
+    There are too many for Newton's method, so the same loss is lowered by AdaGrad.
+    """
+    text, bucket = buckets.value_parent_indices().to_numpy(), buckets.flatten().to_numpy()
+    scale = np.bincount(text, minlength=len(base)).clip(1) ** -0.5
+    weights, seen, strengths = np.zeros(_WORD_BUCKETS), np.full(_WORD_BUCKETS, _WORD_RIDGE**2), base
+    for _ in range(_WORD_STEPS):
+        upset = _upset(strengths[winners] - strengths[losers]) / len(winners)
+        pull = (np.bincount(winners, upset, len(base)) - np.bincount(losers, upset, len(base))) * scale
+        slope = np.bincount(bucket, pull[text], _WORD_BUCKETS) - _WORD_RIDGE * weights
+        seen += slope**2
+        weights += _WORD_LEARNING_RATE * slope / np.sqrt(seen)
+        strengths = base + np.bincount(text, weights[bucket], len(base)) * scale
+    return weights, strengths
+
+
+def _upset(lead: np.ndarray) -> np.ndarray:
+    """The chance that a text loses to one that is weaker by ``lead``."""
+    return 0.5 - 0.5 * np.tanh(0.5 * lead)
+
+
 def _preferences(grades: np.ndarray, opponents: int) -> tuple[np.ndarray, np.ndarray]:
     """Winners and losers, as indexes into the ascending ``grades``."""
     own = np.repeat(np.arange(len(grades)), opponents)
@@ -156,6 +191,18 @@ def _best_cut(cuts: np.ndarray, model: QualityModel) -> int:
     return int(best[np.abs(cuts[best] - cuts[best[[0, -1]]].mean()).argmin()])
 
 
+def _describe(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return _features(data), _word_buckets(data).astype(np.int16)
+
+
+def _word_buckets(data: bytes) -> np.ndarray:
+    present = np.zeros(_WORD_BUCKETS, bool)
+    for stretch in stretches(data):
+        words = set(stretch.lower().translate(None, string.punctuation.encode()).split())
+        present[np.fromiter(map(zlib.crc32, words), np.int64) % _WORD_BUCKETS] = True
+    return np.flatnonzero(present)
+
+
 def _features(data: bytes) -> np.ndarray:
     """Shares from 0 to 1, averaged over the text's stretches; their roots, which stress small ones; and the size."""
     shares = sum(_shares(stretch) * len(stretch) for stretch in stretches(data)) / max(len(data), 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +116,15 @@ def test_quality_follows_grades_of_several_levels(spark, docs_of):
     assert (unseen.max(axis=0)[:-1] < unseen.min(axis=0)[1:]).all()
 
 
+def test_quality_that_lies_only_in_the_choice_of_words_is_learned(spark, docs_of):
+    chance = random.Random(5)
+    topics = (["casino", "prizes", "winner"], ["proofs", "theory", "method"])
+    texts = [f"{' '.join(chance.sample(topics[at % 2], 2))} {prose(chance, 60)}" for at in range(900)]
+    model = fit_quality(docs_of(texts), spark.range(600).selectExpr("id AS doc_id", "id % 2 AS quality"))
+    kept = in_order(cut_at_quantile(score_quality(docs_of(texts), model), model), "kept")
+    assert np.mean(kept[600:] == np.arange(300) % 2) >= 0.95
+
+
 def test_models_without_labels_still_score_every_odd_row(odd_docs, odd_labels):
     no_labels, count = odd_labels.limit(0), odd_docs.count()
     quality = fit_quality(odd_docs, no_labels)
