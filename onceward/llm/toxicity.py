@@ -16,7 +16,6 @@ import re
 from collections import Counter
 from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -44,7 +43,7 @@ _STEPS, _LOGISTIC_STEPS, _LEARNING_RATE = 450, 150, 0.1
 _PENALTY = 0.02
 
 
-@dataclass(frozen=True)
+@dataclass
 class ToxicityModel:
     """Weights of lower-case words and of stems, which end in ``*``, and what a text's bulk takes off."""
 
@@ -52,14 +51,13 @@ class ToxicityModel:
     discount: float
     bias: float
 
-    @cached_property
-    def heads(self) -> set[str]:
-        return _heads(self.weights)
+    def __post_init__(self) -> None:
+        self._heads = _heads(self.weights)
 
     def score(self, data: bytes) -> float:
         worst, all_terms, all_words = -math.inf, Counter(), 0
         for passage in stretches(data, _PASSAGE_BYTES):
-            terms, words = _terms(passage, self.heads)
+            terms, words = _terms(passage, self._heads)
             # A short last passage is judged as if it had the length of the others.
             padding = max(min(len(data), _PASSAGE_BYTES) / max(len(passage), 1), 1)
             worst = max(worst, self._margin(terms, words * padding))
