@@ -185,7 +185,7 @@ class OverdueWatch:
             self._sends.add(sent, batch_id)
             first, last = landed.agg(F.min("period"), F.max("period") + 1).first()
             in_reach = self._sends.read().where(F.col("period").between(F.lit(first), F.lit(last)))
-            # Rows that are carried on have met all earlier sends already.
+            # Rows that are carried on have met all earlier sends, and need only this batch's.
             sends = in_reach.unionByName(sent) if batch_id else in_reach
             rows = landed.unionByName(self._unmatched_after(batch_id - 1))
             write_once(self._unmatched(rows, sends), self._unmatched_dir, f"after-{batch_id}")
