@@ -77,6 +77,14 @@ def test_kept_table_outlasts_its_block_but_not_the_one_around_it(spark, shared_d
     assert set(shared_dir.iterdir()) == before
 
 
+def test_scratch_table_gets_more_shuffle_partitions_than_a_session_that_has_too_few(spark):
+    few = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, few), temporary_tables():
+        table = materialize(spark.range(1000).selectExpr("id % 500 AS key").distinct())
+        assert len(table.inputFiles()) == spark.sparkContext.defaultParallelism
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
 def test_input_of_unknown_size_is_taken_to_be_large(spark):
     rows = spark.createDataFrame([(1,)], "id int")
     assert input_bytes(rows) is None
