@@ -97,7 +97,7 @@ def _shared_segments(texts: DataFrame, length: int, width: int) -> DataFrame:
     with temporary_tables() as keep:
         places = materialize(texts.mapInArrow(partial(_cut_batches, length=length, width=width), schema))
         seen = places.groupBy("anchor").agg(F.sum(F.col("sightings") * F.col("copies")).alias("times"))
-        return keep(places.drop("sightings").join(seen.where("times > 1"), "anchor", "left_semi"))
+        return keep(places.drop("sightings").join(materialize(seen.where("times > 1")), "anchor", "left_semi"))
 
 
 def _distinct_segments(texts: DataFrame, places: DataFrame) -> DataFrame:

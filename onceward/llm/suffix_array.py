@@ -10,7 +10,8 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-_LOOKAHEAD = 1 << 13
+_LOOKAHEAD_BITS = 12
+_LOOKAHEAD = 1 << _LOOKAHEAD_BITS
 _COMPARED_AT_ONCE = 1 << 22
 
 
@@ -19,15 +20,21 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     if len(text) == 1:
         return np.zeros(1, np.int32)
     smaller = _classify(text)
-    leftmost = np.r_[False, smaller[1:] & ~smaller[:-1]]
-    starts = np.flatnonzero(leftmost)
+    starts = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
 
     # Seeds that are sorted by their first symbol only come out sorted by the substring up to the next seed.
-    order = _induce_all(text, smaller, starts[text[starts].argsort(kind="stable")])
-    by_substring = (np.cumsum(leftmost, dtype=np.int32) - 1)[order[leftmost[order]]]
+    by_symbol = np.sort(text.take(starts).astype(np.int64) << 32 | starts) & 0xFFFFFFFF
+    _, order = _induce_both(text, smaller, by_symbol)
+    numbers = np.full(len(text), -1, np.int32)
+    numbers[starts] = np.arange(len(starts))
+    numbers = numbers.take(order)
+    by_substring = numbers.compress(numbers >= 0)
     names = _name_substrings(text, starts, by_substring)
     by_suffix = by_substring if names.max() + 1 == len(names) else suffix_array(names)
-    return _induce_all(text, smaller, starts[by_suffix])
+    larger_ones, smaller_ones = _induce_both(text, smaller, starts.take(by_suffix))
+    order, _ = _lay_out(text, ~smaller, smaller_ones)
+    order[np.flatnonzero(order < 0)] = larger_ones
+    return order
 
 
 def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,30 +67,28 @@ def _name_substrings(text: np.ndarray, starts: np.ndarray, ranked: np.ndarray) -
     same, offset = length[1:] == length[:-1], 0
     pending = np.flatnonzero(same)
     while len(pending):
-        agree = text[first[pending] + offset] == text[first[pending + 1] + offset]
+        agree = text[offset:].take(first.take(pending)) == text[offset:].take(first[1:].take(pending))
         same[pending] = agree
-        pending, offset = pending[agree & (length[pending] > offset)], offset + 1
+        pending, offset = pending.compress(agree & (length.take(pending) > offset)), offset + 1
     names = np.empty(len(starts), np.int32)
     names[ranked] = np.r_[0, np.cumsum(~same)]
     return names
 
 
-def _induce_all(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Induce the larger suffixes from the leftmost-smaller ``seeds``, and from those the smaller ones."""
+def _induce_both(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The larger suffixes in order, induced from the leftmost-smaller ``seeds``, and from those the smaller ones."""
     rising = _induce(text, ~smaller, seeds)
-    falling = _induce(text.max() - text, np.r_[smaller[:-1], False], rising[smaller[rising - 1]][::-1])
-    order, _ = _lay_out(text, ~smaller, np.r_[len(text) - 1, falling[::-1]])
-    order[order < 0] = rising
-    return order
+    falling = _induce(text.max() - text, np.r_[smaller[:-1], False], rising.compress(smaller.take(rising - 1))[::-1])
+    return rising, np.r_[np.int32(len(text) - 1), falling[::-1]]
 
 
 def _lay_out(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One bucket per symbol, with -1 for each wanted suffix and then its seeds; and where the buckets start."""
-    alphabet, seeded = int(symbols.max()) + 1, symbols[seeds]
-    free = np.bincount(symbols[wanted], minlength=alphabet)
+    alphabet, seeded = int(symbols.max()) + 1, symbols.take(seeds).astype(np.intp)
+    free = np.bincount(symbols.compress(wanted), minlength=alphabet)
     sizes = free + np.bincount(seeded, minlength=alphabet)
     slots = np.full(sizes.sum(), -1, np.int32)
-    slots[np.cumsum(free)[seeded] + np.arange(len(seeds))] = seeds
+    slots[np.cumsum(free).take(seeded) + np.arange(len(seeds))] = seeds
     return slots, np.cumsum(sizes) - sizes
 
 
@@ -93,7 +98,7 @@ def _induce(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.nd
     The scan takes all slots up to the next empty one at once, which is what makes it fast in numpy.
     """
     slots, heads = _lay_out(symbols, wanted, seeds)
-    bucket_before = np.roll(np.where(wanted, symbols, -1), 1)
+    bucket_before = np.roll((symbols + 1) * wanted - 1, 1)
     counting, at = np.arange(_LOOKAHEAD), 0
     while at < len(slots):
         ready = slots[at : at + _LOOKAHEAD]
@@ -101,11 +106,13 @@ def _induce(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.nd
             ready = ready[:gap]
         at += len(ready)
         buckets = bucket_before.take(ready)
-        inducing = np.flatnonzero(buckets >= 0)
-        inducing = inducing[buckets[inducing].argsort(kind="stable")]
-        buckets, numbers = buckets[inducing].astype(np.intp), counting[: len(inducing)]
-        run_starts = numbers.copy()
-        run_starts[1:] *= buckets[1:] != buckets[:-1]
-        slots[heads[buckets] + numbers - np.maximum.accumulate(run_starts)] = ready[inducing] - 1
+        (inducing,) = (buckets >= 0).nonzero()
+        # With its place in the low bits, a suffix keeps its turn within its bucket.
+        turns = buckets.take(inducing).astype(np.intp) << _LOOKAHEAD_BITS | inducing
+        turns.sort()
+        buckets, numbers = turns >> _LOOKAHEAD_BITS, counting[: len(turns)]
+        # A bucket's new suffixes end before the next bucket's head, so the running maximum restarts at each bucket.
+        places = np.maximum.accumulate(heads.take(buckets) - numbers) + numbers
+        slots[places] = ready.take(turns & _LOOKAHEAD - 1) - 1
         np.add.at(heads, buckets, 1)
-    return slots[wanted[slots]]
+    return slots.compress(wanted.take(slots))
