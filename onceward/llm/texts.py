@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 
 STRETCH_BYTES = 1 << 16
 
+_RESULTS_AT_ONCE = 256
 _BLANK = re.compile(rb"\s")
 
 
@@ -22,10 +23,14 @@ def per_text(function: Callable[[bytes], object], text: Column, returns: str) ->
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
-    def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([function(data.as_py()) for data in texts], arrow_type)
-
-    return over_batch(text.cast("binary"))
+    def over_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            # Results can be larger than their texts, so they leave in smaller portions.
+            for start in range(0, len(texts), _RESULTS_AT_ONCE):
+                portion = texts.slice(start, _RESULTS_AT_ONCE)
+                yield pa.array([function(data.as_py()) for data in portion], arrow_type)
+
+    return over_task(text.cast("binary"))
 
 
 def stretches(data: bytes, size: int = STRETCH_BYTES) -> Iterator[bytes]:
