@@ -126,15 +126,17 @@ def _search_shard(shard: pa.Table, length: int) -> pa.Table:
     """For each segment of one shard, the bytes under each run of its repeated windows."""
     sizes = shard["size"].to_numpy() + 1
     stops = np.cumsum(sizes)
-    text = np.frombuffer(b" ".join([*shard["data"].to_pylist(), b""]), np.uint8).astype(np.int16) + _FIRST_BYTE
-    text[stops - 1] = _SEPARATOR
-    text[-1] = _END
-
-    before, shared = permuted_common_prefixes(text, suffix_array(text))
-    fits = np.repeat(stops, sizes) - np.arange(len(text)) > length
-    repeated = fits & (shared >= length)
-    repeated[before[repeated]] = True
-    repeated |= fits & np.repeat(shard["copies"].to_numpy() > 1, sizes)
+    anchors, copied = shard["anchor"].to_numpy(), shard["copies"].to_numpy() > 1
+    fits = np.repeat(stops, sizes) - np.arange(stops[-1]) > length
+    repeated = fits & np.repeat(copied, sizes)
+    # Where every segment of an anchor has copies, all its windows are marked already.
+    undecided = np.isin(anchors, anchors[~copied])
+    if undecided.any():
+        places = np.flatnonzero(np.repeat(undecided, sizes))
+        text = _joined(shard.filter(undecided))
+        before, shared = permuted_common_prefixes(text, suffix_array(text))
+        matching = fits[places] & (shared >= length)
+        repeated[places[matching]] = repeated[places[before[matching]]] = True
 
     first, stop = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     owner = stops.searchsorted(first, "right")
@@ -145,6 +147,14 @@ def _search_shard(shard: pa.Table, length: int) -> pa.Table:
     return shard.select(_SEGMENT).take(owners).append_column("runs", runs)
 
 
+def _joined(segments: pa.Table) -> np.ndarray:
+    """The segments as one text for ``suffix_array``, each followed by a symbol that no byte has."""
+    text = np.frombuffer(b" ".join([*segments["data"].to_pylist(), b""]), np.uint8).astype(np.int16) + _FIRST_BYTE
+    text[np.cumsum(segments["size"].to_numpy() + 1) - 1] = _SEPARATOR
+    text[-1] = _END
+    return text
+
+
 def _cut_batches(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         owners, parts = [], []
