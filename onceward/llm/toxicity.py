@@ -13,11 +13,14 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
@@ -29,7 +32,7 @@ from onceward.llm.sampling import balanced_sample, hashed_texts, label_hashes
 from onceward.llm.texts import decoded_stretches, per_text, stretches
 from onceward.runtime.scratch import materialize, temporary_tables
 
-_WORD = re.compile(r"[^\W\d_]+")
+_NO_LETTER = re.compile(r"[\W\d_]")
 _SHORTEST_STEM, _LONGEST_STEM = 3, 7
 _PASSAGE_BYTES = 1 << 13
 _TERMS_PER_FLUSH = 1 << 19
@@ -43,6 +46,26 @@ _STEPS, _LOGISTIC_STEPS, _LEARNING_RATE = 450, 150, 0.1
 _PENALTY = 0.02
 
 
+class Lexicon:
+    """Counts chosen words and stems in one pass over a text, however many they are (Aho and Corasick, 1975)."""
+
+    def __init__(self, terms: Iterable[str]):
+        self._automaton = ahocorasick.Automaton()
+        for term in terms:
+            is_stem = term.endswith("*")
+            self._automaton.add_word(f" {term[:-1]}" if is_stem else f" {term} ", (term, is_stem))
+        self._automaton.make_automaton()
+
+    def count(self, data: bytes) -> tuple[Counter, int]:
+        """How often a text has each of the terms, and its number of words. A stem counts only in longer words."""
+        found, words = Counter(), 0
+        for text, own_words in map(_letters_and_blanks, decoded_stretches(data)):
+            matches = self._automaton.iter(text) if len(self._automaton) else ()
+            found.update(term for end, (term, is_stem) in matches if not is_stem or text[end + 1] != " ")
+            words += own_words
+        return found, words
+
+
 @dataclass
 class ToxicityModel:
     """Weights of lower-case words and of stems, which end in ``*``, and what a text's bulk takes off."""
@@ -52,12 +75,12 @@ class ToxicityModel:
     bias: float
 
     def __post_init__(self) -> None:
-        self._heads = _heads(self.weights)
+        self._lexicon = Lexicon(self.weights)
 
     def score(self, data: bytes) -> float:
         worst, all_terms, all_words = -math.inf, Counter(), 0
         for passage in stretches(data, _PASSAGE_BYTES):
-            terms, words = _terms(passage, self._heads)
+            terms, words = self._lexicon.count(passage)
             # A short last passage is judged as if it had the length of the others.
             padding = max(min(len(data), _PASSAGE_BYTES) / max(len(passage), 1), 1)
             worst = max(worst, self._margin(terms, words * padding))
@@ -131,21 +154,24 @@ def drop_toxic(
     return docs.where(per_text(model.score, whole_text(text_column), "double") < threshold)
 
 
-def _terms(data: bytes, heads: Container[str] | None = None) -> tuple[Counter, int]:
-    """How often a text has each word and stem, and its number of words. With ``heads``, only terms that begin so."""
-    words = Counter()
-    for stretch in decoded_stretches(data):
-        words.update(_WORD.findall(stretch.lower()))
-    terms = Counter(words if heads is None else {word: words[word] for word in words if word[:_SHORTEST_STEM] in heads})
-    longer = list(terms.elements())
-    for letters in range(_SHORTEST_STEM, _LONGEST_STEM + 1):
-        longer = [word for word in longer if len(word) > letters]
-        terms.update([word[:letters] + "*" for word in longer])
-    return terms, words.total()
+@cache
+def _letter_or_blank() -> np.ndarray:
+    """For every code point, itself if it is a letter, and otherwise that of a blank."""
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    return np.frombuffer(_NO_LETTER.sub(" ", characters).encode("utf-32-le"), "<u4")
+
+
+def _letters_and_blanks(text: str) -> tuple[str, int]:
+    """The text in lower case, with blanks around it and in place of all but letters; and its number of words."""
+    codes = _letter_or_blank().take(np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4"))
+    blank = codes == ord(" ")
+    return codes.tobytes().decode("utf-32-le"), int(np.count_nonzero(blank[:-1] > blank[1:]))
 
 
-def _heads(terms: Iterable[str]) -> set[str]:
-    return {term[:_SHORTEST_STEM] for term in terms}
+def _distinct_terms(data: bytes) -> set[str]:
+    words = {word for text, _ in map(_letters_and_blanks, decoded_stretches(data)) for word in text.split()}
+    lengths = range(_SHORTEST_STEM, _LONGEST_STEM + 1)
+    return words | {word[:letters] + "*" for letters in lengths for word in words if len(word) > letters}
 
 
 def _match(count: ArrayLike, words: ArrayLike) -> ArrayLike:
@@ -185,18 +211,17 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = {False: Counter(), True: Counter()}
     for batch in batches:
         for label, text in zip(batch["label"].to_pylist(), batch["text"]):
-            terms, _ = _terms(text.as_py())
-            counts[label].update(terms.keys())
+            counts[label].update(_distinct_terms(text.as_py()))
             if len(counts[label]) > _TERMS_PER_FLUSH:
                 yield flush(label)
     yield from map(flush, (False, True))
 
 
 def _examples(sample: DataFrame, terms: list[str]) -> _Examples:
-    numbers, heads = {term: number for number, term in enumerate(terms)}, _heads(terms)
+    numbers, lexicon = {term: number for number, term in enumerate(terms)}, Lexicon(terms)
 
     def describe(data: bytes) -> tuple[int, list[tuple[int, int]]]:
-        found, words = _terms(data, heads)
+        found, words = lexicon.count(data)
         return words, sorted((numbers[term], found[term]) for term in numbers.keys() & found.keys())
 
     row = per_text(describe, F.col("text"), "struct<words: long, matches: array<struct<term: int, count: int>>>")

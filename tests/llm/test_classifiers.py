@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -24,6 +25,7 @@ from onceward.llm import (
 )
 from onceward.llm.quality import bradley_terry
 from onceward.llm.sampling import balanced_sample, hashed_texts
+from onceward.llm.toxicity import Lexicon
 from onceward.runtime.session import local_table
 from tests.comparing import tuples
 from tests.llm.corpora import INSULTS, SYLLABLES, insulting, odd_corpus, prose, write_corpus
@@ -68,6 +70,24 @@ def test_toxicity_is_learned_from_confirmed_texts_alone(spark, docs_of):
     assert in_order(drop_toxic(odd, model), "doc_id") == [0, 2, 3]
 
 
+def test_lexicon_counts_like_a_plain_search():
+    terms = ["ab", "aba*", "abab", "ababéab*", "éé", "abς"]
+    lexicon, chance, seen = Lexicon(terms), random.Random(7), set()
+    parts = [*(part.encode() for part in ["ab", "AB", "É", "é", "Σ", " ", "\n", "-", "7", "_", "\u00a0"]), b"\xc3"]
+
+    def matches(word: str, term: str) -> bool:
+        return word.startswith(term[:-1]) and word != term[:-1] if term.endswith("*") else word == term
+
+    for length in [*range(100), 80_000]:
+        data = b"".join(chance.choices(parts, k=length))
+        words = re.findall(r"[^\W\d_]+", data.decode(errors="replace").lower())
+        wanted = Counter(term for word in words for term in terms if matches(word, term))
+        assert lexicon.count(data) == (wanted, len(words))
+        seen |= wanted.keys()
+    assert seen == set(terms)
+    assert Lexicon([]).count(b"two words") == ({}, 2)
+
+
 def test_languages_of_short_texts_are_calibrated_and_strange_ones_rejected(spark, docs_of):
     chance = random.Random(2)
     shared = SYLLABLES["aa"]
