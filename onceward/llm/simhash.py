@@ -32,6 +32,7 @@ _EXPECTED_BUCKET = 1024
 _MAX_TABLES = 64
 _COMPARISONS_AT_ONCE = 1 << 14
 _PLANES_BETWEEN_CHECKS = 8
+_BROADCAST_KEYS = 1_000_000
 
 
 def simhash_groups(
@@ -70,22 +71,30 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_rows: int = 8192,
+    broadcast_keys: int = _BROADCAST_KEYS,
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group that ``simhash_groups`` finds.
 
     It is the one with the smallest id, null last. Ties go by a hash of the text, then by the other columns.
+    If at most ``broadcast_keys`` documents lose rows, their keys are broadcast and the other texts are not
+    shuffled. Beyond that, all texts take one shuffle. The result is the same.
     """
-    with temporary_tables() as keep:
-        prints = _fingerprints(docs, shingle_words, id_column, text_column)
-        claim = F.struct(F.col("id").isNull().alias("nameless"), "id", *KEY)
-        nodes = materialize(prints.groupBy("node").agg(F.min(claim).alias("claim")))
-        grouped = nodes.join(connected_components(near_links(nodes, radius, block_rows)), "node", "left")
-        firsts = grouped.groupBy(F.coalesce("component", "node")).agg(F.min("claim").alias("claim"))
-        winners = keep(firsts.select("claim.*").select(*KEY))
     rows = carry(docs, **row_key(id_column, text_column))
     others = [F.col("doc").getField(name).cast("string") for name in docs.columns if name != text_column]
-    once = rows.groupBy(*KEY).agg(F.min_by("doc", F.array(*others)).alias("doc"))
-    return release(once.join(winners, KEY, "left_semi"))
+
+    def once_each(repeated: DataFrame) -> DataFrame:
+        return repeated.groupBy(*KEY).agg(F.min_by("doc", F.array(*others)).alias("doc"))
+
+    with temporary_tables() as keep:
+        prints = _fingerprints(docs, shingle_words, id_column, text_column)
+        surplus = keep(_surplus(prints, radius, block_rows))
+    keys, winners = surplus.agg(F.count("*"), F.count_if("wins")).first()
+    if keys > broadcast_keys:
+        return release(once_each(rows).join(surplus.where(~F.col("wins")), KEY, "left_anti"))
+    kept = rows.join(F.broadcast(surplus), KEY, "left_anti")
+    if winners:
+        kept = kept.unionByName(once_each(rows.join(F.broadcast(surplus.where("wins")), KEY, "left_semi")))
+    return release(kept)
 
 
 def near_links(nodes: DataFrame, radius: int, block_rows: int) -> DataFrame:
@@ -131,6 +140,18 @@ def near_pairs(
         yield query[found], block[found] * _LANES + lane
 
 
+def _surplus(prints: DataFrame, radius: int, block_rows: int) -> DataFrame:
+    """``KEY, wins`` of the documents that lose rows: all of them, or all but one if it ``wins`` its group."""
+    claim = F.struct(F.col("id").isNull().alias("nameless"), "id", *KEY)
+    claims = materialize(prints.groupBy("node", "id", *KEY).count())
+    nodes = materialize(claims.groupBy("node").agg(F.min(claim).alias("claim")))
+    grouped = nodes.join(connected_components(near_links(nodes, radius, block_rows)), "node", "left")
+    firsts = grouped.groupBy(F.coalesce("component", "node")).agg(F.min("claim").alias("claim"))
+    winners = firsts.select("claim.*").select(*KEY, F.lit(True).alias("wins"))
+    judged = claims.join(winners, KEY, "left").fillna(False, ["wins"])
+    return judged.where(~F.col("wins") | (F.col("count") > 1)).select(*KEY, "wins")
+
+
 def _within_radius(
     planes: np.ndarray, bits: np.ndarray, query: np.ndarray, block: np.ndarray, alive: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

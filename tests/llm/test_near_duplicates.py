@@ -70,6 +70,17 @@ def test_flood_of_near_copies_is_tiled_without_losing_a_link(docs_of, shingle_wo
     assert 200 < len(set(wanted)) < 500
 
 
+def test_the_same_rows_stay_when_too_many_go_for_a_broadcast(odd_docs):
+    shuffled, broadcast = (drop_near_duplicates(odd_docs, broadcast_keys=keys) for keys in (0, 10_000))
+    assert Counter(map(repr, shuffled.collect())) == Counter(map(repr, broadcast.collect()))
+
+
+def test_texts_are_not_shuffled_when_few_go(docs_of):
+    kept = drop_near_duplicates(docs_of(["one two three four", "ONE two  three four", "something else again"]))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+
+
 def test_exactly_one_whole_row_of_each_group_stays(odd_docs):
     rows = odd_docs.collect()
     pairs = brute_force.near_fingerprints([brute_force.fingerprint(row.text) for row in rows], 3)
