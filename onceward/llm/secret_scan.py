@@ -18,6 +18,7 @@ from onceward.llm.rows import carry, release, whole_text
 from onceward.llm.spans import cut_out, indexes, let, merged, running_sums, span
 
 _FINDINGS = "array<struct<start: int, rank: int, end: int, kind: string, first_byte: int, stop_byte: int>>"
+_WINDOWS_PER_BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,7 @@ class SecretScanner:
 
     def _random_enough(self, chars: CharacterClass) -> Callable[[Column], Column]:
         harmless = "|".join(f"(?:{pattern})" for pattern in self.allowed) or "(?!)"
-        return lambda run: ~run.rlike(harmless) & (peak_entropy(run, chars, chars.min_bits) >= chars.min_bits)
+        return lambda run: ~run.rlike(harmless) & _has_random_window(run, chars)
 
 
 def scan_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner(), *, text_column: str = "text") -> DataFrame:
@@ -164,6 +165,26 @@ def peak_entropy(candidate: Column, chars: CharacterClass, enough: float = math.
     return F.round(entropy(let(candidate.cast("binary"), slide_over)), 6)
 
 
+def _has_random_window(run: Column, chars: CharacterClass) -> Column:
+    """Whether some window of the run has ``min_bits``. The windows are tried in blocks, up to the first such one.
+
+    A window of ``k`` different characters has at most ``log2(k)`` bits, so a block with too few needs no sliding.
+    """
+    # Entropies are rounded to six places.
+    fewest = math.ceil(2 ** (chars.min_bits - 1e-6))
+
+    def is_random(block: Column) -> Column:
+        varied = F.size(F.array_distinct(F.split(block, ""))) >= fewest
+        return varied & (peak_entropy(block, chars, chars.min_bits) >= chars.min_bits)
+
+    def in_any_block(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.octet_length(data) - chars.window + 1, F.lit(_WINDOWS_PER_BLOCK))
+        length = F.lit(_WINDOWS_PER_BLOCK + chars.window - 1)
+        return F.exists(starts, lambda start: let(F.substring(data, start, length).cast("string"), is_random))
+
+    return let(run.cast("binary"), in_any_block)
+
+
 def _window(counts: Column, mass: Column, least: Column) -> Column:
     return F.struct(counts.alias("counts"), mass.alias("mass"), least.alias("least"))
 

@@ -49,6 +49,22 @@ def test_entropy_finds_keys_that_no_pattern_knows(docs_of):
     assert sum(map(bool, secrets(docs_of(keys)))) >= 196
 
 
+@pytest.mark.parametrize("chars", CLASSES)
+def test_no_window_is_lost_between_blocks_or_in_dull_ones(docs_of, chars):
+    chance = random.Random(4)
+    keys = ("".join(chance.choices(chars.alphabet, k=chars.window - at % 7)) for at in range(300))
+    texts = ["A" * at + key + "A" * (6 + at % 3 * 70) for at, key in enumerate(keys)]
+    wanted = [round(brute_force.peak_entropy(text, chars.window), 6) >= chars.min_bits for text in texts]
+    assert set(wanted) == {False, True}
+    assert list(map(bool, secrets(docs_of(texts), SecretScanner((), [chars], ())))) == wanted
+
+
+def test_megabytes_of_a_dull_run_are_read_to_the_end(docs_of):
+    dull = "GATTACA7" * 250_000
+    found = secrets(docs_of([dull, dull + RANDOM_KEY]))
+    assert found == [[], [("entropy_base64", 0, len(dull) + len(RANDOM_KEY))]]
+
+
 def test_allow_list_silences_entropy_but_never_a_pattern(docs_of):
     harmless = [
         "theQuickBrownFoxJumpsOverLazyDogs",
