@@ -34,12 +34,16 @@ class JobConfig:
     quarantine_dir: str | None = None
     max_message_bytes: int | None = None
     verify_replays: bool = False
+    check_last_record: bool = True
+    send_log_dir: str | None = None
 
     def __post_init__(self) -> None:
         if (self.bootstrap_servers is None) == (self.topic_store is None):
             raise ConfigError("give exactly one of bootstrap-servers and topic-store")
         if self.max_message_bytes is not None and self.quarantine_dir is None:
             raise ConfigError("max-message-bytes needs a quarantine-dir for the rows that exceed it")
+        if self.send_log_dir is not None and self.bootstrap_servers is None:
+            raise ConfigError("send-log-dir needs bootstrap-servers: a stored topic has no senders")
 
     @classmethod
     def from_mapping(cls, document: Mapping[str, Any]) -> JobConfig:
@@ -69,6 +73,8 @@ class JobConfig:
             "quarantine_dir": job.optional("quarantine-dir", str),
             "max_message_bytes": job.optional("max-message-bytes", int),
             "verify_replays": job.optional("verify-replays", bool, default=False),
+            "check_last_record": job.optional("check-last-record", bool, default=True),
+            "send_log_dir": job.optional("send-log-dir", str),
         }
         if problems:
             raise ConfigError("; ".join(problems))

@@ -18,7 +18,8 @@ from onceward.sources.json_lines import corrupt_column
 from onceward.streaming.journal import OffsetJournal
 from onceward.streaming.sink import ExactlyOnceSink
 from onceward.topics.base import Topic
-from onceward.topics.kafka import KafkaTopic
+from onceward.topics.client import Connect
+from onceward.topics.kafka import KafkaClient, KafkaTopic
 from onceward.topics.quarantine import Quarantine, larger_than
 from onceward.topics.store import TopicStore
 
@@ -30,17 +31,18 @@ def run_job(
     config: JobConfig | Mapping[str, Any],
     topic: Topic | None = None,
     arrivals: Iterable | None = None,
+    connect: Connect = KafkaClient,
 ) -> dict[int, int]:
     """Deliver what the source has gained since the last run; return the rows sent by each batch.
 
-    A given ``topic`` replaces the configured one, as in a dry run. If the source's schema has changed
-    since a batch was interrupted, that batch is first finished under the old one: other types would
-    route and order its rows differently, and the wrong ones would be skipped. For a backfill, each step
-    of ``arrivals`` lands more input, which the same run delivers as a batch of its own.
+    A given ``topic`` replaces the configured one, as in a dry run, and ``connect`` only its client library.
+    If the source's schema has changed since a batch was interrupted, that batch is first finished under the
+    old one: other types would route and order its rows differently, and the wrong ones would be skipped. For a
+    backfill, each step of ``arrivals`` lands more input, which the same run delivers as a batch of its own.
     """
     if not isinstance(config, JobConfig):
         config = JobConfig.from_mapping(config)
-    topic = topic or open_topic(spark, config)
+    topic = topic or open_topic(spark, config, connect)
     log.info("delivering to %s, which has %d partitions", topic.name, len(topic.end_offsets()))
     try:
         schema = config.source.resolve_schema(spark)
@@ -82,11 +84,18 @@ def _check_id(stream: DataFrame, id_column: str) -> None:
         raise ConfigError(f"cannot route {stream.schema.simpleString()} by {id_column}") from error
 
 
-def open_topic(spark: SparkSession, config: JobConfig) -> Topic:
+def open_topic(spark: SparkSession, config: JobConfig, connect: Connect = KafkaClient) -> Topic:
     if config.topic_store is not None:
         return TopicStore(spark, config.topic_store).topic(config.target_topic)
     return KafkaTopic(
-        spark, config.target_topic, config.bootstrap_servers, config.client_options, config.reader_options
+        spark,
+        config.target_topic,
+        config.bootstrap_servers,
+        config.client_options,
+        config.reader_options,
+        connect,
+        send_log_dir=config.send_log_dir,
+        check_last_record=config.check_last_record,
     )
 
 

@@ -47,12 +47,12 @@ class OffsetJournal:
         """The batch's saved bases. On its first attempt, ``end_offsets()`` is saved as them."""
 
         def first_attempt() -> str:
-            log.info("%s, batch %d: first attempt", self.topic, batch_id)
             offsets = {self.topic: dict(sorted(end_offsets().items()))}
             return json.dumps(offsets, separators=(",", ":"), ensure_ascii=False)
 
+        attempt = "replay" if (self._folder / batch_id).exists() else "first attempt"
         body = self._keep_first(str(batch_id), first_attempt)
-        log.info("%s, batch %d: starts at %s", self.topic, batch_id, body)
+        log.info("%s, batch %d: %s, starts at %s", self.topic, batch_id, attempt, body)
         try:
             saved = json.loads(body)[self.topic]
             bases = {number: saved[str(number)] for number in range(len(saved))}

@@ -20,10 +20,15 @@ class Appended(NamedTuple):
 
 
 class Topic(ABC):
-    """Append-only partitions, numbered from 0, whose records have consecutive offsets."""
+    """Append-only partitions, numbered from 0, whose records have consecutive offsets.
+
+    A topic that ``checks_last_record`` wants a replay's plan to begin with the last record that each partition seems
+    to have got. It compares that one with what it holds, and does not write it again.
+    """
 
     name: str
     one_writer_per_partition = False
+    checks_last_record = False
 
     @abstractmethod
     def end_offsets(self) -> dict[int, int]:

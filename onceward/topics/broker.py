@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from contextlib import closing
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from onceward.runtime.scratch import materialize, temporary_folder, temporary_ta
 from onceward.topics.base import Appended, Topic
 from onceward.topics.client import Connect, client_settings
 from onceward.topics.runs import read_runs, write_runs
+from onceward.topics.send_log import SendLog
 from onceward.topics.sender import RECEIPTS, SENT_COLUMNS, Sender
 
 log = logging.getLogger(__name__)
@@ -30,7 +32,10 @@ class BrokerTopic(Topic):
 
     Acknowledgements are awaited in groups of ``group_size`` messages. A sender tries up to
     ``attempts`` connections per group before it fails its task. If ``receipts_dir`` is given, one row
-    per acknowledged group is kept there. Subclasses say how the topic is read back.
+    per acknowledged group is kept there, and in ``send_log_dir`` one per connection, failed ones included.
+
+    With ``check_last_record``, a replay reads back each partition's last record, and so notices what another writer
+    added while the job was down. Turn it off if those records have expired. Subclasses say how the topic is read back.
     """
 
     one_writer_per_partition = True
@@ -44,10 +49,14 @@ class BrokerTopic(Topic):
         group_size: int = 100,
         attempts: int = 3,
         receipts_dir: Location | None = None,
+        send_log_dir: Location | None = None,
+        check_last_record: bool = True,
     ):
         self.spark = spark
         self.name = name
-        self._sender = Sender(name, connect, client_settings(options), attempts, group_size)
+        self.checks_last_record = check_last_record
+        send_log = SendLog(None if send_log_dir is None else SharedPath(spark, send_log_dir).make_folder().uri())
+        self._sender = Sender(name, connect, client_settings(options), attempts, group_size, send_log)
         self._receipts_dir = receipts_dir
 
     def end_offsets(self) -> dict[int, int]:
@@ -57,7 +66,7 @@ class BrokerTopic(Topic):
     def append(self, plan: Plan) -> dict[int, Appended]:
         if self.spark.conf.get("spark.speculation", "false").lower() == "true":
             raise ConfigError("turn spark.speculation off: two copies of a task would both send")
-        records, sender = plan.records.select(*SENT_COLUMNS), self._sender
+        records, sender = plan.records.select(*SENT_COLUMNS), replace(self._sender, batch_id=plan.batch_id)
         if plan.in_send_order:
             outcomes = self._outcomes(records.mapInArrow(sender, _RECEIPT_SCHEMA))
         else:

@@ -39,6 +39,11 @@ class CaptureClient:
         self._unsaved: dict[tuple[str, int], list[Message]] = defaultdict(list)
         self._unsaved_bytes = 0
 
+    @classmethod
+    def at_bootstrap_servers(cls, partition_count: int, settings: Mapping[str, str]) -> CaptureClient:
+        """The client of a configured job that gives the folder as its broker's address."""
+        return cls(settings["bootstrap.servers"], partition_count, settings)
+
     def end_offsets(self, topic: str) -> dict[int, int]:
         return {number: self.end_offset(topic, number) for number in range(self._partition_count)}
 

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 
 from onceward.topics.client import Client, Connect, Message
+from onceward.topics.send_log import Attempt, SendLog
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +67,8 @@ class Sender:
     settings: Mapping[str, str]
     attempts: int
     group_size: int
+    send_log: SendLog = SendLog()
+    batch_id: int = 0
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         receipts = self._send_partitions(_groups(batches, self.group_size))
@@ -85,6 +88,7 @@ class _PartitionLink:
         self._sender = sender
         self._partition_no = partition_no
         self._client: Client | None = None
+        self._attempt: Attempt | None = None
         self._attempt_no = 0
         self._end = 0
 
@@ -96,6 +100,8 @@ class _PartitionLink:
                 return
         if self._end > (planned_end := receipt["last_offset"] + 1):
             yield _mismatch(group, planned_end, self._end)
+        else:
+            self.close(finished=True)
 
     def _send_with_retries(self, group: _Group) -> dict:
         for _ in range(self._sender.attempts - 1):
@@ -106,20 +112,29 @@ class _PartitionLink:
                     self.close()
         return self._send_rest(group)
 
-    def close(self) -> None:
+    def close(self, finished: bool = False) -> None:
         client, self._client = self._client, None
-        if client is not None:
-            with closing(client):
-                client.flush()
+        attempt, self._attempt = self._attempt, None
+        flushed = False
+        try:
+            if client is not None:
+                with closing(client):
+                    client.flush()
+            flushed = True
+        finally:
+            if attempt is not None:
+                self._sender.send_log.ended(attempt, "ok" if finished and flushed else "failed")
 
     def _open(self, base_offset: int) -> None:
         self._attempt_no += 1
-        settings = dict(self._sender.settings)
-        settings["client.id"] += f"-{self._partition_no}-attempt-{self._attempt_no}"
-        self._client = self._sender.connect(settings)
-        self._end = self._client.end_offset(self._sender.topic, self._partition_no)
-        place = f"{self._sender.topic}[{self._partition_no}], connection {self._attempt_no}"
+        sender, client_id = self._sender, self._sender.settings["client.id"]
+        own_id = f"{client_id}-{self._partition_no}-attempt-{self._attempt_no}"
+        self._client = sender.connect({**sender.settings, "client.id": own_id})
+        self._end = self._client.end_offset(sender.topic, self._partition_no)
+        place = f"{sender.topic}[{self._partition_no}], connection {self._attempt_no}"
         log.info("%s: base offset %d, current offset %d", place, base_offset, self._end)
+        self._attempt = Attempt(sender.topic, sender.batch_id, self._partition_no, client_id, base_offset, self._end)
+        sender.send_log.started(self._attempt)
 
     def _send_rest(self, group: _Group) -> dict:
         if self._client is None:
@@ -136,6 +151,8 @@ class _PartitionLink:
                     return _mismatch(group, planned, self._end)
         if rest:
             acknowledged = self._client.send(self._sender.topic, self._partition_no, rest)
+            self._attempt.sent_records += len(rest)
+            self._attempt.sent_bytes += _payload_bytes(rest)
             for planned, actual in zip(range(self._end, end), acknowledged, strict=True):
                 if actual != planned:
                     return _mismatch(group, planned, actual)
@@ -146,11 +163,15 @@ class _PartitionLink:
             "first_offset": first,
             "last_offset": end - 1,
             "records": len(group.messages),
-            "payload_bytes": sum(len(value) for _, value in group.messages if value),
+            "payload_bytes": _payload_bytes(group.messages),
             "skipped": len(skipped),
         }
 
 
+def _payload_bytes(messages: list[Message]) -> int:
+    return sum(len(value) for _, value in messages if value)
+
+
 def _mismatch(group: _Group, planned: int, actual: int) -> dict:
     offsets = {"planned_offset": planned, "actual_offset": actual}
     return {"partition_no": group.partition_no, "group_no": group.group_no, **offsets}

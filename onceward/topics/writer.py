@@ -58,10 +58,11 @@ def write_batch(
 
     Rows are routed over ``width`` partitions, by default all that the topic has. They must be the
     same on every call, in any order. If the topic has moved past the bases, the rows are counted
-    first; partitions that are complete are then neither encoded, shuffled nor sorted again.
+    first; partitions and id ranges with nothing to send or check are then neither encoded, shuffled nor sorted again.
 
     Offsets alone cannot show that another writer added a few records between two calls, and as many
-    rows would be skipped for good. ``verify_replays`` reads back what is about to be skipped and
+    rows would be skipped for good. Such records lie at a partition's end, where a topic that ``checks_last_record``
+    finds them. ``verify_replays`` reads back all that is about to be skipped, from any topic, and
     raises ``UnsafeResume`` unless it is what the batch planned there. Pass the topic's ``ends`` if they
     have just been read.
     """
@@ -80,6 +81,7 @@ def write_batch(
         one_writer_per_partition=topic.one_writer_per_partition,
     )
 
+    starts = dict(ends)
     moved: dict[int, Appended] = {}
     with temporary_tables(), _sendable(rows, quarantine, batch_id, f"{topic.name} {sorted(bases.items())}") as sendable:
         ids = routed_ids(sendable, encoding, width)
@@ -91,13 +93,16 @@ def write_batch(
             progress = check_resumable(topic.name, bases, planned, ends)
             if verify_replays:
                 _check_same_records(plan().where(lies_between(bases, ends)), topic.read_between(bases, ends))
-            if unfinished := planned.keys() - {part.partition_no for part in progress if not part.to_send}:
-                moved = topic.append(plan(end_offsets={number: ends[number] for number in unfinished}))
+            elif topic.checks_last_record:
+                starts |= {part.partition_no: part.current_offset - 1 for part in progress if part.to_skip}
+            complete = (part.partition_no for part in progress if not part.to_send)
+            if unsettled := planned.keys() - {number for number in complete if starts[number] == ends[number]}:
+                moved = topic.append(plan(end_offsets={number: starts[number] for number in unsettled}))
 
     report = []
     for number, base in sorted(bases.items()):
         end, found = moved.get(number, Appended(ends[number]))
-        report.append(Delivered(number, base, ends[number] + found - base, end - found - ends[number]))
+        report.append(Delivered(number, base, starts[number] + found - base, end - found - starts[number]))
     skipped, sent = sum(part.skipped for part in report), sum(part.sent for part in report)
     log.info("%s, batch %d: sent %d rows, skipped %d", topic.name, batch_id, sent, skipped)
     log.debug("%s, batch %d: %s", topic.name, batch_id, report)

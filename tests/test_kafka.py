@@ -80,35 +80,35 @@ def test_consumer_is_closed_if_it_was_opened(kafka):
     kafka.Consumer.return_value.close.assert_called_once()
 
 
-def test_life_of_a_configured_job(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("onceward.jobs.ingest.KafkaTopic", partial(KafkaTopic, connect=kafka_stub.connect))
+def test_life_of_a_configured_job(spark, tmp_path):
     recorded, source = kafka_stub.Recording(tmp_path / "recorded"), tmp_path / "source"
     settings = job_settings(tmp_path, options={"maxFilesPerTrigger": 2})
     config = {"stream-uploading": settings | {"topic-store": None, "bootstrap-servers": str(recorded.folder)}}
+    run = partial(run_job, spark, config, connect=kafka_stub.connect)
     batches = [labelled(range(11)), *(labelled(range(start, start + 10)) for start in (11, 21, 31))]
 
     for batch_id in (0, 1):
         land(source, batches[batch_id])
-        assert run_job(spark, config) == {batch_id: len(batches[batch_id])}
+        assert run() == {batch_id: len(batches[batch_id])}
     assert recorded.records() == expected(*batches[:2], width=2)
 
     land(source, batches[2])
     with recorded.refusing(0, 14), pytest.raises(StreamingQueryException):
-        run_job(spark, config)
+        run()
     assert [len(recorded.values(number)) for number in (0, 1)] == [14, 10]
-    assert run_job(spark, config) == {2: 7}
+    assert run() == {2: 7}
 
     land(source, batches[3])
-    assert run_job(spark, config) == {3: 10}
+    assert run() == {3: 10}
     for commit in (tmp_path / "checkpoint" / "commits").glob("*3*"):
         commit.unlink()
-    assert run_job(spark, config) == {3: 0}
+    assert run() == {3: 0}
     assert recorded.records() == expected(*batches, width=2)
 
     for row in labelled(range(41, 51)):
         land(source, [row])
-    assert run_job(spark, config) == dict.fromkeys(range(4, 9), 2)
-    assert run_job(spark, config) == {}
+    assert run() == dict.fromkeys(range(4, 9), 2)
+    assert run() == {}
     in_any_order = sorted(record[::2] for record in expected(labelled(range(51)), width=2))
     assert sorted(record[::2] for record in recorded.records()) == in_any_order
 
