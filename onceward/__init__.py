@@ -18,12 +18,14 @@ from onceward.jobs.ingest import run_job
 from onceward.jobs.recovery import recover_job
 from onceward.plans.delivery import Encoding, plan_delivery
 from onceward.sources.readers import Source
+from onceward.streaming.fanout import FanOutSink
 from onceward.streaming.journal import OffsetJournal
 from onceward.streaming.sink import ExactlyOnceSink, drain, exactly_once
 from onceward.topics.base import Topic
 from onceward.topics.capture import CapturedTopic
 from onceward.topics.kafka import KafkaTopic
 from onceward.topics.quarantine import Quarantine
+from onceward.topics.send_log import read_send_log
 from onceward.topics.store import TopicStore
 from onceward.topics.writer import write_batch
 
@@ -32,6 +34,7 @@ __all__ = [
     "ConfigError",
     "Encoding",
     "ExactlyOnceSink",
+    "FanOutSink",
     "JobConfig",
     "JournalError",
     "KafkaTopic",
@@ -48,6 +51,7 @@ __all__ = [
     "exactly_once",
     "plan_delivery",
     "read_history",
+    "read_send_log",
     "recover_job",
     "run_job",
     "write_batch",

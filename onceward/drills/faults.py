@@ -10,8 +10,9 @@ from onceward.errors import OncewardError
 from onceward.functions.routing import Offsets
 from onceward.plans.delivery import Plan
 from onceward.runtime.paths import SharedPath
+from onceward.streaming.fanout import FanOutSink
 from onceward.streaming.journal import OffsetJournal
-from onceward.streaming.sink import ExactlyOnceSink
+from onceward.streaming.sink import BatchSink
 from onceward.topics.base import Appended, Topic
 from onceward.topics.capture import CaptureClient
 from onceward.topics.client import Message
@@ -26,6 +27,8 @@ class CrashingTopic(Topic):
 
     def __init__(self, topic: Topic, batch_id: int, gets_through: Column):
         self.name = topic.name
+        self.one_writer_per_partition = topic.one_writer_per_partition
+        self.checks_last_record = topic.checks_last_record
         self._topic = topic
         self._batch_id = batch_id
         self._gets_through = gets_through
@@ -57,6 +60,20 @@ class CrashingJournal(OffsetJournal):
         draft.write_text(text)
 
 
+class CrashingFanOut(FanOutSink):
+    """Dies in batch ``batch_id``, after serving half of the topics that it has rows for."""
+
+    def __init__(self, batch_id: int, *arguments, **options):
+        super().__init__(*arguments, **options)
+        self._batch_id = batch_id
+
+    def _serve(self, shares: dict[int, DataFrame], batch_id: int) -> None:
+        if batch_id != self._batch_id:
+            return super()._serve(shares, batch_id)
+        super()._serve({number: shares[number] for number in sorted(shares)[1::2]}, batch_id)
+        raise PlannedCrash(f"between the topics of batch {batch_id}")
+
+
 class DyingClient(CaptureClient):
     """Loses the first connection to each partition once that ends at its offset in ``fatal``."""
 
@@ -77,9 +94,7 @@ class DyingClient(CaptureClient):
         return offsets
 
 
-def crashes(
-    sink: ExactlyOnceSink, stream: DataFrame, output_mode: str = "append", arrivals: Iterable | None = None
-) -> bool:
+def crashes(sink: BatchSink, stream: DataFrame, output_mode: str = "append", arrivals: Iterable | None = None) -> bool:
     """Run the job to its end, and tell whether that was the planned crash."""
     try:
         sink.drain(stream, output_mode, arrivals=arrivals)

@@ -12,7 +12,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onceward.drills.faults import CrashingJournal, CrashingTopic, DyingClient, PlannedCrash, crashes
+from onceward.drills.faults import CrashingFanOut, CrashingJournal, CrashingTopic, DyingClient, PlannedCrash, crashes
+from onceward.drills.lifecycle import JobLifecycle
 from onceward.errors import ensure
 from onceward.functions.routing import by_partition, route
 from onceward.jobs.checkpoints import read_history
@@ -20,21 +21,24 @@ from onceward.jobs.config import JobConfig
 from onceward.jobs.ingest import run_job
 from onceward.jobs.recovery import recover_job
 from onceward.jobs.sandbox import PARTITIONS, TOPIC, Sandbox, from_zero, routing_id, sandbox
+from onceward.plans.history import POSITION
 from onceward.plans.progress import open_batch_progress
-from onceward.runtime.scratch import materialize, work_folder
-from onceward.runtime.session import local_table
+from onceward.runtime.scratch import materialize, temporary_folder, work_folder
+from onceward.runtime.session import SHARED_GENERATED_CODE, local_table, session_settings
 from onceward.sources.staging import Feed
 from onceward.sources.tables import DATA_COLUMNS, ID_COLUMN, Tables
+from onceward.streaming.fanout import FanOutSink
 from onceward.streaming.sink import ExactlyOnceSink
 from onceward.topics.capture import CapturedTopic
 from onceward.topics.records import payload_text
-from onceward.topics.store import StoredTopic
+from onceward.topics.store import StoredTopic, TopicStore
 from onceward.topics.writer import write_batch
 
 FAILING_BATCH = 1
 GROWN_PARTITIONS = 24
 EVENT_PARTITIONS = 4
 RUNS_TO_FINISH = 4
+LOTS = 5
 
 # A run that dies in the middle of a batch has sent this many rows, plus p, to each partition p.
 SENT_BEFORE_CRASH = 3
@@ -172,6 +176,35 @@ def events_recovery_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return partitions.join(summary, "partition_no", "left").fillna(0, ["records", "distinct_ids", "resumed"])
 
 
+def broker_job_lifecycle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run a broker job over new files, two crashes and an idle restart; show what its senders found and sent."""
+    with sandbox(spark) as box:
+        job = JobLifecycle(box, Tables(spark, sf_dir)["source_rows"], F.pmod("file_id", F.lit(LOTS)), split_lot=4)
+        job.run(lot=0)
+        job.run(lot=1)
+        job.run(lot=2, dies_after=_first_rows())
+        job.run()
+        job.run(lot=3, dies_after=F.lit(True))
+        job.run()
+        job.run(lot=4)
+        job.run()
+    return job.reports()
+
+
+def stream_fanout_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Split one stream over the topics of its files, through a crash that leaves a batch in only some of them."""
+    tables, folder = Tables(spark, sf_dir), work_folder(spark, "delivery")
+    store = TopicStore(spark, folder / "topics")
+    topics = [store.create(row.topic, row.partition_count) for row in tables["topics"].collect()]
+    job = (spark, topics, folder / "checkpoint", ID_COLUMN, folder / "unrouted")
+    with temporary_folder(spark, "source") as scratch, session_settings(spark, SHARED_GENERATED_CODE):
+        feed = Feed(tables["source_rows"], F.unix_date("load_date"), [*DATA_COLUMNS, "file_id"], scratch)
+        stream = feed.stream().join(tables["source_files"].select("file_id", "topic"), "file_id", "left")
+        crashes(CrashingFanOut(FAILING_BATCH, *job, columns=DATA_COLUMNS), stream, arrivals=feed.arrivals())
+        FanOutSink(*job, columns=DATA_COLUMNS).drain(stream, arrivals=feed.arrivals())
+    return store.read().select(*POSITION, "batch_id", payload_text())
+
+
 def _job(box: Sandbox, feed: Feed) -> JobConfig:
     return replace(JobConfig.from_mapping(box.config("parquet", ID_COLUMN)), source=feed.source)
 

@@ -94,3 +94,31 @@ LEFT JOIN (SELECT event_id, {modulo(hash_bigint("event_id"), 4)} AS partition_no
 USING (partition_no)
 GROUP BY partition_no
 """
+
+BROKER_JOB_LIFECYCLE = f"""
+WITH {MESSAGES}, lots AS (
+    SELECT *, {modulo("file_id", 5)} AS lot FROM messages
+), based AS (
+    SELECT *, min(log_offset) OVER (PARTITION BY partition_no, lot) AS base_offset
+    FROM {delivered("lots", "lot, record_id NULLS FIRST")}
+), attributed AS (
+    SELECT *, [1, 2, if(log_offset - base_offset < 3 + partition_no, 3, 4), 5, 7][lot + 1] AS sent_by FROM based
+)
+SELECT run_no, partition_no, base_offset, base_offset + count(*) FILTER (sent_by < run_no) AS current_offset,
+       count(*) FILTER (sent_by < run_no) AS skipped, count(*) FILTER (sent_by = run_no) AS sent,
+       sum(if(sent_by = run_no, strlen(payload), 0))::BIGINT AS sent_bytes
+FROM attributed JOIN (VALUES (1, 0), (2, 1), (3, 2), (4, 2), (5, 3), (6, 3), (7, 4)) runs(run_no, lot) USING (lot)
+GROUP BY run_no, partition_no, base_offset
+"""
+
+STREAM_FANOUT_DELIVERY = f"""
+WITH {MESSAGES}, routed AS (
+    SELECT topic, {modulo("id_hash", "partition_count")} AS partition_no, day_no, record_id, payload
+    FROM messages JOIN source_files USING (file_id) JOIN topics USING (topic)
+)
+SELECT topic, partition_no,
+       row_number() OVER (PARTITION BY topic, partition_no ORDER BY day_no, record_id NULLS FIRST, payload) - 1
+           AS log_offset,
+       day_no AS batch_id, payload
+FROM routed
+"""

@@ -54,6 +54,11 @@ def local_session(
     return builder.config(map=chosen).getOrCreate()
 
 
+def copy_of_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which another thread can change without affecting this one."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a ``with`` block, then restore the old ones."""

@@ -82,6 +82,10 @@ class Feed:
             (self._held / f"instalment={value}").publish_as(self._landing / f"instalment-{value}")
         return value
 
+    def file_count(self, instalment: int) -> int:
+        """The number of files in an instalment that has landed."""
+        return len((self._landing / f"instalment-{instalment}").names())
+
     def arrivals(self, count: int | None = None) -> Iterator[int]:
         """For ``drain``: lands one instalment at each step, ``count`` of them or all that are left."""
         return islice(iter(self.land, None), count)

@@ -7,6 +7,7 @@ base offsets, so the replay makes the same plan and sends only what the topic st
 from __future__ import annotations
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from threading import Lock
 
@@ -28,30 +29,11 @@ log = logging.getLogger(__name__)
 _callback_setup = Lock()
 
 
-class ExactlyOnceSink:
-    """A ``foreachBatch`` function that delivers every row of a stream to ``topic`` once.
+class BatchSink(ABC):
+    """A ``foreachBatch`` function that belongs to one checkpoint, because its journals lie there."""
 
-    ``quarantine`` and ``verify_replays`` are as for ``write_batch``. ``on_batch`` is told what each batch
-    did to each partition, before Spark commits the batch.
-    """
-
-    def __init__(
-        self,
-        topic: Topic,
-        journal: OffsetJournal,
-        encoding: Encoding | str,
-        *,
-        quarantine: Quarantine | None = None,
-        verify_replays: bool = False,
-        on_batch: Callable[[int, list[Delivered]], None] | None = None,
-    ):
-        self._topic = topic
-        self._journal = journal
-        self._encoding = encoding
-        self._quarantine = quarantine
-        self._verify_replays = verify_replays
-        self._on_batch = on_batch
-        self._claimed_by: str | None = None
+    def __init__(self, checkpoint_dir: Location):
+        self._checkpoint_dir = checkpoint_dir
         self._failure: OncewardError | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -62,8 +44,8 @@ class ExactlyOnceSink:
             raise
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """An unstarted writer whose checkpoint is the folder that holds the journal."""
-        return batch_writer(stream, self._journal.checkpoint_dir, self)
+        """An unstarted writer on this sink's checkpoint."""
+        return batch_writer(stream, self._checkpoint_dir, self)
 
     def drain(
         self, stream: DataFrame, output_mode: str = "append", one_batch: bool = False, arrivals: Iterable | None = None
@@ -77,8 +59,39 @@ class ExactlyOnceSink:
                 raise
             raise self._failure from None
 
+    @abstractmethod
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        """Deliver a micro-batch, of which an earlier attempt may have delivered any part."""
+
+
+class ExactlyOnceSink(BatchSink):
+    """A ``foreachBatch`` function that delivers every row of a stream to ``topic`` once.
+
+    ``quarantine`` and ``verify_replays`` are as for ``write_batch``. ``on_batch`` is told what each batch
+    did to each partition, before Spark commits the batch.
+    """
+
+    def __init__(
+        self,
+        topic: Topic,
+        journal: OffsetJournal,
+        encoding: Encoding | str,
+        *,
+        quarantine: Quarantine | None = None,
+        verify_replays: bool = False,
+        on_batch: Callable[[int, list[Delivered]], None] | None = None,
+    ):
+        super().__init__(journal.checkpoint_dir)
+        self._topic = topic
+        self._journal = journal
+        self._encoding = encoding
+        self._quarantine = quarantine
+        self._verify_replays = verify_replays
+        self._on_batch = on_batch
+        self._claimed_by: str | None = None
+
+    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        query_id = running_query_id(batch)
         log.info("%s, batch %d: run by query %s", self._topic.name, batch_id, query_id)
         if query_id != self._claimed_by:
             self._journal.claim(query_id, batch_id)
@@ -112,6 +125,11 @@ def exactly_once(
     return ExactlyOnceSink(topic, journal, encoding, **options).writer(stream)
 
 
+def running_query_id(batch: DataFrame) -> str:
+    """The id of the streaming query that is delivering ``batch``. It lasts as long as the checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def batch_writer(
     stream: DataFrame, checkpoint_dir: Location, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
