@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onceward.audits import attempts, content, files, journal, placement, versions
+from onceward.audits import attempts, checkpoints, content, files, journal, placement, versions
 from onceward.functions.journal_bodies import partition_bases, with_bases
 from onceward.plans.history import BATCH
 from onceward.runtime.scratch import work_folder
@@ -117,3 +117,10 @@ def update_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell first versions, updates and repeats apart, and flag ids that span partitions."""
     records = Tables(spark, sf_dir)["topic_records"]
     return versions.version_history(records, DATA_SCHEMA[ID_COLUMN], DATA_SCHEMA["event_time"])
+
+
+def checkpoint_file_states(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell from the checkpoints which source files may be archived, and which missing ones would block a restart."""
+    tables = Tables(spark, sf_dir)
+    path = F.concat(F.lit("file://"), "folder", F.lit("/"), "file_name").alias("path")
+    return checkpoints.file_states(tables["checkpoint_lines"], tables["source_files"].select("topic", path, "file_id"))

@@ -1,6 +1,6 @@
 """What the audits return, in DuckDB's SQL."""
 
-from onceward.functions.expressions_sql import crc32, hash_bigint, modulo
+from onceward.functions.expressions_sql import crc32, hash_bigint, integer_member, modulo, whole_object
 from onceward.plans.history_sql import BASES, DECODED, FILED, OWNED, PLANS
 
 _OWNED_IDS = f"""{BASES}, {OWNED}, {DECODED}, owned_ids AS (
@@ -197,3 +197,34 @@ SELECT topic, partition_no, log_offset, record_id, change_type,
        count(DISTINCT partition_no) OVER same_id > 1 AS is_split
 FROM typed WINDOW same_id AS (PARTITION BY topic, record_id)
 """
+
+_FILE_NUMBER = "(0|[1-9][0-9]{0,17})"
+
+CHECKPOINT_FILE_STATES = f"""
+WITH parsed AS (
+    SELECT *, {whole_object("raw_text")} AS document FROM checkpoint_lines
+), batches AS (
+    SELECT topic, try_cast(file_path[9:] AS BIGINT) AS batch_id,
+           {integer_member("document", "logOffset")} AS last_listing
+    FROM parsed WHERE line_no = 3 AND regexp_full_match(file_path, 'offsets/{_FILE_NUMBER}')
+), listed AS (
+    SELECT topic, document ->> '$.path' AS path, min({integer_member("document", "batchId")}) AS listing
+    FROM parsed
+    WHERE regexp_full_match(file_path, 'sources/0/{_FILE_NUMBER}([.]compact)?')
+      AND json_type(document, '$.path') = 'VARCHAR'
+    GROUP BY 1, 2 HAVING listing IS NOT NULL
+), taken AS (
+    SELECT *, (SELECT batch_id FROM batches b WHERE b.topic = l.topic AND last_listing >= listing
+               ORDER BY last_listing, batch_id LIMIT 1) AS batch_id
+    FROM listed l
+), commits AS (
+    SELECT DISTINCT topic, try_cast(file_path[9:] AS BIGINT) AS batch_id, true AS is_committed
+    FROM checkpoint_lines WHERE regexp_full_match(file_path, 'commits/{_FILE_NUMBER}')
+)
+SELECT topic, path, file_id, listing, batch_id,
+       CASE WHEN listing IS NULL THEN 'unlisted' WHEN batch_id IS NULL THEN 'listed'
+            WHEN is_committed THEN 'committed' ELSE 'open' END AS state,
+       file_id IS NULL AND state != 'committed' AS blocks_restart
+FROM taken LEFT JOIN commits USING (topic, batch_id)
+FULL JOIN (SELECT topic, 'file://' || folder || '/' || file_name AS path, file_id FROM source_files) USING (topic, path)
+"""

@@ -39,6 +39,7 @@ _SCHEMAS = {
     ),
     "json_lines": "file_name string, line_no long, raw_text string",
     "csv_lines": "file_name string, line_no long, raw_text string",
+    "checkpoint_lines": "topic string, file_path string, line_no long, raw_text string",
     "topics": "topic string, partition_count int, replica_count int",
 }
 

@@ -138,6 +138,7 @@ def odd_tables(seed: int = 1) -> dict[str, pa.Table]:
         "csv_lines": _lines(
             [["", "id;a;b;c;d;e", *_CSV_LINES[:8]], ["0;0;;a header that parses;;", *_CSV_LINES[8:]], [""]]
         ),
+        "checkpoint_lines": _checkpoint_lines(files),
         "typed_rows": _typed_rows(random),
         "job_configs": _job_configs(),
         **_shared_tables(random),
@@ -260,6 +261,31 @@ def _lines(files: list[list[str]]) -> pa.Table:
     return _table(lines[::-1], {"file_name": pa.string(), "line_no": pa.int64(), "raw_text": pa.string()})
 
 
+def _checkpoint_lines(files: list[dict]) -> pa.Table:
+    def entry(path: object, listing: object) -> str:
+        return json.dumps({"path": path, "timestamp": 0, "batchId": listing})
+
+    # Batches that take two listings or none, and some whose name or last line does not count.
+    ends = {"0": 12, "1": 14, "2": 14, "3": '"15"', "4": "16} x", "05": 16, ".6.tmp": 16, "6\n": 16, "7": 17, "8": 18}
+    shared = {f"offsets/{name}": ["v1", '{"logOffset":19}', f'{{"logOffset":{end}}}'] for name, end in ends.items()}
+    shared |= {f"commits/{name}": ["v1", "{}"] for name in ("0", "1", "7", "08", "9" * 19)}
+    shared |= {"metadata": ['{"id":"q"}'], "sources/0/.20.tmp": ["v1", entry("file:///hidden", 20)]}
+    gone = [entry(f"file:///gone/{listing}", listing) for listing in (-(2**63), 13, 18, 2**63 - 1)]
+    broken = [entry(5, 13), entry(None, 13), entry("file:///a", 1.0), entry("file:///b", 2**63), gone[1][:-1]]
+
+    lines = []
+    for topic in _FED_TOPICS[:5]:
+        read = [file for file in files if file["topic"] == topic and file["batch_id"] is not None]
+        listed = [entry(f"file://{file['folder']}/{file['file_name']}", file["batch_id"]) for file in read]
+        logs = {
+            "sources/0/19.compact": ["v1", *listed, *gone, *broken],
+            "sources/0/20": ["v1", *listed[:2], entry("file:///gone/13", 20)],
+        }
+        lines += [(topic, name, *line) for name, texts in (shared | logs).items() for line in enumerate(texts, 1)]
+    text = pa.string()
+    return _table(lines, {"topic": text, "file_path": text, "line_no": pa.int64(), "raw_text": text})
+
+
 def _typed_rows(random: Random) -> pa.Table:
     times = [None, _START, _START + timedelta(microseconds=120_450), _START + timedelta(milliseconds=7)]
     doubles = [None, float("nan"), float("inf"), float("-inf"), -0.0, 3.0, 2.5e7, -1.5e-5, 0.001, 1 / 3]
