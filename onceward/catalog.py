@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
-from onceward.audits import content, files, journal, placement
+from onceward.audits import attempts, content, files, journal, placement
 from onceward.audits import queries as audits
 from onceward.drills import queries as drills
 from onceward.functions import queries as functions
@@ -53,6 +53,12 @@ AUDITS: dict[str, Callable[..., DataFrame]] = {
     "approx_payload_sizes": traffic.message_sizes,
 }
 
+# These take a job's send log and its journal.
+SEND_AUDITS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "attempt_overlaps": lambda send_log, _: attempts.concurrent_attempts(send_log),
+    "retry_report": attempts.retries,
+}
+
 
 def run_audit(name: str, history: History, id_column: str) -> DataFrame:
     """Run an audit on the tables of ``history`` that its parameters name."""

@@ -10,14 +10,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from onceward.catalog import AUDITS, QUERIES, run_audit
-from onceward.errors import OncewardError, ensure
+from onceward.catalog import AUDITS, QUERIES, SEND_AUDITS, run_audit
+from onceward.errors import ConfigError, OncewardError, ensure
 from onceward.jobs.checkpoints import read_history
 from onceward.jobs.config import JobConfig
 from onceward.jobs.fleet import run_jobs
 from onceward.jobs.recovery import recover_job
 from onceward.runtime.scratch import materialize
 from onceward.runtime.session import job_session
+from onceward.streaming.journal import OffsetJournal
+from onceward.topics.send_log import read_send_log
 from onceward.topics.store import TopicStore
 
 
@@ -47,8 +49,14 @@ def _recover(args: argparse.Namespace) -> None:
 
 def _audit(args: argparse.Namespace) -> None:
     config = JobConfig.from_file(args.config)
-    history = read_history(job_session(f"onceward {args.name}"), config)
-    result = run_audit(args.name, history, config.encoding.id_column)
+    spark = job_session(f"onceward {args.name}")
+    if args.name in AUDITS:
+        result = run_audit(args.name, read_history(spark, config), config.encoding.id_column)
+    elif config.send_log_dir is None:
+        raise ConfigError(f"{args.name} needs a job with a send-log-dir")
+    else:
+        journal = OffsetJournal(spark, config.checkpoint_dir, config.target_topic)
+        result = SEND_AUDITS[args.name](read_send_log(spark, config.send_log_dir), journal.entries())
     if args.expect_none:
         result = materialize(result)
     _emit(result, args.output)
@@ -69,7 +77,7 @@ def _query(args: argparse.Namespace) -> None:
 
 def _list(args: argparse.Namespace) -> None:
     for name, query in QUERIES.items():
-        print(f"{name:31} {'*' if name in AUDITS else ' '} {query.__doc__.splitlines()[0]}")
+        print(f"{name:31} {'*' if name in AUDITS | SEND_AUDITS else ' '} {query.__doc__.splitlines()[0]}")
     print("\n* also runs on a configured job, with the audit command")
 
 
@@ -95,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     recover.set_defaults(command=_recover)
 
     audit = commands.add_parser("audit", parents=[output], help="check a job against its source and topic")
-    audit.add_argument("name", choices=AUDITS, metavar="NAME")
+    audit.add_argument("name", choices=AUDITS | SEND_AUDITS, metavar="NAME")
     audit.add_argument("config", metavar="CONFIG")
     audit.add_argument("--expect-none", action="store_true", help="exit with 1 if the result has any rows")
     audit.set_defaults(command=_audit)

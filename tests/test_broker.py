@@ -216,6 +216,23 @@ def test_write_fails_if_foreign_records_land_after_it_began(spark, any_size, tmp
     assert stopped.value.mismatches == [("orders", 0, at, at + count)]
 
 
+@pytest.mark.parametrize("foreign", [1, 20])
+def test_replay_notices_foreign_records_that_landed_between_two_runs(spark, any_size, tmp_path, foreign):
+    topic = CapturedTopic(spark, "orders", tmp_path, 1)
+    write_batch(frame(spark, labelled([*range(10), *range(100, 100 + foreign)])), topic, "id", {0: 0})
+    with pytest.raises(OffsetMismatch):
+        write_batch(frame(spark, labelled(range(30))), topic, "id", {0: 0})
+    assert topic.end_offsets() == {0: 10 + foreign}
+
+
+def test_replay_that_checks_no_record_starts_no_sender_for_a_complete_partition(spark, tmp_path):
+    counted = partial(CountedClient, tmp_path / "connections")
+    topic = CapturedTopic(spark, "orders", tmp_path / "topic", 1, counted, check_last_record=False)
+    reports = [write_batch(frame(spark, labelled(range(5))), topic, "id", {0: 0}) for _ in range(2)]
+    assert reports == [[(0, 0, 0, 5)], [(0, 0, 5, 0)]]
+    assert (tmp_path / "connections").read_text().count("attempt") == 1
+
+
 class CountedClient(CaptureClient):
     """Notes each connection in the file ``connections``."""
 
