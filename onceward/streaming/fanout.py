@@ -64,6 +64,7 @@ class FanOutSink(BatchSink):
         self._topic_column = topic_column
         self._columns = columns
         self._parallel = parallel
+        self._sessions: dict[int, SparkSession] = {}
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_folder(batch.sparkSession, "fanout") as scratch:
@@ -73,7 +74,7 @@ class FanOutSink(BatchSink):
             self._serve(shares, batch_id)
 
     def _split(self, batch: DataFrame, folder: SharedPath) -> dict[int, DataFrame]:
-        """The rows of each topic that has any. Each table has its own session, whose settings its plan may change."""
+        """The rows of each topic that has any. A topic keeps a session of its own, since plans change settings."""
         names, wanted = F.lit(self._names).cast("array<string>"), F.col(self._topic_column).cast("string")
         topic_no = F.coalesce(F.array_position(names, wanted), F.lit(_NO_TOPIC))
         numbered = batch.select(F.struct("*").alias("row"), topic_no.alias("topic_no"))
@@ -81,8 +82,11 @@ class FanOutSink(BatchSink):
 
         shares = {}
         for name in folder.names():
-            files = SharedPath(copy_of_session(batch.sparkSession), folder / name)
-            shares[int(name.removeprefix("topic_no="))] = read_parquet(files, numbered.schema[:1]).select("row.*")
+            number = int(name.removeprefix("topic_no="))
+            if number not in self._sessions:
+                self._sessions[number] = copy_of_session(batch.sparkSession)
+            files = SharedPath(self._sessions[number], folder / name)
+            shares[number] = read_parquet(files, numbered.schema[:1]).select("row.*")
         return shares
 
     def _serve(self, shares: dict[int, DataFrame], batch_id: int) -> None:
