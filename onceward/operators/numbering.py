@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from onceward.operators.ranges import range_number
 from onceward.runtime.scratch import materialize
 from onceward.runtime.sizing import broadcast_if_short, groups_fit, slice_count
 
@@ -74,16 +75,34 @@ def running_total(
 def _sorted_slices(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
     """Add ``_group``, ``_slice`` and a ``_position`` that rises by 1 along each sorted slice.
 
-    Spark draws range boundaries from a sample, so the result is written down before anything
+    Range boundaries are drawn from a sample, so the result is written down before anything
     depends on them. Identical rows are told apart by the input split they came from: that spreads
     a flood of copies over many slices and, unlike a random salt, is the same when a task is retried.
     """
-    ranged = rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(
-        slice_count(rows), *groups, *order, "_split"
-    )
+    ranged = _in_ranges(rows.withColumn("_split", F.spark_partition_id()), [*groups, *order, "_split"])
     numbered = number_in_tasks(ranged.drop("_split"), [*groups, *order], "_position")
     sliced = materialize(numbered.withColumn("_slice", F.spark_partition_id()))
-    return sliced.withColumn("_group", F.struct(*groups))
+    return sliced.withColumn("_group", _group_key(rows, groups))
+
+
+def _in_ranges(rows: DataFrame, keys: Order) -> DataFrame:
+    """Deal ``rows`` to tasks by ranges of ``keys``.
+
+    ``repartitionByRange`` collects some hundred keys per range on the driver, which is too much where they hold
+    payloads. If the keys are column names and one is binary, the sample therefore stays on the executors.
+    """
+    slices, types = slice_count(rows), dict(rows.dtypes)
+    if not all(isinstance(key, str) for key in keys) or "binary" not in map(types.get, keys):
+        return rows.repartitionByRange(slices, *keys)
+    keyed = rows.withColumn("_key", F.struct(*dict.fromkeys(keys)))
+    ranged = keyed.withColumn("_range", range_number(keyed, "_key", slices)).drop("_key")
+    return ranged.repartitionById(slices, "_range").drop("_range")
+
+
+def _group_key(rows: DataFrame, groups: Sequence[str]) -> Column:
+    """A join key that is never null. A plain number makes a far smaller broadcast table than a struct."""
+    plain = len(groups) == 1 and any(field.name == groups[0] and not field.nullable for field in rows.schema)
+    return F.col(groups[0]) if plain else F.struct(*groups)
 
 
 def _in_earlier_slices(total: str) -> Column:

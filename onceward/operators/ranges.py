@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -38,12 +38,12 @@ def range_number(rows: DataFrame, column: str, ranges: int, min_rows: int = 1) -
 
 
 def _evenly_spaced(sample: DataFrame, column: str, ranges: int) -> Column:
-    """The values that cut ``sample`` into equal parts, as a constant array."""
-    picked = F.transform(
-        F.sequence(F.lit(1), F.lit(ranges - 1)),
-        lambda number: F.get("values", (number / ranges * F.size("values")).cast("int")),
-    )
-    in_order = sample.agg(F.sort_array(F.collect_list(column)).alias("values"))
+    """The values that cut ``sample`` into equal parts, as a constant array.
+
+    Values may be long, so the sample goes through a sort that can spill, and only the cuts are collected.
+    """
+    parts = sample.where(F.col(column).isNotNull()).withColumn("_part", F.ntile(ranges).over(Window.orderBy(column)))
+    cuts = parts.where("_part > 1").groupBy("_part").agg(F.min(column).alias("cut"))
     # JSON carries values of any type into the plan, where Catalyst folds them to a literal.
-    text = in_order.select(to_payload(picked, MICROSECOND_TIMES)).first()[0]
+    text = cuts.agg(to_payload(F.sort_array(F.collect_list("cut")), MICROSECOND_TIMES)).first()[0]
     return from_payload(F.lit(text), ArrayType(sample.schema[column].dataType), MICROSECOND_TIMES)

@@ -29,7 +29,7 @@ SEND_ORDER = ("id", "msg_value")
 
 _MIN_TASK_BYTES = 128 << 10
 _MOST_PIECES_PER_BLOCK = 16
-_PIECES = "partition_no int, id_range int, piece_no int, first_rank long"
+_PIECES = "partition_no int, id_range int, piece_no int not null, first_rank long"
 
 
 @dataclass(frozen=True)

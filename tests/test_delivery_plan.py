@@ -14,6 +14,7 @@ from onceward.runtime.sizing import TASK_BYTES
 from tests.comparing import physical_plan, tuples
 from tests.conftest import AS_IF_LARGE
 from tests.small_rows import ODD_ROWS, expected, frame, held, labelled
+from tests.stages import finished_stages
 
 FROM_ZERO = {0: 0, 1: 0, 2: 0}
 MANY_RANGES = {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "33"}
@@ -78,6 +79,18 @@ def test_a_third_of_the_rows_on_one_id_is_shared_among_tasks(spark, hot_id, hot_
     assert max(count for _, count, _ in tasks) < 30_000 / 12
 
 
+def test_payloads_of_a_hot_id_are_not_sampled_on_the_driver(spark):
+    # The labels differ only after a long common start.
+    rows = spark.range(0, 4000, 1, 4).selectExpr("7L AS id", "concat(repeat('x', 5000), id) AS label")
+    with session_settings(spark, MANY_RANGES), finished_stages(spark) as stages:
+        records = plan_delivery(rows, "orders", "id", FROM_ZERO).records
+
+    assert 0 < sum(stage.resultSize() for stage in stages) < 4000 * 5000 / 10
+    assert max(count for _, count in tuples(records.groupBy(F.spark_partition_id()).count())) < 4000 / 3
+    in_short = expected([(7, f"x{number}") for number in range(4000)], width=3)
+    assert held(records) == [(number, offset, text.replace("x", "x" * 5000)) for number, offset, text in in_short]
+
+
 @pytest.mark.parametrize("settings", [{}, MANY_RANGES], ids=["small", "large"])
 def test_one_shuffle_and_one_sort_with_encoding_after_the_shuffle(spark, settings):
     with session_settings(spark, settings):

@@ -45,6 +45,13 @@ def test_number_rows_counts_through_copies_and_null_groups(spark, any_size):
     assert Counter(tuples(numbered)) == Counter((key, place) for key in (None, 1) for place in range(45))
 
 
+def test_number_rows_by_payloads(spark, any_size):
+    payloads = [None, b"", b"\x00", b"a", b"a\x00", b"ab", b"\x7f", b"\x80", b"\xff"]
+    wanted = [(key, payloads[place // 3], place) for key in (None, "", "é") for place in range(3 * len(payloads))]
+    rows = local_table(spark, [row[:2] for row in Random(0).sample(wanted, len(wanted))], "key string, payload binary")
+    assert Counter(tuples(number_rows(rows, ["key"], ["payload"], "place"))) == Counter(wanted)
+
+
 def test_running_total(positions, any_size):
     totals = running_total(positions, ["key"], ["at"], "weight", "total").select("key", "at", "total")
     wanted = [
