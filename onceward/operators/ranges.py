@@ -11,16 +11,17 @@ from onceward.functions.payloads import MICROSECOND_TIMES, from_payload, to_payl
 _SAMPLES_PER_RANGE = 32
 
 
-def range_number(rows: DataFrame, column: str, ranges: int, min_rows: int = 1) -> Column:
+def range_number(rows: DataFrame, column: str, ranges: int, min_rows: int = 1, count: int | None = None) -> Column:
     """The range that holds each row's value, from 0 to at most ``ranges - 1``.
 
     Fewer ranges are used if they would hold less than ``min_rows`` each. Equal values share a range,
-    higher values never get a lower one, and nulls are in the first.
+    higher values never get a lower one, and nulls are in the first. Pass the row ``count`` if it is known.
 
     ``repartitionByRange`` draws new boundaries for every job. These are drawn once and become part of
     the expression, so one job can count the ranges from this column alone and another can rely on it.
     """
-    count = rows.count() if ranges > 1 else 0
+    if count is None:
+        count = rows.count() if ranges > 1 else 0
     ranges = min(ranges, count // min_rows)
     if ranges <= 1:
         return F.lit(0)

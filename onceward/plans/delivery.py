@@ -15,6 +15,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from onceward.functions.payloads import to_payload
 from onceward.functions.routing import Offsets, base_offset, by_partition, route
@@ -22,13 +23,24 @@ from onceward.operators.numbering import number_by_slices, number_by_window, num
 from onceward.operators.ranges import range_number
 from onceward.runtime.scratch import materialize
 from onceward.runtime.session import local_table
-from onceward.runtime.sizing import CROWDED, block_rows, groups_fit, input_bytes, is_tiny, prunes_columns, slice_count
+from onceward.runtime.sizing import (
+    CROWDED,
+    block_rows,
+    groups_fit,
+    input_bytes,
+    is_tiny,
+    prunes_columns,
+    slice_count,
+    sortable_rows,
+)
 
 # Ids may repeat or be null, so the payload breaks ties. Rows that still tie are interchangeable.
 SEND_ORDER = ("id", "msg_value")
 
 _MIN_TASK_BYTES = 128 << 10
 _MOST_PIECES_PER_BLOCK = 16
+# What a sort holds of a record besides its payload, and a typical value in JSON with its punctuation.
+_RECORD_BYTES, _VALUE_BYTES = 64, 12
 _PIECES = "partition_no int, id_range int, piece_no int not null, first_rank long"
 
 
@@ -135,17 +147,27 @@ def plan_delivery(
         routed, ids = (table.where(F.col("partition_no").isin(*end_offsets)) for table in (routed, ids))
         already_sent = {number: end - bases.get(number, end) for number, end in end_offsets.items()}
 
-    whole_partitions = groups_fit(routed, ["partition_no"], width, not one_writer_per_partition, keys=ids)
+    task_rows = sortable_rows(rows.sparkSession, _RECORD_BYTES + _payload_bytes(routed.schema["content"].dataType))
+    whole_partitions = groups_fit(
+        routed, ["partition_no"], width, not one_writer_per_partition, keys=ids, most_rows=CROWDED * task_rows
+    )
     if whole_partitions:
         ranked = _rank_whole_partitions(routed, encoding, width)
     else:
-        ranked = _rank_in_id_ranges(routed, ids, encoding, already_sent)
+        ranked = _rank_in_id_ranges(routed, ids, encoding, already_sent, task_rows)
 
     known = {"topic": F.lit(topic), "batch_id": F.lit(batch_id), "base_offset": base_offset(bases)}
     plan = Plan(envelope(ranked.withColumns(known)), width, batch_id, in_send_order=whole_partitions)
     return plan if end_offsets is None else plan.where(F.col("log_offset") >= by_partition(end_offsets))
 
 
+def _payload_bytes(content: DataType) -> int:
+    """Roughly how long a payload is with short values. It repeats every column name, which no stored size shows."""
+    if isinstance(content, StructType):
+        return sum(len(member.name) + _payload_bytes(member.dataType) for member in content)
+    return _payload_bytes(content.elementType) if isinstance(content, ArrayType) else _VALUE_BYTES
+
+
 def _rank_whole_partitions(routed: DataFrame, encoding: Encoding, width: int) -> DataFrame:
     """``send_rank`` from one task per partition, or from fewer if the batch is very small."""
     tasks = min(width, input_bytes(routed) // _MIN_TASK_BYTES + 1)
@@ -155,21 +177,24 @@ def _rank_whole_partitions(routed: DataFrame, encoding: Encoding, width: int) ->
     return number_by_window(messages, ["partition_no"], SEND_ORDER, "send_rank")
 
 
-def _rank_in_id_ranges(routed: DataFrame, ids: DataFrame, encoding: Encoding, already_sent: Offsets) -> DataFrame:
-    """``send_rank`` for partitions of any size, each cut into *pieces* by ranges of ids.
+def _rank_in_id_ranges(
+    routed: DataFrame, ids: DataFrame, encoding: Encoding, already_sent: Offsets, task_rows: int
+) -> DataFrame:
+    """``send_rank`` for partitions of any size, each cut by ranges of ids into *pieces* of up to about ``task_rows``.
 
     Counting the pieces reads only the ids and tells each piece its first rank. ``already_sent`` has a
     number of rows for every partition, and pieces within those are dropped before the shuffle. No range
     can divide a hot id, so a piece that holds one is sorted on its payloads across the cluster instead.
     """
-    slices, partitions = slice_count(routed), len(already_sent)
+    total = ids.count()
+    slices, partitions = slice_count(routed, math.ceil(total / task_rows)), len(already_sent)
     # Sizes are only estimates, and a few rows must not become many tiny tasks and files.
     min_rows = math.ceil(block_rows(routed.sparkSession) / _MOST_PIECES_PER_BLOCK)
-    id_range = range_number(ids, "id", math.ceil(slices / partitions), min_rows * partitions)
+    id_range = range_number(ids, "id", math.ceil(slices / partitions), min_rows * partitions, total)
     ranged = routed.withColumn("id_range", id_range)
     # There are fewer pieces than slices and partitions together, however large the input.
     counts = sorted(ids.groupBy("partition_no", id_range.alias("id_range")).count().collect())
-    crowded_from = CROWDED * max(sum(count for _, _, count in counts) / slices, min_rows)
+    crowded_from = CROWDED * max(total / slices, min_rows)
 
     even, crowded, ranks_used = [], [], Counter()
     for partition_no, id_range, count in counts:

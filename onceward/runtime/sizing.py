@@ -7,23 +7,28 @@ tests hold them to that by running on both.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import lru_cache
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onceward.runtime.paths import SharedPath
+from onceward.runtime.session import session_settings
 
 TASK_BYTES = "spark.onceward.taskBytes"
 BLOCK_ROWS = "spark.onceward.blockRows"
+SORT_BYTES = "spark.onceward.sortBytes"
 
 # A task is crowded if it has this many times an even share of the rows.
 CROWDED = 2
 
 _DEFAULT_TASK_BYTES = 64 << 20
 _DEFAULT_BLOCK_ROWS = 1 << 18
+_DEFAULT_SORT_BYTES = 128 << 20
+_SMALL_SPLIT_BYTES = 16 << 20
 _SLICE_BYTES = 32 << 20
 _MAX_SLICES = 100_000
 _MAX_BROADCAST_ROWS = 2 * _MAX_SLICES
@@ -38,6 +43,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _UNKNOWN_BYTES = 1 << 62
 _PLAUSIBLE_SPLIT_BYTES = 256 << 20
 
+# Jobs may share a session, and none must take another's split size for the one to restore.
+_split_change = Lock()
+
 
 def task_bytes(spark: SparkSession) -> int:
     """The most stored input that one task may be given as a single group."""
@@ -49,6 +57,11 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS, str(_DEFAULT_BLOCK_ROWS)))
 
 
+def sortable_rows(spark: SparkSession, row_bytes: int) -> int:
+    """How many rows one task should sort if each takes ``row_bytes`` in memory."""
+    return max(int(spark.conf.get(SORT_BYTES, str(_DEFAULT_SORT_BYTES))) // row_bytes, 1)
+
+
 def input_bytes(rows: DataFrame) -> int | None:
     """The stored size of everything that ``rows`` reads, or None if Spark does not know it."""
     total = 0
@@ -89,12 +102,14 @@ def groups_fit(
     most_groups: int | None = None,
     split_stragglers: bool = True,
     keys: DataFrame | None = None,
+    most_rows: int | None = None,
 ) -> bool:
     """Whether even the largest group is small enough for one task.
 
     With ``split_stragglers``, a group that would keep the other cores waiting is held to a share of the
     usual limit. The input's size settles the clear cases. Otherwise the groups are counted, which reads
-    only their key columns, from ``keys`` if that is given, and combines on the map side.
+    only their key columns, from ``keys`` if that is given, and combines on the map side. A counted group
+    does not fit either if it has more than ``most_rows``.
     """
     size, limit = input_bytes(rows), task_bytes(rows.sparkSession)
     if size is None or (most_groups and size >= limit * most_groups):
@@ -105,6 +120,8 @@ def groups_fit(
     largest, total = counts.agg(F.max("_rows"), F.sum("_rows")).first()
     if total is None:
         return True
+    if most_rows is not None and largest > most_rows:
+        return False
     if split_stragglers and largest > CROWDED * total / _cores(rows):
         limit *= _STRAGGLER_SHARE
     return largest * max(size / total, _MIN_ROW_BYTES) < limit
@@ -117,10 +134,10 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(_cores(rows), _MAX_SHARED_BYTES // _MIN_SHARED_BYTES))
 
 
-def slice_count(rows: DataFrame) -> int:
+def slice_count(rows: DataFrame, at_least: int = 1) -> int:
     """How many tasks should share a sort of ``rows``: the session's setting, or more if need be."""
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(configured, _cores(rows), (input_bytes(rows) or 0) // _SLICE_BYTES), _MAX_SLICES)
+    return min(max(configured, at_least, _cores(rows), (input_bytes(rows) or 0) // _SLICE_BYTES), _MAX_SLICES)
 
 
 def broadcast_if_short(stored: DataFrame) -> DataFrame:
@@ -144,6 +161,20 @@ def state_settings(rows: DataFrame) -> dict[str, str]:
     }
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in small splits during a block, unless the session already does.
+
+    A task that shuffles to many others holds its whole split in memory, unpacked, at ten times its stored size or more.
+    """
+    with ExitStack() as restore:
+        with _split_change:
+            if spark._jconf.filesMaxPartitionBytes() > _SMALL_SPLIT_BYTES:
+                smaller = {"spark.sql.files.maxPartitionBytes": str(_SMALL_SPLIT_BYTES)}
+                restore.enter_context(session_settings(spark, smaller))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold ``rows`` on the executors during a block, which also tells Spark their true size."""

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from onceward.errors import OncewardError
 from onceward.plans.delivery import Encoding
 from onceward.runtime.paths import Location
+from onceward.runtime.sizing import small_splits
 from onceward.streaming.journal import OffsetJournal
 from onceward.topics.base import Topic
 from onceward.topics.quarantine import Quarantine
@@ -146,13 +147,15 @@ def drain(writer: DataStreamWriter, one_batch: bool = False, arrivals: Iterable
     """
     if arrivals is None:
         writer = writer.trigger(once=True) if one_batch else writer.trigger(availableNow=True)
-    query = writer.start()
-    try:
-        if arrivals is None:
-            query.awaitTermination()
-        else:
-            query.processAllAvailable()
-            for _ in arrivals:
+    # A micro-batch reaches its sink already split.
+    with small_splits(writer._spark):
+        query = writer.start()
+        try:
+            if arrivals is None:
+                query.awaitTermination()
+            else:
                 query.processAllAvailable()
-    finally:
-        query.stop()
+                for _ in arrivals:
+                    query.processAllAvailable()
+        finally:
+            query.stop()

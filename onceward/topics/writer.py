@@ -21,7 +21,7 @@ from onceward.plans.history import PARTITION
 from onceward.plans.progress import check_resumable
 from onceward.runtime.scratch import temporary_tables
 from onceward.runtime.session import local_table
-from onceward.runtime.sizing import cached, input_bytes
+from onceward.runtime.sizing import cached, input_bytes, small_splits
 from onceward.topics.base import Appended, Topic
 from onceward.topics.quarantine import Quarantine
 from onceward.topics.store import TopicStore
@@ -83,7 +83,11 @@ def write_batch(
 
     starts = dict(ends)
     moved: dict[int, Appended] = {}
-    with temporary_tables(), _sendable(rows, quarantine, batch_id, f"{topic.name} {sorted(bases.items())}") as sendable:
+    with (
+        temporary_tables(),
+        small_splits(rows.sparkSession),
+        _sendable(rows, quarantine, batch_id, f"{topic.name} {sorted(bases.items())}") as sendable,
+    ):
         ids = routed_ids(sendable, encoding, width)
         plan = partial(plan, sendable, ids=ids)
         if all(ends[number] == base for number, base in bases.items()):

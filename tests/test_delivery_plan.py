@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from onceward import Encoding, plan_delivery
 from onceward.runtime.session import session_settings
-from onceward.runtime.sizing import TASK_BYTES
+from onceward.runtime.sizing import SORT_BYTES, TASK_BYTES, input_bytes
 from tests.comparing import physical_plan, tuples
 from tests.conftest import AS_IF_LARGE
 from tests.small_rows import ODD_ROWS, expected, frame, held, labelled
@@ -79,6 +79,18 @@ def test_a_third_of_the_rows_on_one_id_is_shared_among_tasks(spark, hot_id, hot_
     assert max(count for _, count, _ in tasks) < 30_000 / 12
 
 
+@pytest.mark.parametrize("inputs_per_task", [0, 2])
+def test_tasks_do_not_grow_with_rows_that_are_small_until_encoded(spark, large, inputs_per_task):
+    columns = [F.lit(number).alias(f"a_column_with_a_long_name_{number}") for number in range(10)]
+    for count in (5_000, 20_000):
+        rows = spark.range(count).select("id", *columns)
+        with session_settings(spark, {TASK_BYTES: str(inputs_per_task * input_bytes(rows)), SORT_BYTES: "200000"}):
+            records = plan_delivery(rows, "orders", "id", FROM_ZERO).records
+            tasks = tuples(records.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.length("msg_value"))))
+        assert sum(held_rows for _, held_rows, _ in tasks) == count
+        assert max(held_bytes for _, _, held_bytes in tasks) < 2 * 200_000
+
+
 def test_payloads_of_a_hot_id_are_not_sampled_on_the_driver(spark):
     # The labels differ only after a long common start.
     rows = spark.range(0, 4000, 1, 4).selectExpr("7L AS id", "concat(repeat('x', 5000), id) AS label")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from onceward import ExactlyOnceSink, JournalError, OffsetJournal, Quarantine, UnsafeResume, exactly_once, write_batch
 from onceward.drills.faults import CrashingTopic, crashes
+from onceward.runtime.session import session_settings
 from onceward.streaming.dedup import first_per_id
+from onceward.streaming.sink import batch_writer, drain
 from tests.by_hand import route
 from tests.comparing import tuples
 from tests.small_rows import SCHEMA, expected, frame, held, labelled, land
@@ -93,6 +95,20 @@ def test_large_micro_batch_is_read_at_most_twice(spark, large, store, source, st
     assert held(topic) == expected(rows, width=2)
 
 
+def test_large_file_is_drained_in_small_splits(spark, source, stream, tmp_path):
+    rows = spark.range(0, 40_000, 1, 1).selectExpr("id", "concat(id, repeat('x', 1000)) AS label")
+    rows.write.option("parquet.block.size", 1 << 20).parquet(str(source), "append", compression="none")
+    before, splits = spark.conf.get("spark.sql.files.maxPartitionBytes"), []
+
+    def note(batch, _) -> None:
+        splits.extend(count for _, count in tuples(batch.groupBy(F.spark_partition_id()).count()))
+
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        drain(batch_writer(stream, tmp_path / "checkpoint", note))
+    assert sum(splits) == 40_000 and max(splits) < 40_000 / 2
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_caller_chooses_the_trigger(store, source, stream, tmp_path):
     topic = store.create("orders", 3)
     land(source, labelled(range(9)))
