@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from onceward.operators.ranges import range_number
+from onceward.operators.ranges import range_number, with_range_number
 from onceward.runtime.scratch import materialize
 from onceward.runtime.sizing import broadcast_if_short, groups_fit, slice_count
 
@@ -38,16 +38,27 @@ def number_by_window(rows: DataFrame, groups: Sequence[str], order: Order, name:
 
 def number_in_tasks(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add each row's position within its task. Unlike a window, this holds no second copy of the rows."""
+    # Spark copies binary values for every comparison. As text, the same bytes are compared in place.
+    types = dict(rows.dtypes)
+    binary = [key for key in order if isinstance(key, str) and types.get(key) == "binary"]
+    in_order = rows.withColumns({key: F.col(key).cast("string") for key in binary}).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id() % _IDS_PER_TASK
-    return rows.sortWithinPartitions(*order).withColumn(name, position)
+    return in_order.withColumns({key: F.col(key).cast("binary") for key in binary} | {name: position})
 
 
-def number_by_slices(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
-    """``number_rows`` for groups of any size, also beyond 2^31 rows."""
-    sliced = _sorted_slices(rows, groups, order)
-    pieces = sliced.groupBy(*_PIECE).agg(
-        F.count("*").alias("_total"), F.min("_position").alias("_first")
-    )
+def number_by_slices(
+    rows: DataFrame, groups: Sequence[str], order: Order, name: str, stored_key: str | None = None
+) -> DataFrame:
+    """``number_rows`` for groups of any size, also beyond 2^31 rows.
+
+    The sorted rows go through a scratch table. Rows that are read from a table need no such copy if ``stored_key``
+    names a unique column of that table and ``order`` holds only names. They are then sorted as the result is read.
+    """
+    if stored_key is None:
+        sliced = _sorted_slices(rows, groups, order)
+        pieces = sliced.groupBy(*_PIECE).agg(F.count("*").alias("_total"), F.min("_position").alias("_first"))
+    else:
+        sliced, pieces = _counted_slices(rows, groups, order, stored_key)
     shifts = pieces.select(*_PIECE, (_in_earlier_slices("_total") - F.col("_first")).alias("_shift"))
     numbered = sliced.join(broadcast_if_short(materialize(shifts)), _PIECE)
     return numbered.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
@@ -85,6 +96,23 @@ def _sorted_slices(rows: DataFrame, groups: Sequence[str], order: Order) -> Data
     return sliced.withColumn("_group", _group_key(rows, groups))
 
 
+def _counted_slices(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], stored_key: str
+) -> tuple[DataFrame, DataFrame]:
+    """As ``_sorted_slices`` but not written down, and each piece's ``_total`` of rows and ``_first`` position.
+
+    A row's slice follows from its stored values alone, so the pieces can be counted ahead of the sort. The key
+    spreads a flood of copies over many slices.
+    """
+    slices, group = slice_count(rows), _group_key(rows, groups)
+    keyed = rows.withColumn("_key", F.struct(*dict.fromkeys([*groups, *order, stored_key])))
+    ranged = with_range_number(keyed, "_key", slices, "_slice").drop("_key")
+    counts = ranged.withColumn("_group", group).groupBy(*_PIECE).agg(F.count("*").alias("_total"))
+    first = F.sum("_total").over(Window.partitionBy("_slice").orderBy("_group")) - F.col("_total")
+    sliced = number_in_tasks(ranged.repartitionById(slices, "_slice"), [*groups, *order], "_position")
+    return sliced.withColumn("_group", group), counts.withColumn("_first", first)
+
+
 def _in_ranges(rows: DataFrame, keys: Order) -> DataFrame:
     """Deal ``rows`` to tasks by ranges of ``keys``.
 

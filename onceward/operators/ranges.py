@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from onceward.functions.payloads import MICROSECOND_TIMES, from_payload, to_payload
 
@@ -20,31 +20,63 @@ def range_number(rows: DataFrame, column: str, ranges: int, min_rows: int = 1, c
     ``repartitionByRange`` draws new boundaries for every job. These are drawn once and become part of
     the expression, so one job can count the ranges from this column alone and another can rely on it.
     """
-    if count is None:
-        count = rows.count() if ranges > 1 else 0
-    ranges = min(ranges, count // min_rows)
-    if ranges <= 1:
+    cuts = _draw_cuts(rows, column, ranges, min_rows, count)
+    if not cuts:
         return F.lit(0)
-    # The sample's size depends only on the number of ranges.
-    sample = rows.select(column).sample(min(ranges * _SAMPLES_PER_RANGE / count, 1.0), seed=0)
-    boundaries = _evenly_spaced(sample, column, ranges)
+    boundaries = _constant_array(cuts, rows.schema[column].dataType)
 
     def bisect(number: Column, step: Column) -> Column:
         reaches = F.get(boundaries, number + step - 1) <= F.col(column)
         return F.when(reaches, number + step).otherwise(number)
 
-    steps = [1 << bit for bit in reversed(range((ranges - 1).bit_length()))]
     # Declared as never null, or a join on it would run the search a second time to check.
-    return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), bisect), F.lit(0))
+    return F.coalesce(F.aggregate(F.lit(_steps(cuts)), F.lit(0), bisect), F.lit(0))
+
+
+def with_range_number(rows: DataFrame, column: str, ranges: int, name: str) -> DataFrame:
+    """Add each row's ``range_number`` as the column ``name``.
+
+    Spark interprets a search that is one expression, which is slow on structs. Here each step is a projection of its
+    own, and is compiled.
+    """
+    cuts, number = _draw_cuts(rows, column, ranges), F.col(name)
+    ranged = rows.withColumn(name, F.lit(0))
+    for step in _steps(cuts):
+        # Each step halves the ranges so far and needs only their middles, so the plan holds every cut once.
+        middles = _constant_array(cuts[step - 1 :: 2 * step], rows.schema[column].dataType)
+        half = F.when(F.get(middles, number) <= F.col(column), 1).otherwise(0)
+        ranged = ranged.withColumn(name, 2 * number + half)
+    return ranged
+
 
+def _draw_cuts(rows: DataFrame, column: str, ranges: int, min_rows: int = 1, count: int | None = None) -> list[str]:
+    """The lowest value of each range but the first, in order."""
+    if count is None:
+        count = rows.count() if ranges > 1 else 0
+    ranges = min(ranges, count // min_rows)
+    if ranges <= 1:
+        return []
+    # The sample's size depends only on the number of ranges.
+    sample = rows.select(column).sample(fraction=min(ranges * _SAMPLES_PER_RANGE / count, 1.0), seed=0)
+    return _evenly_spaced(sample, column, ranges)
 
-def _evenly_spaced(sample: DataFrame, column: str, ranges: int) -> Column:
-    """The values that cut ``sample`` into equal parts, as a constant array.
+
+def _evenly_spaced(sample: DataFrame, column: str, ranges: int) -> list[str]:
+    """The values that cut ``sample`` into equal parts, each as JSON.
 
     Values may be long, so the sample goes through a sort that can spill, and only the cuts are collected.
     """
     parts = sample.where(F.col(column).isNotNull()).withColumn("_part", F.ntile(ranges).over(Window.orderBy(column)))
-    cuts = parts.where("_part > 1").groupBy("_part").agg(F.min(column).alias("cut"))
-    # JSON carries values of any type into the plan, where Catalyst folds them to a literal.
-    text = cuts.agg(to_payload(F.sort_array(F.collect_list("cut")), MICROSECOND_TIMES)).first()[0]
-    return from_payload(F.lit(text), ArrayType(sample.schema[column].dataType), MICROSECOND_TIMES)
+    # The JSON writer takes no bare value, so each goes through an array of one.
+    cuts = parts.where("_part > 1").groupBy("_part").agg(to_payload(F.array(F.min(column)), MICROSECOND_TIMES))
+    return [text[1:-1] for _, text in sorted(cuts.collect())]
+
+
+def _constant_array(cuts: list[str], data_type: DataType) -> Column:
+    """JSON carries values of any type into the plan, where Catalyst folds them to a literal."""
+    return from_payload(F.lit(f"[{','.join(cuts)}]"), ArrayType(data_type), MICROSECOND_TIMES)
+
+
+def _steps(cuts: list[str]) -> list[int]:
+    """The strides of a binary search among ``cuts``, longest first."""
+    return [1 << bit for bit in reversed(range(len(cuts).bit_length()))]

@@ -203,18 +203,26 @@ def _rank_in_id_ranges(
             pieces.append((partition_no, id_range, len(pieces), ranks_used[partition_no]))
         ranks_used[partition_no] += count
 
-    if crowded and not prunes_columns(routed):
+    stored = bool(crowded) and not prunes_columns(routed)
+    if stored:
         # Even and crowded pieces are read separately, and must not each take a pass over the source.
-        ranged, encoding = materialize(_encode(ranged, encoding)), AlreadyEncoded("id")
-        ranged = ranged.withColumnRenamed("msg_value", "content")
+        ranged = materialize(_encode(ranged, encoding).withColumn("row_no", F.monotonically_increasing_id()))
+        ranged, encoding = ranged.withColumnRenamed("msg_value", "content"), AlreadyEncoded("id")
+
+    def listed(pieces: list[tuple[int, int, int, int]]) -> DataFrame:
+        return F.broadcast(local_table(routed.sparkSession, pieces, _PIECES))
 
     def rows_of(pieces: list[tuple[int, int, int, int]]) -> DataFrame:
-        listed = local_table(routed.sparkSession, pieces, _PIECES)
-        return ranged.join(F.broadcast(listed), ["partition_no", "id_range"])
+        return ranged.join(listed(pieces), ["partition_no", "id_range"])
 
     messages = _encode(rows_of(even).repartitionById(max(len(even), 1), "piece_no"), encoding)
     ranked = number_in_tasks(messages, SEND_ORDER, "place")
-    if crowded:
+    if stored:
+        # What the rows of a piece share stays out of the shuffle. Broadcast joins leave them in their sorted order.
+        bare = _encode(rows_of(crowded), encoding).select("piece_no", *SEND_ORDER, "row_no")
+        numbered = number_by_slices(bare, ["piece_no"], SEND_ORDER, "place", stored_key="row_no")
+        ranked = ranked.unionByName(numbered.join(listed(crowded), "piece_no"))
+    elif crowded:
         numbered = number_by_slices(_encode(rows_of(crowded), encoding), ["piece_no"], SEND_ORDER, "place")
         ranked = ranked.unionByName(numbered.sortWithinPartitions("piece_no", "place"))
     return ranked.selectExpr("partition_no", *SEND_ORDER, "first_rank + place AS send_rank")

@@ -14,7 +14,7 @@ from onceward.runtime.sizing import input_bytes
 _ROW_GROUPS, _MIN_GROUP_BYTES, _MAX_GROUP_BYTES = 1024, 4 << 20, 128 << 20
 
 # Columns whose values hardly ever repeat. Parquet would build a dictionary for each and then drop it.
-_UNIQUE_COLUMNS = ("msg_value", "digest", "log_offset", "id", "routing_id", "_position")
+_UNIQUE_COLUMNS = ("msg_value", "digest", "log_offset", "id", "routing_id", "row_no", "_position")
 
 _OPTIONS = {
     # On JSON payloads this is as fast as the default codec and writes half as much.

@@ -19,5 +19,8 @@ def finished_stages(spark: SparkSession) -> Iterator[list]:
     finally:
         context.removeJobTag(tag)
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
-    stages.extend(map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    # A long session forgets stages, and first of all those that were skipped.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages.extend(map(context.statusStore().lastStageAttempt, known))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -103,6 +104,42 @@ def test_payloads_of_a_hot_id_are_not_sampled_on_the_driver(spark):
     assert held(records) == [(number, offset, text.replace("x", "x" * 5000)) for number, offset, text in in_short]
 
 
+@pytest.mark.parametrize("hot_id, hot_label", [("7", "string(id)"), ("7", "'copy'"), ("NULL", "NULL")])
+def test_hot_id_of_a_micro_batch_is_written_down_once_and_shared_among_tasks(spark, hot_id, hot_label):
+    # Like a micro-batch, a checkpoint gives whole rows or nothing.
+    rows = spark.range(0, 30_000, 1, 2).selectExpr(
+        f"if(id % 3 = 0, {hot_id}, id) AS id", f"if(id % 3 = 0, {hot_label}, 'other') AS label"
+    ).localCheckpoint()
+    with session_settings(spark, MANY_RANGES), finished_stages(spark) as stages:
+        records = plan_delivery(rows, "orders", "id", FROM_ZERO).records
+        placed = tuples(records.select(F.spark_partition_id(), "partition_no", "log_offset"))
+
+    # The ids, the encoded rows, and a few counts.
+    assert sum(stage.outputRecords() for stage in stages) < 2 * 30_000 + 100
+    assert placed == sorted(placed)
+    assert max(Counter(task for task, _, _ in placed).values()) < 30_000 / 12
+    assert held(records) == expected(tuples(rows), width=3)
+
+
+@pytest.mark.parametrize(
+    "id_value",
+    [
+        "n",
+        "elt(int(n + 1), '', 'a', 'A', 'a ', 'é')",
+        "binary(string(n))",
+        "elt(int(n + 1), 'NaN', '-0.0', '0.0', '-Infinity', '0.1')::double",
+        "timestamp_micros(n - 2)",
+        "named_struct('a', nullif(n % 2, 0), 'b', string(n))",
+    ],
+)
+def test_micro_batch_of_only_hot_ids_gets_the_same_plan_at_any_size(spark, id_value):
+    numbers = spark.range(900).selectExpr("nullif(id % 35, 0) AS row_no", "nullif(id % 6, 5) AS n")
+    rows = numbers.selectExpr("row_no", f"{id_value} AS id").localCheckpoint()
+    in_whole_partitions = held(plan_delivery(rows, "orders", "id", FROM_ZERO).records)
+    with session_settings(spark, MANY_RANGES):
+        assert held(plan_delivery(rows, "orders", "id", FROM_ZERO).records) == in_whole_partitions
+
+
 @pytest.mark.parametrize("settings", [{}, MANY_RANGES], ids=["small", "large"])
 def test_one_shuffle_and_one_sort_with_encoding_after_the_shuffle(spark, settings):
     with session_settings(spark, settings):

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from onceward.operators.dedup import newest_per_key
 from onceward.operators.joins import overlapping_pairs
-from onceward.operators.numbering import number_rows, running_total
+from onceward.operators.numbering import number_by_slices, number_in_tasks, number_rows, running_total
 from onceward.operators.packing import pack_by_bytes
-from onceward.operators.ranges import range_number
+from onceward.operators.ranges import range_number, with_range_number
 from onceward.operators.sequences import as_of, consecutive_runs, explode_range, gaps, with_previous
 from onceward.runtime.session import local_table
-from tests.comparing import tuples
+from tests.comparing import physical_plan, tuples
 
 # Dense and sparse stretches that cross block and word edges, start below 0 and pass 2^32.
 SEQUENCES = {
@@ -52,6 +52,25 @@ def test_number_rows_by_payloads(spark, any_size):
     assert Counter(tuples(number_rows(rows, ["key"], ["payload"], "place"))) == Counter(wanted)
 
 
+@pytest.mark.parametrize("keys", [(None, "", "é"), ()], ids=["odd", "none"])
+def test_rows_with_a_stored_key_are_numbered_through_copies_and_nulls(spark, keys):
+    payloads = [None, b"", b"\x00", b"a", b"\x80", b"\xff"]
+    wanted = [(key, payloads[place // 5], place) for key in keys for place in range(5 * len(payloads))]
+    mixed = [(*row[:2], row_no) for row_no, row in enumerate(Random(0).sample(wanted, len(wanted)))]
+    rows = local_table(spark, mixed, "key string, payload binary, row_no long")
+    numbered = number_by_slices(rows, ["key"], ["payload"], "place", stored_key="row_no")
+    assert Counter(tuples(numbered.drop("row_no"))) == Counter(wanted)
+
+
+def test_payloads_are_sorted_as_text_in_the_order_of_their_bytes(spark):
+    # Made up for the test: some are not valid UTF-8.
+    payloads = [None, *sorted([b"", b"a", b"a ", b"A", b"\xc3", b"\xff\x00", "\uffff".encode(), "😀".encode()])]
+    rows = local_table(spark, [(payload,) for payload in payloads[::-1]], "payload binary").repartition(1)
+    numbered = number_in_tasks(rows, ["payload"], "place")
+    assert "as string" in physical_plan(numbered).partition("Sort")[2]
+    assert tuples(numbered) == [(payload, place) for place, payload in enumerate(payloads)]
+
+
 def test_running_total(positions, any_size):
     totals = running_total(positions, ["key"], ["at"], "weight", "total").select("key", "at", "total")
     wanted = [
@@ -145,6 +164,15 @@ def test_ranges_are_even_and_follow_the_values(spark):
     assert ranges[0][3] - ranges[0][4] == 1
 
 
+@pytest.mark.parametrize("ranges", [1, 2, 21, 5000])
+def test_compiled_search_finds_the_same_ranges(spark, ranges):
+    values = spark.range(20_000).selectExpr("nullif(id * id % 9973, 4) AS value")
+    ranged = with_range_number(values, "value", ranges, "number")
+    assert "lambdafunction" not in physical_plan(ranged)
+    both = ranged.select("number", range_number(values, "value", ranges))
+    assert all(one == other for one, other in tuples(both))
+
+
 def test_newest_per_key_takes_one_whole_row(spark):
     early, late = datetime(1960, 1, 1, tzinfo=UTC), datetime(1960, 1, 1, microsecond=1, tzinfo=UTC)
     rows = [(1, early, "a", "x"), (1, late, "c", "y"), (1, late, "b", None), (1, None, "", "z"), (2, None, "d", None)]
