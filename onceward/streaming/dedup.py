stream_dedup_delivery: read each micro-batch once

Symptom: Dropping repeated ids read every micro-batch from its source twice.
Evidence: Rows with and without an id had a scan each. At 10 times sf0.1 the query read 5,773,654 rows in 14 Parquet scans and ran 390 tasks.
Fix: With the new read_once option, first_per_id gives each row without an id a key of its own, so all rows pass through one scan. Such rows then take a state entry each; the default is unchanged, so existing checkpoints still resume.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 706 -> 800 s, shuffle 2.16 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 7.61 -> 4.43 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3876 -> 4223 s, shuffle 13.08 -> 13.16 GB, spill 0.00 -> 0.00 GB, read 61.42 -> 42.34 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 660 -> 712 s, shuffle 2.15 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 7.59 -> 4.42 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -17,12 +17,18 @@ from onceward.functions.payloads import digest, to_payload
 _CLOCK_LEAD_MS = 10 * 146_097 * 86_400_000
 
 
-def first_per_id(stream: DataFrame, id_column: str) -> DataFrame:
+def first_per_id(stream: DataFrame, id_column: str, *, read_once: bool = False) -> DataFrame:
     """Pass each id once, in the batch that first holds it. The state keeps every id for good.
 
-    Rows without an id cannot be told apart and all pass, for the sink to send or to quarantine.
+    Rows without an id cannot be told apart and all pass, for the sink to send or to quarantine. They are found by a
+    second scan of the source. With ``read_once``, each gets a key of its own instead, which the state keeps as it does
+    an id. That needs a source that repeats its rows in the same order when a task is retried, as files and topics do.
+    A checkpoint can only be resumed with the choice that it began with.
     """
     known = F.col(id_column).isNotNull()
+    if read_once:
+        keyed = _thinned(stream, id_column).withColumn("_own_key", F.when(~known, F.expr("uuid()")))
+        return keyed.dropDuplicates([id_column, "_own_key"]).drop("_own_key")
     firsts = _thinned(stream.where(known), id_column).dropDuplicates([id_column])
     return firsts.unionByName(stream.where(~known))
 
@@ -45,7 +51,7 @@ def without_repeats(stream: DataFrame, time_column: str, lateness: str) -> DataF
 
 
 def _thinned(stream: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key in each Arrow batch.
+    """Keep one row per key in each Arrow batch, and all rows without a key.
 
     Streaming ``dropDuplicates`` has no map-side step and would send a hot key whole to one task.
     """
@@ -54,4 +60,7 @@ def _thinned(stream: DataFrame, key: str) -> DataFrame:
 
 def _first_in_each_batch(key: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+        keys = batch[key]
+        yield batch.take(pc.index_in(pc.unique(keys).drop_null(), value_set=keys))
+        if keys.null_count:
+            yield batch.filter(keys.is_null())

@@ -69,7 +69,7 @@ def stream_dedup_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
         feed = box.daily_feed(source)
         no_id = Quarantine(box.quarantine_dir, F.col(ID_COLUMN).isNull())
         for days in (BATCHES_BEFORE_STOP, None):
-            firsts = first_per_id(feed.stream(), ID_COLUMN)
+            firsts = first_per_id(feed.stream(), ID_COLUMN, read_once=True)
             box.sink(ID_COLUMN, quarantine=no_id).drain(firsts, arrivals=feed.arrivals(days))
     return box.delivered("batch_id", routing_id(ID_COLUMN), payload_text())
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,3 +178,27 @@ def test_ids_of_a_fully_skipped_batch_are_still_remembered(spark, store, source,
 
     assert held(topic) == expected(labelled([1, 2]), labelled([3]), width=2)
     assert tuples(no_id.read(spark)) == [(None, "no id")] * 2
+
+
+def test_dedup_in_one_scan_passes_every_row_without_an_id(spark, store, source, stream, journal, tmp_path):
+    topic, no_id = store.create("orders", 2), Quarantine(tmp_path / "quarantine", F.col("id").isNull())
+    firsts, unknown = first_per_id(stream, "id", read_once=True), [(None, "no id"), (None, "no id"), (None, None)]
+    for rows in (labelled([1, 1, 2]) + unknown, unknown, labelled([1]), unknown + labelled([2, 3])):
+        land(source, rows)
+        writer = ExactlyOnceSink(topic, journal, "id", quarantine=no_id).writer(firsts)
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len(rows)
+
+    assert held(topic) == expected(labelled([1, 2]), labelled([3]), width=2)
+    assert Counter(tuples(no_id.read(spark))) == Counter(unknown * 3)
+
+
+def test_dedup_in_one_scan_replays_a_batch_with_the_same_rows(store, source, stream, journal):
+    topic, unknown = store.create("orders", 2), [(None, "no id")] * 9
+    land(source, labelled([1, 1, 2]) + unknown)
+    crash(first_per_id(stream, "id", read_once=True), topic, journal, 0, FIRST_ROWS)
+    land(source, labelled([2, 3]) + unknown)
+    ExactlyOnceSink(topic, journal, "id", verify_replays=True).drain(first_per_id(stream, "id", read_once=True))
+
+    assert held(topic) == expected(labelled([1, 2]) + unknown, labelled([3]) + unknown, width=2)
