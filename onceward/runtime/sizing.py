latest_state_upsert: screen a batch in one pass

Symptom: Every decoded micro-batch was cached with all its raw messages and then scanned four times.
Evidence: Filling the cache, summing up the unusable records and writing them were separate passes ahead of the merge. At 100 times sf0.1 that made 12 cache scans, 31 stages and 297 CPU s.
Fix: Writing the quarantine now fills the cache and observes the count and checksum on the way. The cache keeps raw messages only for the records that are set aside.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 784 -> 680 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 11.59 -> 2.44 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2693 -> 2580 s, shuffle 12.59 -> 12.59 GB, spill 0.00 -> 0.00 GB, read 69.56 -> 14.62 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 628 -> 773 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 11.59 -> 2.44 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -176,14 +176,18 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` on the executors during a block, which also tells Spark their true size."""
+def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Hold ``rows`` on the executors during a block, which also tells Spark their true size.
+
+    A block that begins by reading all the rows can turn ``eager`` off, and so spare the pass that fills the cache.
+    """
     if rows.is_cached:
         yield rows
         return
     rows.persist()
     try:
-        rows.count()
+        if eager:
+            rows.count()
         yield rows.select("*")
     finally:
         rows.unpersist()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
@@ -28,13 +28,16 @@ def append_files(rows: DataFrame, folder: Location, min_files: int = 2, count: i
     rows.write.option("maxRecordsPerFile", per_file).mode("append").parquet(str(folder))
 
 
-def write_once(rows: DataFrame, parent: SharedPath, name: str) -> bool:
-    """Write ``rows`` as the Parquet folder ``parent/name``, all at once; false if it already exists."""
-    if (parent / name).exists():
+def write_once(rows: DataFrame, parent: SharedPath, name: str | Callable[[], str]) -> bool:
+    """Write ``rows`` as the Parquet folder ``parent/name``, all at once; false if it already exists.
+
+    A name that depends on the rows can be given as a function, which is called once they are written.
+    """
+    if not callable(name) and (parent / name).exists():
         return False
     with parent.draft() as draft:
         write_parquet(rows, draft)
-        return draft.publish_as(parent / name)
+        return draft.publish_as(parent / (name() if callable(name) else name))
 
 
 def for_orc(rows: DataFrame, exact_times: bool = False) -> tuple[DataFrame, dict[str, str]]:

@@ -22,7 +22,7 @@ from onceward.sources.staging import write_once
 from onceward.streaming.sink import batch_writer
 from onceward.streaming.upsert import MergedTable
 from onceward.topics.quarantine import Quarantine
-from onceward.topics.records import value_bytes
+from onceward.topics.records import RECORD_COLUMNS, value_bytes
 
 
 class LatestState:
@@ -51,7 +51,11 @@ class LatestState:
         return self._table.read()
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        with self.quarantine.screening(decode_records(batch, self._schema), batch_id) as usable:
+        decoded = decode_records(batch, self._schema)
+        # Screening caches the batch. Only records that are set aside still need their raw message there.
+        spare = [name for name in decoded.columns if name in RECORD_COLUMNS and name not in self._keys + self._values]
+        lean = decoded.withColumns({name: F.when(self.quarantine.condition, F.col(name)) for name in spare})
+        with self.quarantine.screening(lean, batch_id) as usable:
             self._table.add(self._versions(usable), batch_id)
 
     def _versions(self, decoded: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -36,7 +36,7 @@ class Quarantine:
     @contextmanager
     def screening(self, rows: DataFrame, batch_id: int, delivery: str = "") -> Iterator[DataFrame]:
         """``screen`` for the length of a block, in which the rows and the condition are computed once."""
-        with cached(self._marked(rows)) as marked:
+        with cached(self._marked(rows), eager=False) as marked:
             yield self._set_aside(marked, batch_id, delivery)
 
     def passing(self, rows: DataFrame) -> DataFrame:
@@ -53,11 +53,22 @@ class Quarantine:
         return rows.withColumn("_held_back", F.coalesce(self.condition, F.lit(False)))
 
     def _set_aside(self, marked: DataFrame, batch_id: int, delivery: str) -> DataFrame:
-        held = _storable(_side(marked, held_back=True))
-        hashes = held.select(F.xxhash64(to_payload(F.struct("*"), MICROSECOND_TIMES)).cast("decimal(20)").alias("hash"))
-        count, checksum = hashes.agg(F.count("*"), F.sum("hash")).first()
-        identity = sha256(f"{delivery} {count} {checksum}".encode()).hexdigest()[:32]
-        write_once(held, SharedPath(marked.sparkSession, self.folder), f"batch-{batch_id}-{identity}")
+        """One pass writes the held rows and sums them up for their folder's name."""
+        written = Observation()
+        row_hash = F.xxhash64(to_payload(F.struct("*"), MICROSECOND_TIMES)).cast("decimal(20)")
+        held = (
+            _storable(_side(marked, held_back=True))
+            .withColumn("_held_hash", row_hash)
+            .observe(written, F.count("*").alias("count"), F.sum("_held_hash").alias("checksum"))
+            .drop("_held_hash")
+        )
+
+        def name() -> str:
+            sums = written.get
+            identity = sha256(f"{delivery} {sums['count']} {sums['checksum']}".encode()).hexdigest()[:32]
+            return f"batch-{batch_id}-{identity}"
+
+        write_once(held, SharedPath(marked.sparkSession, self.folder), name)
         return _side(marked, held_back=False)
 
 

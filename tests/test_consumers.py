@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from onceward import drain
 from onceward.runtime.paths import SharedPath
+from onceward.runtime.session import local_table
 from onceward.sources.staging import Feed, append_files
+from onceward.streaming.consumers import LatestState
 from onceward.streaming.upsert import MergedTable
+from onceward.topics.records import RECORD_COLUMNS, RECORD_SCHEMA
 from tests.comparing import tuples
+from tests.stages import finished_stages
 
 
 def test_merged_table_holds_every_batch_once_despite_replays(spark, tmp_path):
@@ -27,6 +32,25 @@ def test_merged_table_holds_every_batch_once_despite_replays(spark, tmp_path):
     assert [str(folder)[-1] for folder in table.superseded()] == ["0", "1", "2", "4"]
 
 
+def test_upsert_reads_a_batch_back_once_and_without_its_usable_messages(spark, tmp_path):
+    # Made up for the test: long messages with repeated ids, then broken ones and ones without an id.
+    usable = [f'{{"id":{number % 2},"at":{number},"padding":"{"x" * 2000}"}}'.encode() for number in range(100)]
+    values = [*usable, None, b"", b"\xff", b'{"id":1', b'{"at":1}', b'{"at":1}']
+    records = local_table(spark, [("t", 0, at, b"key", value, None) for at, value in enumerate(values)], RECORD_SCHEMA)
+    records = records.withColumn("sent_at", F.timestamp_seconds("log_offset")).coalesce(1)
+    latest = LatestState(records, tmp_path, StructType.fromDDL("id long, at long"), "id", "at")
+    with finished_stages(spark) as stages:
+        latest._upsert(records, 0)
+    latest._upsert(records, 0)
+
+    from_cache = [stage.inputBytes() for stage in stages if stage.inputBytes()]
+    assert len(from_cache) == 1 and max(from_cache) < sum(map(len, usable)) / 10
+    latest._upsert(records.limit(0), 1)
+    assert sorted(tuples(latest.read())) == [("t", 0, 98, 0, 98, 50), ("t", 1, 99, 0, 99, 50)]
+    set_aside = latest.quarantine.read(spark).select(*RECORD_COLUMNS).orderBy("log_offset")
+    assert tuples(set_aside) == tuples(records)[len(usable) :]
+
+
 def test_each_instalment_is_one_batch_however_many_files_it_has(spark, tmp_path):
     rows = spark.range(0, 40, 1, 8).selectExpr("id", "CASE WHEN id = 0 THEN 10 WHEN id < 30 THEN -1 ELSE 2 END AS day")
     feed, batches = Feed(rows, F.col("day"), ["id"], SharedPath(spark, tmp_path / "feed")), []

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from onceward import Quarantine, TopicStore, UnsafeResume, plan_delivery, write_batch
 from onceward.functions.routing import by_partition
+from onceward.runtime.sizing import input_bytes
 from onceward.topics.quarantine import larger_than
 from tests.comparing import tuples
-from tests.small_rows import ODD_ROWS, expected, frame, held, labelled
+from tests.small_rows import ODD_ROWS, SCHEMA, expected, frame, held, labelled, land
+from tests.stages import finished_stages
 
 FROM_ZERO = {0: 0, 1: 0, 2: 0}
 
@@ -99,6 +101,27 @@ def test_deliveries_that_share_a_quarantine_each_keep_their_rows(spark, store, t
     assert sorted(tuples(odd.read(spark))) == labelled([1, 3, 3, 3])
 
 
+@pytest.mark.parametrize("condition, count", [("id IS NULL", 3), ("length(label) > 99", 0)])
+def test_rows_are_set_aside_in_one_pass_and_kept_once(spark, tmp_path, condition, count):
+    rows = spark.read.schema(SCHEMA).parquet(str(land(tmp_path / "source", ODD_ROWS)))
+    unfit = Quarantine(tmp_path / "quarantine", F.expr(condition))
+    with finished_stages(spark) as stages:
+        unfit.screen(rows)
+    unfit.screen(frame(spark, ODD_ROWS[::-1]))
+
+    assert [stage.inputRecords() for stage in stages] == [len(ODD_ROWS)]
+    assert len(list((tmp_path / "quarantine").iterdir())) == 1
+    assert unfit.read(spark).count() == count
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "none"])
+def test_screening_learns_the_size_of_a_batch_even_if_it_holds_nothing_back(spark, tmp_path, rows):
+    unsized = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), SCHEMA)
+    with Quarantine(tmp_path, F.lit(False)).screening(unsized, 0) as passing:
+        assert input_bytes(passing) is not None
+        assert passing.count() == len(rows)
+
+
 def test_rows_that_parquet_cannot_hold_are_quarantined_as_json(spark, tmp_path):
     everything = Quarantine(tmp_path, F.lit(True))
     everything.screen(spark.range(1).selectExpr("1 AS kind", "2 AS Kind", "struct() AS origin"))
